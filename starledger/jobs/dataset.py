@@ -30,7 +30,7 @@ from starledger.operators.joins import stack
 from starledger.operators.profiling import aggregate_to_rows
 from starledger.operators.stock import fill_in_turn
 from starledger.plans.supply import clean_plan, warehouse_space
-from starledger.quality.acceptance import write_quality_report
+from starledger.quality.acceptance import CALENDAR_MONTHS, write_quality_report
 from starledger.quality.outcome import conclude, failed_checks
 from starledger.reports.kpis import MART_TOTALS, MONTHLY_MART, QUARTERLY_MART, monthly_mart, quarterly_mart
 from starledger.reports.totals import closing_cash, monthly_totals, sum_by_quarter
@@ -40,7 +40,9 @@ from starledger.sources.workspace import checkpointed, output_folder
 from starledger.star import Source, Star
 
 
-def dataset_build(spark: SparkSession, source: Source, output: str | None = None, strict: bool = False) -> DataFrame:
+def dataset_build(
+    spark: SparkSession, source: Source, output: str | None = None, months: int = CALENDAR_MONTHS, strict: bool = False
+) -> DataFrame:
     """Build the star from order entry, the supply plan and the cash controls, and return a summary per quarter.
 
     `output` receives the eight tables, both KPI marts and the refused orders; `export/` has the ten tables as
@@ -51,15 +53,15 @@ def dataset_build(spark: SparkSession, source: Source, output: str | None = None
     star = write_star(Star.open(spark, source), folder)
 
     def publish() -> DataFrame:
-        months = checkpointed(monthly_totals(star, *MART_TOTALS, "ending_inventory_qty"))
-        marts = {MONTHLY_MART: monthly_mart(months), QUARTERLY_MART: quarterly_mart(months)}
+        totals = checkpointed(monthly_totals(star, *MART_TOTALS, "ending_inventory_qty"))
+        marts = {MONTHLY_MART: monthly_mart(totals), QUARTERLY_MART: quarterly_mart(totals)}
         stored = run_together(spark, [partial(store_table, mart, folder, name) for name, mart in marts.items()])
         tables = {table.name: star[table] for table in STAR_TABLES} | dict(zip(marts, stored))
         export_tables(spark, tables, f"{folder}/export")
-        return months
+        return _quarter_summary(totals)
 
-    months, checks = run_together(spark, [publish, partial(write_quality_report, star, f"{folder}/quality")])
-    return conclude(_quarter_summary(months), failed_checks(checks), strict)
+    summary, checks = run_together(spark, [publish, partial(write_quality_report, star, f"{folder}/quality", months)])
+    return conclude(summary, failed_checks(checks), strict)
 
 
 def write_star(inputs: Star, folder: str) -> Star:

@@ -17,6 +17,16 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles more than the default hundred classes, and a stream's batches can share theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On one machine, small shuffles should still use every core, and listing a folder needs no job.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
 
@@ -24,7 +34,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start or fetch a session; with `local_cores`, one that runs on this machine alone."""
     builder = SparkSession.builder.appName("starledger").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(local_cores)}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from urllib.parse import unquote, urlparse
+from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.session import ship_with_tasks
+from starledger.session import ship_with_tasks, shuffle_partitions
 from starledger.sources import filesystem
 from starledger.sources.workspace import checkpointed, output_folder
 
@@ -60,7 +60,7 @@ def _hash_as_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for file in batch.to_pylist():
             uri = quote(file["uri"].replace("s3a://", "s3://", 1), safe=":/@%")
-            store, path = pa.fs.FileSystem.from_uri(uri)
+            store, path = FileSystem.from_uri(uri)
             digest, lines, size = hashlib.sha256(), 0, 0
             with store.open_input_stream(path, compression=None) as stream:
                 while block := stream.read(BLOCK_BYTES):

@@ -81,10 +81,8 @@ class PartitionedTable:
     def upsert(self, changes: DataFrame, key: Sequence[str], change: str, keep: Column | bool = True) -> None:
         """Replace all rows of each changed key by its new row, or by none where `keep` isn't true.
 
-        Only the partitions that lose or gain a row are rewritten. A change whose name is known is skipped.
+        Only the partitions that lose or gain a row are rewritten. Doing the same again changes no row.
         """
-        if self.has_applied(change):
-            return
         with cached(changes):
             keys, added = changes.select(*key), changes.where(F.lit(keep))
             touched = self.partitions_of(stack([self.read().join(keys, list(key), "left_semi"), added]))
@@ -94,6 +92,8 @@ class PartitionedTable:
         return F.coalesce(F.expr(self._state["partition_by"]).cast("string"), F.lit("none"))
 
     def _publish(self, change: str, state: dict) -> None:
+        if filesystem.names_in(self.spark, f"{self.folder}/changes") != self._changes:
+            raise FileExistsError(f"Another job has changed {self.folder} in the meantime")
         name = f"{len(self._changes):010d}-{_file_name(change)}"
         filesystem.publish_text(self.spark, f"{self.folder}/changes", name, json.dumps(state))
         self._changes.append(name)

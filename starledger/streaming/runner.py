@@ -27,7 +27,11 @@ def arriving_rows(spark: SparkSession, landing: str, table: Table, files_per_bat
 def upserting(
     aggregate: DataFrame, output: str, key: Sequence[str], partition_by: str, keep: Column | bool = True
 ) -> DataStreamWriter:
-    """A writer that merges each batch's changed groups into a stored table; a batch that is run again is skipped."""
+    """A writer that merges each batch's changed groups into a stored table.
+
+    A batch that is run again after a stop is merged again. It must not be skipped: Spark saves a batch's state
+    only while the batch is being read.
+    """
 
     def merge(changes: DataFrame, number: int) -> None:
         PartitionedTable.open_or_create(output, changes, partition_by).upsert(changes, key, f"batch-{number}", keep)

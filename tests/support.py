@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime
 import inspect
+import json
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -16,9 +18,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starledger import build_session
 from starledger.model import TABLES, Table
 
 
+def start_session(checkpoint_folder: str) -> SparkSession:
+    """A local session that starts quickly. The checkpoint folder is used only if the installation names none."""
+    spark = build_session(
+        8,
+        {
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.leafNodeDefaultParallelism": "3",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_folder)
+    return spark
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -54,6 +87,11 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def json_lines(folder: Path | str) -> list:
+    texts = [file.read_text(encoding="utf-8") for file in Path(folder).glob("part-*")]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
 def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     database = duckdb.connect()
