@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from starledger.facts.production import production_rows
 from starledger.functions.labels import THRESHOLDS, Thresholds, stock_status
 from starledger.functions.numbers import money, or_zero, rounded_quotient
-from starledger.functions.periods import month_key
+from starledger.functions.periods import DAYS_PER_MONTH, month_key
 from starledger.model import CALENDAR, INTAKE, INVENTORY, PRODUCTS
 from starledger.operators.joins import repeat_for_each, stack
 from starledger.operators.revisions import current_orders
 from starledger.operators.stock import roll_forward
 from starledger.plans.supply import clean_plan, warehouse_space
 from starledger.sources.tables import conform, store_table
-from starledger.sources.workspace import output_folder
 from starledger.star import Source, Star
 
-# Cover is stated in 30-day months; stock that nobody asks for counts as 90 days of it.
-DAYS_PER_MONTH = 30
+# The days of supply that stock counts as when nobody asks for it.
 COVER_WITHOUT_DEMAND = 90
 
 
@@ -28,7 +26,7 @@ def build_inventory_fact(spark: SparkSession, source: Source, output: str | None
     star = Star.open(spark, source)
     orders = current_orders(star[INTAKE], "order_date", "product_key", "ordered_qty").where(F.col("ordered_qty") > 0)
     rows = inventory_rows(star, orders, production_rows(clean_plan(star)), warehouse_space(star))
-    fact = store_table(rows, output_folder(spark, "inventory-fact", output), INVENTORY.name, INVENTORY.month)
+    fact = store_table(rows, star.output_folder("inventory-fact", output), INVENTORY.name, INVENTORY.month)
     return fact.drop("warehouse_capacity_qty").withColumns(
         {"inventory_value": money("inventory_value"), "days_of_supply": F.col("days_of_supply").cast("decimal(20,1)")}
     )

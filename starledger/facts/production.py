@@ -11,7 +11,6 @@ from starledger.functions.numbers import not_negative, rounded_ratio
 from starledger.model import PRODUCTION
 from starledger.plans.supply import clean_plan
 from starledger.sources.tables import conform, store_table
-from starledger.sources.workspace import output_folder
 from starledger.star import Source, Star
 
 # The load above which a line works overtime, and the hours in its working month.
@@ -21,8 +20,9 @@ HOURS_PER_MONTH = 160
 
 def build_production_fact(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the production fact by month and return it."""
-    rows = production_rows(clean_plan(Star.open(spark, source)))
-    return store_table(rows, output_folder(spark, "production-fact", output), PRODUCTION.name, PRODUCTION.month)
+    star = Star.open(spark, source)
+    rows = production_rows(clean_plan(star))
+    return store_table(rows, star.output_folder("production-fact", output), PRODUCTION.name, PRODUCTION.month)
 
 
 def production_rows(plan: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from starledger.functions.rules import first_broken_rule
 from starledger.model import CHANNELS, INTAKE, ORDERS, Table
 from starledger.operators.revisions import ACCEPTANCE_RULES, current_orders
 from starledger.sources.tables import conform, store_table, write_table
-from starledger.sources.workspace import checkpointed, output_folder
+from starledger.sources.workspace import checkpointed
 from starledger.star import Source, Star
 
 # Days until payment by type of channel, and the lowest share of list price that gross sales are worked back from.
@@ -32,7 +32,7 @@ _AMOUNTS = ("unit_price", "gross_sales", "discount_amount", "net_sales", "cogs",
 def build_sales_fact(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the sales fact by order month, set refused orders aside with a reason, and return the derived columns."""
     star = Star.open(spark, source)
-    folder = output_folder(spark, "sales-fact", output)
+    folder = star.output_folder("sales-fact", output)
     accepted, refused = screen_orders(star, CHANNELS)
     fact, _ = run_together(
         spark,

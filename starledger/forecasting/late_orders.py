@@ -1,27 +1,24 @@
 """The risk that an order misses its promise, judged from what is known when it is entered.
 
-The model is a logistic regression on banded features. Orders that fall in the same bands are counted together
-first, so the orders are read once and the iterations run on a table whose size doesn't depend on theirs.
+The model is a scorecard. Each feature is cut into a few bands, a band's weight is how far the log-odds of being
+late in it lie from those of all orders, and an order's score adds up its bands' weights. Learning takes whole
+counts from one pass, so it is exact and repeatable at any size, and a planner can read the model as a table.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections import defaultdict
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.concurrency import run_together
-from starledger.functions.labels import or_unmapped
-from starledger.functions.numbers import ratio
+from starledger.functions.labels import mapped, or_unmapped
+from starledger.functions.numbers import or_zero, ratio
 from starledger.model import CALENDAR, ORDERS
 from starledger.operators.ordering import sum_before
+from starledger.operators.repeats import distinct_versions
 from starledger.sources.tables import store_table, write_json_document
-from starledger.sources.workspace import checkpointed, output_folder
+from starledger.sources.workspace import output_folder
 from starledger.star import Source, Star
 
 # Each feature has a small number of bands, whatever the data holds.
@@ -33,9 +30,9 @@ FEATURES = {
     "promise": "width_bucket(datediff(promised_date, order_date), 0, 30, 15)",
     "part_of_month": "(day(order_date) - 1) div 5",
 }
-SCORE_PLACES = 6
 
-_KNOWN_AT_ENTRY = ("order_date", "promised_date", "ordered_qty", *ORDERS.dimensions.values())
+# Every band is taken to have seen this many average orders as well, which keeps a rare band's weight near 0.
+PRIOR_ORDERS = 50
 
 
 def late_order_model(
@@ -43,51 +40,52 @@ def late_order_model(
 ) -> DataFrame:
     """Learn from all but the calendar's last quarters, and score the orders of those.
 
-    Writes the model, for `score_orders`, the scores, and their quality.
+    Each order counts once, and one whose rows contradict each other not at all. Writes the scorecard, which
+    `score_orders` can apply to new orders, the scores, and their quality.
     """
     star = Star.open(spark, source)
     folder = output_folder(spark, "late-orders", output)
-    orders = checkpointed(_orders_with_outcome(star))
-    is_scored = F.col("quarter_seq") > F.lit(star[CALENDAR].agg(F.max("quarter_seq") - scored_quarters).first()[0])
-    model = train(star, orders.where(~is_scored))
-
-    def score() -> DataFrame:
-        rows = score_orders(model, star, orders.where(is_scored))
-        scores = store_table(rows.select("order_id", "quarter_seq", "is_late", "late_probability"), folder, "scores")
-        write_json_document(score_quality(scores), f"{folder}/quality.json")
-        return scores
-
-    scores, _ = run_together(spark, [score, partial(model.write().overwrite().save, f"{folder}/model")])
+    settled = distinct_versions(star[ORDERS], ORDERS.key).where("NOT is_contested AND on_time_flag IN (0, 1)")
+    orders = star.label(settled, "quarter_seq").withColumn("is_late", 1 - F.col("on_time_flag"))
+    is_scored = F.col("quarter_seq") > star[CALENDAR].agg(F.max("quarter_seq")).scalar() - scored_quarters
+
+    scorecard = store_table(learn_scorecard(star, orders.where(~is_scored)), folder, "scorecard")
+    scored = score_orders(scorecard, star, orders.where(is_scored))
+    scores = store_table(scored.select("order_id", "quarter_seq", "is_late", "late_probability"), folder, "scores")
+    write_json_document(score_quality(scores), f"{folder}/quality.json")
     return scores
 
 
-def train(star: Star, orders: DataFrame) -> PipelineModel:
-    """Fit the model to orders whose `is_late` is known."""
-    counted = _with_features(star, orders).groupBy(*FEATURES, "is_late").agg(F.count("*").alias("orders"))
-    # Half an order of each outcome keeps the fit defined when one of them, or any history at all, is missing.
-    prior = star.spark.range(2, numPartitions=1).select(F.col("id").alias("is_late"), F.lit(0.5).alias("orders"))
-    cells = checkpointed(counted.unionByName(prior, allowMissingColumns=True))
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=4096)
-    # The penalty is a normal prior on each weight, which counts for less as the history grows.
-    penalty = 10 / cells.agg(F.sum("orders")).first()[0]
-    regression = LogisticRegression(
-        labelCol="is_late", weightCol="orders", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
+def learn_scorecard(star: Star, orders: DataFrame) -> DataFrame:
+    """From orders whose `is_late` is known: each band's counts and `weight`, and the `base` log-odds of all."""
+    bands = [band.alias(name) for name, band in _bands().items()]
+    counts = (
+        _labelled(star, orders)
+        .unpivot(["is_late"], bands, "feature", "band")
+        .groupBy("feature", "band")
+        .agg(F.count("*").alias("orders"), F.sum("is_late").alias("late_orders"))
     )
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    feature = Window.partitionBy("feature")
+    # Half an order of each outcome keeps the odds finite when only one outcome has been seen.
+    overall = (F.sum("late_orders").over(feature) + 0.5) / (F.sum("orders").over(feature) + 1)
+    in_band = (F.col("late_orders") + PRIOR_ORDERS * overall) / (F.col("orders") + PRIOR_ORDERS)
+    return counts.withColumns({"base": _log_odds(overall), "weight": _log_odds(in_band) - _log_odds(overall)})
 
 
-def score_orders(model: PipelineModel | str, star: Star, orders: DataFrame) -> DataFrame:
-    """Add `late_probability` to order rows, with a model or the path of a stored one. Inputs may be null or unknown."""
-    model = PipelineModel.load(model) if isinstance(model, str) else model
-    probability = F.round(vector_to_array("probability")[1], SCORE_PLACES)
-    return model.transform(_with_features(star, orders)).select(*orders.columns, probability.alias("late_probability"))
+def score_orders(scorecard: DataFrame, star: Star, orders: DataFrame) -> DataFrame:
+    """Add `late_probability` to order rows. Inputs may be null or unknown; a band never seen weighs nothing."""
+    base, weights = 0.0, defaultdict(dict)
+    for row in scorecard.collect():
+        base, weights[row.feature][row.band] = row.base, row.weight
+    log_odds = sum((or_zero(mapped(band, weights[name])) for name, band in _bands().items()), F.lit(base))
+    return _labelled(star, orders).select(*orders.columns, (1 / (1 + F.exp(-log_odds))).alias("late_probability"))
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
-    """One row. `auc` is the chance that a late order outscores a punctual one, ties to four places counting half."""
+    """One row. `auc` is the chance that a late order outscores a punctual one, ties to three places counting half."""
     late, punctual = F.col("late"), F.col("punctual")
-    # The window sees at most 10,001 score levels.
-    levels = scores.groupBy(F.round("late_probability", 4).alias("level")).agg(
+    # The window sees at most 1,001 score levels.
+    levels = scores.groupBy(F.round("late_probability", 3).alias("level")).agg(
         F.sum("is_late").alias("late"),
         F.sum(1 - F.col("is_late")).cast("double").alias("punctual"),
         F.sum("late_probability").alias("scores"),
@@ -101,18 +99,13 @@ def score_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _orders_with_outcome(star: Star) -> DataFrame:
-    """Each order once, with `quarter_seq` and `is_late`. An id whose rows contradict each other is left out."""
-    undisputed = (
-        star[ORDERS]
-        .distinct()
-        .groupBy("order_id")
-        .agg(F.count("*").alias("versions"), *[F.max(name).alias(name) for name in (*_KNOWN_AT_ENTRY, "on_time_flag")])
-        .where("versions = 1 AND on_time_flag IN (0, 1)")
-    )
-    return star.label(undisputed, "quarter_seq").withColumn("is_late", 1 - F.col("on_time_flag"))
+def _labelled(star: Star, orders: DataFrame) -> DataFrame:
+    return star.label(orders, "channel_name", "region_name", "product_family", how="left")
+
+
+def _bands() -> dict[str, Column]:
+    return {name: or_unmapped(F.expr(band).cast("string")) for name, band in FEATURES.items()}
 
 
-def _with_features(star: Star, orders: DataFrame) -> DataFrame:
-    labelled = star.label(orders, "channel_name", "region_name", "product_family", how="left")
-    return labelled.withColumns({name: or_unmapped(F.expr(band).cast("string")) for name, band in FEATURES.items()})
+def _log_odds(share: Column) -> Column:
+    return F.ln(share / (1 - share))

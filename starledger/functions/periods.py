@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import ColumnOrName, column
 
 MONTHS_PER_QUARTER = 3
+# Stock cover is stated in months of equal length.
+DAYS_PER_MONTH = 30
 
 
 def month_key(day: ColumnOrName) -> Column:

@@ -49,8 +49,9 @@ def dataset_build(
     CSV with their hashes, and `quality/` the report and the findings. Every run replaces all of them. With
     `strict`, failed checks raise `ChecksFailed` once everything is written.
     """
-    folder = output_folder(spark, "dataset", output)
-    star = write_star(Star.open(spark, source), folder)
+    inputs = Star.open(spark, source)
+    folder = inputs.output_folder("dataset", output)
+    star = write_star(inputs, folder)
 
     def publish() -> DataFrame:
         totals = checkpointed(monthly_totals(star, *MART_TOTALS, "ending_inventory_qty"))

@@ -12,6 +12,7 @@ from starledger.facts.sales import REFUSED_ORDERS, sales_rows, screen_orders
 from starledger.functions.numbers import money, or_zero
 from starledger.model import INTAKE, ORDERS
 from starledger.operators.incremental import OrderTotals
+from starledger.operators.joins import lookup
 from starledger.operators.revisions import ACCEPTANCE_RULES
 from starledger.sources.partitioned import PartitionedTable
 from starledger.sources.tables import write_table
@@ -43,9 +44,9 @@ def sales_fact_upsert(spark: SparkSession, source: Source, output: str | None =
 
     _, changes = run_together(spark, [load_once, screen])
     was_posted = target.read().where(F.col("change_type") != "inserted").select("order_id")
-    amended = was_posted.join(changes, "order_id", "left_semi").distinct().withColumn("change_type", F.lit("updated"))
-    changes = changes.join(amended, "order_id", "left").fillna("inserted", "change_type")
-    target.upsert(changes, ORDERS.key, f"merge-{target.version}")
+    amended = lookup(was_posted, changes.select("order_id"), ORDERS.key, "left_semi").distinct()
+    changes = changes.join(amended.withColumn("change_type", F.lit("updated")), "order_id", "left")
+    target.upsert(changes.fillna("inserted", "change_type"), ORDERS.key, f"merge-{target.version}")
     return target.read().select(
         "order_id",
         *ORDERS.dimensions.values(),

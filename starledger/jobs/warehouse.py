@@ -12,6 +12,7 @@ from starledger.functions.numbers import or_zero
 from starledger.functions.rules import first_broken_rule
 from starledger.model import DIMENSIONS, FACTS, INVENTORY, STAR_TABLES, Table
 from starledger.operators.joins import merge_by_key
+from starledger.operators.repeats import distinct_versions
 from starledger.quality.constraints import BALANCE_DIFF, ROW_RULES
 from starledger.reports.cash import cashflow_analysis
 from starledger.reports.kpis import management_kpi_monthly
@@ -19,7 +20,7 @@ from starledger.reports.markets import fulfillment_efficiency
 from starledger.reports.products import sales_mix
 from starledger.reports.supply import inventory_health
 from starledger.sources.tables import require_schema, store_table, write_table
-from starledger.sources.workspace import checkpointed, output_folder
+from starledger.sources.workspace import checkpointed
 from starledger.star import Source, Star
 
 VIEWS = {
@@ -40,7 +41,7 @@ def warehouse_load(spark: SparkSession, source: Source, output: str | None = Non
     the job. Identical rows load once. Rows that break a constraint go to `rejected/` with its name as `reason`.
     """
     star = Star.open(spark, source)
-    folder = output_folder(spark, "warehouse", output)
+    folder = star.output_folder("warehouse", output)
     run_together(spark, [partial(_check_schema, star, table) for table in STAR_TABLES])
     loads = {}
     for step in (DIMENSIONS, FACTS):
@@ -76,16 +77,12 @@ def screen_rows(rows: DataFrame, table: Table) -> DataFrame:
 
     Different rows with one key are all rejected, as nothing says which of them is right.
     """
-    versions = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    # Only a key that repeats can be contested, and finding those takes the key columns alone.
-    contested = versions.groupBy(*table.key).agg(F.count_if(F.col("copies") > 0).alias("versions")).where("versions > 1")
     rules = {
         **{f"{name}_required": f"{name} IS NOT NULL" for name in table.columns},
-        "key_unique": "versions IS NULL",
+        "key_unique": "NOT is_contested",
         **_CONSTRAINTS.get(table, {}),
     }
-    marked = versions.join(contested, list(table.key), "left")
-    return marked.select(*table.columns, "copies", first_broken_rule(rules).alias("reason"))
+    return distinct_versions(rows, table.key).select(*table.columns, "copies", first_broken_rule(rules).alias("reason"))
 
 
 def _check_schema(star: Star, table: Table) -> None:

@@ -19,6 +19,7 @@ from starledger.measures.definitions import Measure, MeasureSet, Span, Term
 from starledger.measures.selection import Field, Selection, Where
 from starledger.model import CALENDAR, FACTS, PRODUCTS, TOTAL, Table
 from starledger.operators.joins import merge_by_key, repeat_for_each, stack
+from starledger.sources.workspace import checkpointed
 from starledger.star import Star
 
 
@@ -83,7 +84,7 @@ class _Grid:
                 F.max("quarter_seq").alias("last_quarter"),
             )
         )
-        self.bridge = self._bridge()
+        self.bridge = checkpointed(self._bridge())
 
     def aggregate(self, chosen: MeasureSet, terms: Sequence[Term]) -> DataFrame:
         """Terms of one fact, per period and per label that reaches them."""

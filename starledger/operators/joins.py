@@ -52,24 +52,18 @@ def repeat_for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int | None = None
 ) -> DataFrame:
-    """Join rows to a stored table that has one row per key.
+    """Join rows to a table that has one row per key.
 
-    The table is broadcast if its files are within `broadcast_bytes`, by default the session's threshold.
-    Otherwise both sides are shuffled, with the frequent keys spread over many tasks.
+    The table is broadcast if it is within `broadcast_bytes`, by default the session's threshold. Spark's estimate
+    of a filtered or aggregated table is far too high, so a table that seems too large is computed and measured.
+    If it really is, both sides are shuffled, with the frequent keys spread over many tasks.
     """
-    if _estimated_bytes(table) <= (broadcast_bytes or _broadcast_threshold(table)):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
-
-
-def join_back(rows: DataFrame, results: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like `lookup`, for results computed per key. Spark overestimates those, so their real size is measured."""
-    threshold = _broadcast_threshold(results)
-    if _estimated_bytes(results) > threshold:
-        results = checkpointed(results)
-        if _measured_bytes(results) > threshold:
-            return _salted_join(rows, results, keys, how)
-    return rows.join(F.broadcast(results), list(keys), how)
+    limit = broadcast_bytes or _broadcast_threshold(table)
+    if _estimated_bytes(table) > limit:
+        table = checkpointed(table)
+        if _measured_bytes(table) > limit:
+            return _salted_join(rows, table, keys, how)
+    return rows.join(F.broadcast(table), list(keys), how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import not_negative
-from starledger.operators.joins import join_back
+from starledger.operators.joins import lookup
 from starledger.operators.ordering import sum_through, with_running_sums
 
 
@@ -37,7 +37,7 @@ def fill_in_turn(orders: DataFrame, supply: DataFrame, *, by: Sequence[str], que
     A group without supply gets nothing. A best-seller's queue may be of any length.
     """
     queued = with_running_sums(
-        join_back(orders, supply, by, "left"), by=by, order=queue, before={"_claimed": "ordered_qty"}
+        lookup(orders, supply, by, "left"), by=by, order=queue, before={"_claimed": "ordered_qty"}
     )
     left = not_negative(F.col("supply_qty") - F.col("_claimed"))
     return queued.select(*orders.columns, F.least("ordered_qty", left).alias("allocated_qty"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starledger.facts.production import good_units
 from starledger.functions.numbers import not_negative, or_zero
-from starledger.operators.joins import join_back, stack
+from starledger.operators.joins import lookup, stack
 from starledger.plans.supply import StockRule, plan_with_safety_stock, share_capacity
 from starledger.session import ship_with_tasks, shuffle_partitions
 from starledger.sources.tables import store_table
@@ -66,7 +66,7 @@ def rolling_supply_plan(
     plants = checkpointed(_plants_by_unit(plan))
     fits = F.col("unit_rows") <= rows_per_task
     total_rows, all_fit = plants.agg(or_zero(F.sum("plant_rows")), F.count_if(~fits) == 0).first()
-    plan = join_back(plan, plants, ["plant_key"])
+    plan = lookup(plan, plants, ["plant_key"])
 
     batches = max(shuffle_partitions(spark), 4 * total_rows // max(rows_per_task, 1))
     planned = (

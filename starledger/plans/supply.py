@@ -16,7 +16,7 @@ from starledger.functions.numbers import not_negative
 from starledger.functions.periods import month_key, step_value
 from starledger.model import INTAKE, PRODUCTS, SUPPLY_PLAN
 from starledger.operators.allocation import even_share, with_weighted_share
-from starledger.operators.joins import join_back
+from starledger.operators.joins import lookup
 from starledger.operators.revisions import current_orders
 from starledger.operators.stock import fill_in_turn
 from starledger.sources.tables import write_table
@@ -112,7 +112,7 @@ def share_capacity(needs: DataFrame) -> DataFrame:
         F.max("product_key").alias("last_product"),
     )
     return with_weighted_share(
-        join_back(weighted, pools, PLANT_MONTH),
+        lookup(weighted, pools, PLANT_MONTH),
         by=PLANT_MONTH,
         total="pool_capacity",
         weight="weight",
@@ -139,7 +139,7 @@ def warehouse_space(star: Star, sizes: Mapping[int, int] = WAREHOUSE_SIZES) -> D
         *PLANT_MONTH, "pool_weight", step_value("quarter_seq", sizes).cast("bigint").alias("warehouse_capacity")
     )
     shares = with_weighted_share(
-        join_back(claims, pools, PLANT_MONTH),
+        lookup(claims, pools, PLANT_MONTH),
         by=PLANT_MONTH,
         total="warehouse_capacity",
         weight="space_weight",

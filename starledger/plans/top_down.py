@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import from_cents, or_zero, ratio, rounded_quotient, to_cents
 from starledger.model import CALENDAR, CONTROLS, INVENTORY, LEDGER, ORDERS, PRODUCTS
 from starledger.operators.allocation import allocate, even_share, split_in_parts
-from starledger.operators.joins import join_back, stack
+from starledger.operators.joins import lookup, stack
 from starledger.sources.workspace import checkpointed
 from starledger.star import Source, Star
 
@@ -55,7 +55,7 @@ def allocate_evenly(spark: SparkSession, source: Source, category: str = "depot_
         .join(totals, "month_key", "left")
     )
     share = even_share(or_zero("cents"), F.col("member_count"), F.col("product_key") == F.col("last_member"))
-    return join_back(members, months, ["month_key"]).select(
+    return lookup(members, months, ["month_key"]).select(
         "month_key", "product_key", "member_count", from_cents(share).alias("allocated_amount")
     )
 

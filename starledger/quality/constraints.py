@@ -18,8 +18,9 @@ from starledger.functions.labels import pass_or_fail
 from starledger.functions.numbers import or_zero
 from starledger.functions.rules import Rules, breaks, broken_rules
 from starledger.model import FACTS, INVENTORY, LEDGER, ORDERS, PRODUCTION, STAR_TABLES, TABLES, TEXT_LIMITS, Table
-from starledger.operators.joins import join_back, stack
+from starledger.operators.joins import stack
 from starledger.operators.profiling import aggregate_to_rows
+from starledger.operators.repeats import split_by_repeats
 from starledger.sources.tables import write_table
 from starledger.sources.workspace import output_folder
 from starledger.star import Source, Star
@@ -80,13 +81,6 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     return _passing_without(stack(results), F.col("surplus_rows"))
 
 
-def repeated_key_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs more than once, null being equal to null."""
-    keyed = rows.withColumn("_key", F.struct(*key))
-    repeated = keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key")
-    return join_back(keyed, repeated, ["_key"], "left_semi").drop("_key")
-
-
 def check_required_fields(spark: SparkSession, source: Source, limits: Mapping[str, int] = TEXT_LIMITS) -> DataFrame:
     """Count nulls and overlong text in every column of the star, all of which are required."""
     star = Star.open(spark, source)
@@ -185,8 +179,8 @@ def write_offending_rows(spark: SparkSession, source: Source, output: str) -> No
     """Store the rows behind every check of this module, in one folder per kind of breach."""
     star = Star.open(spark, source)
     offenders = {
-        "repeated_keys": {table: repeated_key_rows(star[table], table.key) for table in STAR_TABLES},
-        "repeated_names": {table: repeated_key_rows(star[table], table.unique) for table in STAR_TABLES if table.unique},
+        "repeated_keys": {table: split_by_repeats(star[table], table.key)[1] for table in STAR_TABLES},
+        "repeated_names": {t: split_by_repeats(star[t], t.unique)[1] for t in STAR_TABLES if t.unique},
         "incomplete": {table: incomplete_rows(star[table]) for table in STAR_TABLES},
         "orphans": {fact: orphan_rows(star, fact) for fact in FACTS},
         "rule_breaches": {fact: breaching_rows(star[fact], rules) for fact, rules in ROW_RULES.items()},

@@ -215,20 +215,23 @@ def compare_reports(
     twelve places, so that floating-point noise doesn't decide a gap that equals the tolerance.
     """
     left, right = reports
-    figures = stack(
-        report.unpivot(list(keys), [F.col(kpi).cast("decimal(36,12)").alias(kpi) for kpi in tolerances], "kpi", name)
-        .withColumn(f"in_{name}", F.lit(True))
-        for name, report in reports.items()
-    )
-    pairs = figures.groupBy(*keys, "kpi").agg(
-        F.max(left).alias(left),
-        F.max(right).alias(right),
-        ((F.count(f"in_{left}") == 1) & (F.count(f"in_{right}") == 1)).alias("is_pair"),
+    kpis = [
+        F.struct(F.col(kpi).cast("decimal(36,12)").alias("compared"), F.col(kpi).cast("double").alias("shown")).alias(kpi)
+        for kpi in tolerances
+    ]
+    pairs = (
+        stack(report.unpivot(list(keys), kpis, "kpi", name) for name, report in reports.items())
+        .groupBy(*keys, "kpi")
+        .agg(
+            *[F.max(name).alias(name) for name in reports],
+            ((F.count(left) == 1) & (F.count(right) == 1)).alias("is_pair"),
+        )
     )
-    alike = agrees(left, right, mapped("kpi", tolerances)) | F.col(left).eqNullSafe(F.col(right))
+    one, other = (F.col(name)["compared"] for name in reports)
+    alike = agrees(one, other, mapped("kpi", tolerances)) | one.eqNullSafe(other)
     return pairs.select(
         *keys,
         "kpi",
-        *[F.col(name).cast("double").alias(f"{name}_value") for name in reports],
+        *[F.col(name)["shown"].alias(f"{name}_value") for name in reports],
         pass_or_fail(F.col("is_pair") & alike).alias("status"),
     )

@@ -51,6 +51,30 @@ def channel_region_concentration(spark: SparkSession, source: Source) -> DataFra
     )
 
 
+def channel_dependence(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each quarter's sales hang on few channels, over the channels whose sales are positive.
+
+    Gives the largest channel, its share, the share sold direct, and the number of equally large channels that
+    would be as concentrated (the inverse of the Herfindahl index).
+    """
+    star = Star.open(spark, source)
+    channel, sales = ["quarter_seq", "channel_name", "channel_type"], F.col("net_sales")
+    return (
+        star.label(star[ORDERS], *channel)
+        .groupBy(*channel)
+        .agg(F.sum(sales).alias("net_sales"))
+        .where(sales > 0)
+        .groupBy("quarter_seq")
+        .agg(
+            F.count("*").alias("selling_channels"),
+            F.min_by("channel_name", F.struct(-sales, "channel_name")).alias("top_channel"),
+            ratio(F.max(sales), F.sum(sales)).alias("top_channel_share"),
+            ratio(or_zero(F.sum(F.when(F.col("channel_type") == "Direct", sales))), F.sum(sales)).alias("direct_share"),
+            ratio(F.sum(sales) ** 2, F.sum(sales**2)).alias("effective_channels"),
+        )
+    )
+
+
 def channel_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, order lines and punctuality for every channel, used or not."""
     return _member_totals(Star.open(spark, source), CHANNELS).select(

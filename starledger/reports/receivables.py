@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.numbers import money, or_zero
-from starledger.model import CHANNELS, ORDERS
+from starledger.functions.numbers import money, or_zero, ratio
+from starledger.model import CALENDAR, CHANNELS, ORDERS
 from starledger.operators.ordering import sum_through
 from starledger.star import Source, Star
 
+# The last day of each age band but the oldest.
+AGE_LIMITS = (7, 14, 21)
+
 
 def receipts_due_by_week(spark: SparkSession, source: Source) -> DataFrame:
     """Billings, receipts falling due and open receivables per channel and week, idle weeks included."""
@@ -45,6 +51,33 @@ def receipts_due_by_week(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def receivables_ageing(spark: SparkSession, source: Source, age_limits: Sequence[int] = AGE_LIMITS) -> DataFrame:
+    """What each channel owes at every month's end, by days since billing, and as days of that month's billings.
+
+    Payment is assumed on the due day. Only months in which the channel bills or owes something have a row.
+    """
+    star = Star.open(spark, source)
+    months_open = F.sequence(F.trunc("billed_on", "month"), F.trunc("due_on", "month"), F.expr("INTERVAL 1 MONTH"))
+    month_end = F.last_day("month_start")
+    age, owed = F.datediff(month_end, "billed_on"), F.when(F.col("due_on") > month_end, F.col("amount"))
+    bands = {f"aged_{low + 1}_to_{high}": age.between(low + 1, high) for low, high in pairwise([-1, *age_limits])}
+    bands[f"aged_over_{age_limits[-1]}"] = age > age_limits[-1]
+    amounts = {
+        "billed_amount": F.when(F.col("billed_on") >= F.col("month_start"), F.col("amount")),
+        "open_receivables": owed,
+        **{name: F.when(in_band, owed) for name, in_band in bands.items()},
+    }
+    return (
+        _billings(star)
+        .withColumn("month_start", F.explode(months_open))
+        .groupBy("month_start", "channel_key")
+        .agg(*[money(or_zero(F.sum(amount))).alias(name) for name, amount in amounts.items()])
+        .join(star[CALENDAR], "month_start")
+        .withColumn("days_outstanding", ratio("open_receivables", "billed_amount") * F.day(month_end))
+        .select("date_key", "channel_key", *amounts, "days_outstanding")
+    )
+
+
 def _billings(star: Star) -> DataFrame:
     """The amount billed per channel, billing day and due day."""
     shipped = star[ORDERS].where(

@@ -66,11 +66,10 @@ def typed_records(lines: DataFrame, table: Table) -> DataFrame:
             for name, sql_type in table.columns.items()
         ],
     )
-    rows = lines.where(line != "")
-    # A filter is not pushed through a generator, so one on `reason` doesn't split and cast the line over again.
-    for step in ([split_cells(line).alias("cells")], cells, values):
-        rows = rows.select("*", F.inline(F.array(F.struct(*step))))
-    return rows.select(*lines.columns, *table.columns, reason.alias("reason"))
+    typed = lines.where(line != "").withColumn("cells", split_cells(line)).select("*", *cells).select("*", *values)
+    # Spark would push a filter on `reason` down by inlining it, and split the line once per field. A generator
+    # is where pushing down stops.
+    return typed.select(*lines.columns, *table.columns, F.explode(F.array(reason)).alias("reason"))
 
 
 def split_records(records: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:

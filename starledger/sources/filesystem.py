@@ -8,8 +8,14 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    """The Hadoop file system of a path, and the path in its full form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(location)
+
+
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    return _locate(spark, one)[1].equals(_locate(spark, other)[1])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,8 +25,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.makeQualified(location).toUri().getPath()
+    return _locate(spark, path)[1].toUri().getPath()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -15,7 +15,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import stack
+from starledger.operators.joins import lookup, stack
 from starledger.sources import filesystem
 from starledger.sources.workspace import cached
 
@@ -85,8 +85,8 @@ class PartitionedTable:
         """
         with cached(changes):
             keys, added = changes.select(*key), changes.where(F.lit(keep))
-            touched = self.partitions_of(stack([self.read().join(keys, list(key), "left_semi"), added]))
-            self.replace(touched, stack([self.read(touched).join(keys, list(key), "left_anti"), added]), change)
+            touched = self.partitions_of(stack([lookup(self.read(), keys, key, "left_semi"), added]))
+            self.replace(touched, stack([lookup(self.read(touched), keys, key, "left_anti"), added]), change)
 
     def _partition(self) -> Column:
         return F.coalesce(F.expr(self._state["partition_by"]).cast("string"), F.lit("none"))

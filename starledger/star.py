@@ -11,6 +11,7 @@ from starledger.model import CALENDAR, DIMENSIONS, FACTS, PRODUCTS, Table
 from starledger.operators.joins import SHORT_LIST_BYTES, lookup
 from starledger.sources import filesystem
 from starledger.sources.tables import read_table, table_path
+from starledger.sources.workspace import output_folder
 
 
 class Star:
@@ -40,6 +41,13 @@ class Star:
         """The same star with some tables swapped or added."""
         return Star(self.spark, self.folder, **{**self._given, **tables})
 
+    def output_folder(self, job: str, chosen: str | None) -> str:
+        """Where a job that writes tables of the model puts them. It must not replace the ones that it reads."""
+        folder = output_folder(self.spark, job, chosen)
+        if self.folder is not None and filesystem.same_place(self.spark, folder, self.folder):
+            raise ValueError(f"{folder} is the job's source, so it cannot be its output")
+        return folder
+
     def as_stored(self, name: str) -> DataFrame:
         """Any table, with the columns that it really has instead of declared ones."""
         if name in self._given:

@@ -97,9 +97,10 @@ def test_late_orders_outscore_punctual_ones_from_what_is_known_at_entry(spark, t
     assert json_lines(tmp_path / "quality.json")[0]["auc"] == pytest.approx(auc, abs=0.001)
 
     entered = star[ORDERS].select("order_id", "order_date", "promised_date", "ordered_qty", *ORDERS.dimensions.values())
-    rescored = score_orders(f"{tmp_path}/model", star, entered.distinct().join(scores, "order_id", "left_semi"))
+    scorecard = Star(spark, tmp_path).as_stored("scorecard")
+    rescored = score_orders(scorecard, star, entered.distinct().join(scores, "order_id", "left_semi"))
     assert values(rescored, "order_id", "late_probability") == values(scores, "order_id", "late_probability")
-    assert values(late_order_model(spark, star)) == values(scores)
+    assert values(late_order_model(spark, star.replace(fact_sales_order=star[ORDERS].repartition(3)))) == values(scores)
 
 
 def test_orders_are_scored_even_without_history_or_inputs(spark, make_star):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import SHORT_LIST_ROWS, drill_across, join_back, lookup, merge_by_key, repeat_for_each
+from starledger.operators.joins import SHORT_LIST_ROWS, drill_across, lookup, merge_by_key, repeat_for_each
 from tests.support import frame, session_settings, values
 
 
@@ -36,8 +36,8 @@ def test_lookup_spreads_hot_keys_over_several_tasks(spark, as_on_a_cluster):
 def test_results_are_broadcast_by_their_measured_size(spark):
     rows = skewed(spark)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
-        few = join_back(rows, rows.where("key < 10").groupBy("key").count(), ["key"])
-        many = join_back(rows, rows.groupBy("key").count(), ["key"])
+        few = lookup(rows, rows.where("key < 10").groupBy("key").count(), ["key"])
+        many = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert "Broadcast" in plan_of(few) and "Broadcast" not in plan_of(many)
 
 

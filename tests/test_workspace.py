@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from starledger.jobs.warehouse import warehouse_load
 from starledger.sources.workspace import output_folder, shared_folder
 
 
@@ -21,3 +22,8 @@ def test_outputs_go_to_new_folders_in_the_one_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_folder_on_one_machine(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session(master, {}))
+
+
+def test_a_job_never_replaces_the_tables_that_it_reads(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot be its output"):
+        warehouse_load(spark, tmp_path, f"file://{tmp_path}/")
