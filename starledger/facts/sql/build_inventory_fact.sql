@@ -19,7 +19,8 @@ WITH RECURSIVE demand AS (
     FROM stock JOIN grid USING (product_key, step)
 )
 SELECT month_key, product_key, beginning AS beginning_inventory_qty, receipts AS production_receipts_qty, demand_qty,
-       least(demand_qty, beginning + receipts) AS shipped_qty, beginning + receipts - shipped_qty AS ending_inventory_qty,
+       least(demand_qty, beginning + receipts) AS shipped_qty,
+       beginning + receipts - shipped_qty AS ending_inventory_qty,
        demand_qty - shipped_qty AS stockout_qty, ending_inventory_qty * standard_unit_cost AS inventory_value,
        CASE WHEN demand_qty > 0 THEN round(300 * ending_inventory_qty / demand_qty)::BIGINT * 0.1
             WHEN ending_inventory_qty > 0 THEN 90 ELSE 0 END AS days_of_supply,

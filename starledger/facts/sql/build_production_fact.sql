@@ -1,5 +1,6 @@
 WITH planned AS (
-    SELECT DISTINCT month_key, product_key, greatest(planned_units, 0) AS wanted, greatest(capacity_units, 0) AS capacity,
+    SELECT DISTINCT month_key, product_key, greatest(planned_units, 0) AS wanted,
+           greatest(capacity_units, 0) AS capacity,
            least(wanted, capacity) AS made, round(made * greatest(defect_rate, 0))::BIGINT AS defects, downtime_hours
     FROM supply_plan
 )

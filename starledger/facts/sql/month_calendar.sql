@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT unnest(generate_series(DATE '1994-11-01', max(o_orderdate), INTERVAL 1 MONTH))::DATE AS month_start FROM orders
+    SELECT unnest(generate_series(DATE '1994-11-01', max(o_orderdate), INTERVAL 1 MONTH))::DATE AS month_start
+    FROM orders
 )
 SELECT year(month_start) * 100 + month(month_start) AS date_key, month_start,
        year(month_start)::INT AS year_number, month(month_start)::INT AS month_number,

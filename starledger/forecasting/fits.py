@@ -19,20 +19,16 @@ NO_EFFECT = 1e-9
 def load_vs_on_time_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether high load goes with late delivery, per quarter and family, over the products' months."""
     star = Star.open(spark, source)
-    loads = (
-        star[PRODUCTION]
-        .where(F.col("capacity_allocated_units") > 0)
-        .select(*PRODUCTION.key, ratio(F.expr("actual_good_units + defect_units"), "capacity_allocated_units").alias("x"))
-        .dropna()
-        .dropDuplicates(list(PRODUCTION.key))
-    )
+    key, capacity = list(PRODUCTION.key), F.col("capacity_allocated_units")
+    load = ratio(F.col("actual_good_units") + F.col("defect_units"), capacity)
+    loads = star[PRODUCTION].where(capacity > 0).select(*key, load.alias("x")).dropna().dropDuplicates(key)
     punctuality = (
         star[ORDERS]
         .where(F.col("on_time_flag").isin(0, 1))
         .groupBy(F.col("order_date_key").alias("month_key"), "product_key")
         .agg(F.avg("on_time_flag").alias("y"))
     )
-    points = star.label(loads.join(punctuality, list(PRODUCTION.key)), "quarter_seq").join(star[PRODUCTS], "product_key")
+    points = star.label(loads.join(punctuality, key), "quarter_seq").join(star[PRODUCTS], "product_key")
     lines = fit_lines(points, ["quarter_seq", "product_family"], varies=lambda name: F.min(name) < F.max(name))
     return lines.select(
         "quarter_seq",

@@ -8,7 +8,7 @@ aggregation however many series there are.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.labels import mapped
@@ -19,7 +19,9 @@ IDLE_BELOW = 0.25
 YEARS_OF_HISTORY = 5
 
 
-def seasonal_forecast(history: DataFrame, series: str, horizon: int, periods_per_year: float, half_life: float) -> DataFrame:
+def seasonal_forecast(
+    history: DataFrame, series: str, horizon: int, periods_per_year: float, half_life: float
+) -> DataFrame:
     """`forecast` for every series and each `period` from 0 to `horizon` - 1.
 
     `history` has one `value` per series and negative `period`, -1 being the latest; a missing period is unknown.
@@ -31,13 +33,14 @@ def seasonal_forecast(history: DataFrame, series: str, horizon: int, periods_per
     activity = dict(recent.groupBy("period").agg(ratio(F.sum(F.abs("value")), F.count("*"))).collect())
     curve = _fit_curve(activity, horizon, periods_per_year)
 
-    def weighted_mean(value):
+    level = F.col("value") / mapped("period", curve)
+    weight = F.when(level.isNotNull(), F.pow(2.0, F.col("period") / half_life))
+
+    def weighted_mean(value: Column) -> Column:
         # Sums of decimals don't depend on the order of the rows, so the same input gives the same forecast.
         weighted, weights = ((weight * part).cast("decimal(38,12)") for part in (value, F.lit(1)))
         return or_zero(ratio(F.sum(weighted), F.sum(weights)))
 
-    level = F.col("value") / mapped("period", curve)
-    weight = F.when(level.isNotNull(), F.pow(2.0, F.col("period") / half_life))
     mean, square = F.col("mean"), F.col("mean_square")
     typical = mean * not_negative(1 - ratio(square - mean * mean, 3 * mean * mean))
     return (

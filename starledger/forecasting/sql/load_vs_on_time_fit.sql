@@ -7,6 +7,7 @@ WITH points AS (
     WHERE actual_good_units + defect_units IS NOT NULL AND capacity_allocated_units > 0
 )
 SELECT quarter_seq, product_family, count(*) AS observations, avg(x) AS mean_load, avg(y) AS mean_on_time,
-       if(min(x) < max(x), regr_slope(y, x), NULL) AS slope, if(min(x) < max(x), regr_intercept(y, x), NULL) AS intercept,
+       if(min(x) < max(x), regr_slope(y, x), NULL) AS slope,
+       if(min(x) < max(x), regr_intercept(y, x), NULL) AS intercept,
        if(min(x) < max(x) AND min(y) < max(y), corr(y, x), NULL) AS correlation
 FROM points GROUP BY 1, 2

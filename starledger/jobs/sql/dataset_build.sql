@@ -16,7 +16,8 @@ WITH RECURSIVE demand AS (
 ), stock (product_key, step, beginning) AS (
     SELECT product_key, 1::BIGINT, 0::BIGINT FROM dim_product
     UNION ALL
-    SELECT product_key, step + 1, greatest(beginning + receipts - asked, 0) FROM stock JOIN grid USING (product_key, step)
+    SELECT product_key, step + 1, greatest(beginning + receipts - asked, 0) FROM stock
+    JOIN grid USING (product_key, step)
 )
 SELECT quarter_seq, coalesce(sum(lines), 0)::BIGINT AS order_lines, coalesce(sum(sales), 0) AS net_sales,
        sum(asked)::BIGINT AS ordered_qty, sum(least(asked, beginning + receipts))::BIGINT AS shipped_qty,

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.labels import or_unmapped
-from starledger.functions.numbers import flag, money, ratio
-from starledger.functions.periods import MONTHS_PER_QUARTER
+from starledger.functions.numbers import money, ratio
 from starledger.measures.definitions import MEASURES, Measure, MeasureSet
 from starledger.measures.evaluation import evaluate
 from starledger.measures.selection import KNOWN, Field, Selection, Where
@@ -131,26 +130,22 @@ def inventory_turnover(spark: SparkSession, source: Source) -> DataFrame:
     star = Star.open(spark, source)
     costs = star[ORDERS].select(F.col("order_date_key").alias("month_key"), "product_key", "cogs")
     stock = star[INVENTORY].select("month_key", "product_key", "inventory_value")
-    months = range(1, MONTHS_PER_QUARTER + 1)
-    per_product = (
-        star.label(stack([costs, stock]), "quarter_seq", "month_in_quarter")
-        .groupBy("quarter_seq", "product_key")
-        .agg(
-            F.sum("cogs").alias("cogs"),
-            F.sum("inventory_value").alias("stock_values"),
-            *[
-                F.max(flag(F.col("inventory_value").isNotNull() & (F.col("month_in_quarter") == month))).alias(
-                    f"valued_{month}"
-                )
-                for month in months
-            ],
+    # One bit for each month of the quarter in which stock was valued; the mean is over those months alone.
+    valued_month = F.when(F.isnotnull("inventory_value"), F.expr("shiftleft(1, month_in_quarter)"))
+
+    def totals(rows: DataFrame, member: str) -> DataFrame:
+        return rows.groupBy("quarter_seq", member).agg(
+            money(F.sum("cogs")).alias("cogs"),
+            F.sum("inventory_value").alias("inventory_value"),
+            F.bit_or("valued_months").alias("valued_months"),
         )
-    )
-    valued_months = sum(F.max(f"valued_{month}") for month in months)
+
+    facts = star.label(stack([costs, stock]), "quarter_seq", "month_in_quarter")
+    per_product = totals(facts.withColumn("valued_months", valued_month), "product_key")
+    members = per_product.join(star[PRODUCTS], "product_key").withColumn("sku", F.explode(F.array("sku", F.lit(ALL))))
     return (
-        per_product.join(star[PRODUCTS], "product_key")
-        .withColumn("sku", F.explode(F.array("sku", F.lit(ALL))))
-        .groupBy("quarter_seq", "sku")
-        .agg(money(F.sum("cogs")).alias("cogs"), ratio(F.sum("stock_values"), valued_months).alias("avg_inventory_value"))
+        totals(members, "sku")
+        .withColumn("avg_inventory_value", ratio("inventory_value", F.bit_count("valued_months")))
         .withColumn("inventory_turnover", ratio("cogs", "avg_inventory_value"))
+        .drop("inventory_value", "valued_months")
     )

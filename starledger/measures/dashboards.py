@@ -83,9 +83,10 @@ def dashboard_supply_cash(spark: SparkSession, source: Source, where: Where | No
     periods = evaluate(star, _SUPPLY_CARDS, where=where, periods=["business_quarter", TOTAL])
     stock = ("ending_inventory", "stockout_units")
     period_grain = F.when(F.col("period_label") == TOTAL, "total").otherwise("quarter")
+    is_shown = (F.col("grain") == "total") | F.col("measure").isin(*_SERVICE_MEASURES)
     return stack(
         [
-            _listed(periods, period_grain).where((F.col("grain") == "total") | F.col("measure").isin(*_SERVICE_MEASURES)),
+            _listed(periods, period_grain).where(is_shown),
             _listed(evaluate(star, stock, ["product_name"], where), F.lit("product")),
             _listed(evaluate(star, ["cash_outflow"], ["flow_category_cn"], where), F.lit("cash_category")),
         ]

@@ -20,8 +20,10 @@ WITH quarters AS (
     SELECT coalesce(quarter_seq, 0) AS quarter_seq, coalesce(product_family, 'Unmapped') AS product_family,
            (sum(ending_inventory_qty) FILTER (month_in_quarter = 3))::BIGINT AS ending_inventory,
            sum(inventory_value) FILTER (month_in_quarter = 3) AS last_value,
-           avg(days_of_supply) FILTER (month_in_quarter = 3) AS days_of_supply, sum(stockout_qty)::BIGINT AS stockout_units,
-           sum(inventory_value) / nullif(count(DISTINCT date_key) FILTER (inventory_value IS NOT NULL), 0) AS mean_value,
+           avg(days_of_supply) FILTER (month_in_quarter = 3) AS days_of_supply,
+           sum(stockout_qty)::BIGINT AS stockout_units,
+           sum(inventory_value) / nullif(count(DISTINCT date_key) FILTER (inventory_value IS NOT NULL), 0)
+               AS mean_value,
            sum(ending_inventory_qty) / nullif(sum(warehouse_capacity_qty), 0) AS warehouse_utilization
     FROM fact_inventory LEFT JOIN dim_date ON month_key = date_key LEFT JOIN dim_product USING (product_key)
     GROUP BY 1, 2
@@ -37,7 +39,8 @@ WITH quarters AS (
            produced_units / nullif(capacity_units, 0) AS capacity_utilization, ending_inventory,
            stock.last_value AS inventory_value, days_of_supply, stockout_units,
            cogs / nullif(mean_value, 0) AS inventory_turnover, cash_inflow, cash_outflow, net_cashflow,
-           (SELECT sum(c.net_cashflow) FROM cash c WHERE c.quarter_seq BETWEEN 1 AND quarters.quarter_seq) AS closing_cash,
+           (SELECT sum(c.net_cashflow) FROM cash c WHERE c.quarter_seq BETWEEN 1 AND quarters.quarter_seq)
+               AS closing_cash,
            (coalesce(total_sales, 0) - previous_sales) / nullif(previous_sales, 0) AS sales_qoq, previous_sales,
            warehouse_utilization
     FROM (SELECT DISTINCT quarter_seq, product_family FROM quarters, dim_product)

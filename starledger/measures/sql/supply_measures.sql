@@ -10,7 +10,8 @@ WITH months AS (
     SELECT period_label, product_family, sum(stockout_qty)::BIGINT AS stockout_units,
            sum(ending_inventory_qty) / nullif(sum(warehouse_capacity_qty), 0) AS warehouse_utilization,
            (sum(ending_inventory_qty) FILTER (is_last))::BIGINT AS ending_inventory,
-           sum(inventory_value) FILTER (is_last) AS inventory_value, avg(days_of_supply) FILTER (is_last) AS days_of_supply
+           sum(inventory_value) FILTER (is_last) AS inventory_value,
+           avg(days_of_supply) FILTER (is_last) AS days_of_supply
     FROM fact_inventory JOIN months USING (month_key) JOIN dim_product USING (product_key) GROUP BY 1, 2
 )
 SELECT *

@@ -60,7 +60,9 @@ class OrderTotals:
             F.lit(1).alias("order_lines"),
             *[or_zero(value).alias(name) for name, value in self.sums.items()],
         )
-        return messages.select("order_id", "revision", F.when(first_broken_rule(self.rules).isNull(), line).alias("line"))
+        return messages.select(
+            "order_id", "revision", F.when(first_broken_rule(self.rules).isNull(), line).alias("line")
+        )
 
     @staticmethod
     def _store_winners(lines: DataFrame, table: PartitionedTable) -> DataFrame:

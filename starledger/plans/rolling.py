@@ -49,7 +49,10 @@ _BASIS_POINTS = 10_000
 
 
 def rolling_supply_plan(
-    spark: SparkSession, source: Source, policy: Sequence[StockRule] = ROLLING_POLICY, rows_per_task: int = ROWS_PER_TASK
+    spark: SparkSession,
+    source: Source,
+    policy: Sequence[StockRule] = ROLLING_POLICY,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Need, capacity share, output, shipments and stock for every planned month and product."""
     plan = checkpointed(

@@ -11,6 +11,7 @@ WITH totals AS (
 )
 SELECT month_key, order_id, weight,
        coalesce(sign(cents) * (whole + (row_number() OVER (PARTITION BY month_key ORDER BY rest DESC, order_id)
-                                        <= abs(cents) - sum(whole) OVER (PARTITION BY month_key))::INT), 0)::BIGINT * 0.01
+                                        <= abs(cents) - sum(whole) OVER (PARTITION BY month_key))::INT),
+                                        0)::BIGINT * 0.01
            AS allocated_amount
 FROM shares

@@ -147,7 +147,12 @@ def warehouse_space(star: Star, sizes: Mapping[int, int] = WAREHOUSE_SIZES) -> D
         tie_break="product_key",
     )
     return shares.select(
-        "month_key", "product_key", "plant_key", "warehouse_capacity", F.col("share").alias("allocated_qty"), "pool_weight"
+        "month_key",
+        "product_key",
+        "plant_key",
+        "warehouse_capacity",
+        F.col("share").alias("allocated_qty"),
+        "pool_weight",
     )
 
 

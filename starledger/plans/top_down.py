@@ -80,7 +80,9 @@ def disaggregate_controls(spark: SparkSession, source: Source, phasing: Sequence
     )
     # Each month also gets a member without weight, whose share is null exactly if the month has no other.
     stand_ins = months.select(*group, F.lit(0).alias("ordered_qty"))
-    shares = allocate(stack([lines, stand_ins]), months, by=group, member="order_id", weight="ordered_qty", total="cents")
+    shares = allocate(
+        stack([lines, stand_ins]), months, by=group, member="order_id", weight="ordered_qty", total="cents"
+    )
     return shares.where("quarter_seq IS NOT NULL AND (order_id IS NOT NULL OR share IS NULL)").select(
         "quarter_seq",
         *group,

@@ -56,8 +56,9 @@ def write_quality_report(star: Star, folder: str, months: int = CALENDAR_MONTHS)
     spark = star.spark
     parts = (build_checks(star, months), findings(star), _inventory_of_tables(star))
     checks, headlines, contents = run_together(spark, [partial(checkpointed, part) for part in parts])
+    check = F.struct("status", "check_name", "actual_value", "expected_value")
     verdict = checks.agg(
-        F.sort_array(F.collect_list(F.struct("status", "check_name", "actual_value", "expected_value"))).alias("checks"),
+        F.sort_array(F.collect_list(check)).alias("checks"),
         pass_or_fail(F.bool_and(F.col("status") == "PASS")).alias("overall_status"),
     )
     report = merge_by_key([], [contents, verdict, headlines.select(F.struct("*").alias("findings"))])
@@ -76,7 +77,9 @@ def write_quality_report(star: Star, folder: str, months: int = CALENDAR_MONTHS)
 def build_checks(star: Star, months: int = CALENDAR_MONTHS, families: Sequence[str] = FAMILIES) -> DataFrame:
     """The checks of a freshly built star. An empty sum is 0 here, and a row with a null operand is a breach."""
     order_rules = ROW_RULES[ORDERS]
-    values_hold = " AND ".join(order_rules[name] for name in ("ordered_positive", "sales_positive", "cogs_not_negative"))
+    values_hold = " AND ".join(
+        order_rules[name] for name in ("ordered_positive", "sales_positive", "cogs_not_negative")
+    )
     counted = {"bad_values": breaks(values_hold), "bad_shipments": breaks(order_rules["shipped_in_range"])}
     rolls_forward = or_zero("stated_opening") + F.col("net_cashflow") == or_zero("stated_closing")
     figures = _figures(
@@ -153,7 +156,9 @@ def release_gate(spark: SparkSession, source: Source, strict: bool = False) -> D
     quarters = drill_across(quarterly_totals(star, *[actual for actual, _ in gaps.values()]), ["quarter_seq"], books)
     all_pass = F.max("failed_checks").over(Window.partitionBy()) == 0
     verdicts = checkpointed(
-        quarters.select("quarter_seq", *[money(F.col(actual) - F.col(gap)).alias(gap) for gap, (actual, _) in gaps.items()])
+        quarters.select(
+            "quarter_seq", *[money(F.col(actual) - F.col(gap)).alias(gap) for gap, (actual, _) in gaps.items()]
+        )
         .withColumn("failed_checks", sum(flag(F.col(gap) != 0) for gap in gaps))
         .withColumn("status", pass_or_fail(F.col("failed_checks") == 0))
         .withColumn("release_status", pass_or_fail(all_pass & F.lit(not failures)))

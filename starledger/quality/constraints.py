@@ -89,7 +89,9 @@ def check_required_fields(spark: SparkSession, source: Source, limits: Mapping[s
         too_long = f"count_if(length({name}) > {limits[name]})" if name in limits else "0L"
         return f"struct('{table.name}', '{name}', count(*) - count({name}), {too_long})"
 
-    results = stack(aggregate_to_rows(star[table], [counts(table, name) for name in table.columns]) for table in STAR_TABLES)
+    results = stack(
+        aggregate_to_rows(star[table], [counts(table, name) for name in table.columns]) for table in STAR_TABLES
+    )
     named = results.toDF("table_name", "column_name", "null_count", "too_long_count")
     return _passing_without(named, F.col("null_count") + F.col("too_long_count"))
 
@@ -164,7 +166,9 @@ def check_value_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Test the data dictionary's ranges and formulas on the rows that have all their operands."""
     star = Star.open(spark, source)
     results = stack(
-        aggregate_to_rows(star[table], [f"struct('{name}', count({rule}), count_if(NOT ({rule})))" for name, rule in rules.items()])
+        aggregate_to_rows(
+            star[table], [f"struct('{name}', count({rule}), count_if(NOT ({rule})))" for name, rule in rules.items()]
+        )
         for table, rules in DICTIONARY_RULES.items()
     )
     return _passing_without(results.toDF("check_name", "rows_checked", "rows_failed"), F.col("rows_failed"))

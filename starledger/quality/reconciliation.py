@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starledger.functions.labels import THRESHOLDS, Thresholds, mapped, or_unmapped, pass_or_fail
 from starledger.functions.numbers import CENT, ColumnOrName, column, money, or_zero
 from starledger.functions.periods import month_index
-from starledger.model import CALENDAR, CONTROLS, FACTS, INVENTORY, LEDGER, ORDERS, PRODUCTION, PRODUCTS
+from starledger.model import CALENDAR, CONTROLS, FACTS, INVENTORY, LEDGER, ORDERS, PRODUCTION, PRODUCTS, Table
 from starledger.operators.joins import drill_across, merge_by_key, stack
 from starledger.operators.ordering import sum_before
 from starledger.quality.constraints import BALANCE_DIFF
@@ -45,34 +45,25 @@ def stated(kind: str, condition: Column | bool = True) -> Column:
 def check_control_totals(spark: SparkSession, source: Source, tolerance: Decimal = CENT) -> DataFrame:
     """Compare sales per family, cash per category and rows per fact with the books, quarter by quarter."""
     star = Star.open(spark, source)
-
-    def figure(kind: str, member: Column, value: str) -> Column:
-        return F.struct(F.lit(kind).alias("control_kind"), member.alias("member_code"), money(value).alias("actual"))
-
-    def row_counts(fact_name: str) -> Column:
-        return figure("rows", F.lit(fact_name), "rows")
-
     rows = F.count("*").alias("rows")
     sales = (
         star.label(star[ORDERS], "quarter_seq")
         .groupBy("quarter_seq", "product_key")
         .agg(rows, F.sum("net_sales").alias("total"))
         .join(star[PRODUCTS], "product_key", "left")
-        .select("quarter_seq", F.inline(F.array(figure("sales", F.col("product_family"), "total"), row_counts(ORDERS.name))))
-    )
-    cash = (
-        star[LEDGER]
-        .groupBy(F.col("date_key").alias("month_key"), "flow_category")
-        .agg(rows, F.sum("signed_amount").alias("total"))
-        .select("month_key", F.inline(F.array(figure("cash", F.col("flow_category"), "total"), row_counts(LEDGER.name))))
     )
-    snapshots = [
-        star[fact].groupBy("month_key").agg(rows).select("month_key", F.inline(F.array(row_counts(fact.name))))
-        for fact in (PRODUCTION, INVENTORY)
+    cash = star[LEDGER].groupBy("date_key", "flow_category").agg(rows, F.sum("signed_amount").alias("total"))
+    actuals = [
+        _as_control_figures(sales, ORDERS, sales="product_family"),
+        _as_control_figures(star.label(cash, "quarter_seq"), LEDGER, cash="flow_category"),
+        *[
+            _as_control_figures(star.label(star[fact].groupBy("month_key").agg(rows), "quarter_seq"), fact)
+            for fact in (PRODUCTION, INVENTORY)
+        ],
     ]
     books = star[CONTROLS].where(F.col("control_kind").isin("sales", "cash", "rows"))
     return (
-        stack([sales, star.label(stack([cash, *snapshots]), "quarter_seq"), books])
+        stack([*actuals, books])
         .groupBy("quarter_seq", "control_kind", or_unmapped("member_code").alias("member_code"))
         .agg(money(or_zero(F.sum("actual"))).alias("actual_value"), or_zero(F.sum("amount")).alias("expected_value"))
         .join(star.quarters().select("quarter_seq"), "quarter_seq")
@@ -85,6 +76,15 @@ def check_control_totals(spark: SparkSession, source: Source, tolerance: Decimal
     )
 
 
+def _as_control_figures(totals: DataFrame, fact: Table, **member_by_kind: str) -> DataFrame:
+    """A fact's partial totals in the books' form: `rows` under the fact's name, `total` under each kind's member."""
+    cells = [F.lit("rows"), F.lit(fact.name), money("rows")]
+    for kind, member in member_by_kind.items():
+        cells += [F.lit(kind), F.col(member), money("total")]
+    figures = F.stack(F.lit(1 + len(member_by_kind)), *cells)
+    return totals.select("quarter_seq", figures.alias("control_kind", "member_code", "actual"))
+
+
 def check_cash_rollforward(spark: SparkSession, source: Source, tolerance: Decimal = CENT) -> DataFrame:
     """Roll the ledger forward and compare it with the books' balances. A lost entry fails all quarters from its own."""
     balances = quarters_with_stated_cash(Star.open(spark, source)).select(
@@ -215,10 +215,8 @@ def compare_reports(
     twelve places, so that floating-point noise doesn't decide a gap that equals the tolerance.
     """
     left, right = reports
-    kpis = [
-        F.struct(F.col(kpi).cast("decimal(36,12)").alias("compared"), F.col(kpi).cast("double").alias("shown")).alias(kpi)
-        for kpi in tolerances
-    ]
+    both_forms = "struct<compared: decimal(36,12), shown: double>"
+    kpis = [F.struct(kpi, kpi).cast(both_forms).alias(kpi) for kpi in tolerances]
     pairs = (
         stack(report.unpivot(list(keys), kpis, "kpi", name) for name, report in reports.items())
         .groupBy(*keys, "kpi")

@@ -1,5 +1,6 @@
 WITH facts (date_key, control_kind, code, actual) AS (
-    SELECT order_date_key, 'sales', product_family, net_sales FROM fact_sales_order LEFT JOIN dim_product USING (product_key)
+    SELECT order_date_key, 'sales', product_family, net_sales FROM fact_sales_order
+    LEFT JOIN dim_product USING (product_key)
     UNION ALL SELECT date_key, 'cash', flow_category, signed_amount FROM fact_cashflow
     UNION ALL SELECT order_date_key, 'rows', 'fact_sales_order', 1 FROM fact_sales_order
     UNION ALL SELECT month_key, 'rows', 'fact_production', 1 FROM fact_production

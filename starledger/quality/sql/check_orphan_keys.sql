@@ -16,10 +16,12 @@ WITH links (fact_table, dimensions, orphans, null_keys) AS (
     SELECT 'fact_cashflow', ['dim_date'], [month_label IS NULL], [date_key IS NULL]
     FROM fact_cashflow LEFT JOIN dim_date USING (date_key)
 ), tests AS (
-    SELECT fact_table, unnest(dimensions || ['any']) AS dim_table, unnest(orphans || [list_bool_or(orphans)]) AS is_orphan,
+    SELECT fact_table, unnest(dimensions || ['any']) AS dim_table,
+           unnest(orphans || [list_bool_or(orphans)]) AS is_orphan,
            unnest(null_keys || [list_bool_or(null_keys)]) AS has_null_key
     FROM links
 )
-SELECT fact_table, dim_table, count(*) FILTER (is_orphan) AS orphan_rows, count(*) FILTER (has_null_key) AS null_key_rows,
+SELECT fact_table, dim_table, count(*) FILTER (is_orphan) AS orphan_rows,
+       count(*) FILTER (has_null_key) AS null_key_rows,
        if(orphan_rows = 0, 'PASS', 'FAIL') AS status
 FROM tests GROUP BY 1, 2

@@ -5,8 +5,10 @@ WITH keys (table_name, key_name, copies, versions) AS (
     UNION ALL SELECT 'dim_product', 'sku', count(*), count(DISTINCT t) FROM dim_product t GROUP BY sku
     UNION ALL SELECT 'dim_channel', 'channel_key', count(*), count(DISTINCT t) FROM dim_channel t GROUP BY channel_key
     UNION ALL SELECT 'dim_region', 'region_key', count(*), count(DISTINCT t) FROM dim_region t GROUP BY region_key
-    UNION ALL SELECT 'fact_sales_order', 'order_id', count(*), count(DISTINCT t) FROM fact_sales_order t GROUP BY order_id
-    UNION ALL SELECT 'fact_cashflow', 'cashflow_id', count(*), count(DISTINCT t) FROM fact_cashflow t GROUP BY cashflow_id
+    UNION ALL SELECT 'fact_sales_order', 'order_id', count(*), count(DISTINCT t) FROM fact_sales_order t
+              GROUP BY order_id
+    UNION ALL SELECT 'fact_cashflow', 'cashflow_id', count(*), count(DISTINCT t) FROM fact_cashflow t
+              GROUP BY cashflow_id
     UNION ALL SELECT 'fact_production', 'month_key,product_key', count(*), count(DISTINCT t)
               FROM fact_production t GROUP BY month_key, product_key
     UNION ALL SELECT 'fact_inventory', 'month_key,product_key', count(*), count(DISTINCT t)

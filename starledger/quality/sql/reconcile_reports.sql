@@ -5,7 +5,8 @@ WITH sales AS (
     FROM fact_sales_order GROUP BY 1
 ), production AS (
     SELECT month_key AS date_key, sum(actual_good_units + defect_units) AS made_in_full_rows,
-           sum(list_sum([actual_good_units, defect_units])) AS made, nullif(sum(capacity_allocated_units), 0) AS capacity
+           sum(list_sum([actual_good_units, defect_units])) AS made,
+           nullif(sum(capacity_allocated_units), 0) AS capacity
     FROM fact_production GROUP BY 1
 ), cash AS (
     SELECT date_key, sum(sum(signed_amount)) OVER (ORDER BY date_key) AS balance
@@ -20,7 +21,8 @@ WITH sales AS (
                      round(profit * 1000000 / nullif(sales * 100, 0)) / 10000, 0.0001 FROM months
     UNION ALL SELECT date_key, 'fill_rate', shipped / nullif(ordered, 0),
                      round(shipped * 10000 / nullif(ordered, 0)) / 10000, 0.0001 FROM months
-    UNION ALL SELECT date_key, 'on_time_order_rate', mean_flag, round(punctual * 10000 / lines) / 10000, 0.0001 FROM months
+    UNION ALL SELECT date_key, 'on_time_order_rate', mean_flag, round(punctual * 10000 / lines) / 10000, 0.0001
+              FROM months
     UNION ALL SELECT date_key, 'capacity_utilization', made_in_full_rows / capacity,
                      round(made * 10000 / capacity) / 10000, 0.0001 FROM months
 )

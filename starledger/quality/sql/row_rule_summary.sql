@@ -10,5 +10,6 @@ WITH tests (table_name, rule_name, holds) AS (
            flow_direction = CASE sign(signed_amount) WHEN 1 THEN 'Inflow' WHEN -1 THEN 'Outflow' END
     FROM fact_cashflow
 )
-SELECT table_name, rule_name, count(*) FILTER (holds IS NOT TRUE) AS breaches, if(breaches = 0, 'PASS', 'FAIL') AS status
+SELECT table_name, rule_name, count(*) FILTER (holds IS NOT TRUE) AS breaches,
+       if(breaches = 0, 'PASS', 'FAIL') AS status
 FROM tests GROUP BY 1, 2

@@ -107,7 +107,11 @@ def approx_delivery_percentiles(spark: SparkSession, source: Source, accuracy: i
         "quarter_seq",
         "channel_name",
         "order_lines",
-        *[F.col(name)[at].alias(f"{name}_p{percentile}") for name in values for at, percentile in enumerate(PERCENTILES)],
+        *[
+            F.col(name)[at].alias(f"{name}_p{percentile}")
+            for name in values
+            for at, percentile in enumerate(PERCENTILES)
+        ],
     )
 
 

@@ -2,7 +2,8 @@ WITH quarters AS (
     SELECT quarter_seq, sku, max(ending_inventory_qty) FILTER (month_in_quarter = 3) AS ending_inventory_qty,
            max(inventory_value) FILTER (month_in_quarter = 3) AS stock_value,
            coalesce(ceil(avg(demand_qty * 3) FILTER (demand_qty >= 0) / 2), 0)::BIGINT AS healthy_qty
-    FROM (SELECT DISTINCT * FROM fact_inventory) JOIN dim_date ON month_key = date_key JOIN dim_product USING (product_key)
+    FROM (SELECT DISTINCT * FROM fact_inventory) JOIN dim_date ON month_key = date_key
+    JOIN dim_product USING (product_key)
     GROUP BY 1, 2
 ), overstocked AS (
     SELECT * EXCLUDE (stock_value), ending_inventory_qty - healthy_qty AS excess_qty,

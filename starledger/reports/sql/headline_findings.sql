@@ -19,7 +19,8 @@ WITH dated AS (
     FROM dim_date d LEFT JOIN fact_cashflow USING (date_key)
     GROUP BY d.quarter_seq, business_quarter ORDER BY balance, d.quarter_seq LIMIT 1
 ), totals AS (
-    SELECT coalesce(sum(net_sales), 0) AS sales, nullif(sum(net_sales) * 100, 0) AS cents, coalesce(sum(cogs), 0) AS cost,
+    SELECT coalesce(sum(net_sales), 0) AS sales, nullif(sum(net_sales) * 100, 0) AS cents,
+           coalesce(sum(cogs), 0) AS cost,
            sum(shipped_qty) * 10000 / nullif(sum(ordered_qty), 0) AS filled,
            sum(on_time_flag) * 10000 / nullif(count(*), 0) AS punctual,
            sum(net_sales) FILTER (product_family = 'L') AS family_sales,

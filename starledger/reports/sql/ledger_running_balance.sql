@@ -1,4 +1,5 @@
-SELECT *, sum(signed_amount) OVER entries - signed_amount AS opening_cash, sum(signed_amount) OVER entries AS closing_cash,
+SELECT *, sum(signed_amount) OVER entries - signed_amount AS opening_cash,
+       sum(signed_amount) OVER entries AS closing_cash,
        CASE WHEN closing_cash < 100000 THEN 'Critical' WHEN closing_cash < 300000 THEN 'Watch' ELSE 'Stable' END
            AS cash_risk_band
 FROM (SELECT DISTINCT cashflow_id, transaction_date, signed_amount FROM fact_cashflow)

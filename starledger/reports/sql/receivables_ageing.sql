@@ -1,5 +1,6 @@
 WITH billed AS (
-    SELECT date_key, channel_key, day(last_day(month_start)) AS days_in_month, last_day(month_start) - shipped_date AS age,
+    SELECT date_key, channel_key, day(last_day(month_start)) AS days_in_month,
+           last_day(month_start) - shipped_date AS age,
            if(shipped_date >= month_start, net_sales, 0) AS billing,
            if(shipped_date + payment_term_days > last_day(month_start), net_sales, 0) AS owed
     FROM fact_sales_order JOIN dim_channel USING (channel_key)

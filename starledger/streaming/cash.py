@@ -25,8 +25,13 @@ def track_cash_position(
 
     A late entry restates all later months, so each batch replaces the whole position: one row per month.
     """
-    booked = star.known(entries.select("cashflow_id", "date_key", "flow_direction", "amount", "signed_amount"), CALENDAR)
-    flows = booked.dropDuplicates(["cashflow_id"]).groupBy("date_key").agg(*aggregates(LEDGER, "entry_count", *CASH_TOTALS))
+    flows = (
+        star.known(entries, CALENDAR)
+        .select("cashflow_id", "date_key", "flow_direction", "amount", "signed_amount")
+        .dropDuplicates(["cashflow_id"])
+        .groupBy("date_key")
+        .agg(*aggregates(LEDGER, "entry_count", *CASH_TOTALS))
+    )
 
     def restate(months: DataFrame, number: int) -> None:
         position = (

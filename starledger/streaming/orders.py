@@ -43,7 +43,7 @@ def track_order_state(messages: DataFrame, output: str, every: str | None = None
 
 
 def track_channel_sales(messages: DataFrame, star: Star, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep sales and service per month and channel. A new revision takes the old one's figures back, wherever they went."""
+    """Keep sales and service per month and channel. A new revision takes the old one's figures back."""
     kpis = OrderTotals(
         by={"channel_name": or_unmapped("channel_name")},
         sums={

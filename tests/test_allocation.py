@@ -41,18 +41,27 @@ def test_decimal_weights(spark):
 
 def test_a_hot_pool_and_totals_whose_products_exceed_64_bits(spark, as_on_a_cluster):
     chance = random.Random(1)
-    weights = {pool: [chance.choice([1, 1, 2, 7, 10**9]) for _ in range(400 if pool == 3 else pool)] for pool in range(1, 9)}
+    weights = {
+        pool: [chance.choice([1, 1, 2, 7, 10**9]) for _ in range(400 if pool == 3 else pool)] for pool in range(1, 9)
+    }
     totals = {pool: chance.randint(-(10**17), 10**17) for pool in weights}
-    expected = {pool: list(apportion(totals[pool], dict(enumerate(listed))).values()) for pool, listed in weights.items()}
+    expected = {
+        pool: list(apportion(totals[pool], dict(enumerate(listed))).values()) for pool, listed in weights.items()
+    }
     assert shares(spark, totals, weights) == expected
 
 
 def test_splitting_within_a_row_follows_the_same_method(spark):
     chance = random.Random(2)
-    rows = [(at, chance.randint(-50, 50), chance.randint(1, 3), chance.randint(0, 3), chance.randint(0, 3)) for at in range(200)]
+    rows = [
+        (at, chance.randint(-50, 50), chance.randint(1, 3), chance.randint(0, 3), chance.randint(0, 3))
+        for at in range(200)
+    ]
     totals = frame(spark, "at int, total bigint, a int, b int, c int", rows)
     parts = split_in_parts(totals, "total", [F.col(name) for name in "abc"])
-    expected = [(at, *part) for at, total, *weights in rows for part in apportion(total, dict(enumerate(weights, 1))).items()]
+    expected = [
+        (at, *part) for at, total, *weights in rows for part in apportion(total, dict(enumerate(weights, 1))).items()
+    ]
     assert values(parts, "at", "part", "share") == expected
 
 

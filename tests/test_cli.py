@@ -6,7 +6,9 @@ from tests.support import data_folder, values
 
 def test_a_command_takes_its_options_and_saves_its_result(spark, tmp_path):
     arguments = ["--measures", "total_sales", "--by", "quarter_seq", "--where", '{"quarter_seq": [2, 3]}']
-    status = cli.main(["adhoc_measure_query", "--source", data_folder("sf0.001"), *arguments, "--save", f"{tmp_path}/out"])
+    status = cli.main(
+        ["adhoc_measure_query", "--source", data_folder("sf0.001"), *arguments, "--save", f"{tmp_path}/out"]
+    )
     assert status == 0
     assert values(spark.read.parquet(f"{tmp_path}/out"), "quarter_seq") == [2, 3]
 

@@ -22,7 +22,12 @@ def test_sales_fact_is_written_whole_and_refusals_say_why(spark, make_star, tmp_
     fact = keyed(build_sales_fact(spark, make_star(order_intake=intake), tmp_path), "order_id")
     full, short = fact.pop("FULL"), fact.pop("SHORT")
     assert not fact
-    assert (full.unit_price, full.gross_sales, full.on_time_flag, full.payment_term_days) == (Decimal("33.33"), 125, 1, 30)
+    assert (full.unit_price, full.gross_sales, full.on_time_flag, full.payment_term_days) == (
+        Decimal("33.33"),
+        125,
+        1,
+        30,
+    )
     assert (short.on_time_flag, short.order_status, short.net_sales, short.gross_profit) == (0, "Partial", 1000, None)
 
     written = Star(spark, tmp_path)
@@ -41,7 +46,9 @@ def test_production_yield_and_overtime(spark, make_star):
         planned(product=3, defect_rate=2),
     ]
     fact = build_production_fact(spark, make_star(supply_plan=plan))
-    assert keyed(fact, "product_key", "actual_good_units", "defect_units", "capacity_utilization", "overtime_hours") == {
+    assert keyed(
+        fact, "product_key", "actual_good_units", "defect_units", "capacity_utilization", "overtime_hours"
+    ) == {
         1: (97, 3, 1, Decimal("28.8")),
         2: (0, 0, 0, 0),
         3: (0, 160, Decimal("0.8"), 0),
@@ -51,8 +58,12 @@ def test_production_yield_and_overtime(spark, make_star):
 def test_stock_cover_and_status_over_the_whole_calendar(spark, make_star, tmp_path):
     receipts, demand = {2: 78, 3: 353, 4: 336, 5: 404}, {3: 315, 4: 336, 5: 469, 6: 60}
     star = make_star(
-        supply_plan=[planned(202400 + month, planned_units=units, capacity_units=500) for month, units in receipts.items()],
-        order_intake=[message(f"SO{month}", day=f"2024-0{month}-05", ordered_qty=units) for month, units in demand.items()],
+        supply_plan=[
+            planned(202400 + month, planned_units=units, capacity_units=500) for month, units in receipts.items()
+        ],
+        order_intake=[
+            message(f"SO{month}", day=f"2024-0{month}-05", ordered_qty=units) for month, units in demand.items()
+        ],
     )
     fact = build_inventory_fact(spark, star, tmp_path)
     assert fact.count() == 36

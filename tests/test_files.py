@@ -91,7 +91,10 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, make_
 
     tables = tmp_path / "tables"
     assert values(read_csv(spark, str(tables / LEDGER.name), LEDGER.schema)) == values(star[LEDGER])
-    assert all(file.read_bytes().startswith(b"region_key,region_name,region_tier\n") for file in tables.glob(f"{REGIONS.name}/*.csv"))
+    assert all(
+        file.read_bytes().startswith(b"region_key,region_name,region_tier\n")
+        for file in tables.glob(f"{REGIONS.name}/*.csv")
+    )
     manifest = {name: digest for line in json_lines(tmp_path / "manifest.json") for name, digest in line.items()}
     assert manifest == {
         str(file.relative_to(tables)): hashlib.sha256(file.read_bytes()).hexdigest() for file in tables.glob("*/*.csv")
@@ -105,8 +108,11 @@ def test_files_are_hashed_as_they_are(spark, tmp_path, block_bytes):
     for name, content in {**files, "notes.txt": b"not asked for"}.items():
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(content)
-    assert keyed(hash_files(spark, str(folder), "*.csv", block_bytes), "file_name", "line_count", "byte_size", "sha256") == {
-        name: (content.count(b"\n"), len(content), hashlib.sha256(content).hexdigest()) for name, content in files.items()
+    assert keyed(
+        hash_files(spark, str(folder), "*.csv", block_bytes), "file_name", "line_count", "byte_size", "sha256"
+    ) == {
+        name: (content.count(b"\n"), len(content), hashlib.sha256(content).hexdigest())
+        for name, content in files.items()
     }
 
 

@@ -40,8 +40,8 @@ def test_the_demand_forecast_beats_the_last_known_month(spark, tmp_path, scale,
 def test_the_cash_forecast_against_the_mean_of_the_quarter_before(spark, scale, limit):
     forecasts = cash_forecast_13_weeks(spark, data_folder(scale))
     expected = database_over(data_folder(scale)).sql(
-        """WITH entries AS (SELECT DISTINCT *, floor((transaction_date - DATE '2025-08-02') / 7) AS week FROM fact_cashflow
-                            WHERE signed_amount IS NOT NULL AND flow_category NOT LIKE 'treasury%')
+        """WITH entries AS (SELECT DISTINCT *, floor((transaction_date - DATE '2025-08-02') / 7) AS week
+                            FROM fact_cashflow WHERE signed_amount IS NOT NULL AND flow_category NOT LIKE 'treasury%')
            SELECT flow_category, ahead + 1, DATE '2025-08-02' + 7 * ahead::INT,
                   coalesce(sum(signed_amount) FILTER (week BETWEEN -13 AND -1), 0) / 13,
                   coalesce(sum(signed_amount) FILTER (week = ahead), 0)
@@ -54,8 +54,9 @@ def test_the_cash_forecast_against_the_mean_of_the_quarter_before(spark, scale,
 
 def test_forecasts_depend_neither_on_the_held_out_rows_nor_on_row_order(spark):
     star = Star(spark, data_folder("sf0.001"))
+    other_future = F.expr("if(month_key > 202507, 9999, demand_qty)")
     altered = star.replace(
-        fact_inventory=star[INVENTORY].withColumn("demand_qty", F.expr("if(month_key > 202507, 9999, demand_qty)")).repartition(5),
+        fact_inventory=star[INVENTORY].withColumn("demand_qty", other_future).repartition(5),
         fact_cashflow=star[LEDGER].where("transaction_date < '2025-08-02'").repartition(5),
     )
     for job, columns in (
@@ -72,7 +73,10 @@ def test_one_month_of_history_is_enough_for_a_forecast(spark, make_star):
 
 
 def test_the_projected_balance_starts_from_all_cash_and_meets_the_floor(spark, make_star, tmp_path):
-    ledger = [entry("FUNDING", signed=400_000, flow_category="treasury_funding"), entry(signed=-10_000, transaction_date="2024-10-01")]
+    ledger = [
+        entry("FUNDING", signed=400_000, flow_category="treasury_funding"),
+        entry(signed=-10_000, transaction_date="2024-10-01"),
+    ]
     cash_forecast_13_weeks(spark, make_star(fact_cashflow=ledger), tmp_path)
     weeks = keyed(Star(spark, tmp_path).as_stored("projected_balance"), "week_no", "projected_cash", "below_floor")
     assert (weeks[8], weeks[10]) == ((pytest.approx(310_000), False), (pytest.approx(290_000), True))
@@ -111,7 +115,12 @@ def test_orders_are_scored_even_without_history_or_inputs(spark, make_star):
 def test_lines_need_something_to_vary(spark, make_star):
     star = make_star(
         fact_production=[output(good=50), output(product=2, good=100), output(product=3), output(202402, 3)],
-        fact_sales_order=[order(), order(product_key=2), order(product_key=3), order(month=202402, product_key=3, on_time_flag=0)],
+        fact_sales_order=[
+            order(),
+            order(product_key=2),
+            order(product_key=3),
+            order(month=202402, product_key=3, on_time_flag=0),
+        ],
     )
     loads = keyed(load_vs_on_time_fit(spark, star), "product_family", "slope", "intercept", "correlation")
     assert loads == {"L": (0, 1, None), "H": (None, None, None)}

@@ -21,7 +21,9 @@ def test_a_build_writes_everything_before_it_fails_and_a_rerun_replaces_it_all(s
     books = controls((1, "sales", "L", 3000), (1, "cash", "sales_receipts", 3000), (1, "closing", None, 3000))
     inputs = {"supply_plan": [planned(planned_units=15), planned(product=99)], "control_totals": books}
     with pytest.raises(ChecksFailed, match="sales_total"):
-        dataset_build(spark, make_star(order_intake=[message("OLD", day="2024-09-01")], **inputs), tmp_path, strict=True)
+        dataset_build(
+            spark, make_star(order_intake=[message("OLD", day="2024-09-01")], **inputs), tmp_path, strict=True
+        )
     assert json_lines(tmp_path / "quality" / "quality_report.json")[0]["overall_status"] == "FAIL"
 
     intake = [message("B"), message("A", shipped_qty=1), message("C", day="2024-02-01"), message("STRAY", region_key=9)]
@@ -65,7 +67,9 @@ def test_the_warehouse_accounts_for_every_row_and_publishes_its_views(spark, mak
         ("OVERSHIPPED", "shipped_in_range"),
     ]
     assert all(spark.catalog.tableExists(view) for view in VIEWS)
-    assert values(spark.sql("SELECT sum(net_sales), max(closing_cash) FROM vw_management_kpi_monthly")) == [(1000, 1000)]
+    assert values(
+        spark.sql("SELECT sum(net_sales), max(closing_cash) FROM vw_management_kpi_monthly")
+    ) == [(1000, 1000)]
 
 
 def test_a_wrong_schema_stops_the_load_before_anything_is_written(spark, make_star, tmp_path):
@@ -90,7 +94,11 @@ def test_the_workbook_writes_every_sheet_for_its_quarter_and_scenario(spark, tmp
 
 
 def test_an_import_loses_doubles_and_alters_no_row(spark, make_star, tmp_path):
-    orders = [*[order()] * 2, order("UNDATED", None, order_date=None, order_status=None), order("晚", order_date="2031-01-01")]
+    orders = [
+        *[order()] * 2,
+        order("UNDATED", None, order_date=None, order_status=None),
+        order("晚", order_date="2031-01-01"),
+    ]
     star = make_star(**{**SOUND_FACTS, "fact_sales_order": orders})
     # An in-memory database inside the test's own JVM stands in for a server.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))

@@ -43,7 +43,9 @@ def test_results_are_broadcast_by_their_measured_size(spark):
 
 def test_drill_across_keeps_the_spine_and_fills_gaps_with_zero(spark):
     spine = frame(spark, "month int", [(1,), (2,)])
-    sales, cash = frame(spark, "month int, sales int", [(1, 5), (9, 7)]), frame(spark, "month int, cash int", [(2, None)])
+    sales, cash = frame(spark, "month int, sales int", [(1, 5), (9, 7)]), frame(
+        spark, "month int, cash int", [(2, None)]
+    )
     assert values(drill_across(spine, ["month"], sales, cash)) == [(1, 5, 0), (2, 0, 0)]
 
 

@@ -75,7 +75,9 @@ def test_history_is_seen_through_a_date_filter_and_cash_ignores_channels(star):
 
 
 def test_unrelated_facts_repeat_across_members_and_unknown_keys(star):
-    assert keyed(evaluate(star, ["total_sales", "closing_cash"], ["channel_name"]), "channel_name", "total_sales", "closing_cash") == {
+    assert keyed(
+        evaluate(star, ["total_sales", "closing_cash"], ["channel_name"]), "channel_name", "total_sales", "closing_cash"
+    ) == {
         "Web": (4000, 650),
         "Shops": (500, 650),
         "Dealers": (None, 650),
@@ -132,6 +134,11 @@ def test_dashboards_obey_their_slicers(spark, star):
 
 def test_drillthrough_comes_sorted_with_repeats_sharing_a_position(spark, make_star):
     late = {"shipped_date": None}
-    orders = [order("B", **late), order("B", **late), order("A", net_sales=None, **late), order("C", net_sales=2000, **late)]
+    orders = [
+        order("B", **late),
+        order("B", **late),
+        order("A", net_sales=None, **late),
+        order("C", net_sales=2000, **late),
+    ]
     rows = order_drillthrough(spark, make_star(fact_sales_order=[*orders, order("FINE")]), {"region_tier": "Core"})
     assert [row[:2] for row in rows.collect()] == [(1, "C"), (2, "B"), (2, "B"), (4, "A")]

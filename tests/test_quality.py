@@ -27,7 +27,11 @@ CHECKS = (
     reconciliation.check_cash_rollforward,
     reconciliation.reconcile_reports,
 )
-LISTS_OF_BREACHES = (constraints.check_row_rules, reconciliation.check_inventory_balance, reconciliation.reconcile_facts)
+LISTS_OF_BREACHES = (
+    constraints.check_row_rules,
+    reconciliation.check_inventory_balance,
+    reconciliation.reconcile_facts,
+)
 
 
 @pytest.fixture
@@ -60,7 +64,9 @@ def test_text_limits_count_code_points_and_empty_text_is_not_null(spark, sound_p
 
 
 def test_a_row_missing_two_dimensions_counts_once_overall(spark, sound_plus):
-    result = constraints.check_orphan_keys(spark, sound_plus(fact_sales_order=[order("X", product_key=9, region_key=None)]))
+    result = constraints.check_orphan_keys(
+        spark, sound_plus(fact_sales_order=[order("X", product_key=9, region_key=None)])
+    )
     assert failures(result, "dim_table", "orphan_rows", "null_key_rows") == [
         ("any", 1, 1),
         ("dim_product", 1, 0),
@@ -121,7 +127,11 @@ def test_a_strict_report_fails_only_after_it_is_written(spark, sound_plus, tmp_p
 
     (report,) = json_lines(tmp_path / "quality_report.json")
     assert report["coverage"] == {"start_month": "2024-01", "end_month": "2024-12", "months": 12, "quarters": 4}
-    assert (report["overall_status"], report["row_counts"]["fact_inventory"], len(report["findings"])) == ("FAIL", 3, 16)
+    assert (
+        report["overall_status"],
+        report["row_counts"]["fact_inventory"],
+        len(report["findings"]),
+    ) == ("FAIL", 3, 16)
     assert [check["status"] for check in report["checks"]] == ["FAIL", *["PASS"] * 12]
     (checks,) = (tmp_path / "checks.csv").glob("part-*")
     assert checks.read_text().splitlines()[1] == "production_inventory_balance,1.00,0.00,FAIL"

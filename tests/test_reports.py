@@ -21,7 +21,9 @@ def uneven_year(make_star):
     sales = {202401: 1_802_500, 202404: 1_297_400, 202410: 2_450_000}
     flows = {202401: 1_744_000, 202404: -1_227_484, 202407: -401_736}
     return make_star(
-        fact_sales_order=[order(f"SO{month}", month, net_sales=amount, region_key=2) for month, amount in sales.items()],
+        fact_sales_order=[
+            order(f"SO{month}", month, net_sales=amount, region_key=2) for month, amount in sales.items()
+        ],
         fact_cashflow=[entry(f"CF{month}", month, amount) for month, amount in flows.items()],
     )
 
@@ -32,7 +34,9 @@ def busy_quarter(make_star):
     return make_star(
         fact_sales_order=[order(net_sales=7_350_000, cogs="5378831.75", ordered_qty=2672)],
         fact_production=[output(month, good=good, capacity=980) for month, good in zip(months, (911, 798, 978))],
-        fact_inventory=[snapshot(month, inventory_value=value) for month, value in zip(months, (773820, 767720, 651320))],
+        fact_inventory=[
+            snapshot(month, inventory_value=value) for month, value in zip(months, (773820, 767720, 651320))
+        ],
         fact_cashflow=[entry(signed=353_274)],
     )
 
@@ -77,7 +81,9 @@ def test_scenarios_start_from_the_rounded_margin(spark, busy_quarter):
 
 
 def test_a_scenario_without_change_reaches_its_baseline(spark, make_star):
-    star = make_star(fact_sales_order=[order(net_sales="1000.10", cogs="700.07")], fact_cashflow=[entry(signed=300_000)])
+    star = make_star(
+        fact_sales_order=[order(net_sales="1000.10", cogs="700.07")], fact_cashflow=[entry(signed=300_000)]
+    )
     (row,) = scenario_projection(spark, star, [Scenario("Flat", Decimal(0), Decimal(0), Decimal(0))]).collect()
     assert (row.margin_verdict, row.profit_verdict, row.cash_verdict) == ("Improving", "Growing", "Above floor")
 
@@ -88,7 +94,8 @@ def test_stock_alerts(spark, make_star, add_up_snapshots, ending):
     star = make_star(
         fact_production=[output(month, 1, good, room, defect_units=6) for month, (good, room, _, _) in months.items()],
         fact_inventory=[
-            snapshot(month, ending_inventory_qty=units, days_of_supply=days) for month, (_, _, units, days) in months.items()
+            snapshot(month, ending_inventory_qty=units, days_of_supply=days)
+            for month, (_, _, units, days) in months.items()
         ],
     )
     alerts = keyed(inventory_alerts(spark, star, add_up_snapshots).where("quarter_seq = 1"), "sku")
@@ -105,7 +112,9 @@ def test_a_run_of_strain_ends_at_a_gap_or_at_exactly_ninety_percent(spark, make_
         fact_sales_order=[order(), order("SO2", 202402, on_time_flag=None), order("SO3", 202403)],
     )
     runs = capacity_trigger_runs(spark, star)
-    assert values(runs, "first_month_key", "run_months", "order_lines", "on_time_order_rate", "below_service_target") == [
+    assert values(
+        runs, "first_month_key", "run_months", "order_lines", "on_time_order_rate", "below_service_target"
+    ) == [
         (202401, 2, 2, 0.5, True),
         (202406, 3, 0, None, None),
     ]

@@ -47,7 +47,10 @@ def test_order_state(deliver, tmp_path):
 def test_channel_sales(deliver, tmp_path):
     columns = ("month_key", "channel_name", "order_lines", "fill_rate", "on_time_order_rate")
     first = [message("A"), message("B", channel_key=None)]
-    assert values(deliver("channel_sales", INTAKE, first), *columns) == [(202401, "Unmapped", 1, 0, 0), (202401, "Web", 1, 0, 0)]
+    assert values(deliver("channel_sales", INTAKE, first), *columns) == [
+        (202401, "Unmapped", 1, 0, 0),
+        (202401, "Web", 1, 0, 0),
+    ]
     forget_last_commit(tmp_path / "output")
     moved = message("A", 2, channel_key=99, shipped_qty=10, shipped_date="2024-01-18")
     assert values(deliver("channel_sales", INTAKE, [moved, *first]), *columns) == [(202401, "Unmapped", 2, 0.5, 0.5)]
@@ -57,7 +60,9 @@ def test_intake_windows(deliver):
     first = [message("A", received_at="2024-01-17 23:59:59"), message("A", 2, ordered_qty=99)]
     assert deliver("intake_windows", INTAKE, first).count() == 7
     late = message("B", day="2024-01-04", received_at="2024-06-01 00:00:00", ordered_qty=None)
-    windows = keyed(deliver("intake_windows", INTAKE, [late, *first]), "window_start", "new_orders", "ordered_qty", "late_orders")
+    windows = keyed(
+        deliver("intake_windows", INTAKE, [late, *first]), "window_start", "new_orders", "ordered_qty", "late_orders"
+    )
     assert len(windows) == 13
     assert [windows[datetime.date(2024, 1, day)] for day in (3, 4, 5)] == [(1, 0, 1), (2, 10, 1), (1, 10, 0)]
 
@@ -67,13 +72,24 @@ def test_cash_position(deliver):
     first = [entry("CF1", 202402, 350_000), entry("OUTSIDE", 202501)]
     assert values(deliver("cash_position", LEDGER, first), *columns)[-1] == (202412, 0, 350_000, "Stable")
     position = values(deliver("cash_position", LEDGER, [entry("LATE", 202401, -60_000), *first]), *columns)
-    assert position[:3] == [(202401, 1, -60_000, "Critical"), (202402, 1, 290_000, "Watch"), (202403, 0, 290_000, "Watch")]
+    assert position[:3] == [
+        (202401, 1, -60_000, "Critical"),
+        (202402, 1, 290_000, "Watch"),
+        (202403, 0, 290_000, "Watch"),
+    ]
 
 
 def test_stock_alerts(deliver):
     columns = ("product_key", "month_key", "alert_type", "alert_months")
-    first = [snapshot(202311, stockout_qty=1), snapshot(202401, days_of_supply="7.9"), snapshot(202401, 2, stockout_qty=5)]
-    assert values(deliver("stock_alerts", INVENTORY, first), *columns) == [(1, 202401, "Low", 1), (2, 202401, "Stockout", 1)]
+    first = [
+        snapshot(202311, stockout_qty=1),
+        snapshot(202401, days_of_supply="7.9"),
+        snapshot(202401, 2, stockout_qty=5),
+    ]
+    assert values(deliver("stock_alerts", INVENTORY, first), *columns) == [
+        (1, 202401, "Low", 1),
+        (2, 202401, "Stockout", 1),
+    ]
     second = [snapshot(202312, stockout_qty=1), snapshot(202402, 2), snapshot(202402, 3, days_of_supply=None), *first]
     assert values(deliver("stock_alerts", INVENTORY, second), *columns) == [(1, 202401, "Low", 3)]
 
@@ -84,7 +100,9 @@ def test_ledger_files(spark, make_star, tmp_path):
 
     def deliver_file(name, *lines):
         (landing / name).write_text("\n".join([",".join(LEDGER.columns), *lines]), encoding="utf-8")
-        return values(follow(spark, make_star(), "ledger_files", str(landing), f"{tmp_path}/output"), "cashflow_id", "amount")
+        return values(
+            follow(spark, make_star(), "ledger_files", str(landing), f"{tmp_path}/output"), "cashflow_id", "amount"
+        )
 
     # The lines without an id and with too few fields are made up to be rejected.
     assert deliver_file("a.csv", "CF1,,,,,,薪酬,5,,", ",,,,,,,5,,") == [("CF1", 5)]

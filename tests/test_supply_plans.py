@@ -19,7 +19,9 @@ from tests.support import data_folder, frame, keyed, values
 
 
 def planned_by_hand(star: Star) -> list[tuple]:
-    return sorted(by_hand.rolling_plan([row.asDict() for row in plan_with_safety_stock(star, ROLLING_POLICY).collect()]))
+    return sorted(
+        by_hand.rolling_plan([row.asDict() for row in plan_with_safety_stock(star, ROLLING_POLICY).collect()])
+    )
 
 
 def test_unmet_demand_is_lost(spark):
@@ -82,7 +84,9 @@ def test_capacity_goes_by_need_or_else_evenly(spark, make_star):
 
 
 def test_a_plant_month_without_weights_is_reported(spark, make_star, tmp_path):
-    star = make_star(supply_plan=[planned(space_weight=3), planned(product=2), planned(product=3, plant=2, space_weight=-1)])
+    star = make_star(
+        supply_plan=[planned(space_weight=3), planned(product=2), planned(product=3, plant=2, space_weight=-1)]
+    )
     space = allocate_warehouse_space(spark, star, tmp_path)
     assert keyed(space, "product_key", "allocated_qty") == {1: 390, 2: 130, 3: None}
     assert values(spark.read.parquet(f"{tmp_path}/plant_months_without_weights.parquet")) == [(2, 202401, 1)]

@@ -31,7 +31,12 @@ def stop_before_publishing(monkeypatch, change: str, job) -> None:
 
 def test_merging_orders_survives_a_stop_and_a_repeat(spark, make_star, tmp_path, monkeypatch):
     star = make_star(
-        fact_sales_order=[order("MOVED", 202401), order("MOVED", None), *[order("KEPT", 202406)] * 2, order("REFUSED", 202406)],
+        fact_sales_order=[
+            order("MOVED", 202401),
+            order("MOVED", None),
+            *[order("KEPT", 202406)] * 2,
+            order("REFUSED", 202406),
+        ],
         order_intake=[
             message("MOVED", day="2024-03-01", net_sales=5),
             message("NEW", day="2024-03-02", unit_cost=None),
