@@ -14,7 +14,8 @@ from starledger.operators.joins import repeat_for_each, stack
 from starledger.operators.revisions import current_orders
 from starledger.operators.stock import roll_forward
 from starledger.plans.supply import clean_plan, warehouse_space
-from starledger.sources.tables import conform, store_table
+from starledger.sources.tables import store_declared
+from starledger.sources.workspace import checkpointed
 from starledger.star import Source, Star
 
 # The days of supply that stock counts as when nobody asks for it.
@@ -25,11 +26,9 @@ def build_inventory_fact(spark: SparkSession, source: Source, output: str | None
     """Write the inventory fact by month, from entered orders and the supply plan, and return its stock columns."""
     star = Star.open(spark, source)
     orders = current_orders(star[INTAKE], "order_date", "product_key", "ordered_qty").where(F.col("ordered_qty") > 0)
-    rows = inventory_rows(star, orders, production_rows(clean_plan(star)), warehouse_space(star))
-    fact = store_table(rows, star.output_folder("inventory-fact", output), INVENTORY.name, INVENTORY.month)
-    return fact.drop("warehouse_capacity_qty").withColumns(
-        {"inventory_value": money("inventory_value"), "days_of_supply": F.col("days_of_supply").cast("decimal(20,1)")}
-    )
+    fact = checkpointed(inventory_rows(star, orders, production_rows(clean_plan(star)), warehouse_space(star)))
+    store_declared(fact, star.output_folder("inventory-fact", output), INVENTORY)
+    return fact.drop("warehouse_capacity_qty")
 
 
 def inventory_rows(
@@ -63,9 +62,10 @@ def inventory_rows(
         .when(ending > 0, COVER_WITHOUT_DEMAND)
         .otherwise(0)
     )
-    return conform(
+    return (
         roll_forward(movements)
-        .withColumns({"inventory_value": ending * F.col("standard_unit_cost"), "days_of_supply": cover})
-        .withColumn("inventory_status", stock_status("stockout_qty", "days_of_supply", has_demand, thresholds)),
-        INVENTORY,
+        .withColumn("inventory_value", money(ending * F.col("standard_unit_cost")))
+        .withColumn("days_of_supply", cover.cast("decimal(20,1)"))
+        .withColumn("inventory_status", stock_status("stockout_qty", "days_of_supply", has_demand, thresholds))
+        .select(*INVENTORY.columns)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import not_negative, rounded_ratio
 from starledger.model import PRODUCTION
 from starledger.plans.supply import clean_plan
-from starledger.sources.tables import conform, store_table
+from starledger.sources.tables import store_declared
 from starledger.star import Source, Star
 
 # The load above which a line works overtime, and the hours in its working month.
@@ -22,7 +22,7 @@ def build_production_fact(spark: SparkSession, source: Source, output: str | Non
     """Write the production fact by month and return it."""
     star = Star.open(spark, source)
     rows = production_rows(clean_plan(star))
-    return store_table(rows, star.output_folder("production-fact", output), PRODUCTION.name, PRODUCTION.month)
+    return store_declared(rows, star.output_folder("production-fact", output), PRODUCTION)
 
 
 def production_rows(plan: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def production_rows(plan: DataFrame) -> DataFrame:
         "overtime_hours": rounded_ratio(overload * HOURS_PER_MONTH, capacity, 1),
         "capacity_utilization": rounded_ratio(made, capacity),
     }
-    return conform(plan.withColumns(derived), PRODUCTION)
+    return plan.withColumns(derived).select(*PRODUCTION.columns)
 
 
 def defect_units(made: Column) -> Column:

@@ -15,7 +15,7 @@ from starledger.functions.periods import month_key
 from starledger.functions.rules import first_broken_rule
 from starledger.model import CHANNELS, INTAKE, ORDERS, Table
 from starledger.operators.revisions import ACCEPTANCE_RULES, current_orders
-from starledger.sources.tables import conform, store_table, write_table
+from starledger.sources.tables import store_declared, write_table
 from starledger.sources.workspace import checkpointed
 from starledger.star import Source, Star
 
@@ -34,12 +34,9 @@ def build_sales_fact(spark: SparkSession, source: Source, output: str | None = N
     star = Star.open(spark, source)
     folder = star.output_folder("sales-fact", output)
     accepted, refused = screen_orders(star, CHANNELS)
-    fact, _ = run_together(
-        spark,
-        [
-            partial(store_table, sales_rows(star, accepted), folder, ORDERS.name, ORDERS.month),
-            partial(write_table, refused, folder, REFUSED_ORDERS),
-        ],
+    fact = sales_rows(star, accepted)
+    run_together(
+        spark, [partial(store_declared, fact, folder, ORDERS), partial(write_table, refused, folder, REFUSED_ORDERS)]
     )
     return fact.select(
         "order_id",
@@ -47,7 +44,7 @@ def build_sales_fact(spark: SparkSession, source: Source, output: str | None = N
         "promised_date",
         "ordered_qty",
         "shipped_qty",
-        *[money(name).alias(name) for name in _AMOUNTS],
+        *_AMOUNTS,
         "delivery_days",
         "on_time_flag",
         "full_fill_flag",
@@ -73,25 +70,27 @@ def sales_rows(star: Star, orders: DataFrame) -> DataFrame:
     net, ordered, shipped = F.col("net_sales"), F.col("ordered_qty"), or_zero("shipped_qty")
     factor = F.col("price_factor")
     gross = rounded_quotient(net, F.when(factor < LOWEST_PRICE_FACTOR, LOWEST_PRICE_FACTOR).otherwise(factor), 2)
-    return conform(
-        star.label(orders, "channel_type", "price_factor", how="left")
-        .withColumns(
-            {
-                "promised_date": F.date_add("order_date", "promise_days"),
-                "shipped_qty": shipped,
-                "unit_price": rounded_quotient(net, ordered, 2),
-                "gross_sales": gross,
-                "cogs": F.col("unit_cost") * ordered,
-                "delivery_days": F.datediff("shipped_date", "order_date"),
-                "on_time_flag": on_time_flag(),
-                "full_fill_flag": flag(shipped == ordered),
-                "order_status": order_status(shipped, ordered),
-                "payment_term_days": mapped("channel_type", PAYMENT_TERMS),
-            }
-        )
-        .withColumns({"discount_amount": F.col("gross_sales") - net, "gross_profit": net - F.col("cogs")}),
-        ORDERS,
+    priced = star.label(orders, "channel_type", "price_factor", how="left").withColumns(
+        {
+            "promised_date": F.date_add("order_date", "promise_days"),
+            "shipped_qty": shipped,
+            "unit_price": rounded_quotient(net, ordered, 2),
+            "gross_sales": gross,
+            "cogs": F.col("unit_cost") * ordered,
+            "delivery_days": F.datediff("shipped_date", "order_date"),
+            "on_time_flag": on_time_flag(),
+            "full_fill_flag": flag(shipped == ordered),
+            "order_status": order_status(shipped, ordered),
+            "payment_term_days": mapped("channel_type", PAYMENT_TERMS),
+        }
     )
+    margins = {"discount_amount": F.col("gross_sales") - net, "gross_profit": net - F.col("cogs")}
+    return with_wide_amounts(priced.withColumns(margins).select(*ORDERS.columns))
+
+
+def with_wide_amounts(orders: DataFrame) -> DataFrame:
+    """Order rows whose amounts have room for whatever an entered order leads to."""
+    return orders.withColumns({name: money(name) for name in _AMOUNTS})
 
 
 def on_time_flag() -> Column:

@@ -63,10 +63,10 @@ def rounded_quotient(numerator: ColumnOrName, denominator: ColumnOrName, places:
     """The exact quotient of integers or decimals, rounded with halves away from zero; null on a zero denominator.
 
     Decimal division already rounds, and rounding twice can move the last digit. Cutting the quotient off
-    one digit later cannot. The quotient may have 17 digits, its places included.
+    one digit later cannot.
     """
     scaled = column(numerator) * Decimal(10 ** (places + 1))
-    digits = F.call_function("div", scaled, F.nullif(column(denominator), F.lit(0)))
+    digits = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator).cast("decimal(29,0)")
     return F.round(digits * Decimal(1).scaleb(-places - 1), places)
 
 

@@ -35,7 +35,7 @@ from starledger.quality.outcome import conclude, failed_checks
 from starledger.reports.kpis import MART_TOTALS, MONTHLY_MART, QUARTERLY_MART, monthly_mart, quarterly_mart
 from starledger.reports.totals import closing_cash, monthly_totals, sum_by_quarter
 from starledger.sources.csv_export import export_tables, exported_path, read_csv
-from starledger.sources.tables import store_table, write_table
+from starledger.sources.tables import store_declared, store_table, write_table
 from starledger.sources.workspace import checkpointed, output_folder
 from starledger.star import Source, Star
 
@@ -76,7 +76,7 @@ def write_star(inputs: Star, folder: str) -> Star:
     written = {}
 
     def store(table: Table, rows: DataFrame) -> DataFrame:
-        written[table.name] = store_table(rows.select(*table.columns), folder, table.name, table.month)
+        written[table.name] = store_declared(rows, folder, table)
         return written[table.name]
 
     (orders, refused), space, production, *_ = run_together(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.concurrency import run_together
-from starledger.facts.sales import REFUSED_ORDERS, sales_rows, screen_orders
+from starledger.facts.sales import REFUSED_ORDERS, sales_rows, screen_orders, with_wide_amounts
 from starledger.functions.numbers import money, or_zero
 from starledger.model import INTAKE, ORDERS
 from starledger.operators.incremental import OrderTotals
@@ -30,7 +30,7 @@ def sales_fact_upsert(spark: SparkSession, source: Source, output: str | None =
     """
     star = Star.open(spark, source)
     folder = output_folder(spark, "sales-upsert", output)
-    posted = star[ORDERS].withColumn("change_type", F.lit("unchanged"))
+    posted = with_wide_amounts(star[ORDERS]).withColumn("change_type", F.lit("unchanged"))
     target = PartitionedTable.open_or_create(f"{folder}/{ORDERS.name}", posted, ORDERS.month)
 
     def load_once() -> None:
@@ -52,7 +52,9 @@ def sales_fact_upsert(spark: SparkSession, source: Source, output: str | None =
         *ORDERS.dimensions.values(),
         "ordered_qty",
         "shipped_qty",
-        *[money(name).alias(name) for name in ("net_sales", "cogs", "gross_profit")],
+        "net_sales",
+        "cogs",
+        "gross_profit",
         "change_type",
     )
 

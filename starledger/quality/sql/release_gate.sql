@@ -14,7 +14,8 @@ WITH facts (date_key, figure, amount) AS (
            coalesce(sum(gap) FILTER (figure = 'fact_cashflow'), 0) AS cash_row_gap,
            coalesce(sum(gap) FILTER (figure = 'sales'), 0) AS sales_gap,
            coalesce(sum(gap) FILTER (figure = 'cash'), 0) AS cash_gap,
-           (count(*) FILTER (gap <> 0 AND figure NOT IN ('opening', 'closing')))::INT AS failed_checks
+           len([g FOR g IN [order_row_gap, production_row_gap, inventory_row_gap, cash_row_gap, sales_gap, cash_gap]
+                IF g <> 0])::INT AS failed_checks
     FROM (SELECT DISTINCT quarter_seq FROM dim_date)
     LEFT JOIN (SELECT quarter_seq, figure, sum(amount) AS gap FROM differences GROUP BY 1, 2) USING (quarter_seq)
     GROUP BY 1

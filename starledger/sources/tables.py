@@ -21,12 +21,6 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
 
 
-def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
-    """The table's columns in their declared order and types, followed by the `extra` ones."""
-    typed = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
-    return rows.selectExpr(*typed, *extra)
-
-
 def require_schema(rows: DataFrame, table: Table) -> None:
     """Raise `SchemaMismatch`, naming every column that is missing, undeclared or of another type."""
     found = dict(rows.dtypes)
@@ -54,6 +48,16 @@ def store_table(rows: DataFrame, folder: str, name: str, month: str | None = Non
     return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name)).select(*rows.columns)
 
 
+def store_declared(rows: DataFrame, folder: str, table: Table, *extra: str) -> DataFrame:
+    """Store rows as a table of the model: in its columns and types, followed by the `extra` ones, and by month.
+
+    One absurd input must not end a whole build, so a derived amount that is too large for its column is stored
+    as null. The check of required fields reports it, and the warehouse rejects its row.
+    """
+    typed = [f"TRY_CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
+    return store_table(rows.selectExpr(*typed, *extra), folder, table.name, table.month)
+
+
 def write_json_document(document: DataFrame, path: str) -> None:
     """Write a one-row frame as one JSON object in UTF-8, null fields included."""
     document.coalesce(1).write.json(path, mode="overwrite", ignoreNullFields=False)

@@ -39,6 +39,12 @@ def test_sales_fact_is_written_whole_and_refusals_say_why(spark, make_star, tmp_
     }
 
 
+def test_an_absurd_order_does_not_end_the_build(spark, make_star, tmp_path):
+    star = make_star(order_intake=[message(ordered_qty=10**12)])
+    assert values(build_sales_fact(spark, star, tmp_path), "cogs") == [60 * 10**12]
+    assert values(Star(spark, tmp_path)[ORDERS], "net_sales", "cogs") == [(1000, None)]
+
+
 def test_production_yield_and_overtime(spark, make_star):
     plan = [
         planned(product=1, planned_units=150, defect_rate="0.025"),
