@@ -16,7 +16,7 @@ import sys
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import starledger
 from starledger.jobs.model_import import import_model
@@ -54,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     command, cores, save, show = (options.pop(name) for name in ("command", "local", "save", "show"))
     try:
-        result, failures = command(build_session(cores), **options), []
+        result, failures = command(SparkSession.getActiveSession() or build_session(cores), **options), []
     except ChecksFailed as failed:
         result, failures = failed.result, failed.failures
     if isinstance(result, DataFrame):

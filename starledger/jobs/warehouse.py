@@ -11,7 +11,7 @@ from starledger.concurrency import run_together
 from starledger.functions.numbers import or_zero
 from starledger.functions.rules import first_broken_rule
 from starledger.model import DIMENSIONS, FACTS, INVENTORY, STAR_TABLES, Table
-from starledger.operators.joins import merge_by_key
+from starledger.operators.joins import stack
 from starledger.operators.repeats import distinct_versions
 from starledger.quality.constraints import BALANCE_DIFF, ROW_RULES
 from starledger.reports.cash import cashflow_analysis
@@ -48,28 +48,35 @@ def warehouse_load(spark: SparkSession, source: Source, output: str | None = Non
         loads |= zip(step, run_together(spark, [partial(_load, star[table], table, folder) for table in step]))
     register_views(spark, Star(spark, **{table.name: loaded for table, (_, loaded) in loads.items()}))
 
-    counts = []
+    tallies = [spark.range(1).select(F.explode(F.lit([table.name for table in loads])).alias("table_name"))]
     for table, (screened, loaded) in loads.items():
         name = F.lit(table.name).alias("table_name")
-        counts += [
-            screened.agg(
-                name,
-                or_zero(F.sum("copies")).alias("rows_read"),
-                or_zero(F.sum(F.col("copies") - 1)).alias("rows_repeated"),
-                F.count("reason").alias("rows_rejected"),
-            ),
-            loaded.agg(name, F.count("*").alias("rows_loaded")),
-        ]
-    return merge_by_key(["table_name"], counts)
-
-
-def register_views(spark: SparkSession, source: Source) -> None:
-    """Make the eight tables and the five reporting views available to `spark.sql` by name."""
+        tallies += [screened.select(name, "copies", "reason"), loaded.select(name, F.lit(True).alias("is_loaded"))]
+    return (
+        stack(tallies)
+        .groupBy("table_name")
+        .agg(
+            or_zero(F.sum("copies")).alias("rows_read"),
+            or_zero(F.sum(F.col("copies") - 1)).alias("rows_repeated"),
+            F.count("reason").alias("rows_rejected"),
+            F.count("is_loaded").alias("rows_loaded"),
+        )
+    )
+
+
+def register_views(spark: SparkSession, star: Star) -> None:
+    """Make the five reporting views available to `spark.sql` by name."""
+    for name, report in VIEWS.items():
+        report(spark, star).createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, source: Source, statement: str) -> DataFrame:
+    """Run a SQL statement over the star's eight tables and the five reporting views."""
     star = Star.open(spark, source)
     for table in STAR_TABLES:
         star[table].createOrReplaceTempView(table.name)
-    for name, report in VIEWS.items():
-        report(spark, star).createOrReplaceTempView(name)
+    register_views(spark, star)
+    return spark.sql(statement)
 
 
 def screen_rows(rows: DataFrame, table: Table) -> DataFrame:

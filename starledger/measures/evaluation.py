@@ -101,10 +101,10 @@ class _Grid:
         spans = {term.span for term in terms}
         is_needed = reduce(or_, [F.col(span.name) for span in Span if span in spans])
         if self.selection.limits(CALENDAR) or Span.PERIOD not in spans:
-            # Naming the months before aggregating lets Spark skip the other partitions of a stored fact.
-            months = self.bridge.where(is_needed).select(F.col("_month.date_key").alias(fact.month))
-            rows = rows.join(F.broadcast(months), fact.month, "left_semi")
+            # Naming the months outright lets Spark skip the other partitions and row groups of a stored fact.
             month = F.col(fact.month)
+            needed = self.bridge.where(is_needed).select("_month.date_key").collect()
+            rows = rows.where(month.isin(sorted({row.date_key for row in needed})))
         else:
             rows = self.star.mark_known(rows, CALENDAR)
             month = F.when(F.col("in_dim_date"), F.col(fact.month))

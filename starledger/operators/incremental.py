@@ -1,7 +1,7 @@
 """Monthly totals over orders that keep being revised, maintained from deliveries instead of rebuilt.
 
-A delivery takes back what superseded revisions had added, and adds the new ones. To know what to take back, the
-contributions of each delivery's winning revisions are kept in a folder of their own, which is never rewritten.
+A delivery takes back what superseded revisions had added, and adds the new ones. To know what to take back, each
+delivery stores what its orders now contribute, in a folder of its own that is never rewritten.
 Of the totals, only the months that the delivery changes are written again.
 """
 
@@ -20,6 +20,9 @@ from starledger.operators.joins import stack
 from starledger.sources.partitioned import PartitionedTable
 from starledger.sources.tables import store_table, table_path
 
+# After this many deliveries the revisions of all orders are stored together, so that none has to read more folders.
+FULL_COPY_EVERY = 50
+
 
 @dataclass(frozen=True)
 class OrderTotals:
@@ -66,12 +69,14 @@ class OrderTotals:
 
     @staticmethod
     def _store_winners(lines: DataFrame, table: PartitionedTable) -> DataFrame:
-        """Store the delivery's revisions that beat all earlier ones, each with the line that it supersedes."""
-        folder = f"{table.folder}/revisions"
-        applied = [table_path(folder, str(version)) for version in range(1, table.version + 1)]
-        earlier = table.spark.read.schema(lines.schema).parquet(*applied, recursiveFileLookup=True)
-        rivals = earlier.join(lines.select("order_id").distinct(), "order_id", "left_semi")
-        winners = (
+        """Store and return the delivery's revisions that beat all earlier ones, each with the line it supersedes."""
+        folder, version = f"{table.folder}/revisions", table.version + 1
+        last_full_copy = table.version - table.version % FULL_COPY_EVERY
+        paths = [table_path(folder, str(applied)) for applied in range(max(last_full_copy, 1), version)]
+        rivals = table.spark.read.schema(lines.schema).parquet(*paths, recursiveFileLookup=True)
+        if version % FULL_COPY_EVERY:
+            rivals = rivals.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+        orders = (
             stack([rivals.withColumn("known_revision", F.col("revision")), lines])
             .groupBy("order_id")
             .agg(
@@ -80,9 +85,8 @@ class OrderTotals:
                 F.max("known_revision").alias("known_revision"),
                 F.max_by("line", "known_revision").alias("superseded"),
             )
-            .where("revision IS DISTINCT FROM known_revision")
         )
-        return store_table(winners, folder, str(table.version + 1))
+        return store_table(orders, folder, str(version)).where("revision IS DISTINCT FROM known_revision")
 
     def _totals(self, lines: DataFrame) -> DataFrame:
         is_money = {name for name, sql_type in lines.dtypes if sql_type.startswith("decimal")}

@@ -12,9 +12,10 @@ from starledger.functions.numbers import or_zero
 from starledger.session import shuffle_partitions
 from starledger.sources.workspace import checkpointed
 
-# The most that a list such as the calendar may hold to be broadcast, and to be repeated for every row of a table.
+# The most that a short list, such as the calendar, may take up to be sent to every task.
 SHORT_LIST_BYTES = 4 * 1024 * 1024
-SHORT_LIST_ROWS = 100_000
+# The most tasks that one frequent key is spread over; its row of the other table is copied as often.
+MAX_SALTS = 2000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,14 +40,11 @@ def drill_across(spine: DataFrame, keys: Sequence[str], *totals: DataFrame) -> D
 
 
 def repeat_for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat every row for each member of a short list, such as the months, without moving the rows.
-
-    The job fails if the list is not short.
-    """
-    listed = members.limit(SHORT_LIST_ROWS + 1).agg(F.collect_list(F.struct(*members.columns)).alias("members"))
-    complaint = f"Cannot repeat rows for more than {SHORT_LIST_ROWS} values of {', '.join(members.columns)}"
-    checked = F.when(F.size("members") <= SHORT_LIST_ROWS, F.col("members")).otherwise(F.raise_error(complaint))
-    return rows.select("*", F.inline(listed.select(checked).scalar()))
+    """Repeat every row for each member of a short list, such as the months, without moving the rows."""
+    members, is_short = _checked_for_size(members, SHORT_LIST_BYTES)
+    if not is_short:
+        raise ValueError(f"Cannot repeat rows for so many values of {', '.join(members.columns)}")
+    return rows.select("*", F.inline(members.agg(F.collect_list(F.struct(*members.columns))).scalar()))
 
 
 def lookup(
@@ -54,16 +52,11 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has one row per key.
 
-    The table is broadcast if it is within `broadcast_bytes`, by default the session's threshold. Spark's estimate
-    of a filtered or aggregated table is far too high, so a table that seems too large is computed and measured.
-    If it really is, both sides are shuffled, with the frequent keys spread over many tasks.
+    The table is broadcast if it is within `broadcast_bytes`, by default the session's threshold. Otherwise both
+    sides are shuffled, with the frequent keys spread over many tasks.
     """
-    limit = broadcast_bytes or _broadcast_threshold(table)
-    if _estimated_bytes(table) > limit:
-        table = checkpointed(table)
-        if _measured_bytes(table) > limit:
-            return _salted_join(rows, table, keys, how)
-    return rows.join(F.broadcast(table), list(keys), how)
+    table, is_small = _checked_for_size(table, broadcast_bytes or _broadcast_threshold(table))
+    return rows.join(F.broadcast(table), list(keys), how) if is_small else _salted_join(rows, table, keys, how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -72,7 +65,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     A key is frequent if it would fill half a partition alone. One pass over the key columns finds all such keys,
     and never returns more than twice the number of partitions.
     """
-    salts = min(shuffle_partitions(rows.sparkSession), 2000)
+    salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     digest = F.xxhash64(*keys)
     frequent = rows.select(digest.alias("digest")).freqItems(["digest"], support=0.5 / salts).first()[0]
@@ -86,10 +79,14 @@ def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _checked_for_size(table: DataFrame, limit: int) -> tuple[DataFrame, bool]:
+    """The table, and whether it is within `limit` bytes.
 
-
-def _measured_bytes(rows: DataFrame) -> int:
-    row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + 8 * len(rows.columns)
-    return rows.agg(or_zero(F.sum(row_bytes))).first()[0]
+    Spark's estimate of a filtered or aggregated table is far too high. So a table that seems too large is
+    computed and measured, and returned in that form so that it isn't computed again.
+    """
+    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+        return table, True
+    table = checkpointed(table)
+    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + 8 * len(table.columns)
+    return table, table.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit

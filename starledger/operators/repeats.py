@@ -15,19 +15,20 @@ from starledger.operators.joins import lookup, stack
 from starledger.sources.workspace import checkpointed
 
 
-def split_by_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key occurs once, and all rows of the keys that occur more often. Null equals null."""
-    keyed = rows.withColumn("_key", F.struct(*key))
-    repeated = rows.groupBy(*key).count().where(F.col("count") > 1).select(F.struct(*key).alias("_key"), "count")
-    marked = lookup(keyed, repeated, ["_key"], "left")
-    repeats = F.isnotnull("count")
-    return marked.where(~repeats).select(*rows.columns), marked.where(repeats).select(*rows.columns)
+def mark_repeats(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add a column that tells whether a row's key occurs more than once. Null equals null."""
+    boxed = F.struct(*key).alias("_key")
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1).select(boxed, F.lit(True).alias(name))
+    return lookup(rows.select("*", boxed), repeated, ["_key"], "left").drop("_key").fillna(False, name)
+
+
+def repeated_key_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return mark_repeats(rows, key, "_repeats").where("_repeats").drop("_repeats")
 
 
 def distinct_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each different row once, with its number of `copies`, and `is_contested` if its key has other versions."""
-    single, repeated = split_by_repeats(rows, key)
-    versions = checkpointed(repeated.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
-    agreed, contested = split_by_repeats(versions, key)
-    undisputed = stack([single.withColumn("copies", F.lit(1)), agreed]).withColumn("is_contested", F.lit(False))
-    return stack([undisputed, contested.withColumn("is_contested", F.lit(True))])
+    marked = mark_repeats(rows, key, "is_contested")
+    versions = checkpointed(marked.where("is_contested").groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    single = marked.where("NOT is_contested").withColumn("copies", F.lit(1))
+    return stack([single, mark_repeats(versions, key, "is_contested")])

@@ -95,7 +95,6 @@ def disaggregate_controls(spark: SparkSession, source: Source, phasing: Sequence
 def implied_units(spark: SparkSession, source: Source, realisation: Decimal = PRICE_REALISATION) -> DataFrame:
     """The units, at least one, that each book's revenue implies at the quarter's blended, realised family price."""
     star = Star.open(spark, source)
-    # One row per quarter and family, hence small enough to broadcast.
     mix = (
         star.label(star[ORDERS].where(F.col("ordered_qty") > 0), "quarter_seq")
         .groupBy("quarter_seq", "product_key")
@@ -105,17 +104,11 @@ def implied_units(spark: SparkSession, source: Source, realisation: Decimal = PR
         .agg(F.sum("units").alias("units"), (F.sum(F.col("units") * F.col("list_price")) * realisation).alias("value"))
     )
     units = F.greatest(rounded_quotient(F.col("revenue") * F.col("units"), "value", 0), F.lit(1))
-    return (
-        _revenue_controls(star, "book_id", "quarter_seq")
-        .join(F.broadcast(mix), ["quarter_seq", "product_family"], "left")
-        .select(
-            "book_id",
-            "quarter_seq",
-            "product_family",
-            "revenue",
-            ratio("value", "units").alias("blended_price"),
-            F.when(F.col("value").isNotNull(), units).cast("bigint").alias("implied_units"),
-        )
+    revenues = _revenue_controls(star, "book_id", "quarter_seq")
+    return lookup(revenues, mix, ["quarter_seq", "product_family"], "left").select(
+        *revenues.columns,
+        ratio("value", "units").alias("blended_price"),
+        F.when(F.col("value").isNotNull(), units).cast("bigint").alias("implied_units"),
     )
 
 

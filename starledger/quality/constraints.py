@@ -20,7 +20,7 @@ from starledger.functions.rules import Rules, breaks, broken_rules
 from starledger.model import FACTS, INVENTORY, LEDGER, ORDERS, PRODUCTION, STAR_TABLES, TABLES, TEXT_LIMITS, Table
 from starledger.operators.joins import stack
 from starledger.operators.profiling import aggregate_to_rows
-from starledger.operators.repeats import split_by_repeats
+from starledger.operators.repeats import repeated_key_rows
 from starledger.sources.tables import write_table
 from starledger.sources.workspace import output_folder
 from starledger.star import Source, Star
@@ -183,8 +183,8 @@ def write_offending_rows(spark: SparkSession, source: Source, output: str) -> No
     """Store the rows behind every check of this module, in one folder per kind of breach."""
     star = Star.open(spark, source)
     offenders = {
-        "repeated_keys": {table: split_by_repeats(star[table], table.key)[1] for table in STAR_TABLES},
-        "repeated_names": {t: split_by_repeats(star[t], t.unique)[1] for t in STAR_TABLES if t.unique},
+        "repeated_keys": {table: repeated_key_rows(star[table], table.key) for table in STAR_TABLES},
+        "repeated_names": {t: repeated_key_rows(star[t], t.unique) for t in STAR_TABLES if t.unique},
         "incomplete": {table: incomplete_rows(star[table]) for table in STAR_TABLES},
         "orphans": {fact: orphan_rows(star, fact) for fact in FACTS},
         "rule_breaches": {fact: breaching_rows(star[fact], rules) for fact, rules in ROW_RULES.items()},

@@ -115,4 +115,4 @@ def _best_seller(star: Star, markets: DataFrame, dimension: Table, name: str) ->
     """The name and sales of the member that sold most; the lowest key wins a tie."""
     sales = markets.groupBy(*dimension.key).agg(F.sum("net_sales").alias("net_sales"))
     members = drill_across(star[dimension], dimension.key, sales)
-    return members.orderBy(F.col("net_sales").desc(), *dimension.key).limit(1).select(name, "net_sales")
+    return members.agg(F.min_by(name, F.struct(-F.col("net_sales"), *dimension.key)), F.max("net_sales"))

@@ -76,20 +76,13 @@ def product_contribution(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*_sums("net_sales", "gross_profit"))
         .join(star[PRODUCTS].select("product_key"), "product_key")
     )
-    criteria = F.create_map(
-        F.lit("sales_rank"), F.col("net_sales"), F.lit("margin_rank"), rounded_quotient("gross_profit", "net_sales", 6)
-    )
-    scores = sold.select("*", F.explode(criteria).alias("criterion", "score"))
-    ranked = (
-        with_rank(scores, by=["criterion"], highest="score", dense=True)
-        .groupBy(*sold.columns)
-        .agg(
-            *[
-                F.max(F.when(F.col("criterion") == rank, F.col("rank"))).alias(rank)
-                for rank in ("sales_rank", "margin_rank")
-            ]
-        )
-    )
+    criteria = {"sales_rank": F.col("net_sales"), "margin_rank": rounded_quotient("gross_profit", "net_sales", 6)}
+    # Both rankings are done in one go, as two groups of the same rows.
+    scores = sold.unpivot(sold.columns, [score.alias(name) for name, score in criteria.items()], "criterion", "score")
+    ranks = [F.max(F.when(F.col("criterion") == name, F.col("rank"))).alias(name) for name in criteria]
+    places = with_rank(scores, by=["criterion"], highest="score", dense=True)
+    ranked = places.groupBy(*sold.columns).agg(*ranks)
+    total_sales = places.where(F.col("criterion") == "sales_rank").agg(F.sum("net_sales")).scalar()
     return ranked.join(star[PRODUCTS], "product_key").select(
         "sku",
         "product_name",
@@ -97,7 +90,7 @@ def product_contribution(spark: SparkSession, source: Source) -> DataFrame:
         "net_sales",
         "gross_profit",
         ratio("gross_profit", "net_sales").alias("gross_margin"),
-        ratio("net_sales", sold.agg(F.sum("net_sales")).scalar()).alias("sales_share"),
+        ratio("net_sales", total_sales).alias("sales_share"),
         "sales_rank",
         "margin_rank",
     )

@@ -29,6 +29,14 @@ LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
+# Streams keep state for every id that they have seen, which outgrows the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session; with `local_cores`, one that runs on this machine alone."""
@@ -36,6 +44,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores:
         local = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(local_cores)}
         builder = builder.master(f"local[{local_cores}]").config(map=local)
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -31,19 +31,22 @@ _MAX_DECIMAL_DIGITS = 38
 
 
 def load_landed_files(spark: SparkSession, landing: str, output: str | None = None) -> Star:
-    """Load the files in `<landing>/<table name>/` for every star table that has such a folder.
+    """Load every star table for which `landing` has a folder `<name>/` of CSV files, or a file `<name>.csv`.
 
     Each line ends up either in its typed table in `output`, or under `rejected/` with its file, text and reason.
     """
     folder = output_folder(spark, "landed-tables", output)
+    found = {name.removesuffix(".csv"): f"{landing}/{name}" for name in filesystem.names_in(spark, landing)}
+    landed = [table for table in STAR_TABLES if table.name in found]
+    if not landed:
+        raise FileNotFoundError(f"{landing} has no files for any table of the star")
 
     def load(table: Table) -> DataFrame:
-        records = checkpointed(typed_records(read_lines(spark.read, f"{landing}/{table.name}"), table))
+        records = checkpointed(typed_records(read_lines(spark.read, found[table.name]), table))
         loaded, rejected = split_records(records, table)
         write_table(rejected, f"{folder}/rejected", table.name)
         return store_table(loaded, folder, table.name)
 
-    landed = [table for table in STAR_TABLES if filesystem.exists(spark, f"{landing}/{table.name}")]
     tables = run_together(spark, [partial(load, table) for table in landed])
     return Star(spark, **{table.name: rows for table, rows in zip(landed, tables)})
 

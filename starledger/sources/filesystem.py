@@ -14,8 +14,9 @@ def _locate(spark: SparkSession, path: str):
     return filesystem, filesystem.makeQualified(location)
 
 
-def same_place(spark: SparkSession, one: str, other: str) -> bool:
-    return _locate(spark, one)[1].equals(_locate(spark, other)[1])
+def full_name(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, spelled the same however it was given."""
+    return _locate(spark, path)[1].toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

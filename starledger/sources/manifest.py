@@ -42,10 +42,10 @@ def hash_files(spark: SparkSession, folder: str, pattern: str = "*", block_bytes
             F.sha2("content", 256).alias("sha256"),
         )
     )
-    uris = files.inputFiles()
-    if hashed.count() == len(uris):
+    if hashed.count() == len(files._jdf.inputFiles()):
         return hashed
     # What remains are the large files, and the empty ones, which Spark lists but doesn't read.
+    uris = files.inputFiles()
     listed = pa.table({"uri": uris, "file_name": [unquote(urlparse(uri).path)[len(root) + 1 :] for uri in uris]})
     rest = spark.createDataFrame(listed).join(hashed, "file_name", "left_anti").repartition(shuffle_partitions(spark))
     return hashed.unionByName(checkpointed(rest.mapInArrow(ship_with_tasks(_hash_as_streams), _SCHEMA)))

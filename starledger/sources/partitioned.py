@@ -27,6 +27,7 @@ class PartitionedTable:
         self.spark = spark
         self.folder = folder
         self._changes = filesystem.names_in(spark, f"{folder}/changes")
+        self._state = {}
         if self._changes:
             self._state = json.loads(filesystem.read_text(spark, f"{folder}/changes/{self._changes[-1]}"))
 
@@ -52,7 +53,7 @@ class PartitionedTable:
     @property
     def version(self) -> int:
         """The number of changes since the table was created."""
-        return len(self._changes) - 1
+        return int(self._changes[-1].partition("-")[0]) if self._changes else -1
 
     def has_applied(self, change: str) -> bool:
         return any(name.partition("-")[2] == _file_name(change) for name in self._changes)
@@ -94,7 +95,7 @@ class PartitionedTable:
     def _publish(self, change: str, state: dict) -> None:
         if filesystem.names_in(self.spark, f"{self.folder}/changes") != self._changes:
             raise FileExistsError(f"Another job has changed {self.folder} in the meantime")
-        name = f"{len(self._changes):010d}-{_file_name(change)}"
+        name = f"{self.version + 1:010d}-{_file_name(change)}"
         filesystem.publish_text(self.spark, f"{self.folder}/changes", name, json.dumps(state))
         self._changes.append(name)
         self._state = state

@@ -44,7 +44,7 @@ class Star:
     def output_folder(self, job: str, chosen: str | None) -> str:
         """Where a job that writes tables of the model puts them. It must not replace the ones that it reads."""
         folder = output_folder(self.spark, job, chosen)
-        if self.folder is not None and filesystem.same_place(self.spark, folder, self.folder):
+        if self.folder and filesystem.full_name(self.spark, folder) == filesystem.full_name(self.spark, self.folder):
             raise ValueError(f"{folder} is the job's source, so it cannot be its output")
         return folder
 

@@ -31,6 +31,7 @@ def start_session(checkpoint_folder: str) -> SparkSession:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.leafNodeDefaultParallelism": "3",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -87,6 +88,10 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def json_lines(folder: Path | str) -> list:
     texts = [file.read_text(encoding="utf-8") for file in Path(folder).glob("part-*")]
     return [json.loads(line) for text in texts for line in text.splitlines()]

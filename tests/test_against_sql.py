@@ -8,7 +8,7 @@ import pytest
 
 from starledger.cli import commands
 from tests.rough_tables import write_rough_copy
-from tests.support import assert_matches_sql, data_folder, statement_of
+from tests.support import assert_matches_sql, data_folder, plan_of, statement_of
 
 STATED = {name: query for name, query in commands().items() if statement_of(query).exists()}
 
@@ -22,7 +22,7 @@ def comparisons(request, spark, tmp_path_factory) -> dict[str, Future]:
     def compare(name: str) -> None:
         result = STATED[name](spark, folder)
         assert_matches_sql(result, statement_of(STATED[name]), folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        plan = plan_of(result)
         assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
     with ThreadPoolExecutor(6) as pool:

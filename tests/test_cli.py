@@ -13,6 +13,12 @@ def test_a_command_takes_its_options_and_saves_its_result(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/out"), "quarter_seq") == [2, 3]
 
 
+def test_sql_reaches_tables_and_views(spark, tmp_path):
+    statement = "SELECT count(*) FROM vw_management_kpi_monthly JOIN dim_date USING (date_key)"
+    cli.main(["run_sql", "--source", data_folder("sf0.001"), "--statement", statement, "--save", f"{tmp_path}/out"])
+    assert values(spark.read.parquet(f"{tmp_path}/out")) == [(42,)]
+
+
 def test_failed_checks_end_in_status_one_and_are_still_shown(spark, tmp_path, capsys):
     assert cli.main(["release_gate", "--source", str(tmp_path)]) == 1
     printed = capsys.readouterr()

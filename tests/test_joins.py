@@ -1,12 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import SHORT_LIST_ROWS, drill_across, lookup, merge_by_key, repeat_for_each
-from tests.support import frame, session_settings, values
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from starledger.operators.joins import drill_across, lookup, merge_by_key, repeat_for_each
+from tests.support import frame, plan_of, session_settings, values
 
 
 def skewed(spark):
@@ -58,4 +54,4 @@ def test_rows_are_repeated_for_a_short_list_only(spark):
     rows = frame(spark, "name string", [("a",), ("b",)])
     assert values(repeat_for_each(rows, spark.range(2))) == [("a", 0), ("a", 1), ("b", 0), ("b", 1)]
     with pytest.raises(Exception, match="Cannot repeat rows"):
-        repeat_for_each(rows, spark.range(SHORT_LIST_ROWS + 1)).collect()
+        repeat_for_each(rows, spark.range(600_000))

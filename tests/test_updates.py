@@ -5,6 +5,7 @@ import pytest
 from starledger import Star
 from starledger.jobs.sales_updates import sales_fact_upsert, update_sales_mart
 from starledger.model import INTAKE, ORDERS
+from starledger.operators import incremental
 from starledger.sources import filesystem
 from starledger.sources.partitioned import PartitionedTable
 from tests.rows import message, order
@@ -80,6 +81,13 @@ def test_deliveries_restate_only_the_months_that_they_change(spark, tmp_path, mo
     assert set(mart.locations) == {"202402", "202403"} and mart.locations["202402"] == first.locations["202402"]
 
 
+def test_revisions_are_remembered_across_a_full_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FULL_COPY_EVERY", 2)
+    for number, entered in enumerate([message("A"), message("B"), message("A", 2, net_sales=1)]):
+        update_sales_mart(frame(spark, INTAKE, [entered]), str(tmp_path), str(number))
+    assert values(PartitionedTable(spark, str(tmp_path)).read(), "order_lines", "net_sales") == [(2, 1001)]
+
+
 def test_a_second_writer_is_turned_away(spark, tmp_path):
     rows = frame(spark, "k int", [(1,)])
     one, other = (PartitionedTable.open_or_create(str(tmp_path), rows) for _ in range(2))
