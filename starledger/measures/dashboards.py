@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.labels import or_unmapped
+from starledger.functions.numbers import or_zero
 from starledger.measures.definitions import MeasureSet
 from starledger.measures.evaluation import evaluate
 from starledger.measures.selection import Selection, Where
 from starledger.model import CALENDAR, CHANNELS, ORDERS, PRODUCTS, REGIONS, TOTAL
 from starledger.operators.joins import drill_across, stack
 from starledger.operators.ordering import with_position
+from starledger.operators.repeats import mark_repeats
 from starledger.star import Source, Star
 
 # Each slicer's dimension and the column whose values it lists.
@@ -106,12 +108,17 @@ def slicer_values(spark: SparkSession, source: Source) -> DataFrame:
         for slicer, (dimension, name) in SLICERS.items()
     ).distinct()
     names = {slicer: name for slicer, (_, name) in SLICERS.items()}
+    # An id that occurs once is one order wherever it falls, so only repeated ids need to be told apart.
+    repeated_id = F.when(F.col("repeats"), F.col("order_id")).alias("repeated_id")
+    single_orders = or_zero(F.sum(F.when(F.isnull("repeated_id"), F.col("count"))))
     counts = (
-        star.label(star[ORDERS], *names.values(), how="left")
-        .unpivot(["order_id", "product_key"], [F.col(name).alias(slicer) for slicer, name in names.items()], *key)
+        star.label(mark_repeats(star[ORDERS], ORDERS.key, "repeats"), *names.values(), how="left")
+        .unpivot([repeated_id, "product_key"], [F.col(name).alias(slicer) for slicer, name in names.items()], *key)
+        .groupBy(*key, "product_key", "repeated_id")
+        .count()
         .groupBy(*key)
         .agg(
-            F.count_distinct("order_id").alias("distinct_orders"),
+            (single_orders + F.count_distinct("repeated_id")).alias("distinct_orders"),
             F.count_distinct("product_key").alias("distinct_products"),
         )
     )

@@ -18,7 +18,10 @@ TOTAL = "Total"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A declared table. `dimensions` maps each related dimension to the column that points at it."""
+    """A declared table.
+
+    `dimensions` maps each related dimension to the column that points at it, and `unique` is a second key.
+    """
 
     name: str
     key: tuple[str, ...]

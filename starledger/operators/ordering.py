@@ -41,7 +41,7 @@ def with_running_sums(
     Both map a new column's name to the value to sum; nulls add nothing. `order` must tell a group's rows apart.
     """
     overall = overall or {}
-    piece, group = Window.partitionBy("_slice", *by), Window.partitionBy(*by)
+    piece, group = Window.partitionBy(*by, "_slice"), Window.partitionBy(*by)
     within = {name: sum_before(value, piece.orderBy(*order)) for name, value in before.items()}
     within |= {name: or_zero(F.sum(value).over(piece)) for name, value in overall.items()}
     sliced = _computed_per_slice(rows, [*by, *order], within)
@@ -68,7 +68,7 @@ def with_rank(
     cut into slices by the partition that they came from.
     """
     order = [F.col(highest).desc_nulls_last(), *then]
-    local = (F.dense_rank() if dense else F.rank()).over(Window.partitionBy("_slice", *by).orderBy(*order))
+    local = (F.dense_rank() if dense else F.rank()).over(Window.partitionBy(*by, "_slice").orderBy(*order))
     spread = rows.withColumn("_origin", F.spark_partition_id())
     sliced = _computed_per_slice(spread, [*by, *order, "_origin"], {"rank": local})
 

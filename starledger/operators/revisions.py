@@ -13,6 +13,6 @@ def current_orders(messages: DataFrame, *columns: str) -> DataFrame:
     """One row per `order_id` with these columns of its highest revision.
 
     As an aggregate this is combined before the shuffle, so a message sent a billion times travels once per task.
+    Messages with the same revision are copies, so each column can be picked on its own, which needs no sort.
     """
-    latest = F.max_by(F.struct(*columns), "revision")
-    return messages.groupBy("order_id").agg(latest.alias("latest")).select("order_id", "latest.*")
+    return messages.groupBy("order_id").agg(*[F.max_by(name, "revision").alias(name) for name in columns])

@@ -20,7 +20,7 @@ from starledger.functions.rules import Rules, breaks, broken_rules
 from starledger.model import FACTS, INVENTORY, LEDGER, ORDERS, PRODUCTION, STAR_TABLES, TABLES, TEXT_LIMITS, Table
 from starledger.operators.joins import stack
 from starledger.operators.profiling import aggregate_to_rows
-from starledger.operators.repeats import repeated_key_rows
+from starledger.operators.repeats import distinct_versions, repeated_key_rows
 from starledger.sources.tables import write_table
 from starledger.sources.workspace import output_folder
 from starledger.star import Source, Star
@@ -63,22 +63,22 @@ DICTIONARY_RULES = {
 def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Test every primary and unique key, telling plain repeats from keys whose rows contradict each other."""
     star = Star.open(spark, source)
-    results = []
-    for table in STAR_TABLES:
-        versions = star[table].groupBy(*table.columns).agg(F.count("*").alias("copies"))
-        for key in (table.key, *[(name,) for name in table.unique]):
-            keys = versions.groupBy(*key).agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
-            results.append(
-                keys.agg(
-                    F.lit(table.name).alias("table_name"),
-                    F.lit(",".join(key)).alias("key_name"),
-                    or_zero(F.sum("copies")).alias("row_count"),
-                    F.count("*").alias("distinct_keys"),
-                    or_zero(F.sum("copies") - F.count("*")).alias("surplus_rows"),
-                    F.count_if(F.col("versions") > 1).alias("conflicting_keys"),
-                )
-            )
-    return _passing_without(stack(results), F.col("surplus_rows"))
+
+    def check(table: Table, key: Sequence[str]) -> DataFrame:
+        contested = F.col("is_contested")
+        conflicting = F.count_distinct(F.when(contested, F.struct(*key)))
+        rows, keys = or_zero(F.sum("copies")), F.count_if(~contested) + conflicting
+        return distinct_versions(star[table], key).agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(",".join(key)).alias("key_name"),
+            rows.alias("row_count"),
+            keys.alias("distinct_keys"),
+            (rows - keys).alias("surplus_rows"),
+            conflicting.alias("conflicting_keys"),
+        )
+
+    checks = [partial(check, table, key) for table in STAR_TABLES for key in (table.key, table.unique) if key]
+    return _passing_without(stack(run_together(spark, checks)), F.col("surplus_rows"))
 
 
 def check_required_fields(spark: SparkSession, source: Source, limits: Mapping[str, int] = TEXT_LIMITS) -> DataFrame:
