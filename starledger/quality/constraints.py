@@ -1,7 +1,7 @@
 """The constraints that a relational schema would enforce, and that Parquet files don't.
 
-Each check counts breaches in one pass per table. Its companion function returns the offending rows themselves,
-and `write_offending_rows` stores all of those for whoever has to mend them.
+Each check counts breaches. Given an `output`, it also stores the offending rows there, one table for each that
+it checked, for whoever has to mend them. The functions that find those rows can be called on their own.
 """
 
 from __future__ import annotations
@@ -60,30 +60,39 @@ DICTIONARY_RULES = {
 }
 
 
-def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
+def check_unique_keys(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Test every primary and unique key, telling plain repeats from keys whose rows contradict each other."""
     star = Star.open(spark, source)
 
     def check(table: Table, key: Sequence[str]) -> DataFrame:
         contested = F.col("is_contested")
         conflicting = F.count_distinct(F.when(contested, F.struct(*key)))
-        rows, keys = or_zero(F.sum("copies")), F.count_if(~contested) + conflicting
+        rows, distinct = or_zero(F.sum("copies")), F.count_if(~contested) + conflicting
         return distinct_versions(star[table], key).agg(
             F.lit(table.name).alias("table_name"),
             F.lit(",".join(key)).alias("key_name"),
             rows.alias("row_count"),
-            keys.alias("distinct_keys"),
-            (rows - keys).alias("surplus_rows"),
+            distinct.alias("distinct_keys"),
+            (rows - distinct).alias("surplus_rows"),
             conflicting.alias("conflicting_keys"),
         )
 
-    checks = [partial(check, table, key) for table in STAR_TABLES for key in (table.key, table.unique) if key]
-    return _passing_without(stack(run_together(spark, checks)), F.col("surplus_rows"))
+    keys = [(table, key) for table in STAR_TABLES for key in (table.key, table.unique) if key]
+    if output:
+        repeats = {f"{table.name}_repeated_{'_'.join(key)}": repeated_key_rows(star[table], key) for table, key in keys}
+        _store_offenders(spark, output, repeats)
+    results = run_together(spark, [partial(check, table, key) for table, key in keys])
+    return _passing_without(stack(results), F.col("surplus_rows"))
 
 
-def check_required_fields(spark: SparkSession, source: Source, limits: Mapping[str, int] = TEXT_LIMITS) -> DataFrame:
+def check_required_fields(
+    spark: SparkSession, source: Source, output: str | None = None, limits: Mapping[str, int] = TEXT_LIMITS
+) -> DataFrame:
     """Count nulls and overlong text in every column of the star, all of which are required."""
     star = Star.open(spark, source)
+    if output:
+        incomplete = {f"{table.name}_incomplete": incomplete_rows(star[table], limits) for table in STAR_TABLES}
+        _store_offenders(spark, output, incomplete)
 
     def counts(table: Table, name: str) -> str:
         too_long = f"count_if(length({name}) > {limits[name]})" if name in limits else "0L"
@@ -102,9 +111,11 @@ def incomplete_rows(rows: DataFrame, limits: Mapping[str, int] = TEXT_LIMITS) ->
     return breaching_rows(rows, rules)
 
 
-def check_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
+def check_orphan_keys(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Count fact rows that point at no dimension row, per relationship and, as `any`, once per fact."""
     star = Star.open(spark, source)
+    if output:
+        _store_offenders(spark, output, {f"{fact.name}_orphans": orphan_rows(star, fact) for fact in FACTS})
 
     def counts(fact: Table, label: str, dimensions: Sequence[str]) -> str:
         orphan = " OR ".join(f"in_{name} IS NULL" for name in dimensions)
@@ -162,9 +173,12 @@ def breaching_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(reduce(or_, map(breaks, rules.values()))).withColumn("broken_rules", broken_rules(rules))
 
 
-def check_value_ranges(spark: SparkSession, source: Source) -> DataFrame:
+def check_value_ranges(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Test the data dictionary's ranges and formulas on the rows that have all their operands."""
     star = Star.open(spark, source)
+    if output:
+        breaches = {f"{fact.name}_out_of_range": out_of_range_rows(star, fact) for fact in DICTIONARY_RULES}
+        _store_offenders(spark, output, breaches)
     results = stack(
         aggregate_to_rows(
             star[table], [f"struct('{name}', count({rule}), count_if(NOT ({rule})))" for name, rule in rules.items()]
@@ -179,25 +193,8 @@ def out_of_range_rows(star: Star, fact: Table) -> DataFrame:
     return breaching_rows(star[fact], {name: f"({rule}) IS NOT FALSE" for name, rule in DICTIONARY_RULES[fact].items()})
 
 
-def write_offending_rows(spark: SparkSession, source: Source, output: str) -> None:
-    """Store the rows behind every check of this module, in one folder per kind of breach."""
-    star = Star.open(spark, source)
-    offenders = {
-        "repeated_keys": {table: repeated_key_rows(star[table], table.key) for table in STAR_TABLES},
-        "repeated_names": {t: repeated_key_rows(star[t], t.unique) for t in STAR_TABLES if t.unique},
-        "incomplete": {table: incomplete_rows(star[table]) for table in STAR_TABLES},
-        "orphans": {fact: orphan_rows(star, fact) for fact in FACTS},
-        "rule_breaches": {fact: breaching_rows(star[fact], rules) for fact, rules in ROW_RULES.items()},
-        "out_of_range": {fact: out_of_range_rows(star, fact) for fact in DICTIONARY_RULES},
-    }
-    run_together(
-        spark,
-        [
-            partial(write_table, rows, f"{output}/{kind}", table.name)
-            for kind, tables in offenders.items()
-            for table, rows in tables.items()
-        ],
-    )
+def _store_offenders(spark: SparkSession, output: str, offenders: Mapping[str, DataFrame]) -> None:
+    run_together(spark, [partial(write_table, rows, output, name) for name, rows in offenders.items()])
 
 
 def _marked(star: Star, fact: Table) -> DataFrame:

@@ -42,8 +42,9 @@ def load_landed_files(spark: SparkSession, landing: str, output: str | None = No
         raise FileNotFoundError(f"{landing} has no files for any table of the star")
 
     def load(table: Table) -> DataFrame:
-        records = checkpointed(typed_records(read_lines(spark.read, found[table.name]), table))
-        loaded, rejected = split_records(records, table)
+        records = typed_records(read_lines(spark.read, found[table.name]), table)
+        text_if_rejected = F.when(F.isnotnull("reason"), F.col("line_text"))
+        loaded, rejected = split_records(checkpointed(records.withColumn("line_text", text_if_rejected)), table)
         write_table(rejected, f"{folder}/rejected", table.name)
         return store_table(loaded, folder, table.name)
 

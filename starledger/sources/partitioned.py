@@ -21,7 +21,7 @@ from starledger.sources.workspace import cached
 
 
 class PartitionedTable:
-    """A table in a folder, as of the last change that was published when this object was made or made one itself."""
+    """The table in a folder, as it stood when it was opened, plus the changes made through this object."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

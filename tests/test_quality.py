@@ -76,18 +76,31 @@ def test_a_row_missing_two_dimensions_counts_once_overall(spark, sound_plus):
 
 def test_offending_rows_are_stored_with_what_they_break(spark, sound_plus, tmp_path):
     orders = [order("SO1"), order("NULL", cogs=None), order("ORPHAN", 209901), order("FLAG", on_time_flag=2)]
-    constraints.write_offending_rows(spark, sound_plus(fact_sales_order=orders), tmp_path)
+    star = sound_plus(fact_sales_order=orders)
+    checks = (
+        constraints.check_unique_keys,
+        constraints.check_required_fields,
+        constraints.check_orphan_keys,
+        constraints.check_value_ranges,
+    )
+    run_together(spark, [partial(check, spark, star, tmp_path) for check in checks])
 
     def stored(kind, *columns):
-        return values(Star(spark, tmp_path / kind).as_stored(ORDERS.name), "order_id", *columns)
+        return values(Star(spark, tmp_path).as_stored(f"{ORDERS.name}_{kind}"), "order_id", *columns)
 
-    assert stored("repeated_keys") == ["SO1", "SO1"]
+    assert stored("repeated_order_id") == ["SO1", "SO1"]
     assert stored("incomplete", "broken_rules") == [("NULL", ["cogs"])]
-    assert stored("rule_breaches", "broken_rules") == [("NULL", ["cogs_not_negative"])]
     assert stored("orphans", "broken_rules") == [("ORPHAN", ["dim_date"])]
     assert stored("out_of_range", "broken_rules") == [("FLAG", ["on_time_flag_values", "on_time_formula"])]
 
 
+def test_a_null_operand_breaks_a_rule_and_each_rule_gets_a_status(spark, sound_plus, tmp_path):
+    breaches = constraints.check_row_rules(spark, sound_plus(fact_sales_order=[order("X", cogs=None)] * 2), tmp_path)
+    assert values(breaches) == [(ORDERS.name, "X", "cogs_not_negative", 2)]
+    summary = Star(spark, tmp_path).as_stored("row_rule_summary")
+    assert summary.count() == 6 and failures(summary, "rule_name", "breaches") == [("cogs_not_negative", 2)]
+
+
 def test_stock_continues_from_december_but_not_across_a_gap(spark, make_star):
     star = make_star(fact_inventory=[snapshot(202312), snapshot(202401), snapshot(202403, ending_inventory_qty=69)])
     assert values(reconciliation.check_inventory_balance(spark, star)) == [(202401, 1, 0, -70), (202403, 1, 1, None)]
