@@ -49,7 +49,7 @@ class OrderTotals:
         taken_back = winners.select("superseded.*").withColumns({name: -F.col(name) for name in self._summed})
         changes = stack([winners.select("line.*"), taken_back]).dropna(subset="order_lines")
         months = table.partitions_of(changes)
-        table.replace(months, self._totals(stack([table.read(months), changes])), delivery)
+        table.replace(months, self._totals(stack([table.read_partitions(months), changes])), delivery)
 
     @property
     def _summed(self) -> list[str]:

@@ -26,7 +26,7 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m",
 }
 
 # Streams keep state for every id that they have seen, which outgrows the heap.

@@ -12,12 +12,11 @@ import uuid
 from collections.abc import Collection, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import lookup, stack
 from starledger.sources import filesystem
-from starledger.sources.workspace import cached
 
 
 class PartitionedTable:
@@ -40,15 +39,14 @@ class PartitionedTable:
         table = cls(like.sparkSession, folder)
         if not table._changes:
             schema = ", ".join(f"{name} {sql_type}" for name, sql_type in like.dtypes)
-            table._publish("create", {"schema": schema, "partition_by": partition_by, "partitions": {}})
+            table._publish("create", schema=schema, partition_by=partition_by, partitions={}, waiting={})
         return table
 
     @property
     def locations(self) -> dict[str, str]:
-        """The folder of each partition. Any other folder under `data/` is superseded and may be cleared away."""
-        if not self._changes:
-            raise FileNotFoundError(f"{self.folder} holds no table")
-        return {name: f"{self.folder}/{path}" for name, path in self._state["partitions"].items()}
+        """The folders in use, by partition or waiting upsert. Any other under `data/` may be cleared away."""
+        paths = self._state["partitions"] | self._state["waiting"]
+        return {name: f"{self.folder}/{path}" for name, path in paths.items()}
 
     @property
     def version(self) -> int:
@@ -58,8 +56,15 @@ class PartitionedTable:
     def has_applied(self, change: str) -> bool:
         return any(name.partition("-")[2] == _file_name(change) for name in self._changes)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        paths = [path for name, path in self.locations.items() if partitions is None or name in partitions]
+    def read(self) -> DataFrame:
+        if not self._changes:
+            raise FileNotFoundError(f"{self.folder} holds no table")
+        stored = self.read_partitions(self._state["partitions"])
+        return self._with_upserts(stored) if self._state["waiting"] else stored
+
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
+        """The rows stored in some partitions, without the upserts that still wait to be merged."""
+        paths = [self.locations[name] for name in names if name in self._state["partitions"]]
         return self.spark.read.schema(self._state["schema"]).parquet(*paths, recursiveFileLookup=True)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -68,38 +73,68 @@ class PartitionedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame, change: str) -> None:
         """Empty these partitions and store the rows, in one step. A partition that gets rows loses its old ones."""
-        data = f"data/{uuid.uuid4().hex}"
+        self._publish(change, partitions=self._write_partitions(partitions, rows))
+
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], change: str, keep: Column | bool = True, merge_every: int = 1
+    ) -> None:
+        """Replace all rows of each changed key by its new row, or by none where `keep` isn't true.
+
+        The changes are stored as they are and take effect at once, which costs no more than their own size. After
+        `merge_every` upserts, the partitions that they touch are rewritten. Doing the same again alters no row.
+        """
+        data = _new_data_folder()
+        marked = changes.withColumns({"_version": F.lit(self.version), "_keep": F.lit(keep)})
+        marked.write.parquet(f"{self.folder}/{data}")
+        self._publish(change, key=list(key), waiting={**self._state["waiting"], f"upsert-{self.version}": data})
+        if len(self._state["waiting"]) >= merge_every:
+            self._merge_upserts(f"{change}-merged")
+
+    def _merge_upserts(self, change: str) -> None:
+        key, latest = self._state["key"], self._latest_upserts()
+        replaced = lookup(self.read_partitions(self._state["partitions"]), latest.select(*key), key, "left_semi")
+        touched = self.partitions_of(stack([replaced, latest.where("_keep")]))
+        merged = self._with_upserts(self.read_partitions(touched))
+        self._publish(change, partitions=self._write_partitions(touched, merged), waiting={})
+
+    def _with_upserts(self, stored: DataFrame) -> DataFrame:
+        key, latest = self._state["key"], self._latest_upserts()
+        unchanged = lookup(stored, latest.select(*key), key, "left_anti")
+        return stack([unchanged, latest.where("_keep")]).select(*stored.columns)
+
+    def _latest_upserts(self) -> DataFrame:
+        paths = [self.locations[name] for name in self._state["waiting"]]
+        rows = self.spark.read.schema(f"{self._state['schema']}, _version int, _keep boolean").parquet(*paths)
+        age = F.row_number().over(Window.partitionBy(*self._state["key"]).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1") if len(paths) > 1 else rows
+
+    def _write_partitions(self, replaced: Collection[str], rows: DataFrame) -> dict[str, str]:
+        """Write the rows to a new folder, and return where all partitions lie once that is published."""
+        data = _new_data_folder()
         placed = rows.withColumn("partition", self._partition()).hint("rebalance", "partition")
         placed.write.partitionBy("partition").parquet(f"{self.folder}/{data}")
-        kept = {name: path for name, path in self._state["partitions"].items() if name not in partitions}
-        written = {
+        kept = {name: path for name, path in self._state["partitions"].items() if name not in replaced}
+        return kept | {
             name.removeprefix("partition="): f"{data}/{name}"
             for name in filesystem.names_in(self.spark, f"{self.folder}/{data}")
             if name.startswith("partition=")
         }
-        self._publish(change, {**self._state, "partitions": kept | written})
-
-    def upsert(self, changes: DataFrame, key: Sequence[str], change: str, keep: Column | bool = True) -> None:
-        """Replace all rows of each changed key by its new row, or by none where `keep` isn't true.
-
-        Only the partitions that lose or gain a row are rewritten. Doing the same again changes no row.
-        """
-        with cached(changes):
-            keys, added = changes.select(*key), changes.where(F.lit(keep))
-            touched = self.partitions_of(stack([lookup(self.read(), keys, key, "left_semi"), added]))
-            self.replace(touched, stack([lookup(self.read(touched), keys, key, "left_anti"), added]), change)
 
     def _partition(self) -> Column:
         return F.coalesce(F.expr(self._state["partition_by"]).cast("string"), F.lit("none"))
 
-    def _publish(self, change: str, state: dict) -> None:
+    def _publish(self, change: str, **changed) -> None:
         if filesystem.names_in(self.spark, f"{self.folder}/changes") != self._changes:
             raise FileExistsError(f"Another job has changed {self.folder} in the meantime")
-        name = f"{self.version + 1:010d}-{_file_name(change)}"
+        name, state = f"{self.version + 1:010d}-{_file_name(change)}", self._state | changed
         filesystem.publish_text(self.spark, f"{self.folder}/changes", name, json.dumps(state))
         self._changes.append(name)
         self._state = state
 
 
+def _new_data_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
 def _file_name(change: str) -> str:
     return f"{quote(change, safe='')}.json"

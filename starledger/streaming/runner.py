@@ -14,6 +14,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from starledger.model import Table
 from starledger.sources.partitioned import PartitionedTable
 
+# Late rows reach into most partitions, so these are not rewritten for every batch.
+BATCHES_PER_MERGE = 20
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
@@ -27,16 +30,17 @@ def arriving_rows(spark: SparkSession, landing: str, table: Table, files_per_bat
 def upserting(
     aggregate: DataFrame, output: str, key: Sequence[str], partition_by: str, keep: Column | bool = True
 ) -> DataStreamWriter:
-    """A writer that merges each batch's changed groups into a stored table.
+    """A writer that upserts each batch's changed groups into a stored table.
 
-    A batch that is run again after a stop is merged again. It must not be skipped: Spark saves a batch's state
+    A batch that is run again after a stop is stored again. It must not be skipped: Spark saves a batch's state
     only while the batch is being read.
     """
 
-    def merge(changes: DataFrame, number: int) -> None:
-        PartitionedTable.open_or_create(output, changes, partition_by).upsert(changes, key, f"batch-{number}", keep)
+    def store(changes: DataFrame, number: int) -> None:
+        table = PartitionedTable.open_or_create(output, changes, partition_by)
+        table.upsert(changes, key, f"batch-{number}", keep, BATCHES_PER_MERGE)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(merge)
+    return aggregate.writeStream.outputMode("update").foreachBatch(store)
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:

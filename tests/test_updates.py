@@ -1,6 +1,7 @@
 """Tables that change in steps: a stop, a repeat or a late change must never lose or double a row."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starledger import Star
 from starledger.jobs.sales_updates import sales_fact_upsert, update_sales_mart
@@ -88,6 +89,22 @@ def test_revisions_are_remembered_across_a_full_copy(spark, tmp_path, monkeypatc
     assert values(PartitionedTable(spark, str(tmp_path)).read(), "order_lines", "net_sales") == [(2, 1001)]
 
 
+def test_upserts_show_at_once_and_stay_the_same_when_they_are_merged(spark, tmp_path):
+    schema = "k int, month int, live boolean"
+    table = PartitionedTable.open_or_create(str(tmp_path), frame(spark, schema, []), "month")
+    table.replace([], frame(spark, schema, [(1, 1, True), (2, 2, True), (3, None, True), (9, 9, True)]), "load")
+    untouched = table.locations["9"]
+    steps = [
+        ([(1, 5, True), (2, 2, False)], [(1, 5), (3, None), (9, 9)]),
+        ([(1, 6, True), (3, 3, None), (4, None, True)], [(1, 6), (4, None), (9, 9)]),
+        ([(2, 6, True)], [(1, 6), (2, 6), (4, None), (9, 9)]),
+    ]
+    for number, (changes, expected) in enumerate(steps):
+        table.upsert(frame(spark, schema, changes), ["k"], str(number), F.col("live"), merge_every=3)
+        assert values(PartitionedTable(spark, str(tmp_path)).read(), "k", "month") == expected
+    assert set(table.locations) == {"6", "9", "none"} and table.locations["9"] == untouched
+
+
 def test_a_second_writer_is_turned_away(spark, tmp_path):
     rows = frame(spark, "k int", [(1,)])
     one, other = (PartitionedTable.open_or_create(str(tmp_path), rows) for _ in range(2))
