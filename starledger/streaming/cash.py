@@ -12,10 +12,10 @@ from starledger.operators.joins import drill_across
 from starledger.reports.kpis import CASH_TOTALS
 from starledger.reports.totals import aggregates, closing_cash
 from starledger.sources.csv_load import read_lines, split_records, typed_records
-from starledger.sources.partitioned import PartitionedTable
 from starledger.sources.tables import table_path
 from starledger.star import Star
-from starledger.streaming.runner import file_reader, start
+from starledger.streaming.runner import file_reader, first_arrivals, start
+from starledger.streaming.sinks import adding_up, appending
 
 
 def track_cash_position(
@@ -25,24 +25,21 @@ def track_cash_position(
 
     A late entry restates all later months, so each batch replaces the whole position: one row per month.
     """
-    flows = (
-        star.known(entries, CALENDAR)
-        .select("cashflow_id", "date_key", "flow_direction", "amount", "signed_amount")
-        .dropDuplicates(["cashflow_id"])
-        .groupBy("date_key")
-        .agg(*aggregates(LEDGER, "entry_count", *CASH_TOTALS))
+    booked = star.known(entries, CALENDAR).select(
+        "cashflow_id", "date_key", "flow_direction", "amount", "signed_amount"
     )
 
-    def restate(months: DataFrame, number: int) -> None:
-        position = (
+    def flows(new_entries: DataFrame) -> DataFrame:
+        return new_entries.groupBy("date_key").agg(*aggregates(LEDGER, "entry_count", *CASH_TOTALS))
+
+    def position(months: DataFrame) -> DataFrame:
+        return (
             drill_across(star[CALENDAR].select("date_key"), ["date_key"], months)
             .select("*", closing_cash("date_key"))
             .withColumn("cash_risk_band", cash_risk_band("closing_cash", thresholds))
         )
-        table = PartitionedTable.open_or_create(output, position)
-        table.replace(table.locations, position, f"batch-{number}")
 
-    return start(flows.writeStream.outputMode("complete").foreachBatch(restate), output, every)
+    return start(adding_up(first_arrivals(booked, LEDGER.key), output, ["date_key"], flows, position), output, every)
 
 
 def load_ledger_files(
@@ -50,14 +47,13 @@ def load_ledger_files(
 ) -> list[StreamingQuery]:
     """Append each new, distinct record of the landing CSV files to the ledger in `output`.
 
-    A second stream sets malformed lines aside under `rejected/`. Both use Spark's file sink, which writes
-    exactly once.
+    A second stream sets malformed lines aside under `rejected/`.
     """
     records = typed_records(read_lines(file_reader(spark, files_per_batch), landing), LEDGER)
     reason = F.coalesce("reason", F.when(F.isnull("cashflow_id"), "no cashflow_id"))
     accepted, rejected = split_records(records.withColumn("reason", reason), LEDGER)
-    sinks = {
-        table_path(output, LEDGER.name): accepted.dropDuplicates(),
-        table_path(f"{output}/rejected", LEDGER.name): rejected,
-    }
-    return [start(rows.writeStream.format("parquet").option("path", path), path, every) for path, rows in sinks.items()]
+    ledger, rejects = (table_path(folder, LEDGER.name) for folder in (output, f"{output}/rejected"))
+    return [
+        start(appending(first_arrivals(accepted, accepted.columns), ledger), ledger, every),
+        start(rejected.writeStream.format("parquet").option("path", rejects), rejects, every),
+    ]

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from starledger.facts.sales import on_time_flag
 from starledger.functions.labels import or_unmapped
 from starledger.functions.numbers import or_zero, ratio
+from starledger.model import UNMAPPED
 from starledger.operators.incremental import OrderTotals
 from starledger.operators.revisions import ACCEPTANCE_RULES
 from starledger.star import Star
-from starledger.streaming.runner import start, upserting
+from starledger.streaming.runner import first_arrivals, start
+from starledger.streaming.sinks import adding_up, upserting
 
 LATE_AFTER_DAYS = 7
 
@@ -67,23 +69,25 @@ def track_intake_windows(
     messages: DataFrame, star: Star, output: str, every: str | None = None, window_days: int = 7
 ) -> StreamingQuery:
     """Keep new orders per region in windows of order date that slide by a day, counting late reports as well."""
+    is_late = F.datediff("received_at", "order_date") > LATE_AFTER_DAYS
     first_entries = messages.where(F.col("revision") == 1).select(
-        "order_id", "order_date", "received_at", "region_key", "ordered_qty", "net_sales"
+        "order_id", "order_date", "region_key", "ordered_qty", "net_sales", is_late.alias("is_late")
     )
-    days_covered = F.sequence(F.date_sub("order_date", window_days - 1), "order_date")
-    windows = (
-        star.label(first_entries.dropDuplicates(["order_id"]), "region_name", how="left")
-        .withColumn("window_start", F.explode(days_covered))
-        .groupBy(
-            "window_start",
-            F.date_add("window_start", window_days - 1).alias("window_end"),
-            or_unmapped("region_name").alias("region_name"),
-        )
-        .agg(
-            F.count("*").alias("new_orders"),
-            or_zero(F.sum("ordered_qty")).alias("ordered_qty"),
-            or_zero(F.sum("net_sales")).alias("net_sales"),
-            F.count_if(F.datediff("received_at", "order_date") > LATE_AFTER_DAYS).alias("late_orders"),
+    key = ["window_start", "window_end", "region_name"]
+
+    def windows(orders: DataFrame) -> DataFrame:
+        return (
+            star.label(orders, "region_name", how="left")
+            .fillna(UNMAPPED, "region_name")
+            .withColumn("window_start", F.explode(F.sequence(F.date_sub("order_date", window_days - 1), "order_date")))
+            .withColumn("window_end", F.date_add("window_start", window_days - 1))
+            .groupBy(*key)
+            .agg(
+                F.count("*").alias("new_orders"),
+                or_zero(F.sum("ordered_qty")).alias("ordered_qty"),
+                or_zero(F.sum("net_sales")).alias("net_sales"),
+                F.count_if("is_late").alias("late_orders"),
+            )
         )
-    )
-    return start(upserting(windows, output, ["window_start", "region_name"], "year(window_start)"), output, every)
+
+    return start(adding_up(first_arrivals(first_entries, ["order_id"]), output, key, windows), output, every)

@@ -8,15 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starledger.model import Table
 from starledger.sources.partitioned import PartitionedTable
 
-# Late rows reach into most partitions, so these are not rewritten for every batch.
-BATCHES_PER_MERGE = 20
-
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
@@ -27,20 +25,20 @@ def arriving_rows(spark: SparkSession, landing: str, table: Table, files_per_bat
     return file_reader(spark, files_per_batch).schema(table.schema).parquet(landing)
 
 
-def upserting(
-    aggregate: DataFrame, output: str, key: Sequence[str], partition_by: str, keep: Column | bool = True
-) -> DataStreamWriter:
-    """A writer that upserts each batch's changed groups into a stored table.
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """In update mode, one row for each key, in the batch in which it first comes.
 
-    A batch that is run again after a stop is stored again. It must not be skipped: Spark saves a batch's state
-    only while the batch is being read.
+    `dropDuplicates` would send all copies of a row to one task; an aggregate combines them before the shuffle.
+    In a stream the current timestamp names the batch, also when it is run again, so a key is new if it has no other.
     """
-
-    def store(changes: DataFrame, number: int) -> None:
-        table = PartitionedTable.open_or_create(output, changes, partition_by)
-        table.upsert(changes, key, f"batch-{number}", keep, BATCHES_PER_MERGE)
-
-    return aggregate.writeStream.outputMode("update").foreachBatch(store)
+    others = [F.first(name).alias(name) for name in rows.columns if name not in key]
+    return (
+        rows.withColumn("_batch", F.current_timestamp())
+        .groupBy(*key)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"), *others)
+        .where("_is_new")
+        .select(*rows.columns)
+    )
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starledger.functions.labels import THRESHOLDS, Thresholds
 from starledger.functions.periods import month_index
-from starledger.streaming.runner import start, upserting
+from starledger.streaming.runner import start
+from starledger.streaming.sinks import upserting
 
 
 def track_stock_alerts(

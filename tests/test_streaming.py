@@ -67,10 +67,11 @@ def test_intake_windows(deliver):
     assert [windows[datetime.date(2024, 1, day)] for day in (3, 4, 5)] == [(1, 0, 1), (2, 10, 1), (1, 10, 0)]
 
 
-def test_cash_position(deliver):
+def test_cash_position(deliver, tmp_path):
     columns = ("date_key", "entry_count", "closing_cash", "cash_risk_band")
     first = [entry("CF1", 202402, 350_000), entry("OUTSIDE", 202501)]
     assert values(deliver("cash_position", LEDGER, first), *columns)[-1] == (202412, 0, 350_000, "Stable")
+    forget_last_commit(tmp_path / "output")
     position = values(deliver("cash_position", LEDGER, [entry("LATE", 202401, -60_000), *first]), *columns)
     assert position[:3] == [
         (202401, 1, -60_000, "Critical"),
@@ -106,6 +107,7 @@ def test_ledger_files(spark, make_star, tmp_path):
 
     # The lines without an id and with too few fields are made up to be rejected.
     assert deliver_file("a.csv", "CF1,,,,,,薪酬,5,,", ",,,,,,,5,,") == [("CF1", 5)]
+    forget_last_commit(tmp_path / "output" / "fact_cashflow.parquet")
     assert deliver_file("b.csv", 'CF1,,,,,,"薪酬", 5.00,,\r', "CF1,,,,,,薪酬,6,,", "CF2,5") == [("CF1", 5), ("CF1", 6)]
     assert values(Star(spark, tmp_path / "output" / "rejected").as_stored(LEDGER.name)) == [
         ("a.csv", ",,,,,,,5,,", "no cashflow_id"),
