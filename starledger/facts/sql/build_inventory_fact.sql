@@ -1,7 +1,7 @@
 -- Steps through the months one by one, where the job uses a closed form.
 WITH RECURSIVE demand AS (
     SELECT year(order_date) * 100 + month(order_date) AS month_key, product_key, sum(ordered_qty)::BIGINT AS asked
-    FROM (SELECT DISTINCT ON (order_id) * FROM order_intake ORDER BY order_id, revision DESC)
+    FROM (SELECT * FROM order_intake QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC) = 1)
     WHERE ordered_qty > 0 GROUP BY 1, 2
 ), supply AS (
     SELECT DISTINCT month_key, product_key, least(greatest(planned_units, 0), greatest(capacity_units, 0)) AS made,

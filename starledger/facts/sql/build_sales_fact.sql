@@ -1,6 +1,6 @@
 WITH entered AS (
-    SELECT DISTINCT ON (order_id) * REPLACE (coalesce(shipped_qty, 0) AS shipped_qty)
-    FROM order_intake ORDER BY order_id, revision DESC
+    SELECT * REPLACE (coalesce(shipped_qty, 0) AS shipped_qty)
+    FROM order_intake QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC) = 1
 )
 SELECT order_id, year(order_date) * 100 + month(order_date) AS order_date_key, product_key, channel_key, region_key,
        order_date + promise_days AS promised_date, ordered_qty, shipped_qty,

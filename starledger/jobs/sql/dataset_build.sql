@@ -1,7 +1,7 @@
 WITH RECURSIVE demand AS (
     SELECT year(order_date) * 100 + month(order_date) AS month_key, product_key, count(*) AS lines,
            sum(net_sales) AS sales, sum(ordered_qty)::BIGINT AS ordered
-    FROM (SELECT DISTINCT ON (order_id) * FROM order_intake ORDER BY order_id, revision DESC)
+    FROM (SELECT * FROM order_intake QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC) = 1)
     JOIN dim_channel USING (channel_key) JOIN dim_region USING (region_key)
     WHERE ordered_qty > 0 AND net_sales > 0 GROUP BY 1, 2
 ), supply AS (

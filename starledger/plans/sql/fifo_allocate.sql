@@ -1,6 +1,6 @@
 WITH entered AS (
-    SELECT DISTINCT ON (order_id) *, year(order_date) * 100 + month(order_date) AS month_key
-    FROM order_intake ORDER BY order_id, revision DESC
+    SELECT *, year(order_date) * 100 + month(order_date) AS month_key
+    FROM order_intake QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC) = 1
 ), supply AS (
     SELECT DISTINCT month_key, product_key, least(greatest(planned_units, 0), greatest(capacity_units, 0)) AS units
     FROM supply_plan
