@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.concurrency import run_together
 from starledger.facts.sales import REFUSED_ORDERS, sales_rows, screen_orders, with_wide_amounts
-from starledger.functions.numbers import money, or_zero
+from starledger.functions.numbers import money
 from starledger.model import INTAKE, ORDERS
 from starledger.operators.incremental import OrderTotals
 from starledger.operators.joins import lookup
@@ -20,6 +18,7 @@ from starledger.sources.workspace import output_folder
 from starledger.star import Source, Star
 
 _FIRST_LOAD = "first-load"
+_RECEIVED_THROUGH = "received-through-"
 
 
 def sales_fact_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -34,7 +33,7 @@ def sales_fact_upsert(spark: SparkSession, source: Source, output: str | None =
     target = PartitionedTable.open_or_create(f"{folder}/{ORDERS.name}", posted, ORDERS.month)
 
     def load_once() -> None:
-        if not target.has_applied(_FIRST_LOAD):
+        if _FIRST_LOAD not in target.applied:
             target.replace([], posted, _FIRST_LOAD)
 
     def screen() -> DataFrame:
@@ -62,17 +61,26 @@ def sales_fact_upsert(spark: SparkSession, source: Source, output: str | None =
 def sales_mart_incremental_refresh(
     spark: SparkSession, source: Source, output: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Catch the month-by-product sales mart up with order entry, in equal spans of arrival time, and return it.
+    """Catch the month-by-product sales mart up with order entry, and return it.
 
-    A run that was stopped resumes with the first span that it had not applied.
+    The messages received since the last delivery, which may be from a run that was stopped, are applied in a
+    number of equal spans of time.
     """
     messages = Star.open(spark, source)[INTAKE]
     folder = output_folder(spark, "sales-mart", output)
-    arrival = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")
-    start, end = messages.agg(or_zero(F.min(arrival)), or_zero(F.max(arrival)) + 1).first()
-    cuts = [start + (end - start) * step // deliveries for step in range(deliveries + 1)]
-    for low, high in pairwise(cuts):
-        update_sales_mart(messages.where((arrival >= low) & (arrival < high)), folder, f"received-{low}-{high}")
+    received = F.col("received_at")
+
+    def waiting() -> DataFrame:
+        applied = [name for name in PartitionedTable(spark, folder).applied if name.startswith(_RECEIVED_THROUGH)]
+        return messages.where(received > _moment(applied[-1].removeprefix(_RECEIVED_THROUGH))) if applied else messages
+
+    first, last = waiting().agg(F.min(received), F.max(received)).first()
+    if first is None:
+        update_sales_mart(waiting(), folder, "nothing-received")
+    else:
+        for step in range(1, deliveries + 1):
+            cut = (first + (last - first) * step / deliveries).isoformat()
+            update_sales_mart(waiting().where(received <= _moment(cut)), folder, _RECEIVED_THROUGH + cut)
     return PartitionedTable(spark, folder).read()
 
 
@@ -89,3 +97,7 @@ def update_sales_mart(messages: DataFrame, folder: str, delivery: str) -> None:
         rules={**ACCEPTANCE_RULES, "no_product": "product_key IS NOT NULL"},
     )
     mart.apply(messages, folder, delivery)
+
+
+def _moment(iso_text: str) -> Column:
+    return F.lit(iso_text).cast("timestamp_ntz")

@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT * FROM (SELECT * FROM order_intake QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC) = 1)
+    SELECT *
+    FROM (SELECT * FROM order_intake QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC) = 1)
     WHERE ordered_qty > 0 AND net_sales > 0
 )
 SELECT order_id, order_date_key, product_key, channel_key, region_key, ordered_qty, shipped_qty,

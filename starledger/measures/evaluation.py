@@ -1,25 +1,23 @@
 """Evaluating measures from several facts in one table.
 
-Each fact is scanned once and reduced to one row per month and label. A small bridge table, built from the
-calendar alone, then says which months every period draws on: its own, its last, all earlier ones, or the
-quarter before. Facts never meet until they have been aggregated.
+A fact is reduced to one row per month and label, and those rows are then added up per period. So a running
+balance costs no more than a plain total, and facts never meet until they have been aggregated.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.measures.definitions import Measure, MeasureSet, Span, Term
+from starledger.measures.periods import Periods
 from starledger.measures.selection import Field, Selection, Where
-from starledger.model import CALENDAR, FACTS, PRODUCTS, TOTAL, Table
-from starledger.operators.joins import merge_by_key, repeat_for_each, stack
-from starledger.sources.workspace import checkpointed
+from starledger.model import CALENDAR, FACTS, PRODUCTS
+from starledger.operators.joins import merge_by_key, repeat_for_each
 from starledger.star import Star
 
 
@@ -40,86 +38,49 @@ def evaluate(
     `periods` asks for several levels of time at once. It lists text columns of the calendar, and `TOTAL` for all
     selected months together; their values appear in a first column, `period_label`.
     """
-    chosen = MeasureSet(measures)
+    chosen, selection = MeasureSet(measures), Selection(where)
     fields = [Field.named(name) for name in by]
-    grid = _Grid(star, Selection(where), fields, periods)
+    time = Periods(star, selection, [field for field in fields if field.table is CALENDAR], periods)
+    grid = _Grid(star, selection, time, [field for field in fields if field.table is not CALENDAR])
 
-    batches = defaultdict(list)
+    # Terms share a scan of their fact unless they need other rows or another grouping.
+    scans = defaultdict(list)
     for term in chosen.terms:
-        batches[term.fact, term.ignoring, None if _by_month_first(term) else term.span].append(term)
-    parts = [grid.aggregate(chosen, terms) for terms in batches.values()]
+        ignored = frozenset(term.ignoring) & {field.name for field in (*fields, *selection.fields)}
+        scans[term.fact, ignored, None if _by_month_first(term) else term.span].append(term)
+    parts = [grid.aggregate(chosen, terms, ignored) for (_, ignored, _), terms in scans.items()]
     if keep_empty:
-        parts.append(grid.periods.select(*grid.period_columns))
+        parts.append(time.listed())
 
-    keys = [*grid.period_columns, *[field.alias for field in grid.labels]]
+    keys = [*time.columns, *[field.alias for field in grid.labels]]
     merged = merge_by_key(keys, [grid.spread(part) for part in parts]).where("_is_member")
     shown = [F.col(field.alias).alias(field.name) for field in fields]
     result = merged.select(*(["period_label"] if periods else []), *shown, *chosen.values())
     return result if keep_empty else result.dropna(how="all", subset=chosen.names)
 
 
-def _by_month_first(term: Term) -> bool:
-    return term.additive or term.span is Span.MONTHLY_MEAN
-
-
+@dataclass(frozen=True)
 class _Grid:
     """The rows that a result can have: its periods, and the members behind its other labels."""
 
-    def __init__(self, star: Star, selection: Selection, fields: Sequence[Field], levels: Sequence[str]):
-        self.star = star
-        self.selection = selection
-        self.labels = [field for field in fields if field.table is not CALENDAR]
-        names = {field.alias: F.col(field.column) for field in fields if field.table is CALENDAR}
-        if levels:
-            labels = [F.lit(TOTAL) if level == TOTAL else F.col(level) for level in levels]
-            names["period_label"] = F.explode(F.array_compact(F.array(*labels)))
-        self.period_columns = list(names)
-        self.periods = (
-            self._members(CALENDAR)
-            .withColumns(names)
-            .groupBy(*names)
-            .agg(
-                F.collect_list(F.struct("date_key")).alias("months"),
-                F.max("date_key").alias("last_month"),
-                F.max("quarter_seq").alias("last_quarter"),
-            )
-        )
-        self.bridge = checkpointed(self._bridge())
-
-    def aggregate(self, chosen: MeasureSet, terms: Sequence[Term]) -> DataFrame:
-        """Terms of one fact, per period and per label that reaches them."""
-        fact, ignoring = terms[0].fact, terms[0].ignoring
-        labels = [
-            field
-            for field in self.labels
-            if (field.table is fact or field.table.name in fact.dimensions) and field.name not in ignoring
-        ]
+    star: Star
+    selection: Selection
+    time: Periods
+    labels: Sequence[Field]
+
+    def aggregate(self, chosen: MeasureSet, terms: Sequence[Term], ignored: Collection[str]) -> DataFrame:
+        """Terms that share a scan, per period and per label that reaches them."""
+        fact, spans = terms[0].fact, {term.span for term in terms}
+        labels = [field for field in self.labels if field.reaches(fact) and field.name not in ignored]
         aliases = [field.alias for field in labels]
-        selection = self.selection.without(lambda field: field.table is CALENDAR or field.name in ignoring)
-        rows = selection.rows(self.star, fact, labels)
-
-        spans = {term.span for term in terms}
-        is_needed = reduce(or_, [F.col(span.name) for span in Span if span in spans])
-        if self.selection.limits(CALENDAR) or Span.PERIOD not in spans:
-            # Naming the months outright lets Spark skip the other partitions and row groups of a stored fact.
-            month = F.col(fact.month)
-            needed = self.bridge.where(is_needed).select("_month.date_key").collect()
-            rows = rows.where(month.isin(sorted({row.date_key for row in needed})))
-        else:
-            rows = self.star.mark_known(rows, CALENDAR)
-            month = F.when(F.col("in_dim_date"), F.col(fact.month))
-        rows = rows.withColumn("_month", F.struct(month.alias("date_key")))
+        selection = self.selection.without(lambda field: field.table is CALENDAR or field.name in ignored)
+        rows = selection.rows(self.star, fact, labels, self.time.in_reach(self.star[fact], fact.month, spans))
 
         aggregates = chosen.aggregates(terms)
         if _by_month_first(terms[0]):
             rows = rows.groupBy("_month", *aliases).agg(*aggregates)
-            aggregates = []
-            for term in terms:
-                monthly = F.when(F.col(term.span.name), F.col(chosen.alias(term)))
-                across = F.avg(monthly.cast("double")) if term.span is Span.MONTHLY_MEAN else F.sum(monthly)
-                aggregates.append(across.alias(chosen.alias(term)))
-        dated = rows.join(F.broadcast(self.bridge.where(is_needed)), "_month")
-        return dated.groupBy(*self.period_columns, *aliases).agg(*aggregates)
+            aggregates = [_across_months(chosen.alias(term), term.span) for term in terms]
+        return self.time.assign(rows, spans).groupBy(*self.time.columns, *aliases).agg(*aggregates)
 
     def spread(self, part: DataFrame) -> DataFrame:
         """Repeat a fact's results across the labels that don't reach it.
@@ -130,7 +91,8 @@ class _Grid:
         for table in dict.fromkeys(field.table for field in self.labels if field.alias not in part.columns):
             fields = [field for field in self.labels if field.table is table]
             labels = [field.label(F.col(field.column)) for field in fields]
-            members = self._members(table).select(*labels, "_is_listed").distinct()
+            is_listed = F.isnotnull(table.key[0]).alias("_is_listed")
+            members = self.selection.members_and_unknown(self.star, table).select(*labels, is_listed).distinct()
             present = [field for field in self.labels if field.alias in part.columns]
             shared = [field.alias for field in fields if field in present]
             if shared:
@@ -140,32 +102,17 @@ class _Grid:
                 part = repeat_for_each(members, part)
             else:
                 part = repeat_for_each(part, members)
-            is_member = F.col("_is_member") & F.col("_is_listed").isNotNull()
-            part = part.withColumn("_is_member", is_member).drop("_key", "_is_listed")
+            part = part.withColumn("_is_member", F.col("_is_member") & F.col("_is_listed")).drop("_key", "_is_listed")
         return part
 
-    def _members(self, table: Table) -> DataFrame:
-        """The selected rows of a table. An unfiltered dimension also has a row of nulls, standing for unknown keys."""
-        members = self.selection.members(self.star, table).withColumn("_is_listed", F.lit(True))
-        return members if table in FACTS or self.selection.limits(table) else self._with_blank_row(members)
-
-    def _with_blank_row(self, rows: DataFrame) -> DataFrame:
-        return stack([rows, self.star.spark.range(1, numPartitions=1).select()])
-
-    def _bridge(self) -> DataFrame:
-        """Periods and months, with one flag per `Span`. Its size depends on the calendar alone."""
-        months = self._with_blank_row(self.star[CALENDAR].select("date_key", "quarter_seq"))
-        month = F.col("date_key")
-        is_selected = F.array_contains("months", F.struct(month))
-        return repeat_for_each(self.periods, months).select(
-            *self.period_columns,
-            F.struct(month).alias("_month"),
-            is_selected.alias(Span.PERIOD.name),
-            (month == F.col("last_month")).alias(Span.LAST_MONTH.name),
-            (is_selected & month.isNotNull()).alias(Span.MONTHLY_MEAN.name),
-            (month <= F.col("last_month")).alias(Span.TO_DATE.name),
-            (F.col("quarter_seq") == F.col("last_quarter") - 1).alias(Span.PREVIOUS_QUARTER.name),
-        )
+
+def _by_month_first(term: Term) -> bool:
+    return term.additive or term.span is Span.MONTHLY_MEAN
+
+
+def _across_months(name: str, span: Span) -> Column:
+    monthly = F.when(F.col(span.name), F.col(name))
+    return (F.avg(monthly.cast("double")) if span is Span.MONTHLY_MEAN else F.sum(monthly)).alias(name)
 
 
 def _size_class(fields: Sequence[Field]) -> int:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.labels import or_unmapped
 from starledger.model import CALENDAR, DIMENSIONS, FACTS, PRODUCTS, STAR_TABLES, TABLES, Table
+from starledger.operators.joins import stack
 from starledger.star import Star
 
 Choice = Collection | Callable[[Column], Column] | str | int
@@ -45,6 +46,9 @@ class Field:
         """The field's name while a result is computed, which no column of a fact can clash with."""
         return f"_by_{self.name}"
 
+    def reaches(self, fact: Table) -> bool:
+        return self.table is fact or self.table.name in fact.dimensions
+
     def label(self, value: Column) -> Column:
         """The value to group by. Missing text reads Unmapped, except in the calendar, where it stays null."""
         is_text = self.table.columns[self.column] == "string" and self.table is not CALENDAR
@@ -61,12 +65,13 @@ class Selection:
     def __init__(self, where: Where | None = None):
         self._where = dict(where or {})
         self._choices = [(Field.named(name), choice) for name, choice in self._where.items()]
+        self.fields = [field for field, _ in self._choices]
 
     def without(self, drop: Callable[[Field], bool]) -> Selection:
         return Selection({name: choice for name, choice in self._where.items() if not drop(Field.named(name))})
 
     def limits(self, table: Table) -> bool:
-        return any(field.table is table for field, _ in self._choices)
+        return any(field.table is table for field in self.fields)
 
     def members(self, star: Star, table: Table) -> DataFrame:
         """The rows of one table that match the choices on its own columns."""
@@ -76,11 +81,18 @@ class Selection:
                 rows = rows.where(_matches(F.col(field.column), choice))
         return rows
 
-    def rows(self, star: Star, fact: Table, labels: Sequence[Field] = ()) -> DataFrame:
-        """The selected rows of a fact, with `labels` added under their aliases.
+    def members_and_unknown(self, star: Star, table: Table) -> DataFrame:
+        """The `members`; a dimension without choices also gets a row of nulls, which stands for unknown keys."""
+        if table in FACTS or self.limits(table):
+            return self.members(star, table)
+        return stack([star[table], star.spark.range(1, numPartitions=1).select()])
+
+    def rows(self, star: Star, fact: Table, labels: Sequence[Field] = (), among: DataFrame | None = None) -> DataFrame:
+        """The selected rows of a fact, or `among` some of them, with `labels` added under their aliases.
 
         Only choices on the fact itself and on its own dimensions apply, and a null or unknown key fails them.
         """
+        star = star if among is None else star.replace(**{fact.name: among})
         rows = self.members(star, fact)
         for dimension in sorted((TABLES[name] for name in fact.dimensions), key=lambda table: table is PRODUCTS):
             wanted = [F.col(field.column).alias(field.alias) for field in labels if field.table is dimension]

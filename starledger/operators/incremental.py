@@ -43,7 +43,7 @@ class OrderTotals:
         """
         lines = self._lines(messages)
         table = PartitionedTable.open_or_create(folder, self._totals(lines.select("line.*")), "month_key")
-        if table.has_applied(delivery):
+        if delivery in table.applied:
             return
         winners = self._store_winners(lines, table)
         taken_back = winners.select("superseded.*").withColumns({name: -F.col(name) for name in self._summed})

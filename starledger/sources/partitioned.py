@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,8 +53,10 @@ class PartitionedTable:
         """The number of changes since the table was created."""
         return int(self._changes[-1].partition("-")[0]) if self._changes else -1
 
-    def has_applied(self, change: str) -> bool:
-        return any(name.partition("-")[2] == _file_name(change) for name in self._changes)
+    @property
+    def applied(self) -> list[str]:
+        """The names of the changes so far, in order."""
+        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._changes]
 
     def read(self) -> DataFrame:
         if not self._changes:
@@ -126,7 +128,7 @@ class PartitionedTable:
     def _publish(self, change: str, **changed) -> None:
         if filesystem.names_in(self.spark, f"{self.folder}/changes") != self._changes:
             raise FileExistsError(f"Another job has changed {self.folder} in the meantime")
-        name, state = f"{self.version + 1:010d}-{_file_name(change)}", self._state | changed
+        name, state = f"{self.version + 1:010d}-{quote(change, safe='')}.json", self._state | changed
         filesystem.publish_text(self.spark, f"{self.folder}/changes", name, json.dumps(state))
         self._changes.append(name)
         self._state = state
@@ -134,7 +136,3 @@ class PartitionedTable:
 
 def _new_data_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
-
-
-def _file_name(change: str) -> str:
-    return f"{quote(change, safe='')}.json"

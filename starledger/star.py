@@ -39,7 +39,9 @@ class Star:
 
     def replace(self, **tables: DataFrame) -> Star:
         """The same star with some tables swapped or added."""
-        return Star(self.spark, self.folder, **{**self._given, **tables})
+        star = Star(self.spark, self.folder, **(self._given | tables))
+        star._opened = self._opened | tables
+        return star
 
     def output_folder(self, job: str, chosen: str | None) -> str:
         """Where a job that writes tables of the model puts them. It must not replace the ones that it reads."""

@@ -41,7 +41,7 @@ def adding_up(
     def store(batch: DataFrame, number: int) -> None:
         added, change = totals(batch), f"batch-{number}"
         table = PartitionedTable.open_or_create(output, present(added))
-        if table.has_applied(change):
+        if change in table.applied:
             batch.write.save(format="noop", mode="append")
             return
         sums = [F.sum(name).cast(sql_type).alias(name) for name, sql_type in added.dtypes if name not in key]

@@ -114,7 +114,7 @@ def statement_of(query: Callable) -> Path:
 
 def assert_matches_sql(result: DataFrame, statement: Path, folder: str) -> None:
     expected = database_over(folder).sql(statement.read_text(encoding="utf-8"))
-    assert result.columns == list(expected.columns)
+    assert result.columns == list(expected.columns), f"{result.columns} != {expected.columns}"
     assert_same_rows(result.collect(), expected.fetchall())
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger import Star
-from starledger.jobs.sales_updates import sales_fact_upsert, update_sales_mart
+from starledger.jobs.sales_updates import sales_fact_upsert, sales_mart_incremental_refresh, update_sales_mart
 from starledger.model import INTAKE, ORDERS
 from starledger.operators import incremental
 from starledger.sources import filesystem
@@ -82,6 +82,18 @@ def test_deliveries_restate_only_the_months_that_they_change(spark, tmp_path, mo
     assert set(mart.locations) == {"202402", "202403"} and mart.locations["202402"] == first.locations["202402"]
 
 
+def test_a_refresh_resumes_after_its_last_delivery(spark, make_star, tmp_path, monkeypatch):
+    intake = [message("A"), message("B", day="2024-02-01"), message("A", 2, day="2024-03-01")]
+
+    def refresh(messages):
+        return sales_mart_incremental_refresh(spark, make_star(order_intake=messages), tmp_path, deliveries=2)
+
+    stop_before_publishing(monkeypatch, "2024-02-01", lambda: refresh(intake[:2]))
+    assert values(PartitionedTable(spark, str(tmp_path)).read(), "month_key") == [202401]
+    assert values(refresh(intake), "month_key", "order_lines") == [(202402, 1), (202403, 1)]
+    assert values(Star(spark, tmp_path / "revisions").as_stored("2"), "order_id") == ["B"]
+
+
 def test_revisions_are_remembered_across_a_full_copy(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "FULL_COPY_EVERY", 2)
     for number, entered in enumerate([message("A"), message("B"), message("A", 2, net_sales=1)]):
