@@ -62,12 +62,15 @@ def exact_mean(value: ColumnOrName) -> Column:
 def rounded_quotient(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """The exact quotient of integers or decimals, rounded with halves away from zero; null on a zero denominator.
 
-    Decimal division already rounds, and rounding twice can move the last digit. Cutting the quotient off
-    one digit later cannot.
+    Floating point is much faster, and decides wherever its error cannot matter: below twelve digits and clear of a
+    half. Elsewhere the quotient is cut off one digit later, since decimal division would round it twice.
     """
+    estimate = ratio(numerator, denominator) * 10.0**places
+    is_clear = (F.abs(estimate) < 1e12) & (F.abs(estimate - F.rint(estimate)) < 0.499)
     scaled = column(numerator) * Decimal(10 ** (places + 1))
-    digits = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator).cast("decimal(29,0)")
-    return F.round(digits * Decimal(1).scaleb(-places - 1), places)
+    tenths = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator)
+    units = F.when(is_clear, F.rint(estimate).cast("bigint")).otherwise(F.round(tenths / 10).cast("decimal(28,0)"))
+    return units * Decimal(1).scaleb(-places)
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 4) -> Column:

@@ -21,11 +21,14 @@ def evaluated(spark, schema, rows, expression) -> list:
 @pytest.mark.parametrize("places", [0, 2, 4])
 def test_rounded_quotient_equals_exact_arithmetic(spark, places):
     chance = random.Random(places)
-    cents = [(chance.randint(-(10**12), 10**12), chance.choice([-8, 200, 3200, 10**9 + 7])) for _ in range(300)]
-    # The last pair is 0.1234495, which rounding twice would turn into 0.1235.
-    pairs = [
-        (Decimal(top) / 100, Decimal(bottom) / 100) for top, bottom in [*cents, (10**23, 3), (-5, 10), (1234495, 10**7)]
+    cents = [
+        (chance.randint(-(10**digits), 10**digits), chance.choice([-8, 200, 3200, 10**9 + 7]))
+        for digits in range(1, 24)
+        for _ in range(100)
     ]
+    # Just short of a half, by less than a double or a second rounding can tell.
+    cents += [(5 * 10**17 - 1, 10 ** (18 + places)), (1234495, 10**7)]
+    pairs = [(Decimal(top) / 100, Decimal(bottom) / 100) for top, bottom in cents]
     found = evaluated(spark, "n decimal(24,2), d decimal(24,2)", pairs, rounded_quotient("n", "d", places))
     assert list(map(Fraction, found)) == [half_up(Fraction(n) / Fraction(d), places) for n, d in pairs]
 
