@@ -8,14 +8,14 @@ aggregation however many series there are.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.labels import mapped
-from starledger.functions.numbers import not_negative, or_zero, ratio
+from starledger.functions.numbers import or_zero, ratio
 
-# A period whose mean is below this share of the usual one is a shutdown or a ramp-up, and teaches nothing.
-IDLE_BELOW = 0.25
+# A period whose mean is this many times smaller or larger than the usual one, such as a shutdown, teaches nothing.
+UNUSUAL_FACTOR = 4
 YEARS_OF_HISTORY = 5
 
 
@@ -25,40 +25,31 @@ def seasonal_forecast(
     """`forecast` for every series and each `period` from 0 to `horizon` - 1.
 
     `history` has one `value` per series and negative `period`, -1 being the latest; a missing period is unknown.
-    A value's weight halves every `half_life` periods. The forecast is the typical value, which is what minimises
-    absolute error: the mean, less what the median of a gamma distribution of that mean and variance falls short.
+    A series' level is its median against the curve, which minimises absolute error and shrugs off a one-off spike.
+    In that median a value's weight halves every `half_life` periods.
     """
-    first = -round(YEARS_OF_HISTORY * periods_per_year)
-    recent = history.where(F.col("period") >= first)
+    recent = history.where(F.col("period") >= -round(YEARS_OF_HISTORY * periods_per_year))
     activity = dict(recent.groupBy("period").agg(ratio(F.sum(F.abs("value")), F.count("*"))).collect())
-    curve = _fit_curve(activity, horizon, periods_per_year)
-
-    level = F.col("value") / mapped("period", curve)
-    weight = F.when(level.isNotNull(), F.pow(2.0, F.col("period") / half_life))
-
-    def weighted_mean(value: Column) -> Column:
-        # Sums of decimals don't depend on the order of the rows, so the same input gives the same forecast.
-        weighted, weights = ((weight * part).cast("decimal(38,12)") for part in (value, F.lit(1)))
-        return or_zero(ratio(F.sum(weighted), F.sum(weights)))
-
-    mean, square = F.col("mean"), F.col("mean_square")
-    typical = mean * not_negative(1 - ratio(square - mean * mean, 3 * mean * mean))
+    curve = mapped("period", _fit_curve(activity, horizon, periods_per_year))
+    weight = F.ceil(1000 * F.pow(2.0, F.col("period") / half_life))
     return (
         history.groupBy(series)
-        .agg(weighted_mean(level).alias("mean"), weighted_mean(level * level).alias("mean_square"))
+        .agg(or_zero(F.percentile(F.col("value") / curve, 0.5, weight)).alias("level"))
         .withColumn("period", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-        .select(series, "period", (typical * mapped("period", curve)).alias("forecast"))
+        .select(series, "period", (F.col("level") * curve).alias("forecast"))
     )
 
 
 def _fit_curve(activity: dict[int, float], horizon: int, periods_per_year: float) -> dict[int, float]:
-    """The shared curve at every active past period and every future one.
+    """The shared curve at every usual past period and every future one.
 
     It is flattened as far as noise could explain it, by the positive-part James-Stein rule, and is flat
     altogether with less than a year and a half to learn from.
     """
     usual = np.median([value for value in activity.values() if value > 0] or [0])
-    past = sorted(period for period, value in activity.items() if value > IDLE_BELOW * usual)
+    past = sorted(
+        period for period, value in activity.items() if usual / UNUSUAL_FACTOR < value < usual * UNUSUAL_FACTOR
+    )
     periods = [*past, *range(horizon)]
     if len(past) < 1.5 * periods_per_year:
         return dict.fromkeys(periods, 1.0)

@@ -72,6 +72,11 @@ def test_one_month_of_history_is_enough_for_a_forecast(spark, make_star):
     assert values(forecasts, "product_key", "forecast_qty") == [(1, pytest.approx(12))] * 3 + [(2, 0)] * 3
 
 
+def test_one_spike_does_not_move_a_forecast(spark, make_star):
+    stock = [snapshot(202400 + month, demand_qty=10**15 if month == 8 else 12) for month in range(1, 10)]
+    assert values(demand_forecast(spark, make_star(fact_inventory=stock)), "forecast_qty") == [12] * 3
+
+
 def test_the_projected_balance_starts_from_all_cash_and_meets_the_floor(spark, make_star, tmp_path):
     ledger = [
         entry("FUNDING", signed=400_000, flow_category="treasury_funding"),
