@@ -10,7 +10,7 @@ from starledger.model import INTAKE, INVENTORY, LEDGER
 from starledger.star import Source, Star
 from starledger.streaming.cash import load_ledger_files, track_cash_position
 from starledger.streaming.orders import track_channel_sales, track_intake_windows, track_order_state
-from starledger.streaming.runner import arriving_rows, current_rows
+from starledger.streaming.runner import arriving_rows, current_rows, wait_for
 from starledger.streaming.stock import track_stock_alerts
 
 
@@ -29,8 +29,7 @@ def follow(
     ledger_files for CSV files. `source` holds the dimensions. With `every`, the stream runs until it is stopped.
     """
     if stream == "ledger_files":
-        for query in load_ledger_files(spark, landing, output, every, files_per_batch):
-            query.awaitTermination()
+        wait_for(*load_ledger_files(spark, landing, output, every, files_per_batch))
         return Star(spark, output)[LEDGER]
 
     star = Star.open(spark, source)
@@ -44,5 +43,5 @@ def follow(
     if stream not in streams:
         raise ValueError(f"Unknown stream {stream}; choose from {', '.join(streams)} or ledger_files")
     table, track = streams[stream]
-    track(arriving_rows(spark, landing, table, files_per_batch), output=output, every=every).awaitTermination()
+    wait_for(track(arriving_rows(spark, landing, table, files_per_batch), output=output, every=every))
     return current_rows(spark, output)

@@ -47,6 +47,17 @@ def start(writer: DataStreamWriter, output: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
 
 
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until all streams have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def current_rows(spark: SparkSession, output: str) -> DataFrame:
     """The table that a stream keeps in `output`, as of its last finished batch."""
     return PartitionedTable(spark, output).read()
