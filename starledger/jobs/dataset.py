@@ -15,6 +15,7 @@ from starledger.facts.sales import REFUSED_ORDERS, sales_rows, screen_orders
 from starledger.functions.periods import MONTHS_PER_QUARTER
 from starledger.model import (
     CALENDAR,
+    CONTROLS,
     DIMENSIONS,
     INVENTORY,
     LEDGER,
@@ -45,9 +46,9 @@ def dataset_build(
 ) -> DataFrame:
     """Build the star from order entry, the supply plan and the cash controls, and return a summary per quarter.
 
-    `output` receives the eight tables, both KPI marts and the refused orders; `export/` has the ten tables as
-    CSV with their hashes, and `quality/` the report and the findings. Every run replaces all of them. With
-    `strict`, failed checks raise `ChecksFailed` once everything is written.
+    `output` becomes a source for all reports and checks, and also holds both KPI marts and the refused orders.
+    `export/` has the star and the marts as CSV with their hashes, and `quality/` the report and the findings. Every
+    run replaces all of them. With `strict`, failed checks raise `ChecksFailed` once everything is written.
     """
     inputs = Star.open(spark, source)
     folder = inputs.output_folder("dataset", output)
@@ -66,7 +67,7 @@ def dataset_build(
 
 
 def write_star(inputs: Star, folder: str) -> Star:
-    """Write the dimensions and derive the facts; return the star as written.
+    """Copy the dimensions and the control totals, and derive the facts; return the star as written.
 
     Each product's stock gains its good units and ships to that month's orders, earliest first. What ships leaves
     on its promised day. Shipments that order entry reports play no part.
@@ -85,7 +86,7 @@ def write_star(inputs: Star, folder: str) -> Star:
             partial(screen_orders, inputs, *DIMENSIONS),
             partial(warehouse_space, inputs),
             partial(store, PRODUCTION, production_rows(clean_plan(inputs))),
-            *[partial(store, dimension, inputs[dimension]) for dimension in DIMENSIONS],
+            *[partial(store, table, inputs[table]) for table in (*DIMENSIONS, CONTROLS)],
         ],
     )
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,21 +49,7 @@ def warehouse_load(spark: SparkSession, source: Source, output: str | None = Non
     for step in (DIMENSIONS, FACTS):
         loads |= zip(step, run_together(spark, [partial(_load, star[table], table, folder) for table in step]))
     register_views(spark, Star(spark, **{table.name: loaded for table, (_, loaded) in loads.items()}))
-
-    tallies = [spark.range(1).select(F.explode(F.lit([table.name for table in loads])).alias("table_name"))]
-    for table, (screened, loaded) in loads.items():
-        name = F.lit(table.name).alias("table_name")
-        tallies += [screened.select(name, "copies", "reason"), loaded.select(name, F.lit(True).alias("is_loaded"))]
-    return (
-        stack(tallies)
-        .groupBy("table_name")
-        .agg(
-            or_zero(F.sum("copies")).alias("rows_read"),
-            or_zero(F.sum(F.col("copies") - 1)).alias("rows_repeated"),
-            F.count("reason").alias("rows_rejected"),
-            F.count("is_loaded").alias("rows_loaded"),
-        )
-    )
+    return _account_for_rows(spark, loads)
 
 
 def register_views(spark: SparkSession, star: Star) -> None:
@@ -93,7 +81,12 @@ def screen_rows(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _check_schema(star: Star, table: Table) -> None:
-    require_schema(star.as_stored(table.name), table)
+    try:
+        require_schema(star.as_stored(table.name), table)
+    except AnalysisException as error:
+        # An empty table that is stored by month has no file, and so no schema that could be wrong.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
 
 
 def _load(rows: DataFrame, table: Table, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -101,3 +94,21 @@ def _load(rows: DataFrame, table: Table, folder: str) -> tuple[DataFrame, DataFr
     write_table(screened.where(F.isnotnull("reason")), f"{folder}/rejected", table.name)
     sound = screened.where(F.isnull("reason")).select(*table.columns)
     return screened, store_table(sound, folder, table.name, table.month)
+
+
+def _account_for_rows(spark: SparkSession, loads: Mapping[Table, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Count each table's screened and loaded rows. The list of names gives an empty table its row too."""
+    tallies = [spark.range(1).select(F.explode(F.lit([table.name for table in loads])).alias("table_name"))]
+    for table, (screened, loaded) in loads.items():
+        name = F.lit(table.name).alias("table_name")
+        tallies += [screened.select(name, "copies", "reason"), loaded.select(name, F.lit(True).alias("is_loaded"))]
+    return (
+        stack(tallies)
+        .groupBy("table_name")
+        .agg(
+            or_zero(F.sum("copies")).alias("rows_read"),
+            or_zero(F.sum(F.col("copies") - 1)).alias("rows_repeated"),
+            F.count("reason").alias("rows_rejected"),
+            F.count("is_loaded").alias("rows_loaded"),
+        )
+    )

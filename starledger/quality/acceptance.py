@@ -1,6 +1,6 @@
 """The lists of checks that accept a build, a warehouse load, a workbook and a release.
 
-A list takes its figures from one aggregate per table, however many checks look at that table.
+A list first gathers all its figures into one row, so that its checks share their scans of the tables.
 """
 
 from __future__ import annotations

@@ -24,6 +24,9 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def require_schema(rows: DataFrame, table: Table) -> None:
     """Raise `SchemaMismatch`, naming every column that is missing, undeclared or of another type."""
     found = dict(rows.dtypes)
+    if found.get(table.month) == "int":
+        # Partition folders carry no type, and Spark takes the months in their names for the narrower one.
+        found[table.month] = "bigint"
     problems = [
         f"{name} is {found.get(name, 'missing')}, declared {table.columns.get(name, 'nowhere')}"
         for name in {**table.columns, **found}

@@ -25,9 +25,7 @@ def track_cash_position(
 
     A late entry restates all later months, so each batch replaces the whole position: one row per month.
     """
-    booked = star.known(entries, CALENDAR).select(
-        "cashflow_id", "date_key", "flow_direction", "amount", "signed_amount"
-    )
+    booked = star.known(entries, CALENDAR).select(*LEDGER.key, "date_key", "flow_direction", "amount", "signed_amount")
 
     def flows(new_entries: DataFrame) -> DataFrame:
         return new_entries.groupBy("date_key").agg(*aggregates(LEDGER, "entry_count", *CASH_TOTALS))

@@ -1,9 +1,11 @@
 import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from starledger import Star
+from starledger.concurrency import run_together
 from starledger.jobs.dataset import dataset_build
 from starledger.jobs.model_import import import_model
 from starledger.jobs.warehouse import VIEWS, warehouse_load
@@ -12,7 +14,7 @@ from starledger.model import FACTS, LEDGER, ORDERS, STAR_TABLES
 from starledger.quality.outcome import ChecksFailed
 from starledger.reports.executive import monthly_trend
 from starledger.sources.jdbc import Database
-from starledger.sources.tables import SchemaMismatch
+from starledger.sources.tables import SchemaMismatch, store_declared
 from tests.rows import SOUND_FACTS, controls, entry, message, order, planned, snapshot
 from tests.support import assert_matches_sql, data_folder, json_lines, keyed, statement_of, values
 
@@ -72,6 +74,13 @@ def test_the_warehouse_accounts_for_every_row_and_publishes_its_views(spark, mak
     ) == [(1000, 1000)]
 
 
+def test_tables_that_are_stored_by_month_load_into_the_warehouse(spark, make_star, tmp_path):
+    star = make_star(fact_sales_order=[order()])
+    run_together(spark, [partial(store_declared, star[table], str(tmp_path), table) for table in STAR_TABLES])
+    loaded = keyed(warehouse_load(spark, tmp_path), "table_name", "rows_loaded")
+    assert [loaded[fact.name] for fact in FACTS] == [1, 0, 0, 0]
+
+
 def test_a_wrong_schema_stops_the_load_before_anything_is_written(spark, make_star, tmp_path):
     star = make_star()
     ledger = star[LEDGER].drop("amount").withColumn("date_key", F.lit("2024-01"))
