@@ -25,6 +25,8 @@ from starledger.session import build_session
 from starledger.sources.csv_load import load_landed_files
 from starledger.sources.manifest import record_manifest
 
+_JOB_PACKAGES = ("facts", "forecasting", "jobs", "measures", "plans", "quality", "reports", "sources", "streaming")
+
 # How a parameter is read from the command line, by its annotation. Others can only be set from Python.
 _OPTION_KINDS = {
     "Source": {},
@@ -42,8 +44,8 @@ _OPTION_KINDS = {
 
 def commands() -> dict[str, Callable]:
     found = [load_landed_files, record_manifest, import_model]
-    for module in pkgutil.walk_packages(starledger.__path__, "starledger."):
-        if module.name.count(".") == 2:
+    for package in (importlib.import_module(f"starledger.{name}") for name in _JOB_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
                     found.append(function)

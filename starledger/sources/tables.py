@@ -48,7 +48,8 @@ def write_table(rows: DataFrame, folder: str, name: str, month: str | None = Non
 def store_table(rows: DataFrame, folder: str, name: str, month: str | None = None) -> DataFrame:
     """Write a table and return it as written, so that later steps read the files instead of recomputing it."""
     write_table(rows, folder, name, month)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name)).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
+    return stored.select(*rows.columns) if month else stored
 
 
 def store_declared(rows: DataFrame, folder: str, table: Table, *extra: str) -> DataFrame:

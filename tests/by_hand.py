@@ -84,3 +84,13 @@ def _value(cell: str, sql_type: str):
         if units.denominator == 1 and abs(units) < limit:
             return Decimal(cell)
     raise ValueError(cell)
+
+
+def components(links) -> dict[int, int]:
+    """The smallest node that each linked node can reach."""
+    groups = {}
+    for left, right in links:
+        if right not in groups.get(left, ()):
+            merged = groups.get(left, {left}) | groups.get(right, {right})
+            groups |= dict.fromkeys(merged, merged)
+    return {node: min(group) for node, group in groups.items() if len(group) > 1}

@@ -14,12 +14,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starledger import build_session
-from starledger.model import TABLES, Table
+from starledger.model import Table
 
 
 def start_session(checkpoint_folder: str) -> SparkSession:
@@ -54,6 +54,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample sources sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -100,10 +102,8 @@ def json_lines(folder: Path | str) -> list:
 def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     database = duckdb.connect()
-    for name in (*TABLES, "orders"):
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            database.execute(f"CREATE VIEW {name} AS FROM '{path / '**/*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '**/*.parquet' if path.is_dir() else path}'")
     return database
 
 
@@ -138,4 +138,6 @@ def _in_order(rows: Iterable) -> list[tuple]:
 def _alike(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return found == wanted
+    if isinstance(found, list) and isinstance(wanted, list):
+        return len(found) == len(wanted) and all(map(_alike, found, wanted))
+    return (found.asDict() if isinstance(found, Row) and isinstance(wanted, dict) else found) == wanted
