@@ -50,7 +50,7 @@ def cash_forecast_13_weeks(
     # A week without entries is a real zero, from a category's first entry on.
     all_weeks = categories.select("flow_category", F.explode(F.sequence("first_period", F.lit(-1))).alias("period"))
     forecasts = seasonal_forecast(
-        drill_across(all_weeks, key, past), "flow_category", WEEKS, WEEKS_PER_YEAR, HALF_LIFE_WEEKS
+        drill_across(all_weeks, key, past), "flow_category", WEEKS, WEEKS_PER_YEAR, HALF_LIFE_WEEKS, naive_periods=WEEKS
     )
     rows = drill_across(forecasts.join(categories, "flow_category"), key, weekly).select(
         "flow_category",

@@ -1,8 +1,8 @@
 """A forecast for many series that rise and fall together, such as products or cash categories.
 
-One series alone is too short and noisy to show a season. So a single curve, a trend times a yearly wave, is
-fitted to the mean of all series. Each series then only needs its own level against that curve, which is one
-aggregation however many series there are.
+One series alone is too short and noisy to show a season. So a single curve, a trend times a yearly wave times any
+lasting steps, is fitted to the mean of all series. Each series then only needs its own level against that curve,
+which is one aggregation however many series there are. No period is left out: odd and old ones merely weigh less.
 """
 
 from __future__ import annotations
@@ -14,53 +14,106 @@ from pyspark.sql import functions as F
 from starledger.functions.labels import mapped
 from starledger.functions.numbers import or_zero, ratio
 
-# A period whose mean is this many times smaller or larger than the usual one, such as a shutdown, teaches nothing.
-UNUSUAL_FACTOR = 4
-YEARS_OF_HISTORY = 5
+# A step is believed if it raises the log likelihood by this many times the log of the number of periods.
+STEP_EVIDENCE = 3
+_STEPS_TRIED = 8
+_REWEIGHTINGS = 40
+_NO_ERROR = 1e-12
 
 
 def seasonal_forecast(
-    history: DataFrame, series: str, horizon: int, periods_per_year: float, half_life: float
+    history: DataFrame, series: str, horizon: int, periods_per_year: float, half_life: float, naive_periods: int = 1
 ) -> DataFrame:
     """`forecast` for every series and each `period` from 0 to `horizon` - 1.
 
     `history` has one `value` per series and negative `period`, -1 being the latest; a missing period is unknown.
     A series' level is its median against the curve, which minimises absolute error and shrugs off a one-off spike.
     In that median a value's weight halves every `half_life` periods.
+
+    The method is first tried on the latest known periods, against the mean of the `naive_periods` before them. The
+    worse it did, the more of the naive forecast is blended in, up to all of it at twice the error.
     """
-    recent = history.where(F.col("period") >= -round(YEARS_OF_HISTORY * periods_per_year))
-    activity = dict(recent.groupBy("period").agg(ratio(F.sum(F.abs("value")), F.count("*"))).collect())
-    curve = mapped("period", _fit_curve(activity, horizon, periods_per_year))
-    weight = F.ceil(1000 * F.pow(2.0, F.col("period") / half_life))
-    return (
-        history.groupBy(series)
-        .agg(or_zero(F.percentile(F.col("value") / curve, 0.5, weight)).alias("level"))
-        .withColumn("period", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-        .select(series, "period", (F.col("level") * curve).alias("forecast"))
-    )
-
-
-def _fit_curve(activity: dict[int, float], horizon: int, periods_per_year: float) -> dict[int, float]:
-    """The shared curve at every usual past period and every future one.
-
-    It is flattened as far as noise could explain it, by the positive-part James-Stein rule, and is flat
-    altogether with less than a year and a half to learn from.
+    period = F.col("period")
+    activity = dict(history.groupBy(period).agg(ratio(F.sum(F.abs("value")), F.count("*"))).collect())
+
+    def forecasts_from(origin: int) -> DataFrame:
+        known = {past: value for past, value in activity.items() if past < origin}
+        heights, trust = _fit_curve(known, range(origin, origin + horizon), periods_per_year)
+        curve = F.coalesce(mapped("period", heights), F.lit(1.0))
+        weight = F.ceil(1000 * F.pow(2.0, (period - origin) / half_life) * mapped("period", trust))
+        level = or_zero(F.percentile(F.col("value") / curve, 0.5, F.greatest(weight, F.lit(1))))
+        naive = F.sum(F.when(period >= origin - naive_periods, F.col("value"))).cast("double") / naive_periods
+        return (
+            history.where(period < origin)
+            .groupBy(series)
+            .agg(level.alias("level"), naive.alias("naive"))
+            .withColumn("period", F.explode(F.sequence(F.lit(origin), F.lit(origin + horizon - 1))))
+            .withColumn("learned", F.col("level") * curve)
+        )
+
+    tried = forecasts_from(-horizon).join(history, [series, "period"]).where(F.isnotnull("naive"))
+    errors = [F.sum(F.abs(F.col(name) - F.col("value"))) for name in ("learned", "naive")]
+    learned_error, naive_error = tried.agg(*errors).first()
+    naive_share = round(min(max(2 - 2 * naive_error / learned_error, 0), 1), 2) if learned_error else 0
+    blended = (1 - naive_share) * F.col("learned") + naive_share * F.coalesce("naive", "learned")
+    return forecasts_from(0).select(series, "period", F.round(blended, 6).alias("forecast"))
+
+
+def _fit_curve(activity: dict[int, float], future: range, periods_per_year: float) -> tuple[dict, dict]:
+    """The shared curve at every active past period and every future one, and how far each can be trusted.
+
+    Trend and wave are flattened as far as noise could explain them, by the positive-part James-Stein rule, and are
+    flat altogether with less than a year and a half to learn from.
     """
-    usual = np.median([value for value in activity.values() if value > 0] or [0])
-    past = sorted(
-        period for period, value in activity.items() if usual / UNUSUAL_FACTOR < value < usual * UNUSUAL_FACTOR
-    )
-    periods = [*past, *range(horizon)]
-    if len(past) < 1.5 * periods_per_year:
-        return dict.fromkeys(periods, 1.0)
-
-    years = np.array(periods) / periods_per_year
+    past = sorted(period for period, value in activity.items() if value > 0)
+    periods, known = np.array([*past, *future]), len(past)
+    if not past:
+        return dict.fromkeys(future, 1.0), dict.fromkeys(future, 1.0)
+
+    years = periods / periods_per_year
     shapes = np.column_stack([years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)])
-    shapes -= shapes[: len(past)].mean(axis=0)
+    shapes = (shapes - shapes[:known].mean(axis=0)) * (known >= 1.5 * periods_per_year)
     observed = np.log([activity[period] for period in past])
-    observed -= observed.mean()
-    fitted = shapes @ np.linalg.lstsq(shapes[: len(past)], observed)[0]
-    explained = np.sum(fitted[: len(past)] ** 2)
-    by_chance = shapes.shape[1] * np.var(observed - fitted[: len(past)])
-    trust = 1 - by_chance / explained if explained > by_chance else 0.0
-    return dict(zip(periods, np.exp(trust * fitted).tolist()))
+    levels = _levels(observed, shapes, shortest=max(2, round(periods_per_year / 12)))
+    weights, residuals = _robust_fit(np.hstack([shapes, levels])[:known], observed)
+    smooth, stepped = shapes @ weights[: shapes.shape[1]], levels @ weights[shapes.shape[1] :]
+
+    noise = 1.5 * np.median(np.abs(residuals)) + 1e-6
+    explained, by_chance = np.sum(smooth[:known] ** 2), shapes.shape[1] * noise**2
+    curve = np.exp(stepped - stepped[-1] + smooth * (1 - by_chance / explained if explained > by_chance else 0))
+    # A period far off the curve says little, and so does one in which everything ran far below today's level.
+    trust = np.exp(np.minimum(stepped[:known] - stepped[-1], 0)) / (1 + (residuals / (4 * noise)) ** 2)
+    return dict(zip(periods.tolist(), curve.tolist())), dict(zip(past, trust.tolist()))
+
+
+def _levels(observed: np.ndarray, shapes: np.ndarray, shortest: int) -> np.ndarray:
+    """A column of ones, and one for each lasting step that the observations bear out, which is 1 from there on."""
+
+    def columns(starts: list[int]) -> np.ndarray:
+        return np.arange(len(shapes))[:, None] >= starts
+
+    def error(starts: list[int]) -> float:
+        return np.abs(_robust_fit(np.hstack([shapes, columns(starts)])[: len(observed)], observed)[1]).sum() + 1e-6
+
+    def jump(at: int) -> float:
+        lasting = np.median(observed[at : at + 2 * shortest]) - np.median(observed[max(at - 2 * shortest, 0) : at])
+        return abs(lasting) + min(abs(observed[at] - observed[at - 1]), abs(lasting))
+
+    starts, count = [0], len(observed)
+    sharpest = sorted(range(shortest, count - shortest + 1), key=jump, reverse=True)
+    while tried := [at for at in sharpest if all(abs(at - start) >= shortest for start in starts)][:_STEPS_TRIED]:
+        best = min(([*starts, at] for at in tried), key=error)
+        if count * np.log(error(starts) / error(best)) < STEP_EVIDENCE * np.log(count):
+            break
+        starts = best
+    return columns(starts)
+
+
+def _robust_fit(design: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Huber regression: the weights of the design's columns, and the residuals."""
+    scale = np.ones(len(observed))
+    for _ in range(_REWEIGHTINGS):
+        weights = np.linalg.lstsq(design * scale[:, None], observed * scale)[0]
+        residuals = observed - design @ weights
+        scale = np.maximum(np.abs(residuals), np.median(np.abs(residuals)) + _NO_ERROR) ** -0.5
+    return weights, residuals

@@ -1,5 +1,8 @@
 """The learned jobs are judged on held-out rows, and must not be able to see those rows."""
 
+import datetime
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from starledger.forecasting.demand import demand_forecast
 from starledger.forecasting.fits import load_vs_on_time_fit, price_response_fit
 from starledger.forecasting.late_orders import late_order_model, score_orders
 from starledger.model import INVENTORY, LEDGER, ORDERS
+from starledger.operators.calendar import build_calendar
 from tests.rows import entry, order, output, snapshot
 from tests.support import assert_same_rows, data_folder, database_over, json_lines, keyed, values
 
@@ -77,6 +81,27 @@ def test_one_spike_does_not_move_a_forecast(spark, make_star):
     assert values(demand_forecast(spark, make_star(fact_inventory=stock)), "forecast_qty") == [12] * 3
 
 
+@pytest.mark.parametrize(("before", "after", "noise"), [(10, 50, 0), (50, 10, 0), (100, 500, 0.2)])
+def test_demand_follows_a_lasting_step_also_for_a_product_launched_after_it(spark, make_star, before, after, noise):
+    calendar, chance = build_calendar(spark, datetime.date(2021, 1, 1), 42), random.Random(1)
+    stock = [
+        snapshot(month, product, demand_qty=round(level * chance.uniform(1 - noise, 1 + noise)))
+        for month, level in zip(values(calendar, "date_key"), [before] * 30 + [after] * 12)
+        for product in range(120 + (month >= 202311))
+    ]
+    star = make_star(fact_inventory=stock, dim_product=[{"product_key": product} for product in range(121)])
+    rows = demand_forecast(spark, star.replace(dim_date=calendar)).collect()
+    assert [row.forecast_qty for row in rows] == pytest.approx([after] * 363, rel=noise)
+    assert error(rows, "forecast_qty", "actual_qty") <= 0.9 * error(rows, "naive_qty", "actual_qty")
+
+
+@pytest.mark.parametrize(("before", "after"), [(1000, 5000), (-5000, -1000)])
+def test_cash_follows_a_lasting_step_after_seven_years(spark, make_star, before, after):
+    days = [datetime.date(2024, 12, 31) - datetime.timedelta(weeks=age) for age in range(7 * 52)]
+    ledger = [entry(str(day), signed=after if day.year == 2024 else before, transaction_date=day) for day in days]
+    assert values(cash_forecast_13_weeks(spark, make_star(fact_cashflow=ledger)), "forecast_flow") == [after] * 13
+
+
 def test_the_projected_balance_starts_from_all_cash_and_meets_the_floor(spark, make_star, tmp_path):
     ledger = [
         entry("FUNDING", signed=400_000, flow_category="treasury_funding"),
