@@ -6,8 +6,8 @@ least k-mers are selected, put back in text order and hashed as a tuple (Marçai
 k-mers in the same order.
 
 Hashing every k-mer for every order would be slow. Instead, each k-mer visits all orders one by one, on a random
-route of its own, and in an order the earliest visitors are the least. A long text fills every order with its
-k-mers' first visits, and a short one needs more steps of fewer k-mers, so the work is about linear in the text.
+route of its own, and in an order the earliest visitors are the least. A few hundred visits fill all orders, whether
+they are the first steps of a long text's k-mers or many steps of a short one's, so the work is linear in the text.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import ColumnOrName
 from starledger.llm.frames import let, words_of
 
-# Words between ASCII white space. Chinese and Japanese have none, so each of their characters is a word.
-_TOKEN = r"[^\s\x{2E80}-\x{9FFF}]+|\S"
+# Words between ASCII white space. From the East Asian scripts on, which need none, each character is a word.
+_TOKEN = r"[!-\x{2E7F}]+|\S"
 
 # A k-mer is sorted as one number: a hash in the upper 33 of its 63 bits, and its place in the text below.
 _PLACE = (1 << 30) - 1
@@ -65,8 +65,8 @@ def _kmers(text: ColumnOrName, k: int) -> Column:
     """The hash of each k-mer, in text order."""
 
     def of_words(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - k + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, k)))
+        starts = _count_to(F.greatest(F.size(hashes) - k + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(*[F.get(hashes, start + word) for word in range(k)]))
 
     return let(F.transform(words_of(text, _TOKEN), lambda word: F.xxhash64(word)), of_words)
 
@@ -74,6 +74,9 @@ def _kmers(text: ColumnOrName, k: int) -> Column:
 def _numbered(kmers: Column, seed: int) -> Column:
     """Each k-mer as a hash of itself and of how often it has occurred so far, packed with its place."""
 
+    def numbered(kmer: Column, occurrence: Column, place: Column) -> Column:
+        return _packed(F.xxhash64(kmer.bitwiseAND(_HASH), occurrence, F.lit(seed)), place)
+
     def with_occurrences(grouped: Column) -> Column:
         def starts_a_group(index: Column) -> Column:
             return ~F.get(grouped, index).bitwiseAND(_HASH).eqNullSafe(F.get(grouped, index - 1).bitwiseAND(_HASH))
@@ -82,27 +85,28 @@ def _numbered(kmers: Column, seed: int) -> Column:
             groups = _count_to(F.size(starts) - 1)
             return F.flatten(F.transform(groups, lambda group: _count_to(starts[group + 1] - starts[group])))
 
-        def rehashed(kmer: Column, occurrence: Column) -> Column:
-            return _packed(F.xxhash64(kmer.bitwiseAND(_HASH), occurrence, F.lit(seed)), kmer.bitwiseAND(_PLACE))
-
-        return F.zip_with(grouped, let(F.filter(_count_to(F.size(grouped) + 1), starts_a_group), counted), rehashed)
+        occurrences = let(F.filter(_count_to(F.size(grouped) + 1), starts_a_group), counted)
+        return F.zip_with(grouped, occurrences, lambda kmer, number: numbered(kmer, number, kmer.bitwiseAND(_PLACE)))
 
-    return let(F.sort_array(F.transform(kmers, _packed)), with_occurrences)
+    all_first = F.transform(kmers, lambda kmer, place: numbered(kmer, F.lit(0), place))
+    has_repeats = F.size(F.array_distinct(kmers)) < F.size(kmers)
+    return F.when(has_repeats, let(F.sort_array(F.transform(kmers, _packed)), with_occurrences)).otherwise(all_first)
 
 
 def _least_places(numbered: Column, orders: int, wanted: int) -> Column:
     """The places of the `wanted` least k-mers of each order, order after order.
 
     A k-mer's hash names the order that it visits first, its odd stride from there, and its rank among those that
-    arrive together. More steps are taken only if some order still lacks visitors, which changes no earlier visit.
+    arrive in the same step. Later visits are made only if some order still lacks visitors, and change no earlier one.
     """
     order_shift = 64 - orders.bit_length()
     step_shift = 2 * order_shift - 63
+    one_step = 1 << step_shift
 
     def visit(kmer: Column, step: Column) -> Column:
         order = F.shiftright(kmer, order_shift) + step * F.shiftright(kmer, step_shift).bitwiseOR(1)
         arrival = order.bitwiseAND(orders - 1) * orders + step
-        return F.shiftleft(arrival, step_shift) + kmer.bitwiseAND((1 << step_shift) - 1)
+        return F.shiftleft(arrival, step_shift) + kmer.bitwiseAND(one_step - 1)
 
     def earliest(visits: Column) -> Column:
         def is_early(one: Column, index: Column) -> Column:
@@ -110,14 +114,19 @@ def _least_places(numbered: Column, orders: int, wanted: int) -> Column:
 
         return F.transform(F.filter(visits, is_early), lambda one: one.bitwiseAND(_PLACE).cast("int"))
 
-    def attempt(found: Column, steps: Column) -> Column:
-        visits = F.transform(_count_to(steps), lambda step: F.transform(numbered, lambda kmer: visit(kmer, step)))
+    def attempt(found: Column, deadline: Column) -> Column:
+        def in_step(step: Column) -> Column:
+            time_left = deadline - F.shiftleft(step, step_shift)
+            punctual = F.filter(numbered, lambda kmer: kmer.bitwiseAND(one_step - 1) < time_left)
+            return F.transform(punctual, lambda kmer: visit(kmer, step))
+
+        visits = F.flatten(F.transform(_count_to(F.shiftright(deadline - 1, step_shift) + 1), in_step))
         is_complete = F.size(found) == orders * F.least(F.size(numbered), F.lit(wanted))
-        return F.when(is_complete, found).otherwise(let(F.sort_array(F.flatten(visits)), earliest))
+        return F.when(is_complete, found).otherwise(let(F.sort_array(visits), earliest))
 
-    usually_enough = F.ceil(4.5 * wanted * orders / F.size(numbered))
-    attempts = [F.least(usually_enough * factor, F.lit(orders)) for factor in (1, 2, orders)]
-    return F.aggregate(F.array(*attempts), F.array().cast("array<int>"), attempt)
+    usually_enough = F.ceil(4.5 * wanted * orders * one_step / F.size(numbered))
+    deadlines = [F.least(usually_enough * factor, F.lit(orders * one_step)) for factor in (1, 2)]
+    return F.aggregate(F.array(*deadlines, F.lit(orders * one_step)), F.array().cast("array<int>"), attempt)
 
 
 def _packed(digest: Column, place: Column) -> Column:
