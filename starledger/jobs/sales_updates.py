@@ -14,11 +14,10 @@ from starledger.operators.joins import lookup
 from starledger.operators.revisions import ACCEPTANCE_RULES
 from starledger.sources.partitioned import PartitionedTable
 from starledger.sources.tables import write_table
-from starledger.sources.workspace import output_folder
+from starledger.sources.workspace import checkpointed, output_folder
 from starledger.star import Source, Star
 
 _FIRST_LOAD = "first-load"
-_RECEIVED_THROUGH = "received-through-"
 
 
 def sales_fact_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -63,30 +62,31 @@ def sales_mart_incremental_refresh(
 ) -> DataFrame:
     """Catch the month-by-product sales mart up with order entry, and return it.
 
-    The messages received since the last delivery, which may be from a run that was stopped, are applied in a
-    number of equal spans of time.
+    The messages that the mart hasn't seen, whenever they claim to have been received, are applied in a number of
+    equal spans of that time. So a run that was stopped is resumed, and one with nothing new changes nothing.
     """
-    messages = Star.open(spark, source)[INTAKE]
     folder = output_folder(spark, "sales-mart", output)
-    received = F.col("received_at")
-
-    def waiting() -> DataFrame:
-        applied = [name for name in PartitionedTable(spark, folder).applied if name.startswith(_RECEIVED_THROUGH)]
-        return messages.where(received > _moment(applied[-1].removeprefix(_RECEIVED_THROUGH))) if applied else messages
-
-    first, last = waiting().agg(F.min(received), F.max(received)).first()
-    if first is None:
-        update_sales_mart(waiting(), folder, "nothing-received")
-    else:
-        for step in range(1, deliveries + 1):
-            cut = (first + (last - first) * step / deliveries).isoformat()
-            update_sales_mart(waiting().where(received <= _moment(cut)), folder, _RECEIVED_THROUGH + cut)
+    version = PartitionedTable(spark, folder).version
+    waiting = _sales_mart().unseen(Star.open(spark, source)[INTAKE].drop("order_note"), folder)
+    waiting, received = checkpointed(waiting) if version > 0 else waiting, F.col("received_at")
+
+    first, last = waiting.agg(F.min(received), F.max(received)).first()
+    if first is None and version < 0:
+        update_sales_mart(waiting, folder, "nothing-received")
+    for step in range(1, deliveries + 1) if first else ():
+        cut = (first + (last - first) * step / deliveries).isoformat()
+        update_sales_mart(waiting.where(received <= _moment(cut)), folder, f"{max(version, 0) + step}-through-{cut}")
+        waiting = waiting.where(received > _moment(cut))
     return PartitionedTable(spark, folder).read()
 
 
 def update_sales_mart(messages: DataFrame, folder: str, delivery: str) -> None:
     """Apply one named delivery of order-entry messages to the sales mart, restating past months where need be."""
-    mart = OrderTotals(
+    _sales_mart().apply(messages, folder, delivery)
+
+
+def _sales_mart() -> OrderTotals:
+    return OrderTotals(
         by={"product_key": F.col("product_key")},
         sums={
             "ordered_qty": F.col("ordered_qty"),
@@ -96,7 +96,6 @@ def update_sales_mart(messages: DataFrame, folder: str, delivery: str) -> None:
         },
         rules={**ACCEPTANCE_RULES, "no_product": "product_key IS NOT NULL"},
     )
-    mart.apply(messages, folder, delivery)
 
 
 def _moment(iso_text: str) -> Column:

@@ -1,13 +1,14 @@
 """Monthly totals over orders that keep being revised, maintained from deliveries instead of rebuilt.
 
 A delivery takes back what superseded revisions had added, and adds the new ones. To know what to take back, each
-delivery stores what its orders now contribute, in a folder of its own that is never rewritten.
+delivery stores what its orders now contribute, by buckets of ids, in a folder of its own that is never rewritten.
+It reads only the buckets of its own orders.
 Of the totals, only the months that the delivery changes are written again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import money, or_zero
 from starledger.functions.periods import month_key
 from starledger.functions.rules import Rules, first_broken_rule
-from starledger.operators.joins import stack
+from starledger.operators.joins import lookup, stack
+from starledger.sources import filesystem
 from starledger.sources.partitioned import PartitionedTable
 from starledger.sources.tables import store_table, table_path
 
-# After this many deliveries the revisions of all orders are stored together, so that none has to read more folders.
+# Ids that differ only in their last four characters share a bucket, so the orders of one day fall in few of them.
+BUCKETS = 256
+# Once in this many deliveries, a bucket's revisions are stored together. The buckets take turns.
 FULL_COPY_EVERY = 50
 
 
@@ -51,6 +55,16 @@ class OrderTotals:
         months = table.partitions_of(changes)
         table.replace(months, self._totals(stack([table.read_partitions(months), changes])), delivery)
 
+    def unseen(self, messages: DataFrame, folder: str) -> DataFrame:
+        """The messages with a higher revision than any that has been delivered for their order."""
+        table = PartitionedTable(messages.sparkSession, folder)
+        if table.version < 1:
+            return messages
+        stored = stored_revisions(table, self._lines(messages), range(BUCKETS))
+        known = stored.groupBy("order_id").agg(F.max("revision").alias("known_revision"))
+        compared = lookup(messages, known, ["order_id"], "left")
+        return compared.where("known_revision IS NULL OR revision > known_revision").select(*messages.columns)
+
     @property
     def _summed(self) -> list[str]:
         return ["order_lines", *self.sums]
@@ -70,12 +84,12 @@ class OrderTotals:
     @staticmethod
     def _store_winners(lines: DataFrame, table: PartitionedTable) -> DataFrame:
         """Store and return the delivery's revisions that beat all earlier ones, each with the line it supersedes."""
-        folder, version = f"{table.folder}/revisions", table.version + 1
-        last_full_copy = table.version - table.version % FULL_COPY_EVERY
-        paths = [table_path(folder, str(applied)) for applied in range(max(last_full_copy, 1), version)]
-        rivals = table.spark.read.schema(lines.schema).parquet(*paths, recursiveFileLookup=True)
-        if version % FULL_COPY_EVERY:
-            rivals = rivals.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+        version = table.version + 1
+        touched = {bucket for (bucket,) in lines.select(_bucket()).distinct().collect()} if table.version else set()
+        copied = [bucket for bucket in range(BUCKETS) if (version + bucket) % FULL_COPY_EVERY == 0]
+        rivals = stored_revisions(table, lines, touched.difference(copied))
+        rivals = rivals.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+        rivals = rivals.unionByName(stored_revisions(table, lines, copied))
         orders = (
             stack([rivals.withColumn("known_revision", F.col("revision")), lines])
             .groupBy("order_id")
@@ -85,11 +99,27 @@ class OrderTotals:
                 F.max("known_revision").alias("known_revision"),
                 F.max_by("line", "known_revision").alias("superseded"),
             )
+            .withColumn("bucket", _bucket())
         )
-        return store_table(orders, folder, str(version)).where("revision IS DISTINCT FROM known_revision")
+        stored = store_table(orders, f"{table.folder}/revisions", str(version), "bucket")
+        return stored.where("revision IS DISTINCT FROM known_revision")
 
     def _totals(self, lines: DataFrame) -> DataFrame:
         is_money = {name for name, sql_type in lines.dtypes if sql_type.startswith("decimal")}
         sums = [(money(F.sum(name)) if name in is_money else F.sum(name)).alias(name) for name in self._summed]
         totals = lines.groupBy("month_key", *self.by).agg(*sums).where(F.col("order_lines") > 0)
         return totals.select("*", *[value.alias(name) for name, value in self.ratios.items()])
+
+
+def stored_revisions(table: PartitionedTable, like: DataFrame, buckets: Collection[int]) -> DataFrame:
+    """What the applied deliveries have stored in these buckets, from each one's last full copy on."""
+    paths = []
+    for age in range(min(table.version, FULL_COPY_EVERY)):
+        folder = table_path(f"{table.folder}/revisions", str(table.version - age))
+        needed = {f"bucket={bucket}" for bucket in buckets if age <= (table.version + bucket) % FULL_COPY_EVERY}
+        paths += [f"{folder}/{name}" for name in filesystem.names_in(table.spark, folder) if name in needed]
+    return table.spark.read.schema(like.schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(F.left("order_id", F.length("order_id") - 4)), F.lit(BUCKETS))

@@ -94,6 +94,33 @@ def test_a_refresh_resumes_after_its_last_delivery(spark, make_star, tmp_path, m
     assert values(Star(spark, tmp_path / "revisions").as_stored("2"), "order_id") == ["B"]
 
 
+def test_a_refresh_finds_messages_that_claim_to_be_older_than_its_last_cut(spark, make_star, tmp_path):
+    first = [message("A"), message("B", day="2024-02-01")]
+    tied, earlier = message("C", day="2024-02-01"), message("D", day="2024-01-02")
+    late_revision = message("A", 2, day="2024-03-01", received_at="2024-01-15 00:00:00")
+    sales_mart_incremental_refresh(spark, make_star(order_intake=first), tmp_path, deliveries=1)
+    for _ in range(2):
+        star = make_star(order_intake=[*first, tied, earlier, late_revision])
+        mart = sales_mart_incremental_refresh(spark, star, tmp_path, deliveries=1)
+        assert values(mart, "month_key", "order_lines") == [(202401, 1), (202402, 2), (202403, 1)]
+        assert PartitionedTable(spark, str(tmp_path)).version == 2
+
+
+def test_a_small_delivery_reads_only_the_revisions_in_its_own_buckets(spark, tmp_path, monkeypatch):
+    history = [message(f"SO{number:08d}") for number in range(0, 200_000, 5000)]
+    update_sales_mart(frame(spark, INTAKE, history), str(tmp_path), "history")
+    reads, stored_revisions = [], incremental.stored_revisions
+
+    def watched(*arguments):
+        reads.append(stored_revisions(*arguments))
+        return reads[-1]
+
+    monkeypatch.setattr(incremental, "stored_revisions", watched)
+    update_sales_mart(frame(spark, INTAKE, [message("SO00005000", 2, net_sales=1)]), str(tmp_path), "small")
+    assert 2 <= sum(rows.count() for rows in reads) <= 6
+    assert values(PartitionedTable(spark, str(tmp_path)).read(), "order_lines", "net_sales") == [(40, 39_001)]
+
+
 def test_revisions_are_remembered_across_a_full_copy(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "FULL_COPY_EVERY", 2)
     for number, entered in enumerate([message("A"), message("B"), message("A", 2, net_sales=1)]):
