@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starledger.facts.production import good_units
 from starledger.functions.numbers import not_negative, or_zero
+from starledger.operators.graph import connected_components
 from starledger.operators.joins import lookup, stack
 from starledger.plans.supply import StockRule, plan_with_safety_stock, share_capacity
 from starledger.session import ship_with_tasks, shuffle_partitions
@@ -66,7 +67,7 @@ def rolling_supply_plan(
             F.least("defect_rate", F.lit(1)).alias("defect_rate"),
         )
     )
-    plants = checkpointed(_plants_by_unit(plan))
+    plants = checkpointed(plants_by_unit(plan))
     fits = F.col("unit_rows") <= rows_per_task
     total_rows, all_fit = plants.agg(or_zero(F.sum("plant_rows")), F.count_if(~fits) == 0).first()
     plan = lookup(plan, plants, ["plant_key"])
@@ -81,25 +82,21 @@ def rolling_supply_plan(
     return planned if all_fit else planned.unionByName(_plan_month_by_month(plan.where(~fits)))
 
 
-def _plants_by_unit(plan: DataFrame) -> DataFrame:
+def plants_by_unit(plan: DataFrame) -> DataFrame:
     """Each plant with the unit that it must be planned in, and both their numbers of rows.
 
-    A plant is its own unit, except that all plants which share a product with another form the unit null.
+    Plants form one unit as far as shared products link them, directly or through others.
     """
-    sites = plan.groupBy("product_key", "plant_key").count()
-    moves = F.count("*").over(Window.partitionBy("product_key")) > 1
-    plants = (
-        sites.withColumn("moves", moves)
-        .groupBy("plant_key")
-        .agg(F.sum("count").alias("plant_rows"), F.bool_or("moves").alias("is_linked"))
-    )
-    linked_rows = plants.where("is_linked").agg(F.sum("plant_rows")).scalar()
-    return plants.select(
-        "plant_key",
-        "plant_rows",
-        F.when(~F.col("is_linked"), F.col("plant_key")).alias("unit"),
-        F.when(F.col("is_linked"), linked_rows).otherwise(F.col("plant_rows")).alias("unit_rows"),
-    )
+    first_plant = F.min("plant_key").over(Window.partitionBy("product_key"))
+    sites = plan.groupBy("product_key", "plant_key").count().withColumn("first_plant", first_plant)
+    sites = checkpointed(sites.groupBy("plant_key", "first_plant").agg(F.sum("count").alias("count")))
+    plants = sites.groupBy("plant_key").agg(F.sum("count").alias("plant_rows"))
+    links = sites.selectExpr("plant_key AS left", "first_plant AS right").where("left != right")
+    if links.isEmpty():
+        return plants.selectExpr("*", "plant_key AS unit", "plant_rows AS unit_rows")
+    plants = plants.join(connected_components(links).toDF("plant_key", "unit"), "plant_key", "left")
+    plants = plants.withColumn("unit", F.coalesce("unit", "plant_key"))
+    return lookup(plants, plants.groupBy("unit").agg(F.sum("plant_rows").alias("unit_rows")), ["unit"])
 
 
 def _plan_in_task(plan: pa.Table) -> pa.Table:
@@ -114,7 +111,9 @@ def _plan_in_task(plan: pa.Table) -> pa.Table:
         need = np.maximum(0, forecast + rows["safety_stock"][month] - beginning)
         allocated = _share_pools(rows["plant_key"][month], rows["capacity_units"][month], need + 1)
         made = np.minimum(need, allocated)
-        good = made - (made * rows["defect_rate"][month] + _BASIS_POINTS // 2) // _BASIS_POINTS
+        # Taking whole lots of 10,000 units apart keeps the product within 64 bits.
+        (lots, rest), rate = np.divmod(made, _BASIS_POINTS), rows["defect_rate"][month]
+        good = made - lots * rate - (rest * rate + _BASIS_POINTS // 2) // _BASIS_POINTS
         shipped = np.minimum(forecast, beginning + good)
         stock[product_of_row[month]] = ending = beginning + good - shipped
         results.append([beginning, need, allocated, good, shipped, forecast - shipped, ending])

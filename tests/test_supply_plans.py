@@ -3,8 +3,9 @@ import random
 import pytest
 
 from starledger import Star
+from starledger.model import SUPPLY_PLAN
 from starledger.operators.stock import roll_forward
-from starledger.plans.rolling import ROLLING_POLICY, rolling_supply_plan
+from starledger.plans.rolling import ROLLING_POLICY, plants_by_unit, rolling_supply_plan
 from starledger.plans.supply import (
     StockRule,
     allocate_warehouse_space,
@@ -118,3 +119,17 @@ def test_rolling_plan_with_gaps_moving_products_and_huge_numbers(spark, make_sta
     products = [(key, f"S{key}", "name", "LHX"[key % 3], None, None, None, 202403 + key % 2) for key in range(19)]
     star = make_star(dim_product=products, supply_plan=[*plan, *plan[:5], planned(202501)])
     assert values(rolling_supply_plan(spark, star, rows_per_task=rows_per_task)) == planned_by_hand(star)
+
+
+@pytest.mark.parametrize("rows_per_task", [1000, 0])
+def test_defects_are_exact_where_their_product_would_overflow(spark, make_star, rows_per_task):
+    plan = [planned(forecast_qty=5 * 10**15, capacity_units=4 * 10**15 + 1, defect_rate="0.5")]
+    rolled = rolling_supply_plan(spark, make_star(supply_plan=plan), rows_per_task=rows_per_task)
+    assert values(rolled, "good_units", "stockout_qty") == [(2 * 10**15, 3 * 10**15)]
+
+
+def test_plants_form_one_unit_only_as_far_as_products_link_them(make_star):
+    sites = {1: (1, 2), 2: (2, 3), 3: (4, 5), 4: (6, 6)}
+    plan = [planned(202401 + at, product, plant) for product in sites for at, plant in enumerate(sites[product])]
+    units = keyed(plants_by_unit(make_star(supply_plan=plan)[SUPPLY_PLAN]), "plant_key", "unit", "unit_rows")
+    assert units == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (4, 2), 5: (4, 2), 6: (6, 2)}
