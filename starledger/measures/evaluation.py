@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from starledger.measures.definitions import Measure, MeasureSet, Span, Term
 from starledger.measures.periods import Periods
 from starledger.measures.selection import Field, Selection, Where
-from starledger.model import CALENDAR, FACTS, PRODUCTS
-from starledger.operators.joins import merge_by_key, repeat_for_each
+from starledger.model import CALENDAR, FACTS, PRODUCTS, Table
+from starledger.operators.joins import lookup, merge_by_key, repeat_for_each
 from starledger.star import Star
 
 
@@ -35,6 +35,9 @@ def evaluate(
     value repeats: closing cash is the same for every channel. A measure with nothing to aggregate is null, and
     a row of only nulls is left out unless `keep_empty` is set.
 
+    A fact's own column is combined only with the members that it occurs with: by `sku` and `order_id`, each order
+    stands beside its own product's stock. Only columns that nothing relates give every combination.
+
     `periods` asks for several levels of time at once. It lists text columns of the calendar, and `TOTAL` for all
     selected months together; their values appear in a first column, `period_label`.
     """
@@ -88,16 +91,15 @@ class _Grid:
         `_is_member` is false on rows that only offer the value to the label for unknown keys, should it occur.
         """
         part = part.withColumn("_is_member", F.lit(True))
-        for table in dict.fromkeys(field.table for field in self.labels if field.alias not in part.columns):
-            fields = [field for field in self.labels if field.table is table]
-            labels = [field.label(F.col(field.column)) for field in fields]
-            is_listed = F.isnotnull(table.key[0]).alias("_is_listed")
-            members = self.selection.members_and_unknown(self.star, table).select(*labels, is_listed).distinct()
+        for table in sorted(dict.fromkeys(field.table for field in self.labels), key=lambda table: table not in FACTS):
             present = [field for field in self.labels if field.alias in part.columns]
-            shared = [field.alias for field in fields if field in present]
-            if shared:
-                key = F.struct(*shared)
-                part = part.withColumn("_key", key).join(members.withColumn("_key", key).drop(*shared), "_key")
+            if all(field in present for field in self.labels if field.table is table):
+                continue
+            fields = [field for field in self.labels if field.reaches(table)]
+            members = self._members(table, fields)
+            if shared := [field.alias for field in fields if field in present]:
+                key = F.struct(*shared).alias("_key")
+                part = lookup(members.select("*", key).drop(*shared), part.select("*", key), ["_key"])
             elif _size_class(fields) > _size_class(present):
                 part = repeat_for_each(members, part)
             else:
@@ -105,6 +107,15 @@ class _Grid:
             part = part.withColumn("_is_member", F.col("_is_member") & F.col("_is_listed")).drop("_key", "_is_listed")
         return part
 
+    def _members(self, table: Table, fields: Sequence[Field]) -> DataFrame:
+        """A dimension's labels, or the combinations of its own and its dimensions' labels that occur in a fact."""
+        if table in FACTS:
+            rows = self.selection.without(lambda field: field.table is CALENDAR).rows(self.star, table, fields)
+            return rows.select(*[field.alias for field in fields], F.lit(True).alias("_is_listed")).distinct()
+        labels = [field.label(F.col(field.column)) for field in fields]
+        is_listed = F.isnotnull(table.key[0]).alias("_is_listed")
+        return self.selection.members_and_unknown(self.star, table).select(*labels, is_listed).distinct()
+
 
 def _by_month_first(term: Term) -> bool:
     return term.additive or term.span is Span.MONTHLY_MEAN

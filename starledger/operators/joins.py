@@ -40,11 +40,17 @@ def drill_across(spine: DataFrame, keys: Sequence[str], *totals: DataFrame) -> D
 
 
 def repeat_for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat every row for each member of a short list, such as the months, without moving the rows."""
+    """Repeat every row for each member of a list, such as the months.
+
+    A short list is sent to the rows, which stay where they are. A long one is dealt into blocks that they visit.
+    """
     members, is_short = _checked_for_size(members, SHORT_LIST_BYTES)
-    if not is_short:
-        raise ValueError(f"Cannot repeat rows for so many values of {', '.join(members.columns)}")
-    return rows.select("*", F.inline(members.agg(F.collect_list(F.struct(*members.columns))).scalar()))
+    if is_short:
+        return rows.select("*", F.inline(members.agg(F.collect_list(F.struct(*members.columns))).scalar()))
+    blocks = shuffle_partitions(rows.sparkSession)
+    dealt = members.withColumn("_block", F.pmod(F.hash(*members.columns), F.lit(blocks)))
+    visits = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return visits.join(dealt, "_block").drop("_block")
 
 
 def lookup(

@@ -50,8 +50,8 @@ def test_merge_by_key_matches_null_keys(spark):
     assert values(merge_by_key(["k"], [left, right])) == [(1, 1, None), (4, None, 4), (None, 2, 3)]
 
 
-def test_rows_are_repeated_for_a_short_list_only(spark):
+def test_rows_are_repeated_for_a_list_of_any_length(spark):
     rows = frame(spark, "name string", [("a",), ("b",)])
     assert values(repeat_for_each(rows, spark.range(2))) == [("a", 0), ("a", 1), ("b", 0), ("b", 1)]
-    with pytest.raises(Exception, match="Cannot repeat rows"):
-        repeat_for_each(rows, spark.range(600_000))
+    repeated = repeat_for_each(rows, spark.range(600_000))
+    assert values(repeated.groupBy("name").sum("id")) == [(name, sum(range(600_000))) for name in "ab"]

@@ -8,6 +8,7 @@ from starledger.measures.definitions import MEASURES, Measure, Span, Term
 from starledger.measures.drillthrough import order_drillthrough
 from starledger.measures.evaluation import evaluate
 from starledger.model import ORDERS
+from starledger.operators import joins
 from tests.rows import entry, order, output, snapshot
 from tests.support import keyed, values
 
@@ -86,6 +87,17 @@ def test_unrelated_facts_repeat_across_members_and_unknown_keys(star):
     assert values(evaluate(star, ["closing_cash"], ["sku"], {"product_family": "L"})) == [("L1", 650), ("L2", 650)]
 
 
+def test_an_order_stands_beside_its_own_products_stock_only(star, as_on_a_cluster):
+    result = evaluate(star, ["total_sales", "stockout_units", "closing_cash"], ["sku", "order_id"])
+    assert values(result) == [("H1", "B", 3000, None, 650), ("L1", "A", 1500, 4, 650), ("L1", "STRAY", 7, 4, 650)]
+
+
+def test_no_grouping_is_refused_for_its_size(star, monkeypatch):
+    monkeypatch.setattr(joins, "SHORT_LIST_BYTES", 0)
+    result = evaluate(star, ["closing_cash"], ["order_id"], {"quarter_seq": 1})
+    assert values(result) == [("A", 700), ("B", 700), ("STRAY", 700)]
+
+
 def test_rows_of_unknown_months_count_until_a_date_is_selected(star):
     assert values(evaluate(star, ["total_sales"], ["year_number"])) == [(2024, 4500), (None, 7)]
     assert values(evaluate(star, ["total_sales"], where={"year_number": 2024})) == [(4500,)]
