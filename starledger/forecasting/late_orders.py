@@ -18,7 +18,7 @@ from starledger.model import CALENDAR, ORDERS
 from starledger.operators.ordering import sum_before
 from starledger.operators.repeats import distinct_versions
 from starledger.sources.tables import store_table, write_json_document
-from starledger.sources.workspace import output_folder
+from starledger.sources.workspace import checkpointed, output_folder
 from starledger.star import Source, Star
 
 # Each feature has a small number of bands, whatever the data holds.
@@ -46,7 +46,9 @@ def late_order_model(
     star = Star.open(spark, source)
     folder = output_folder(spark, "late-orders", output)
     settled = distinct_versions(star[ORDERS], ORDERS.key).where("NOT is_contested AND on_time_flag IN (0, 1)")
-    orders = star.label(settled, "quarter_seq").withColumn("is_late", 1 - F.col("on_time_flag"))
+    entered = ["order_id", "order_date", "promised_date", "ordered_qty", *ORDERS.dimensions.values()]
+    outcomes = settled.select(*entered, (1 - F.col("on_time_flag")).alias("is_late"))
+    orders = checkpointed(star.label(outcomes, "quarter_seq"))
     is_scored = F.col("quarter_seq") > star[CALENDAR].agg(F.max("quarter_seq")).scalar() - scored_quarters
 
     scorecard = store_table(learn_scorecard(star, orders.where(~is_scored)), folder, "scorecard")

@@ -1,8 +1,4 @@
-"""Rows that share a key: plain copies, and versions that contradict each other.
-
-Comparing whole rows means shuffling every column. But only a row whose key repeats can have a copy or a rival,
-and the repeated keys are found from the key columns alone. So only those rows, usually few, are compared.
-"""
+"""Rows that share a key: plain copies, and versions that contradict each other."""
 
 from __future__ import annotations
 
@@ -11,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import lookup, stack
+from starledger.operators.joins import lookup
 from starledger.sources.workspace import checkpointed
 
 
@@ -26,9 +22,11 @@ def repeated_key_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return mark_repeats(rows, key, "_repeats").where("_repeats").drop("_repeats")
 
 
+def counted_once(rows: DataFrame) -> DataFrame:
+    """Each different row once, with its number of `copies`: one scan and one shuffle, combined before it."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def distinct_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each different row once, with its number of `copies`, and `is_contested` if its key has other versions."""
-    marked = mark_repeats(rows, key, "is_contested")
-    versions = checkpointed(marked.where("is_contested").groupBy(*rows.columns).agg(F.count("*").alias("copies")))
-    single = marked.where("NOT is_contested").withColumn("copies", F.lit(1))
-    return stack([single, mark_repeats(versions, key, "is_contested")])
+    """The rows `counted_once` and kept, with `is_contested` where their key columns show other versions."""
+    return mark_repeats(checkpointed(counted_once(rows)), key, "is_contested")

@@ -32,8 +32,8 @@ from starledger.quality.constraints import BALANCE_DIFF, ROW_RULES
 from starledger.quality.outcome import conclude, failed_checks
 from starledger.quality.reconciliation import agrees, quarters_with_stated_cash, stated
 from starledger.reports.executive import findings
-from starledger.reports.kpis import CASH_TOTALS
-from starledger.reports.totals import aggregates, quarterly_totals
+from starledger.reports.kpis import CASH_TOTALS, SALES_TOTALS
+from starledger.reports.totals import OrderSummary, aggregates, quarterly_totals, summarise_orders
 from starledger.sources.csv_export import write_csv
 from starledger.sources.tables import write_json_document
 from starledger.sources.workspace import checkpointed, output_folder
@@ -51,10 +51,23 @@ def quality_report(
     return conclude(checks, failed_checks(checks), strict)
 
 
-def write_quality_report(star: Star, folder: str, months: int = CALENDAR_MONTHS) -> DataFrame:
-    """Write `quality_report.json`, `findings.json` and `checks.csv` (failures first), and return the checks."""
-    spark = star.spark
-    parts = (build_checks(star, months), findings(star), _inventory_of_tables(star))
+def write_quality_report(
+    star: Star, folder: str, months: int = CALENDAR_MONTHS, breaches: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Write `quality_report.json`, `findings.json` and `checks.csv` (failures first), and return the checks.
+
+    `breaches` adds checks that pass if their table is empty. The orders are scanned once for all totals and counts,
+    and once for their distinct ids.
+    """
+    spark, rules = star.spark, ROW_RULES[ORDERS]
+    values_hold = " AND ".join(rules[name] for name in ("ordered_positive", "sales_positive", "cogs_not_negative"))
+    orders = summarise_orders(
+        star,
+        *aggregates(ORDERS, *SALES_TOTALS),
+        F.count_if(breaks(values_hold)).alias("bad_values"),
+        F.count_if(breaks(rules["shipped_in_range"])).alias("bad_shipments"),
+    )
+    parts = (_build_checks(star, orders, months, breaches or {}), findings(star, orders), _contents(star, orders))
     checks, headlines, contents = run_together(spark, [partial(checkpointed, part) for part in parts])
     check = F.struct("status", "check_name", "actual_value", "expected_value")
     verdict = checks.agg(
@@ -74,18 +87,14 @@ def write_quality_report(star: Star, folder: str, months: int = CALENDAR_MONTHS)
     return checks
 
 
-def build_checks(star: Star, months: int = CALENDAR_MONTHS, families: Sequence[str] = FAMILIES) -> DataFrame:
+def _build_checks(star: Star, orders: OrderSummary, months: int, breaches: Mapping[str, DataFrame]) -> DataFrame:
     """The checks of a freshly built star. An empty sum is 0 here, and a row with a null operand is a breach."""
-    order_rules = ROW_RULES[ORDERS]
-    values_hold = " AND ".join(
-        order_rules[name] for name in ("ordered_positive", "sales_positive", "cogs_not_negative")
-    )
-    counted = {"bad_values": breaks(values_hold), "bad_shipments": breaks(order_rules["shipped_in_range"])}
     rolls_forward = or_zero("stated_opening") + F.col("net_cashflow") == or_zero("stated_closing")
     figures = _figures(
         star,
-        families,
-        _sales_figures(star, star[ORDERS], families, counted),
+        FAMILIES,
+        _sales_figures(star, orders.products, FAMILIES, "bad_values", "bad_shipments"),
+        *[rows.agg(F.count("*").alias(name)) for name, rows in breaches.items()],
         quarters_with_stated_cash(star).agg(F.count_if(~rolls_forward).alias("unreconciled_quarters")),
     )
     comparisons = {
@@ -94,9 +103,10 @@ def build_checks(star: Star, months: int = CALENDAR_MONTHS, families: Sequence[s
         "order_id_unique": ("distinct_orders", "order_lines"),
         "positive_order_values": ("bad_values", "0"),
         "shipment_not_above_order": ("bad_shipments", "0"),
-        **_total_comparisons(families),
+        **_total_comparisons(FAMILIES),
         "quarter_cash_reconciliation": ("unreconciled_quarters", "0"),
         "production_inventory_balance": ("unbalanced + incomplete_snapshots", "0"),
+        **{name: (name, "0") for name in breaches},
     }
     return _compare(figures.fillna(0), comparisons)
 
@@ -107,7 +117,8 @@ def warehouse_quality_checks(
     """The warehouse's checks on totals, duplicates, stock balance and orphans, failures first. An empty sum fails."""
     star = Star.open(spark, source)
     orders = star.mark_known(star[ORDERS], CALENDAR, CHANNELS, REGIONS)
-    counted = {"placed": F.col("in_dim_date") & F.col("in_dim_channel") & F.col("in_dim_region")}
+    placed = F.count_if(F.col("in_dim_date") & F.col("in_dim_channel") & F.col("in_dim_region"))
+    sales = _sales_figures(star, _per_product(orders, placed.alias("placed")), families, "placed")
     comparisons = {
         "dim_date_row_count": ("months", str(months)),
         **_total_comparisons(families),
@@ -115,20 +126,23 @@ def warehouse_quality_checks(
         "invalid_inventory_balance": ("unbalanced", "0"),
         "orphan_dimension_keys": ("order_lines - catalogued_placed", "0"),
     }
-    checks = _compare(_figures(star, families, _sales_figures(star, orders, families, counted)), comparisons)
+    checks = _compare(_figures(star, families, sales), comparisons)
     return checks.withColumn("position", F.row_number().over(Window.orderBy("status", "check_name")))
 
 
 def workbook_checks(spark: SparkSession, source: Source, families: Sequence[str] = FAMILIES) -> DataFrame:
-    """The workbook's checks on totals, unique order ids, product mapping and stock balance. An empty sum is 0."""
+    """The workbook's checks on totals, unique order ids, product mapping and balances. An empty sum is 0."""
     star = Star.open(spark, source)
     comparisons = {
         **_total_comparisons(families),
         "order_id_unique": ("distinct_orders", "order_lines"),
         "unmapped_products": ("order_lines - catalogued_order_lines", "0"),
         "inventory_balance": ("unbalanced + incomplete_snapshots", "0"),
+        "quarters_with_cash_balance": ("closed_quarters", "quarters"),
     }
-    return _compare(_figures(star, families, _sales_figures(star, star[ORDERS], families, {})).fillna(0), comparisons)
+    sales = _sales_figures(star, _per_product(star[ORDERS]), families)
+    cash = quarters_with_stated_cash(star).selectExpr("count(stated_closing) AS closed_quarters", "count(*) quarters")
+    return _compare(_figures(star, families, sales, cash).fillna(0), comparisons)
 
 
 def release_gate(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
@@ -168,15 +182,16 @@ def release_gate(spark: SparkSession, source: Source, strict: bool = False) -> D
     return conclude(verdicts, failures, strict)
 
 
-def _sales_figures(star: Star, orders: DataFrame, families: Sequence[str], counted: Mapping[str, Column]) -> DataFrame:
-    """One row: sales in total and per family, and the order lines that meet each `counted` condition.
+def _per_product(orders: DataFrame, *counts: Column) -> DataFrame:
+    return orders.groupBy("product_key").agg(*aggregates(ORDERS, "order_lines", "net_sales"), *counts)
+
+
+def _sales_figures(star: Star, per_product: DataFrame, families: Sequence[str], *counts: str) -> DataFrame:
+    """One row from totals per product: sales in all and per family, the order lines, and the other named `counts`.
 
     Each count also appears as `catalogued_<name>`, for known products only.
     """
-    counted = {"order_lines": F.lit(True), **counted}
-    per_product = orders.groupBy("product_key").agg(
-        F.sum("net_sales").alias("net_sales"), *[F.count_if(test).alias(name) for name, test in counted.items()]
-    )
+    counted = ["order_lines", *counts]
     family = F.col("product_family")
     return per_product.join(star[PRODUCTS], "product_key", "left").agg(
         F.sum("net_sales").alias("sales"),
@@ -230,7 +245,7 @@ def _compare(figures: DataFrame, comparisons: Mapping[str, tuple[str, str]]) ->
     return listed.withColumn("status", pass_or_fail(agrees("actual_value", "expected_value")))
 
 
-def _inventory_of_tables(star: Star) -> DataFrame:
+def _contents(star: Star, orders: OrderSummary) -> DataFrame:
     """One row with the calendar's coverage and every table's number of rows."""
     coverage = F.struct(
         F.min("month_label").alias("start_month"),
@@ -238,6 +253,7 @@ def _inventory_of_tables(star: Star) -> DataFrame:
         F.count("*").alias("months"),
         F.count_distinct("quarter_seq").alias("quarters"),
     )
-    counts = [star[table].agg(F.count("*").alias(table.name)) for table in STAR_TABLES]
+    counts = [star[table].agg(F.count("*").alias(table.name)) for table in STAR_TABLES if table is not ORDERS]
+    counts.append(orders.months.agg(or_zero(F.sum("order_lines")).alias(ORDERS.name)))
     merged = merge_by_key([], [star[CALENDAR].agg(coverage.alias("coverage")), *counts])
     return merged.select("coverage", F.struct(*[table.name for table in STAR_TABLES]).alias("row_counts"))

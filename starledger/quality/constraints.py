@@ -20,7 +20,7 @@ from starledger.functions.rules import Rules, breaks, broken_rules
 from starledger.model import FACTS, INVENTORY, LEDGER, ORDERS, PRODUCTION, STAR_TABLES, TABLES, TEXT_LIMITS, Table
 from starledger.operators.joins import stack
 from starledger.operators.profiling import aggregate_to_rows
-from starledger.operators.repeats import distinct_versions, repeated_key_rows
+from starledger.operators.repeats import counted_once, repeated_key_rows
 from starledger.sources.tables import write_table
 from starledger.sources.workspace import output_folder
 from starledger.star import Source, Star
@@ -65,10 +65,9 @@ def check_unique_keys(spark: SparkSession, source: Source, output: str | None =
     star = Star.open(spark, source)
 
     def check(table: Table, key: Sequence[str]) -> DataFrame:
-        contested = F.col("is_contested")
-        conflicting = F.count_distinct(F.when(contested, F.struct(*key)))
-        rows, distinct = or_zero(F.sum("copies")), F.count_if(~contested) + conflicting
-        return distinct_versions(star[table], key).agg(
+        per_key = counted_once(star[table]).groupBy(*key)
+        rows, distinct, conflicting = or_zero(F.sum("copies")), F.count("*"), F.count_if(F.col("versions") > 1)
+        return per_key.agg(F.sum("copies").alias("copies"), F.count("*").alias("versions")).agg(
             F.lit(table.name).alias("table_name"),
             F.lit(",".join(key)).alias("key_name"),
             rows.alias("row_count"),
@@ -81,8 +80,7 @@ def check_unique_keys(spark: SparkSession, source: Source, output: str | None =
     if output:
         repeats = {f"{table.name}_repeated_{'_'.join(key)}": repeated_key_rows(star[table], key) for table, key in keys}
         _store_offenders(spark, output, repeats)
-    results = run_together(spark, [partial(check, table, key) for table, key in keys])
-    return _passing_without(stack(results), F.col("surplus_rows"))
+    return _passing_without(stack(check(table, key) for table, key in keys), F.col("surplus_rows"))
 
 
 def check_required_fields(

@@ -14,7 +14,6 @@ from starledger.functions.periods import month_index
 from starledger.model import CALENDAR, CONTROLS, FACTS, INVENTORY, LEDGER, ORDERS, PRODUCTION, PRODUCTS, Table
 from starledger.operators.joins import drill_across, merge_by_key, stack
 from starledger.operators.ordering import sum_before
-from starledger.operators.repeats import distinct_versions
 from starledger.quality.constraints import BALANCE_DIFF
 from starledger.reports.kpis import CASH_TOTALS, LOAD_TOTALS, SALES_TOTALS, mart_kpis, view_kpis
 from starledger.reports.totals import closing_cash, ledger_totals, monthly_totals
@@ -174,7 +173,8 @@ def reconcile_facts(spark: SparkSession, source: Source) -> DataFrame:
     star = Star.open(spark, source)
     key = list(INVENTORY.key)
     orders = (
-        distinct_versions(star[ORDERS], ORDERS.key)
+        star[ORDERS]
+        .distinct()
         .dropna(subset=["order_date_key", "product_key"])
         .groupBy(F.col("order_date_key").alias("month_key"), "product_key")
         .agg(F.sum("ordered_qty").alias("ordered"), F.sum("shipped_qty").alias("sent"))

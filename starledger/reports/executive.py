@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.numbers import money, or_zero, ratio
 from starledger.functions.periods import MONTHS_PER_QUARTER
-from starledger.model import CALENDAR, CHANNELS, ORDERS, PRODUCTS, REGIONS, Table
+from starledger.model import CHANNELS, ORDERS, PRODUCTS, REGIONS, Table
 from starledger.operators.joins import drill_across, merge_by_key
 from starledger.reports.kpis import (
     LOAD_TOTALS,
@@ -18,7 +18,15 @@ from starledger.reports.kpis import (
     mart_sales_kpis,
     monthly_mart,
 )
-from starledger.reports.totals import aggregates, closing_cash, monthly_load, monthly_totals, sum_by_quarter
+from starledger.reports.totals import (
+    OrderSummary,
+    aggregates,
+    closing_cash,
+    monthly_load,
+    monthly_totals,
+    sum_by_quarter,
+    summarise_orders,
+)
 from starledger.sources.tables import write_json_document
 from starledger.sources.workspace import checkpointed, output_folder
 from starledger.star import Source, Star
@@ -63,16 +71,18 @@ def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def headline_findings(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the headline findings as one JSON object, and return them as one row."""
-    row = checkpointed(findings(Star.open(spark, source)))
+    star = Star.open(spark, source)
+    row = checkpointed(findings(star, summarise_orders(star, *aggregates(ORDERS, *SALES_TOTALS))))
     write_json_document(row, f"{output_folder(spark, 'findings', output)}/findings.json")
     return row
 
 
-def findings(star: Star, family: str = "L") -> DataFrame:
+def findings(star: Star, orders: OrderSummary, family: str = "L") -> DataFrame:
     """One row on the calendar's months: sales, where they concentrate, the last two quarters and the cash low point."""
-    quarters = mart_quarters(
-        monthly_totals(star, *SALES_TOTALS, *LOAD_TOTALS, "net_cashflow"), *SALES_TOTALS, "net_cashflow"
-    ).withColumn("age", F.row_number().over(Window.orderBy(F.col("quarter_seq").desc())))
+    sales = orders.months.select("date_key", *SALES_TOTALS)
+    months = drill_across(monthly_totals(star, *LOAD_TOTALS, "net_cashflow"), ["date_key"], sales)
+    age = F.row_number().over(Window.orderBy(F.col("quarter_seq").desc()))
+    quarters = mart_quarters(months, *SALES_TOTALS, "net_cashflow").withColumn("age", age)
     latest, prior = F.col("age") == 1, F.col("age") == 2
     by_quarter = {
         "prior_fill_rate": F.max(F.when(prior, F.col("fill_rate"))),
@@ -87,11 +97,9 @@ def findings(star: Star, family: str = "L") -> DataFrame:
         *[F.sum(name).alias(name) for name in SALES_TOTALS], *[value.alias(name) for name, value in by_quarter.items()]
     ).withColumns({"total_sales": money("net_sales"), **mart_sales_kpis()})
 
-    orders = star.known(star[ORDERS], CALENDAR)
-    markets = orders.groupBy("channel_key", "region_key").agg(F.sum("net_sales").alias("net_sales"))
+    markets = orders.markets.where("in_dim_date")
     family_sales = (
-        orders.groupBy("product_key")
-        .agg(F.sum("net_sales").alias("net_sales"))
+        orders.products.where("in_dim_date")
         .join(star[PRODUCTS].where(F.col("product_family") == family), "product_key", "left_semi")
         .agg(F.sum("net_sales").alias("family_sales"))
     )

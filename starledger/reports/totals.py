@@ -6,6 +6,8 @@ multiplies another. What follows, windows included, works on no more rows than t
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from starledger.functions.numbers import money, rounded_ratio
 from starledger.model import CALENDAR, INVENTORY, LEDGER, ORDERS, PRODUCTION, Table
 from starledger.operators.joins import drill_across
 from starledger.operators.ordering import sum_through
+from starledger.sources.workspace import checkpointed
 from starledger.star import Star
 
 TOTALS = {
@@ -64,6 +67,24 @@ def monthly_totals(star: Star, *names: str) -> DataFrame:
     return drill_across(star[CALENDAR], ["date_key"], *per_fact)
 
 
+class OrderSummary(NamedTuple):
+    """Totals of the orders by `date_key`, and with `in_dim_date` by product and by channel and region."""
+
+    months: DataFrame
+    products: DataFrame
+    markets: DataFrame
+
+
+def summarise_orders(star: Star, *totals: Column) -> OrderSummary:
+    """Work out aggregates at all three grains in one scan, and keep them for whatever needs any."""
+    orders = star.mark_known(star[ORDERS], CALENDAR).withColumnRenamed(ORDERS.month, "date_key")
+    grains = [["date_key"], ["in_dim_date", "product_key"], ["in_dim_date", "channel_key", "region_key"]]
+    grain = F.when(F.grouping("date_key") == 0, 0).when(F.grouping("product_key") == 0, 1).otherwise(2)
+    summary = orders.groupingSets(grains, *dict.fromkeys(sum(grains, []))).agg(grain.alias("grain"), *totals)
+    summary = checkpointed(summary)
+    return OrderSummary(*(summary.where(F.col("grain") == number) for number in range(len(grains))))
+
+
 def sum_by_quarter(months: DataFrame, *names: str) -> DataFrame:
     """Monthly columns added up per quarter, in the types that they had."""
     sums = [F.sum(name).cast(months.schema[name].dataType).alias(name) for name in names]

@@ -2,14 +2,18 @@
 
 import re
 
+import pytest
+
 from starledger import Star
 from starledger.measures.drillthrough import RECENT_PARTNER_ORDERS
 from starledger.measures.evaluation import evaluate
 from starledger.measures.selection import Selection
 from starledger.model import FACTS, INVENTORY, LEDGER, ORDERS, STAR_TABLES, Table
-from starledger.quality.constraints import check_required_fields
+from starledger.operators.repeats import counted_once, distinct_versions
+from starledger.quality.acceptance import quality_report
+from starledger.quality.constraints import check_required_fields, check_unique_keys
 from starledger.reports.cash import cash_use_pareto
-from starledger.reports.executive import monthly_trend
+from starledger.reports.executive import headline_findings, monthly_trend
 from starledger.reports.kpis import management_kpi_monthly
 from starledger.reports.products import top_skus_by_market
 from starledger.sources.tables import store_declared
@@ -31,6 +35,29 @@ def test_each_table_is_scanned_once_however_many_figures_come_from_it(spark):
     assert scans(measures, INVENTORY) == [{"month_key", "ending_inventory_qty", "inventory_value"}]
 
 
+def versions_of_orders(spark, star):
+    return distinct_versions(star[ORDERS], ORDERS.key)
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"), [(headline_findings, 1), (quality_report, 2), (versions_of_orders, 1), (check_unique_keys, 1)]
+)
+def test_a_job_of_several_actions_passes_over_the_orders_only_so_often(spark, as_on_a_cluster, job, passes):
+    star, rows_read = Star(spark, data_folder("sf0.001")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(spark, star.replace(fact_sales_order=star[ORDERS].mapInArrow(counted, ORDERS.schema))).collect()
+    assert rows_read.value == passes * star[ORDERS].count()
+
+
+def test_copies_are_counted_in_one_shuffle(spark):
+    assert plan_of(counted_once(Star(spark, data_folder("sf0.001"))[ORDERS])).count("Exchange") == 1
+
+
 def test_a_fact_that_no_column_needs_is_not_read(spark):
     assert scans(monthly_trend(spark, data_folder("sf0.001")), INVENTORY) == []
 
