@@ -22,7 +22,7 @@ import starledger
 from starledger.jobs.model_import import import_model
 from starledger.quality.outcome import ChecksFailed
 from starledger.session import build_session
-from starledger.sources.csv_load import load_landed_files
+from starledger.sources.csv_load import import_csv_folder, load_landed_files
 from starledger.sources.manifest import record_manifest
 
 _JOB_PACKAGES = ("facts", "forecasting", "jobs", "measures", "plans", "quality", "reports", "sources", "streaming")
@@ -43,7 +43,7 @@ _OPTION_KINDS = {
 
 
 def commands() -> dict[str, Callable]:
-    found = [load_landed_files, record_manifest, import_model]
+    found = [load_landed_files, import_csv_folder, record_manifest, import_model]
     for package in (importlib.import_module(f"starledger.{name}") for name in _JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):

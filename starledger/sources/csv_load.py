@@ -5,27 +5,26 @@ A record never spans lines here, so files of any size are split among tasks and
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starledger.concurrency import run_together
 from starledger.functions.cells import cell_kind, cell_value, split_cells, unquoted, without_carriage_return
 from starledger.model import LANDING, STAR_TABLES, Table
-from starledger.operators.joins import drill_across
+from starledger.operators.joins import drill_across, lookup
 from starledger.operators.ordering import with_position
+from starledger.session import ship_with_tasks
 from starledger.sources import filesystem
 from starledger.sources.tables import store_table, write_table
 from starledger.sources.workspace import checkpointed, output_folder
 from starledger.star import Source, Star
 
-# The CSV reader is what knows to skip each file's first line. With Unicode non-characters as its separator
-# and its quote, it hands over every other line whole. It also skips blank lines.
-_WHOLE_LINES = {"header": True, "sep": "\uffff\ufdd0", "quote": "\ufffe", "lineSep": "\n"}
-
 _KINDS = ("empty", "number", "date", "text")
 _MAX_DECIMAL_DIGITS = 38
 
@@ -54,8 +53,30 @@ def load_landed_files(spark: SparkSession, landing: str, output: str | None = No
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """`file_name` and `line_text` of the data lines of all UTF-8 files in a folder, as a batch or as a stream."""
-    lines = reader.schema("line_text string").options(**_WHOLE_LINES).csv(folder)
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), "line_text")
+    lines = reader.text(folder, lineSep="\n").select(
+        _file_name(),
+        F.col("value").alias("line_text"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).alias("head_of"),
+    )
+    return lines.mapInArrow(ship_with_tasks(_without_first_lines), "file_name string, line_text string")
+
+
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the line with which each file's first block begins. A task reads its blocks in order, one by one.
+
+    Spark's CSV reader could skip headers too, but it also skips lines of blanks and reads something as a quote.
+    """
+    previous = pa.nulls(1, pa.int64())
+    for batch in filter(len, batches):
+        head_of = batch["head_of"]
+        goes_on = pc.equal(head_of, pa.concat_arrays([previous, head_of[:-1]])).fill_null(False)
+        yield batch.drop_columns("head_of").filter(pc.or_(goes_on, head_of.is_null()))
+        previous = head_of[-1:]
+
+
+def _file_name() -> Column:
+    """The name of a line's file. Spark gives it escaped as in a URI, where a plus sign is itself."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def typed_records(lines: DataFrame, table: Table) -> DataFrame:
@@ -89,10 +110,40 @@ def csv_load_inferred(spark: SparkSession, source: Source) -> DataFrame:
     return infer_columns(Star.open(spark, source)[LANDING]).drop("whole_digits", "places")
 
 
+def import_csv_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store every cell of a folder's CSV files as the number, date or text that it holds, and return the cells.
+
+    The files need no schema and may have different headers. Each cell is typed on its own, and text is not trimmed.
+    A line with more or fewer fields than its header goes to `rejected_lines` with its file and its raw text.
+    """
+    output = output_folder(spark, "csv-import", output)
+    line = without_carriage_return(F.col("line_text"))
+    lines = read_numbered_lines(spark, str(folder)).where(line != "").withColumn("cells", split_cells(line))
+    headers = lines.where("line_no = 1").select("file_name", F.transform("cells", unquoted).alias("names"))
+    records = lookup(lines.where("line_no > 1"), headers, ["file_name"], "left")
+    fits = F.size("cells").eqNullSafe(F.size("names"))
+
+    cells = records.where(fits).select("file_name", "line_no", "names", F.posexplode("cells").alias("index", "cell"))
+    cell, kind = F.col("cell"), F.col("kind")
+    typed = cells.withColumn("cell", unquoted(cell)).withColumn("kind", cell_kind(cell))
+    values = typed.select(
+        "file_name",
+        "line_no",
+        (F.col("index") + 1).alias("column_position"),
+        F.get("names", "index").alias("column_name"),
+        F.when(kind == "number", F.trim(cell).cast("double")).alias("number_value"),
+        F.when(kind == "date", F.trim(cell).cast("date")).alias("date_value"),
+        F.when(~kind.isin("number", "date") & (cell != ""), cell).alias("text_value"),
+    )
+    rejected = records.where(~fits).select("file_name", "line_no", "line_text")
+    steps = [partial(store_table, values, output, "cells"), partial(write_table, rejected, output, "rejected_lines")]
+    return run_together(spark, steps)[0]
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines of real files, headers too, in the form that `infer_columns` and `inferred_rows` take."""
     lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
+        _file_name(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_as"),
         F.col("value").alias("line_text"),

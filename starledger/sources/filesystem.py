@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The URIs of all files below a folder whose names match a glob, hidden ones too, one folder at a time."""
+    filesystem, location = _locate(spark, folder)
+    names, folders = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern), [location]
+    while folders:
+        for status in filesystem.listStatus(folders.pop()):
+            path = status.getPath()
+            if status.isDirectory():
+                folders.append(path)
+            elif names.accept(path):
+                yield path.toUri().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
@@ -11,12 +12,14 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.operators.joins import stack
 from starledger.session import ship_with_tasks, shuffle_partitions
 from starledger.sources import filesystem
 from starledger.sources.workspace import checkpointed, output_folder
 
 # The largest file that a task takes into memory whole. A larger one is streamed in blocks of this size.
 BLOCK_BYTES = 64 * 1024 * 1024
+_LISTED_AT_ONCE = 100_000
 
 _SCHEMA = "file_name string, line_count bigint, byte_size bigint, sha256 string"
 
@@ -42,18 +45,27 @@ def hash_files(spark: SparkSession, folder: str, pattern: str = "*", block_bytes
             F.sha2("content", 256).alias("sha256"),
         )
     )
-    if hashed.count() == len(files._jdf.inputFiles()):
+    listings, count = [], 0
+    uris = filesystem.matching_files(spark, folder, pattern)
+    while some := list(islice(uris, _LISTED_AT_ONCE)):
+        names = [unquote(urlparse(uri).path)[len(root) + 1 :] for uri in some]
+        listings.append(spark.createDataFrame(pa.table({"uri": some, "file_name": names})))
+        count += len(some)
+    if hashed.count() == count:
         return hashed
-    # What remains are the large files, and the empty ones, which Spark lists but doesn't read.
-    uris = files.inputFiles()
-    listed = pa.table({"uri": uris, "file_name": [unquote(urlparse(uri).path)[len(root) + 1 :] for uri in uris]})
-    rest = spark.createDataFrame(listed).join(hashed, "file_name", "left_anti").repartition(shuffle_partitions(spark))
+    # What remains are the large files, and those that Spark skips: empty ones, and names with a leading _ or dot.
+    rest = stack(listings).join(hashed, "file_name", "left_anti").repartition(shuffle_partitions(spark))
     return hashed.unionByName(checkpointed(rest.mapInArrow(ship_with_tasks(_hash_as_streams), _SCHEMA)))
 
 
 def write_manifest(files: DataFrame, path: str) -> None:
-    """Write JSON lines of `{file name: hash}`, so that neither side needs to hold the whole list."""
-    files.select(F.to_json(F.create_map("file_name", "sha256"))).write.mode("overwrite").text(path)
+    """Write JSON lines of `{"files": {file name: hash}}`, so that neither side needs to hold the whole list."""
+    files.select(F.create_map("file_name", "sha256").alias("files")).write.json(path, mode="overwrite")
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` and `sha256` of every file in a manifest."""
+    return spark.read.json(path, "files map<string, string>").select(F.explode("files").alias("file_name", "sha256"))
 
 
 def _hash_as_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

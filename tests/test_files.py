@@ -12,14 +12,15 @@ from starledger.model import LANDING, LEDGER, REGIONS
 from starledger.sources.csv_export import read_csv
 from starledger.sources.csv_load import (
     csv_load_inferred,
+    import_csv_folder,
     inferred_rows,
     load_landed_files,
     read_numbered_lines,
 )
-from starledger.sources.manifest import hash_files, record_manifest
+from starledger.sources.manifest import hash_files, read_manifest, record_manifest
 from tests import by_hand
 from tests.rows import entry
-from tests.support import assert_same_rows, data_folder, json_lines, keyed, session_settings, values
+from tests.support import assert_same_rows, data_folder, keyed, session_settings, values
 
 SOUND_LINES = [
     'CF1,202401,2024-01-18,1,Inflow,fees,"门店, ""线上""",1.5,1.50, padded \r',
@@ -27,8 +28,12 @@ SOUND_LINES = [
     "#CF3,9223372036854775807,,2.0,,,,999999999999.99,,",
     ",,,,,,,,,",
     *["CF4,,,,,,,,,"] * 2,
+    "\ufffeCFG,,,,,,,,,cut\uffff\ufdd0off",
 ]
 MALFORMED_LINES = {
+    " ": "1 fields",
+    "\t": "1 fields",
+    "  \r": "1 fields",
     "CF5,202401": "2 fields",
     "CF6,,,,,,,,,,": "11 fields",
     "CF7,n/a,,,,,,,,": "date_key is no bigint",
@@ -83,6 +88,22 @@ def test_a_real_file_is_offered_in_its_inferred_types(spark, tmp_path):
     ]
 
 
+def test_a_folder_is_imported_cell_by_cell(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a b+.csv").write_bytes(b'"x,y",z\r\n -1.50 ,2024-02-29\r\n\r\n \n1e3,"2025-02-30"\n, \n')
+    (tmp_path / "in" / "b.csv").write_text("other\n7\n")
+    assert values(import_csv_folder(spark, tmp_path / "in", tmp_path / "out")) == [
+        ("a b+.csv", 2, 1, "x,y", -1.5, None, None),
+        ("a b+.csv", 2, 2, "z", None, datetime.date(2024, 2, 29), None),
+        ("a b+.csv", 5, 1, "x,y", None, None, "1e3"),
+        ("a b+.csv", 5, 2, "z", None, None, "2025-02-30"),
+        ("a b+.csv", 6, 1, "x,y", None, None, None),
+        ("a b+.csv", 6, 2, "z", None, None, " "),
+        ("b.csv", 2, 1, "other", 7, None, None),
+    ]
+    assert values(Star(spark, tmp_path / "out").as_stored("rejected_lines")) == [("a b+.csv", 4, " ")]
+
+
 def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, make_star, tmp_path):
     texts = ["a,b", '"', 'say ""hi""', "two\nlines", "cr\r\nlf", " outer ", "back\\slash", "#", "西部 📦", None]
     star = make_star(fact_cashflow=[entry(text or "CF1", control_source=text) for text in texts] * 2)
@@ -95,7 +116,7 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, make_
         file.read_bytes().startswith(b"region_key,region_name,region_tier\n")
         for file in tables.glob(f"{REGIONS.name}/*.csv")
     )
-    manifest = {name: digest for line in json_lines(tmp_path / "manifest.json") for name, digest in line.items()}
+    manifest = keyed(read_manifest(spark, str(tmp_path / "manifest.json")), "file_name", "sha256")
     assert manifest == {
         str(file.relative_to(tables)): hashlib.sha256(file.read_bytes()).hexdigest() for file in tables.glob("*/*.csv")
     }
@@ -105,6 +126,7 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, make_
 def test_files_are_hashed_as_they_are(spark, tmp_path, block_bytes):
     folder = tmp_path / "a b+é"
     files = {"one.csv": b"h\r\n\n\xff\xfe\nno line feed", "sub/100% 表.csv": "表\n".encode() * 5, "empty.csv": b""}
+    files |= {"_c.csv": b"1\n", ".d.csv": b"2\n", "_old/e.csv": b"3\n"}
     for name, content in {**files, "notes.txt": b"not asked for"}.items():
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(content)

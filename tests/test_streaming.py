@@ -106,10 +106,12 @@ def test_ledger_files(spark, make_star, tmp_path):
         )
 
     # The lines without an id and with too few fields are made up to be rejected.
-    assert deliver_file("a.csv", "CF1,,,,,,薪酬,5,,", ",,,,,,,5,,") == [("CF1", 5)]
+    assert deliver_file("a.csv", "CF1,,,,,,薪酬,5,,", ",,,,,,,5,,", "", " \t", "\ufffex") == [("CF1", 5)]
     forget_last_commit(tmp_path / "output" / "fact_cashflow.parquet")
     assert deliver_file("b.csv", 'CF1,,,,,,"薪酬", 5.00,,\r', "CF1,,,,,,薪酬,6,,", "CF2,5") == [("CF1", 5), ("CF1", 6)]
     assert values(Star(spark, tmp_path / "output" / "rejected").as_stored(LEDGER.name)) == [
+        ("a.csv", " \t", "1 fields"),
         ("a.csv", ",,,,,,,5,,", "no cashflow_id"),
+        ("a.csv", "\ufffex", "1 fields"),
         ("b.csv", "CF2,5", "2 fields"),
     ]
