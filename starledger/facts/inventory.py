@@ -14,7 +14,7 @@ from starledger.operators.joins import repeat_for_each, stack
 from starledger.operators.revisions import current_orders
 from starledger.operators.stock import roll_forward
 from starledger.plans.supply import clean_plan, warehouse_space
-from starledger.sources.tables import store_declared
+from starledger.sources.tables import write_table
 from starledger.sources.workspace import checkpointed
 from starledger.star import Source, Star
 
@@ -23,11 +23,14 @@ COVER_WITHOUT_DEMAND = 90
 
 
 def build_inventory_fact(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the inventory fact by month, from entered orders and the supply plan, and return its stock columns."""
+    """Write the inventory fact by month, from entered orders and the supply plan, and return its stock columns.
+
+    Value and cover are stored as wide as they are returned, so that none is lost. Read them with `Star.as_stored`.
+    """
     star = Star.open(spark, source)
     orders = current_orders(star[INTAKE], "order_date", "product_key", "ordered_qty").where(F.col("ordered_qty") > 0)
     fact = checkpointed(inventory_rows(star, orders, production_rows(clean_plan(star)), warehouse_space(star)))
-    store_declared(fact, star.output_folder("inventory-fact", output), INVENTORY)
+    write_table(fact, star.output_folder("inventory-fact", output), INVENTORY.name, INVENTORY.month)
     return fact.drop("warehouse_capacity_qty")
 
 

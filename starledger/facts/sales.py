@@ -15,7 +15,7 @@ from starledger.functions.periods import month_key
 from starledger.functions.rules import first_broken_rule
 from starledger.model import CHANNELS, INTAKE, ORDERS, Table
 from starledger.operators.revisions import ACCEPTANCE_RULES, current_orders
-from starledger.sources.tables import store_declared, write_table
+from starledger.sources.tables import write_table
 from starledger.sources.workspace import checkpointed
 from starledger.star import Source, Star
 
@@ -30,14 +30,16 @@ _AMOUNTS = ("unit_price", "gross_sales", "discount_amount", "net_sales", "cogs",
 
 
 def build_sales_fact(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the sales fact by order month, set refused orders aside with a reason, and return the derived columns."""
+    """Write the sales fact by order month, set refused orders aside with a reason, and return the derived columns.
+
+    Amounts are stored as wide as they are returned, so that none is lost. Read them with `Star.as_stored`.
+    """
     star = Star.open(spark, source)
     folder = star.output_folder("sales-fact", output)
     accepted, refused = screen_orders(star, CHANNELS)
     fact = sales_rows(star, accepted)
-    run_together(
-        spark, [partial(store_declared, fact, folder, ORDERS), partial(write_table, refused, folder, REFUSED_ORDERS)]
-    )
+    write_fact = partial(write_table, fact, folder, ORDERS.name, ORDERS.month)
+    run_together(spark, [write_fact, partial(write_table, refused, folder, REFUSED_ORDERS)])
     return fact.select(
         "order_id",
         *ORDERS.dimensions.values(),

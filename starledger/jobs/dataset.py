@@ -36,10 +36,12 @@ from starledger.quality.outcome import conclude, failed_checks
 from starledger.reports.kpis import MART_TOTALS, MONTHLY_MART, QUARTERLY_MART, monthly_mart, quarterly_mart
 from starledger.reports.totals import closing_cash, monthly_totals, sum_by_quarter
 from starledger.sources.csv_export import export_tables, exported_path, read_csv
-from starledger.sources.tables import store_declared, store_table, write_table
+from starledger.sources.tables import split_oversized, store_declared, store_table, write_table
 from starledger.sources.workspace import checkpointed, output_folder
 from starledger.star import Source, Star
 
+OVERSIZED_AMOUNTS = "oversized_amounts"
+
 
 def dataset_build(
     spark: SparkSession, source: Source, output: str | None = None, months: int = CALENDAR_MONTHS, strict: bool = False
@@ -49,6 +51,9 @@ def dataset_build(
     `output` becomes a source for all reports and checks, and also holds both KPI marts and the refused orders.
     `export/` has the star and the marts as CSV with their hashes, and `quality/` the report and the findings. Every
     run replaces all of them. With `strict`, failed checks raise `ChecksFailed` once everything is written.
+
+    A derived amount that is too large for the star's column goes to `oversized_amounts` with its row's key, and fails
+    the check `amounts_fit_columns`.
     """
     inputs = Star.open(spark, source)
     folder = inputs.output_folder("dataset", output)
@@ -62,7 +67,9 @@ def dataset_build(
         export_tables(spark, tables, f"{folder}/export")
         return _quarter_summary(totals)
 
-    summary, checks = run_together(spark, [publish, partial(write_quality_report, star, f"{folder}/quality", months)])
+    breaches = {"amounts_fit_columns": star.as_stored(OVERSIZED_AMOUNTS)}
+    report = partial(write_quality_report, star, f"{folder}/quality", months, breaches)
+    summary, checks = run_together(spark, [publish, report])
     return conclude(summary, failed_checks(checks), strict)
 
 
@@ -74,12 +81,20 @@ def write_star(inputs: Star, folder: str) -> Star:
     """
     spark = inputs.spark
     inputs = inputs.replace(supply_plan=inputs.known(inputs[SUPPLY_PLAN], CALENDAR, PRODUCTS))
-    written = {}
+    written, oversized = {}, []
 
     def store(table: Table, rows: DataFrame) -> DataFrame:
         written[table.name] = store_declared(rows, folder, table)
         return written[table.name]
 
+    def narrowed(table: Table, rows: DataFrame) -> DataFrame:
+        fitting, too_large = split_oversized(rows, table)
+        oversized.append(too_large)
+        return fitting
+
+    def set_aside() -> None:
+        written[OVERSIZED_AMOUNTS] = store_table(stack(oversized), folder, OVERSIZED_AMOUNTS)
+
     (orders, refused), space, production, *_ = run_together(
         spark,
         [
@@ -91,12 +106,12 @@ def write_star(inputs: Star, folder: str) -> Star:
     )
 
     def stock_and_sales() -> None:
-        stock = store(INVENTORY, inventory_rows(inputs, orders, production, space))
+        stock = store(INVENTORY, narrowed(INVENTORY, inventory_rows(inputs, orders, production, space)))
         supply = stock.select("month_key", "product_key", "shipped_qty").toDF(ORDERS.month, "product_key", "supply_qty")
         filled = fill_in_turn(orders, supply, by=[ORDERS.month, "product_key"], queue=["order_date", "order_id"])
         shipped_date = F.when(F.col("allocated_qty") > 0, F.date_add("order_date", "promise_days"))
         shipped = filled.withColumns({"shipped_qty": F.col("allocated_qty"), "shipped_date": shipped_date})
-        store(ORDERS, sales_rows(inputs, shipped))
+        run_together(spark, [partial(store, ORDERS, narrowed(ORDERS, sales_rows(inputs, shipped))), set_aside])
 
     def ledger() -> None:
         controls = cash_controls(inputs).fillna(UNMAPPED, "flow_category")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starledger.functions.labels import mapped
 from starledger.model import Table
 
 
@@ -53,13 +55,23 @@ def store_table(rows: DataFrame, folder: str, name: str, month: str | None = Non
 
 
 def store_declared(rows: DataFrame, folder: str, table: Table, *extra: str) -> DataFrame:
-    """Store rows as a table of the model: in its columns and types, followed by the `extra` ones, and by month.
+    """Store rows as a table of the model: in its columns and types, followed by the `extra` ones, and by month."""
+    typed = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
+    return store_table(rows.selectExpr(*typed, *extra), folder, table.name, table.month)
+
 
-    One absurd input must not end a whole build, so a derived amount that is too large for its column is stored
-    as null. The check of required fields reports it, and the warehouse rejects its row.
+def split_oversized(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """Rows with wide amounts in the table's own types, and each amount that is too large for them, with its key.
+
+    Such an amount leaves a null behind, so whoever stores the rows must store the amounts too, and say so.
     """
-    typed = [f"TRY_CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
-    return store_table(rows.selectExpr(*typed, *extra), folder, table.name, table.month)
+    wide = [name for name, found in rows.dtypes if found.startswith("decimal") and found != table.columns[name]]
+    narrowed = {name: F.col(name).try_cast(table.columns[name]) for name in wide}
+    lost = [F.when(F.isnull(value), F.col(name)).alias(name) for name, value in narrowed.items()]
+    amounts = rows.select(F.lit(table.name).alias("table_name"), F.to_json(F.struct(*table.key)).alias("key"), *lost)
+    oversized = amounts.unpivot(["table_name", "key"], wide, "column_name", "value").where(F.isnotnull("value"))
+    reason = mapped("column_name", {name: f"too large for {table.columns[name]}" for name in wide})
+    return rows.withColumns(narrowed), oversized.withColumn("reason", reason)
 
 
 def write_json_document(document: DataFrame, path: str) -> None:

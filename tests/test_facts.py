@@ -39,10 +39,14 @@ def test_sales_fact_is_written_whole_and_refusals_say_why(spark, make_star, tmp_
     }
 
 
-def test_an_absurd_order_does_not_end_the_build(spark, make_star, tmp_path):
-    star = make_star(order_intake=[message(ordered_qty=10**12)])
+def test_amounts_beyond_the_stars_columns_are_stored_exactly(spark, make_star, tmp_path):
+    huge = {"planned_units": 10**12, "capacity_units": 10**12}
+    star = make_star(order_intake=[message(ordered_qty=10**12)], supply_plan=[planned(202412, 2, **huge)])
     assert values(build_sales_fact(spark, star, tmp_path), "cogs") == [60 * 10**12]
-    assert values(Star(spark, tmp_path)[ORDERS], "net_sales", "cogs") == [(1000, None)]
+    build_inventory_fact(spark, star, tmp_path)
+    written = Star(spark, tmp_path)
+    assert values(written.as_stored(ORDERS.name), "net_sales", "cogs") == [(1000, 60 * 10**12)]
+    assert max(values(written.as_stored(INVENTORY.name), "inventory_value")) == 120 * 10**12
 
 
 def test_production_yield_and_overtime(spark, make_star):
@@ -82,7 +86,7 @@ def test_stock_cover_and_status_over_the_whole_calendar(spark, make_star, tmp_pa
         (202405, 51, Decimal("3.3"), "Low"),
         (202406, 0, 0, "Stockout"),
     ]
-    assert Star(spark, tmp_path)[INVENTORY].dropna().count() == 36
+    assert Star(spark, tmp_path).as_stored(INVENTORY.name).dropna().count() == 36
 
 
 def test_receipts_follow_sales_and_other_cash_follows_the_phasing(spark, make_star, tmp_path):
