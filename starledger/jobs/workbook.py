@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.concurrency import run_together
+from starledger.functions.labels import THRESHOLDS
 from starledger.model import CONTROLS, INVENTORY, ORDERS, PRODUCTION, STAR_TABLES
-from starledger.plans.scenarios import SCENARIOS, scenario_projection
+from starledger.plans.scenarios import ADDED_CAPACITY, SCENARIOS, STOCK_RATE, scenario_projection
 from starledger.quality.acceptance import workbook_checks
 from starledger.quality.constraints import BALANCE_DIFF
 from starledger.reports.cash import cash_by_quarter, cash_use_summary
@@ -30,10 +32,14 @@ def workbook_refresh(
     output: str | None = None,
     focus_quarter: int = FOCUS_QUARTER,
     scenario: str = "Base",
+    added_capacity: int = ADDED_CAPACITY,
+    cash_floor: int = THRESHOLDS.cash_floor,
+    stock_rate: Decimal = STOCK_RATE,
 ) -> DataFrame:
     """Write one table per sheet, and return the executive sheet's monthly trend as written.
 
-    The focus quarter applies to the executive cards and the stock alerts.
+    The focus quarter applies to the executive cards and the stock alerts. The scenario is judged with the monthly
+    capacity that can be added, the cash floor, and the share of extra sales that is tied up in stock.
     """
     chosen = [case for case in SCENARIOS if case.name == scenario]
     if not chosen:
@@ -49,7 +55,7 @@ def workbook_refresh(
         "checks": lambda: workbook_checks(spark, star),
         "stock_alerts": lambda: inventory_alerts(spark, star).where(F.col("quarter_seq") == focus_quarter),
         "executive_cards": lambda: executive_cards(spark, star, focus_quarter),
-        "scenario_results": lambda: scenario_projection(spark, star, chosen),
+        "scenario_results": lambda: scenario_projection(spark, star, chosen, added_capacity, cash_floor, stock_rate),
         "sku_summary": lambda: sku_summary(spark, star),
         "channel_summary": lambda: channel_summary(spark, star),
         "region_summary": lambda: region_summary(spark, star),

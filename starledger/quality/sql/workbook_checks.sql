@@ -19,6 +19,9 @@ WITH sold AS (
     UNION ALL SELECT 'unmapped_products', count(*), 0 FROM sold WHERE sku IS NULL
     UNION ALL SELECT 'inventory_balance', count(*), 0 FROM fact_inventory
               WHERE (beginning_inventory_qty + production_receipts_qty - shipped_qty = ending_inventory_qty) IS NOT TRUE
+    UNION ALL SELECT 'quarters_with_cash_balance', count(DISTINCT closing.quarter_seq), count(DISTINCT d.quarter_seq)
+              FROM dim_date d
+              LEFT JOIN control_totals closing ON closing.quarter_seq = d.quarter_seq AND control_kind = 'closing'
 )
 SELECT check_name, coalesce(actual, 0) AS actual_value, coalesce(expected, 0) AS expected_value,
        if(actual_value = expected_value, 'PASS', 'FAIL') AS status

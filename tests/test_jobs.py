@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starledger import Star
 from starledger.concurrency import run_together
+from starledger.jobs.catalog import publish_catalog
 from starledger.jobs.dataset import dataset_build
 from starledger.jobs.model_import import import_model
 from starledger.jobs.warehouse import VIEWS, warehouse_load
@@ -16,16 +17,18 @@ from starledger.reports.executive import monthly_trend
 from starledger.sources.jdbc import Database
 from starledger.sources.tables import SchemaMismatch, store_declared
 from tests.rows import SOUND_FACTS, controls, entry, message, order, planned, snapshot
-from tests.support import assert_matches_sql, data_folder, json_lines, keyed, statement_of, values
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, json_lines, keyed, statement_of, values
 
 
 def test_a_build_writes_everything_before_it_fails_and_a_rerun_replaces_it_all(spark, make_star, tmp_path):
     books = controls((1, "sales", "L", 3000), (1, "cash", "sales_receipts", 3000), (1, "closing", None, 3000))
     inputs = {"supply_plan": [planned(planned_units=15), planned(product=99)], "control_totals": books}
-    with pytest.raises(ChecksFailed, match="sales_total"):
-        dataset_build(
-            spark, make_star(order_intake=[message("OLD", day="2024-09-01")], **inputs), tmp_path, strict=True
-        )
+    costly = message("OLD", day="2024-09-01", ordered_qty=1, net_sales=2 * 10**10)
+    with pytest.raises(ChecksFailed, match="amounts_fit_columns.*sales_total"):
+        dataset_build(spark, make_star(order_intake=[costly], **inputs), tmp_path, strict=True)
+    assert values(Star(spark, tmp_path).as_stored("oversized_amounts")) == [
+        (ORDERS.name, '{"order_id":"OLD"}', "unit_price", 2 * 10**10, "too large for decimal(12,2)")
+    ]
     assert json_lines(tmp_path / "quality" / "quality_report.json")[0]["overall_status"] == "FAIL"
 
     intake = [message("B"), message("A", shipped_qty=1), message("C", day="2024-02-01"), message("STRAY", region_key=9)]
@@ -41,7 +44,7 @@ def test_a_build_writes_everything_before_it_fails_and_a_rerun_replaces_it_all(s
     assert all(sorted(built.as_stored(table.name).columns) == sorted(table.columns) for table in STAR_TABLES)
     assert values(built.as_stored("refused_orders"), "order_id", "reason") == [("STRAY", "not_in_dim_region")]
     exported = tmp_path / "export" / "tables"
-    listed = {name for line in json_lines(tmp_path / "export" / "manifest.json") for name in line}
+    listed = {name for line in json_lines(tmp_path / "export" / "manifest.json") for name in line["files"]}
     assert listed == {str(file.relative_to(exported)) for file in exported.glob("*/*.csv")}
     assert len({name.partition("/")[0] for name in listed}) == 10
     assert json_lines(tmp_path / "quality" / "findings.json")[0]["fill_rate"] == 0.5
@@ -74,6 +77,22 @@ def test_the_warehouse_accounts_for_every_row_and_publishes_its_views(spark, mak
     ) == [(1000, 1000)]
 
 
+def test_published_views_equal_the_reports_and_follow_their_tables_in_another_session(spark, make_star, tmp_path):
+    publish_catalog(spark, make_star(fact_sales_order=[order("OLD")]), "published", tmp_path / "a b'c")
+    star = Star(spark, data_folder("sf0.001"))
+    publish_catalog(spark, star, "published", tmp_path / "a b'c")
+    analyst = spark.newSession()
+
+    def compare(name: str) -> None:
+        view, report = analyst.table(f"published.{name}"), VIEWS[name](spark, star)
+        assert view.dtypes == report.dtypes
+        assert_same_rows(view.collect(), report.collect())
+
+    run_together(spark, [partial(compare, name) for name in VIEWS])
+    analyst.sql("INSERT INTO published.fact_cashflow (date_key, flow_category) VALUES (202401, 'new')")
+    assert analyst.table("published.vw_cashflow_analysis").where("flow_category = 'new'").count() == 1
+
+
 def test_tables_that_are_stored_by_month_load_into_the_warehouse(spark, make_star, tmp_path):
     star = make_star(fact_sales_order=[order()])
     run_together(spark, [partial(store_declared, star[table], str(tmp_path), table) for table in STAR_TABLES])
@@ -91,13 +110,14 @@ def test_a_wrong_schema_stops_the_load_before_anything_is_written(spark, make_st
 
 def test_the_workbook_writes_every_sheet_for_its_quarter_and_scenario(spark, tmp_path):
     folder = data_folder("sf0.001")
-    trend = workbook_refresh(spark, folder, tmp_path, focus_quarter=9, scenario="Stress")
+    trend = workbook_refresh(spark, folder, tmp_path, focus_quarter=9, scenario="Stress", added_capacity=10**9)
     assert_matches_sql(trend, statement_of(monthly_trend), folder)
     sheets = Star(spark, tmp_path)
     assert len(list(tmp_path.glob("*.parquet/_SUCCESS"))) == 13
     assert values(sheets.as_stored("order_details"), *ORDERS.columns) == values(Star(spark, folder)[ORDERS])
     assert set(values(sheets.as_stored("stock_alerts"), "quarter_seq")) == {9}
     assert set(values(sheets.as_stored("scenario_results"), "scenario")) == {"Stress"}
+    assert min(values(sheets.as_stored("scenario_results"), "monthly_capacity")) >= 10**9
     with pytest.raises(ValueError, match="Unknown scenario"):
         workbook_refresh(spark, folder, scenario="Boom")
 

@@ -51,6 +51,11 @@ def test_sound_tables_pass_everything(spark, sound_plus):
         assert all("PASS" in tuple(row) and "FAIL" not in tuple(row) for row in rows), check
 
 
+def test_the_workbook_wants_a_cash_balance_for_every_quarter(spark, make_star):
+    star = make_star(**{**SOUND_FACTS, CONTROLS.name: SOUND_FACTS[CONTROLS.name][:-1]})
+    assert failures(acceptance.workbook_checks(spark, star)) == [("quarters_with_cash_balance", 3, 4, "FAIL")]
+
+
 def test_repeats_are_told_from_conflicts(spark, sound_plus):
     star = sound_plus(fact_sales_order=[order("SO1"), order("SO2"), order("so1")])
     result = constraints.check_unique_keys(spark, star)
