@@ -1,8 +1,8 @@
 """The data model: declared columns, keys and relationships of every table.
 
 Four dimensions and four facts form the star. Filters travel one way only, from a dimension to the
-facts that point at it. Four more tables feed the star: the books' control totals, the messages of
-order entry, the planners' supply plan and the lines of landed CSV files.
+facts that point at it. Five more tables lie around the star: the books' control totals, the messages of
+order entry, the planners' supply plan, the lines of landed CSV files and the customers' payments.
 """
 
 from __future__ import annotations
@@ -237,10 +237,16 @@ LANDING = Table(
     columns={"file_name": "string", "line_no": "bigint", "target_table": "string", "line_text": "string"},
 )
 
+PAYMENTS = Table(
+    "customer_payments",
+    key=("payment_id",),
+    columns={"payment_id": "bigint", "order_id": "string", "paid_date": "date", "amount": "decimal(14,2)"},
+)
+
 DIMENSIONS = (CALENDAR, PRODUCTS, CHANNELS, REGIONS)
 FACTS = (ORDERS, PRODUCTION, INVENTORY, LEDGER)
 STAR_TABLES = DIMENSIONS + FACTS
-TABLES = {table.name: table for table in (*STAR_TABLES, CONTROLS, INTAKE, SUPPLY_PLAN, LANDING)}
+TABLES = {table.name: table for table in (*STAR_TABLES, CONTROLS, INTAKE, SUPPLY_PLAN, LANDING, PAYMENTS)}
 
 # The longest text, in code points, that each text column of the star may hold.
 TEXT_LIMITS = {

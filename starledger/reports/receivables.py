@@ -8,13 +8,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.numbers import money, or_zero, ratio
-from starledger.model import CALENDAR, CHANNELS, ORDERS
+from starledger.functions.numbers import money, not_negative, or_zero, ratio
+from starledger.model import CALENDAR, CHANNELS, ORDERS, PAYMENTS, REGIONS
 from starledger.operators.ordering import sum_through
 from starledger.star import Source, Star
 
 # The last day of each age band but the oldest.
 AGE_LIMITS = (7, 14, 21)
+# What a payment must state to be applied.
+PAYMENT_FIELDS = ("order_id", "paid_date", "amount")
 
 
 def receipts_due_by_week(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,6 +80,55 @@ def receivables_ageing(spark: SparkSession, source: Source, age_limits: Sequence
     )
 
 
+def distributor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Each distributor's sales, punctuality and collections per quarter and region.
+
+    An order counts once, in its lowest version, and its payments count in the order's quarter whenever they came.
+    Collection days run from shipment and are weighted by the positive payments; paying ahead counts as 0 days.
+    """
+    star = Star.open(spark, source)
+    sold = star.label(star.known(star[ORDERS].where("net_sales > 0"), REGIONS), "quarter_seq", "channel_type")
+    version = F.expr(
+        "struct(net_sales, isnull(shipped_date), shipped_date, order_date_key, channel_key, region_key,"
+        " isnull(on_time_flag), on_time_flag, quarter_seq)"
+    )
+    lowest = sold.where("channel_type = 'Distributor'").groupBy("order_id").agg(F.min(version).alias("version"))
+    market = ["quarter_seq", "channel_key", "region_key"]
+    timed = F.when(F.isnotnull("shipped_date"), F.col("received"))
+    return (
+        lowest.select("order_id", "version.*")
+        .join(daily_payments(star.once(PAYMENTS)), "order_id", "left")
+        .groupBy("order_id", *market, "net_sales", "on_time_flag")
+        .agg(
+            or_zero(F.sum("amount")).alias("collected"),
+            F.sum(timed).alias("timed"),
+            F.sum(timed * not_negative(F.datediff("paid_date", "shipped_date"))).alias("amount_days"),
+        )
+        .groupBy(*market)
+        .agg(
+            F.count("*").alias("order_lines"),
+            money(F.sum("net_sales")).alias("net_sales"),
+            F.avg(or_zero("on_time_flag")).alias("on_time_order_rate"),
+            money(F.sum("collected")).alias("collected_amount"),
+            ratio(F.sum("collected"), F.sum("net_sales")).alias("collection_rate"),
+            ratio(F.sum("amount_days"), F.sum("timed")).alias("collection_days"),
+        )
+    )
+
+
+def daily_payments(payments: DataFrame) -> DataFrame:
+    """Complete payments per order and day: their number, their `amount`, and what was `received` before refunds."""
+    return (
+        payments.dropna(subset=PAYMENT_FIELDS)
+        .groupBy("order_id", "paid_date")
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("amount").alias("amount"),
+            F.sum(not_negative("amount")).alias("received"),
+        )
+    )
+
+
 def _billings(star: Star) -> DataFrame:
     """The amount billed per channel, billing day and due day."""
     shipped = star[ORDERS].where(

@@ -19,6 +19,7 @@ NEVER_NULL = {
     "fact_cashflow": {"cashflow_id"},
     "order_intake": {"order_id", "revision", "received_at", "order_date"},
     "supply_plan": {"month_key", "product_key", "plant_key"},
+    "customer_payments": {"payment_id"},
 }
 NEVER_REPEATED = {"dim_product", "control_totals", "orders"}
 
