@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,37 +40,51 @@ class Bpe:
         definition = spark.sparkContext.broadcast(vocabulary_file(path, "word_bpe_49k.json"))
         self._codec = once_per_task(lambda: Codec(definition.value))
 
-    def encode(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), leaf_chars: int = LEAF_CHARS) -> DataFrame:
+    def encode(
+        self,
+        docs: DataFrame,
+        keep: Sequence[str] = ("doc_id",),
+        leaf_chars: int = LEAF_CHARS,
+        packed: bool = False,
+        round_trip: bool = False,
+    ) -> DataFrame:
         """The columns to `keep`, and the `token_ids` of `text`, without added special tokens, truncation or padding.
 
+        The ids are an array or, if `packed`, little-endian unsigned 32-bit integers in one binary value. `round_trip`
+        adds their `decoded_text`, which spares the second Python worker that `decode` would need.
+
         Every row gives one row, repeated ones and those with null keys too. Null and empty texts give no ids.
         Other columns are ignored.
         """
         codec = self._codec
         docs = docs.select(F.struct(*keep).alias("kept"), "text")
         is_long = or_zero(F.length("text")) > leaf_chars
+        added = f"token_ids {'binary' if packed else 'array<int>'}{', decoded_text string' if round_trip else ''}"
 
-        def encoded(rows: DataFrame, keep_text: bool) -> DataFrame:
-            return map_texts(rows, "text", lambda texts: [codec().encode(texts)], "token_ids array<int>", keep_text)
+        def results(ids: pa.Array) -> dict[str, pa.Array]:
+            decoded = {"decoded_text": codec().decode(ids)} if round_trip else {}
+            return {"token_ids": _packed(ids) if packed else ids, **decoded}
 
         def halved(texts: pa.Array) -> list[pa.Array]:
             return [pa.array([leaves_of(text, leaf_chars) for text in texts.to_pylist()], pa.list_(pa.string()))]
 
         def concatenated(leaves: pa.Table) -> pa.Table:
             leaves = leaves.sort_by("leaf")
-            parts = map(Encoded, leaves["text"].to_pylist(), leaves["token_ids"].to_numpy())
+            parts = map(Encoded, leaves["text"].to_pylist(), leaves["ids"].to_numpy())
             ids = pa.array([concatenate(list(parts), codec().encode_one).ids], _IDS)
-            return pa.table({"kept": leaves["kept"][:1], "token_ids": ids, "rows": leaves["rows"][:1]})
+            return pa.table({"kept": leaves["kept"][:1], **results(ids), "rows": leaves["rows"][:1]})
 
         long = docs.where(is_long).withColumn("digest", F.xxhash64("text"))
         cut = map_texts(long, "text", halved, "leaves array<string>")
         leaves = cut.select("kept", "digest", F.posexplode("leaves").alias("leaf", "text"))
         # This shuffle spreads each text's leaves over the cluster, and lets repeated rows be encoded once.
         spread = leaves.groupBy(*leaves.columns).agg(F.count("*").alias("rows"))
-        schema = f"{docs.select('kept').schema.toDDL()}, token_ids array<int>, rows long"
-        whole = encoded(spread, keep_text=True).groupBy("kept", "digest").applyInArrow(concatenated, schema)
+        encoded = map_texts(spread, "text", lambda texts: [codec().encode(texts)], "ids array<int>", keep_text=True)
+        schema = f"{docs.select('kept').schema.toDDL()}, {added}, rows long"
+        whole = encoded.groupBy("kept", "digest").applyInArrow(concatenated, schema)
         repeated = whole.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
-        return encoded(docs.where(~is_long), keep_text=False).union(repeated).select("kept.*", "token_ids")
+        short = map_texts(docs.where(~is_long), "text", lambda texts: results(codec().encode(texts)).values(), added)
+        return short.union(repeated).select("kept.*", *short.columns[1:])
 
     def decode(self, token_ids: ColumnOrName) -> Column:
         """The text that the tokenizer makes of the ids, special tokens included. Null or no ids give the empty text."""
@@ -177,6 +192,11 @@ def _handover(side: np.ndarray, half: np.ndarray, window: np.ndarray) -> tuple[i
     return (len(side) - undisturbed, disturbed) if _common_start(half, window) >= disturbed + _AGREEING_TOKENS else None
 
 
+def _packed(ids: pa.Array) -> pa.Array:
+    numbers = ids.values.to_numpy().astype("<u4")
+    return pa.array([numbers[start:end].tobytes() for start, end in pairwise(ids.offsets.to_pylist())], pa.binary())
+
+
 def _common_start(first: np.ndarray, second: np.ndarray) -> int:
     length = min(len(first), len(second))
     return int(np.append(first[:length] != second[:length], True).argmax())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 from typing import TypeVar
@@ -57,7 +57,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
 
 
 def map_texts(
-    rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], added: str, keep_text: bool = False
+    rows: DataFrame, column: str, compute: Callable[[pa.Array], Iterable], added: str, keep_text: bool = False
 ) -> DataFrame:
     """Add the columns that `compute` makes of a text column, in which null counts as empty.
 

@@ -33,4 +33,5 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
 
 def test_no_documents_pass_through_every_stage(spark):
     tokens = corpus_pipeline.run(spark, Star(spark, documents=frame(spark, DOCUMENTS, [])))
-    assert tokens.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"] and tokens.isEmpty()
+    assert tokens.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens", "decoded_sha256"]
+    assert tokens.isEmpty()
