@@ -41,9 +41,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, repeated ones too, as `doc_id`, `lang`, `source`, `token_ids` and `n_tokens`. Null has no tokens."""
-    tokens = Bpe(spark).encode(docs, keep=("doc_id", "lang", "source"))
-    return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Every row, repeated ones too, with its `token_ids`, their number, and the SHA-256 of what they decode to.
+
+    Only `doc_id`, `lang` and `source` are carried along. A null text has no tokens.
+    """
+    kept = ("doc_id", "lang", "source")
+    tokens = Bpe(spark).encode(docs, kept, round_trip=True)
+    n_tokens, digest = F.size("token_ids").cast("long"), F.sha2("decoded_text", 256)
+    return tokens.select(*kept, "token_ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256"))
 
 
 STAGES = [
