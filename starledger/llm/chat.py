@@ -3,16 +3,23 @@
 A chat service often logs the whole history again with every request, so one conversation turns up as many growing
 snapshots. A rolling hash over each conversation's turns names all its prefixes. A conversation whose last hash is
 among the proper prefixes of any other is a snapshot, and an anti-join drops it before anything is rendered.
+
+No task holds a conversation whole, as a runaway bot or a default id can gather any number of turns.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.operators.ordering import sum_before
+from starledger.operators.joins import lookup
+from starledger.operators.ordering import sum_before, with_running_sums
+
+TURNS_PER_PART = 10_000
+# What orders a conversation's turns, and tells them apart.
+_ORDER = ["is_unnumbered", "turn", "role", "digest"]
 
 
 class ChatTemplate(NamedTuple):
@@ -25,26 +32,29 @@ class ChatTemplate(NamedTuple):
     trained_role: str = "assistant"
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Render the `maximal_conversations` as `conv_id`, `n_turns`, `n_copies`, `text`, `trained_spans` and `has_marker`.
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """The `maximal_conversations` with `part`, their rendered `text`, its `trained_spans` and `has_marker`.
 
+    A conversation is one row, part 0, unless it has more than `turns_per_part` turns and goes on in further parts.
     A span is the `start` and `end`, in code points from 0, of a trained turn's text and closing. Texts are rendered
     whole and unchanged; `has_marker` warns that one holds the template's own opening or closing.
     """
-    kept = _tidied(turns).join(maximal_conversations(turns), "conv_id").repartition("conv_id").distinct()
+    numbered, key = _numbered(turns), ["conv_id", *_ORDER]
+    kept = lookup(numbered, _maximal(numbered).drop("n_turns"), ["conv_id"])
+    kept = _tidied(turns).dropDuplicates(key).join(kept, key).withColumn("part", F.expr(f"place div {turns_per_part}"))
+
     head = F.concat(F.lit(template.opening), "role", F.lit(template.separator))
     body = F.concat("text", F.lit(template.closing))
     rendered = F.concat(head, body, F.lit(template.gap))
+    earlier = sum_before(F.length(rendered), Window.partitionBy("conv_id", "part").orderBy("place"))
     markers = F.array_remove(F.array(F.lit(template.opening), F.lit(template.closing)), "")
-    placed = kept.withColumns(
-        {
-            "start": sum_before(F.length(rendered), _in_order()) + F.length(head),
-            "has_marker": F.exists(markers, lambda marker: F.col("text").contains(marker)),
-        }
-    )
+    has_marker = F.exists(markers, lambda marker: F.col("text").contains(marker))
+    placed = kept.withColumns({"start": earlier + F.length(head), "has_marker": has_marker})
 
     span = F.struct("start", (F.col("start") + F.length(body)).alias("end"))
-    return placed.groupBy("conv_id", "n_turns", "n_copies").agg(
+    return placed.groupBy("conv_id", "n_turns", "n_copies", "part").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("start", rendered.alias("text"))))["text"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("trained_spans"),
         F.bool_or("has_marker").alias("has_marker"),
@@ -59,28 +69,32 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     with the same number go by role and by the text's digest. A repeated row counts once, a null role is `unknown`
     and a null text is empty. Rows without a `conv_id` belong to no conversation. Other columns are ignored.
     """
-    numbered = _tidied(turns).drop("text").distinct().withColumn("n_turns", F.row_number().over(_in_order()))
-    so_far = _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Each turn is hashed with its place, so the running XOR of these hashes depends on the order too.
-    halves = {
-        name: F.bit_xor(F.xxhash64(F.lit(name), "n_turns", "role", "digest")).over(so_far) for name in ("high", "low")
-    }
-    prefixes = numbered.withColumns({**halves, "is_whole": F.lead("n_turns").over(_in_order()).isNull()})
+    return _maximal(_numbered(turns))
+
+
+def _maximal(numbered: DataFrame) -> DataFrame:
+    # Each turn is hashed with its place, so the running sum of these hashes depends on the order too.
+    hashes = {name: F.xxhash64(F.lit(name), "place", "role", "digest").cast("decimal(38)") for name in ("high", "low")}
+    hashed = numbered.withColumns(hashes).select("conv_id", "place", "n_turns", *hashes)
+    before = {f"earlier_{name}": name for name in hashes}
+    summed = with_running_sums(hashed, by=["conv_id"], order=["place"], before=before)
+    prefixes = summed.withColumns({name: F.col(earlier) + F.col(name) for earlier, name in before.items()})
 
     # Both sides are reduced to distinct hashes, so an opening turn that a third of all chats share is one row.
-    prefix = ["n_turns", *halves]
-    wholes = prefixes.where("is_whole").groupBy(*prefix)
+    prefix, is_whole = ["place", *hashes], F.col("place") + 1 == F.col("n_turns")
+    wholes = prefixes.where(is_whole).groupBy(*prefix)
     wholes = wholes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where("NOT is_whole").select(*prefix).distinct()
-    return wholes.join(continued, prefix, "left_anti").select("conv_id", F.col("n_turns").cast("long"), "n_copies")
+    continued = prefixes.where(~is_whole).select(*prefix).distinct()
+    return wholes.join(continued, prefix, "left_anti").selectExpr("conv_id", "place + 1 AS n_turns", "n_copies")
 
 
-def _tidied(turns: DataFrame) -> DataFrame:
-    text = F.coalesce("text", F.lit(""))
-    role, digest = F.coalesce("role", F.lit("unknown")), F.unhex(F.sha2(text, 256))
-    known = turns.where(F.col("conv_id").isNotNull())
-    return known.select("conv_id", "turn", role.alias("role"), text.alias("text"), digest.alias("digest"))
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Each turn once and without its text, with its `place` from 0 among its conversation's `n_turns`."""
+    distinct, one = _tidied(turns).drop("text").distinct(), F.lit(1)
+    return with_running_sums(distinct, by=["conv_id"], order=_ORDER, before={"place": one}, overall={"n_turns": one})
 
 
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "digest")
+def _tidied(turns: DataFrame) -> DataFrame:
+    filled = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", "role", "text")
+    filled = filled.withColumn("is_unnumbered", F.isnull("turn")).fillna({"turn": 0, "role": "unknown", "text": ""})
+    return filled.withColumn("digest", F.unhex(F.sha2("text", 256)))

@@ -29,11 +29,19 @@ def test_spans_cover_the_trained_turns_in_code_points(spark):
     assert row.has_marker
 
 
+def test_an_endless_conversation_swallows_its_snapshots_and_is_rendered_in_parts(spark, as_on_a_cluster):
+    texts = [str(number) for number in range(900)]
+    turns = frame(spark, TURNS, [*chat(1, *texts[:899]), *chat(2, *texts), *chat(3, *texts[:5])])
+    parts = values(format_chats(turns, ChatTemplate("", ":", "", " "), turns_per_part=400), "conv_id", "part", "text")
+    assert [part[:2] for part in parts] == [(2, 0), (2, 1), (2, 2)]
+    assert "".join(text for *_, text in parts) == "".join(f"{role}:{text} " for _, _, role, text in chat(2, *texts))
+
+
 def test_nulls_ties_and_repeated_rows_have_a_fixed_place(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "tie"), (1, 0, "system", None), (1, 1, None, "who")]
     turns = with_clashing_columns(frame(spark, TURNS, [*rows, rows[1], (None, 0, "user", "nobody's")]))
     assert values(format_chats(turns, ChatTemplate("", ":", "", "|"))) == [
-        (1, 4, 1, "system:|user:tie|unknown:who|user:last|", [], False)
+        (1, 4, 1, 0, "system:|user:tie|unknown:who|user:last|", [], False)
     ]
     assert values(format_chats(frame(spark, TURNS, []))) == []
 
