@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while links.count() > links_per_task:
         merges.append(checkpointed(_leaders(links, seed=len(merges))))
         merged = _renamed(_renamed(links, "left", merges[-1]), "right", merges[-1]).where("left != right")
-        links = checkpointed(_forests(merged, links_per_task).distinct())
+        links = checkpointed(_forests(merged.distinct(), links_per_task))
 
     labels = checkpointed(_forests(links.repartition(1), links_per_task).toDF("node", "component"))
     if not merges:
@@ -57,7 +57,10 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
 
 
 def _forests(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Replace each partition's links, a bounded number at a time, by links from each node to its smallest peer."""
+    """Replace each partition's links, a bounded number at a time, by links from each node to its smallest peer.
+
+    Which links these are depends on the order of the rows, so they must be kept before they are shuffled.
+    """
 
     def forest(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         nodes, roots = smallest_reachable(*(ends.to_numpy() for ends in pa.Table.from_batches(held).columns))
