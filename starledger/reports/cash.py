@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.labels import THRESHOLDS, Thresholds, cash_risk_band
 from starledger.functions.numbers import money, or_zero, ratio
 from starledger.model import LEDGER
 from starledger.operators.joins import drill_across
-from starledger.operators.ordering import sum_through, with_running_sums
+from starledger.operators.ordering import with_running_sums
 from starledger.reports.totals import closing_cash, ledger_totals
 from starledger.star import Source, Star
 
@@ -39,11 +39,10 @@ def cashflow_analysis(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("date_key", *category)
         .agg(F.sum("amount").alias("amount"), F.sum("signed_amount").alias("signed_amount"))
     )
-    # The window sees one row per month and category. Its range frame takes in all rows of the current month.
-    balance = money(F.sum("signed_amount").over(Window.orderBy("date_key")))
-    return star.label(cells, *month).select(
-        "date_key", *month, *category, "amount", "signed_amount", balance.alias("closing_cash")
-    )
+    labelled = star.label(cells, *month).select("date_key", *month, *category, "amount", "signed_amount")
+    # The window and the broadcast see one row per month of the calendar, however many categories there are.
+    months = labelled.groupBy("date_key").agg(F.sum("signed_amount").alias("net_cashflow"))
+    return labelled.join(F.broadcast(months.select("date_key", closing_cash("date_key"))), "date_key")
 
 
 def cash_by_quarter(spark: SparkSession, source: Source, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
@@ -60,17 +59,19 @@ def cash_by_quarter(spark: SparkSession, source: Source, thresholds: Thresholds
 
 def cash_use_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """Outflow per category label, largest first, with its share and cumulative share."""
-    uses = _outflows(Star.open(spark, source)).groupBy("flow_category_cn").agg(F.sum("amount").alias("outflow_amount"))
-    # The windows see one row per category.
-    largest_first = Window.orderBy(F.col("outflow_amount").desc(), F.col("flow_category_cn").asc_nulls_last())
-    total = F.sum("outflow_amount").over(Window.partitionBy())
-    return uses.select(
-        "*",
-        ratio("outflow_amount", total).alias("outflow_share"),
-        ratio(sum_through("outflow_amount", largest_first), total).alias("cumulative_share"),
+    uses, amount = outflow_by_label(Star.open(spark, source)), F.col("outflow_amount")
+    largest_first = [amount.desc(), F.col("flow_category_cn").asc_nulls_last()]
+    return with_running_sums(uses, order=largest_first, before={"larger": amount}, overall={"total": amount}).select(
+        *uses.columns,
+        ratio(amount, "total").alias("outflow_share"),
+        ratio(F.col("larger") + or_zero(amount), "total").alias("cumulative_share"),
     )
 
 
+def outflow_by_label(star: Star) -> DataFrame:
+    return _outflows(star).groupBy("flow_category_cn").agg(F.sum("amount").alias("outflow_amount"))
+
+
 def cash_use_summary(spark: SparkSession, source: Source, categories: Sequence[str] = SPENDING_CATEGORIES) -> DataFrame:
     """Total outflow for each listed category, unused ones too, numbered in the list's order."""
     category = F.col("flow_category")

@@ -12,7 +12,7 @@ from starledger.model import FACTS, INVENTORY, LEDGER, ORDERS, STAR_TABLES, Tabl
 from starledger.operators.repeats import counted_once, distinct_versions
 from starledger.quality.acceptance import quality_report
 from starledger.quality.constraints import check_required_fields, check_unique_keys
-from starledger.reports.cash import cash_use_pareto
+from starledger.reports.cash import outflow_by_label
 from starledger.reports.executive import headline_findings, monthly_trend
 from starledger.reports.kpis import management_kpi_monthly
 from starledger.reports.products import top_skus_by_market
@@ -63,7 +63,7 @@ def test_a_fact_that_no_column_needs_is_not_read(spark):
 
 
 def test_filters_and_columns_reach_the_files(spark):
-    uses = cash_use_pareto(spark, data_folder("sf0.001"))
+    uses = outflow_by_label(Star(spark, data_folder("sf0.001")))
     assert scans(uses, LEDGER) == [{"flow_direction", "flow_category_cn", "amount"}]
     assert "EqualTo(flow_direction,Outflow)" in plan_of(uses)
 
