@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.support import data_folder, frame
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "12 + 34", "a b c \x00 İ ǅ ß 😀", "漢字かな" * 40, "x" * 70_000]
+# The sixth has separators that are white space to Unicode but not to ASCII, and letters with awkward cases.
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "12 + 34", "a\xa0b\x1cc\x85 \x00 İ ǅ ß 😀", "漢字かな" * 40, "x" * 70_000]
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, data_folder, frame, keyed, values
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # Made up to be hard to cut: contractions, special tokens, combining marks, Hangul letters, and long runs.
-AWKWARD = [*"a ab the 's 're !' ! 7 <|endoftext|> é ́ ̖ ᄀ ᅡ ᆨ İ Σ 😀 漢".split(), " ", "\n"]
+AWKWARD = [*"a ab the 's 're !' ! 7 <|endoftext|> é İ Σ 😀 漢".split(), *"\u0301\u0316\u1100\u1161\u11a8 \n"]
 
 
 def awkward_text(seed: int) -> str:

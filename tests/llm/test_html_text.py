@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -93,11 +94,26 @@ def test_broken_markup_does_not_hide_the_text_after_it(broken):
     assert [piece.text for piece in cut_page(f"{broken}text") if piece.zone != TAGS][-1] == "text"
 
 
-def test_every_sample_page_gives_exactly_its_article(spark):
-    def article(page: str) -> str:
-        blocks = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
-        texts = (" ".join(html.unescape(re.sub(r"<[^>]*>", "", block)).split()) for block in blocks)
-        return "\n\n".join(filter(None, texts))
+def article_of(page: str) -> str:
+    blocks = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
+    texts = (" ".join(html.unescape(re.sub(r"<[^>]*>", "", block)).split()) for block in blocks)
+    return "\n\n".join(filter(None, texts))
+
 
-    expected = {row["page_id"]: (article(row["html"]), len(article(row["html"]))) for row in sample_rows("pages")}
-    assert keyed(page_texts(spark, data_folder("sf0.01")), "page_id", "text", "n_chars") == expected
+def test_every_sample_page_gives_exactly_its_article(spark):
+    expected = {row["page_id"]: article_of(row["html"]) for row in sample_rows("pages")}
+    found = keyed(page_texts(spark, data_folder("sf0.01")), "page_id", "text", "n_chars")
+    assert found == {page: (text, len(text)) for page, text in expected.items()}
+
+
+def test_sample_pages_whose_markup_declares_nothing_are_stripped_by_repetition(spark):
+    sample = sample_rows("pages", "sf0.1")
+    plain = (re.sub(r'</?a\b[^>]*>| class="ad"', "", row["html"]) for row in sample)
+    plain = (re.sub(r"(</?)(?:nav|article|footer)>", r"\1div>", page) for page in plain)
+    pages = frame(spark, PAGES, [{**row, "html": page} for row, page in zip(sample, plain)])
+    found = keyed(extract_main_text(pages), "page_id")
+    wanted = [Counter(article_of(row["html"]).split()) for row in sample]
+    kept = [Counter(found[row["page_id"]].text.split()) for row in sample]
+    right = sum((words & others).total() for words, others in zip(wanted, kept))
+    assert not any(row.n_declared_blocks for row in found.values())
+    assert right > 0.99 * sum(map(Counter.total, wanted)) and right > 0.97 * sum(map(Counter.total, kept))
