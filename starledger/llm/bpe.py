@@ -105,14 +105,14 @@ class Codec:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         spaced, *words = self._encode_whole(pa.array([" a \t\n\v\f\r, b ", "a", ",", "b"])).to_pylist()
-        self._words = WordMemo(self._encode_whole) if spaced == sum(words, []) else None
+        self._words = WordMemo() if spaced == sum(words, []) else None
         self._tokens = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._words is None:
             return self._encode_whole(texts)
         words, offsets = split_words(texts)
-        ids = self._words(words)
+        ids = self._words(words, self._encode_whole)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
 
     def encode_one(self, text: str) -> np.ndarray:

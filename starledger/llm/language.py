@@ -146,14 +146,14 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self._model, self._trie = model, pd.Index(model.trie)
-        self._words, self._runs = WordMemo(self._score_words), WordMemo(self._score_runs)
+        self._words, self._runs = WordMemo(), WordMemo()
 
     def identify(self, texts: pa.Array) -> list:
         names = pa.array([*self._model.languages, UNDETERMINED])
         if not self._model.languages:
             return [pa.repeat(names[0], len(texts)), np.zeros(len(texts))]
         words, offsets = split_words(texts)
-        evidence = sums(self._matrix(self._words(words)), offsets, np.float64)
+        evidence = sums(self._matrix(self._words(words, self._score_words)), offsets, np.float64)
         has_letter = evidence[:, 0] < 0
         joint = evidence + self._model.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
@@ -161,7 +161,7 @@ class _Scorer:
 
     def _score_words(self, words: pa.Array) -> pa.Array:
         runs, offsets = _letter_runs(words)
-        return self._rows(sums(self._matrix(self._runs(runs)), offsets, np.float32))
+        return self._rows(sums(self._matrix(self._runs(runs, self._score_runs)), offsets, np.float32))
 
     def _score_runs(self, runs: pa.Array) -> pa.Array:
         scores = self._model.log_probabilities

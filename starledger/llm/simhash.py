@@ -76,7 +76,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, members_per_part
         return pa.record_batch(list(smallest_reachable(member[left], member[right])), names=["left", "right"])
 
     tiles = tiled(_at_anchors(distinct, max_distance // 2), members_per_part)
-    components = connected_components(compare_tiles(tiles, links, "left long, right long")).toDF("member", "component")
+    # Two Python steps in one stage would double each executor's workers, which stay for the rest of the session.
+    found = stored(compare_tiles(tiles, links, "left long, right long"), "simhash_links")
+    components = connected_components(found).toDF("member", "component")
     labels = distinct.join(components, "member", "left")
     labels = labels.select("fingerprint", F.coalesce("component", "member").alias("component_id"))
     return lookup(prints, labels, ["fingerprint"], "left").select("doc_id", "fingerprint", "component_id")

@@ -54,6 +54,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
         starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_offsets(starts // limit)):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and would otherwise keep the most memory that they ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def map_texts(
@@ -105,15 +108,18 @@ def phrases(words: pa.Array, starts: np.ndarray, lengths: np.ndarray | int) -> I
 
 
 class WordMemo:
-    """Applies a costly function of words, working out each distinct word only once."""
+    """Applies one costly function of words, working out each distinct word only once.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
-        self._compute = compute
+    It doesn't keep the function. That is a method of its owner, and such a cycle would hold a finished task's
+    vocabulary in the reused worker until Python happens to collect garbage.
+    """
+
+    def __init__(self):
         self._words = self._results = None
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def __call__(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         if self._words is None or self._words.nbytes > REMEMBERED_BYTES or self._results.nbytes > 4 * REMEMBERED_BYTES:
-            self._words, self._results = words[:0], self._compute(words[:0])
+            self._words, self._results = words[:0], compute(words[:0])
         coded = words.dictionary_encode()
         met_again = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(coded.dictionary), -1)
@@ -121,5 +127,5 @@ class WordMemo:
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        self._results = pa.concat_arrays([self._results, compute(new)])
         return self._results.take(places[coded.indices.to_numpy()])

@@ -2,7 +2,9 @@ import hashlib
 import os
 import random
 import struct
+import weakref
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -61,6 +63,14 @@ def test_odd_and_repeated_rows_are_encoded_and_decoded_as_the_tokenizer_does(spa
     )
 
 
+def test_a_finished_tasks_tokenizer_is_freed_at_once():
+    codec = Codec(vocabulary_file(None, TOKENIZERS[0]))
+    codec.decode(codec.encode(pa.array(["some words"])))
+    alive = weakref.ref(codec)
+    del codec
+    assert alive() is None
+
+
 def test_no_rows_give_no_rows_and_no_ids_the_empty_text(spark):
     bpe = Bpe(spark)
     assert values(bpe.encode(documents(spark, []))) == []

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,10 +53,10 @@ def test_the_forward_and_backward_sums_equal_listing_every_segmentation():
 
 def test_a_memo_that_keeps_starting_afresh_gives_the_same_results(monkeypatch):
     monkeypatch.setattr(texts, "REMEMBERED_BYTES", 600)
-    memo = texts.WordMemo(pa.compute.utf8_upper)
+    memo = texts.WordMemo()
     for seed in range(10):
         words = prose(seed, 10 * seed, "a b c").split()
-        assert memo(pa.array(words, pa.string())).to_pylist() == [word.upper() for word in words]
+        assert memo(pa.array(words, pa.string()), pc.utf8_upper).to_pylist() == [word.upper() for word in words]
 
 
 def test_whole_texts_decide_and_those_without_a_letter_are_undetermined(spark, model):
