@@ -13,7 +13,7 @@ from fractions import Fraction
 from itertools import accumulate, cycle
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -119,14 +119,15 @@ def _flows(units: DataFrame, weights: Weights, share: Fraction, max_passes: int)
 def _selected(units: DataFrame, flows: DataFrame, seed: int) -> DataFrame:
     """Add `copies` and `drawn_for`. All of a pattern's documents make its whole passes, and the first ones one more."""
     lots = units.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "digest"))
-    lined_up = with_running_sums(lots, by=["pattern"], order=["lot", "doc_id", "digest"], before={"before": "load"})
+    earlier = {"before": F.col("load"), "place": flag(F.col("load") > 0)}
+    lined_up = with_running_sums(lots, by=["pattern"], order=["lot", "doc_id", "digest"], before=earlier)
     room = or_zero(F.try_mod("words", "pattern_size")) - F.col("before")
     lined_up = lined_up.join(flows, "pattern").withColumn("room", room)
 
-    # Spark applies such a limit in each partition before it shuffles, so a large pattern is not gathered.
-    nearness = F.row_number().over(Window.partitionBy("pattern").orderBy(F.abs("room"), "before")).alias("nearness")
-    near = lined_up.where("load > 0").select("pattern", "before", "load", "room", nearness)
-    near = near.where(F.col("nearness") <= _FITTED_DOCUMENTS).groupBy("pattern")
+    # Like the flows, this has one row per pattern.
+    ends = F.broadcast(lined_up.where("room >= 0").groupBy("pattern").agg(F.max("place").alias("end")))
+    near = lined_up.join(ends, "pattern").where(f"load > 0 AND abs(place - end) <= {_FITTED_DOCUMENTS // 2}")
+    near = near.select("pattern", "before", "load", "room").groupBy("pattern")
     fitted = near.applyInArrow(_fitted, "pattern array<string>, before long, fits boolean")
 
     fits = F.coalesce("fits", F.col("load") <= F.col("room"))
