@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already holds, with a count-min sketch in front of the exact work.
 
 The first pass counts all windows of words in the sketch. The second takes only the windows whose estimate is 2 or
-more, and groups them exactly, by a 128-bit digest of their words. A sketch never underestimates, so none is lost.
+more, and groups them exactly, by 128 bits of hash of their words. A sketch never underestimates, so none is lost.
 
 The sketch knows a window by the least hash among its half-length stretches of words. Equal windows get the same key,
 which is all that the sketch needs. So do about a quarter window's worth of neighbours, which are counted and looked
@@ -10,8 +10,6 @@ up as one run. That makes the first pass's shuffles, and the sketch, thirteen ti
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,10 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import gram_hashes, offsets_of, owners, ranges, run_offsets, sliding
-from starledger.llm.count_min import WIDTH, with_estimates
+from starledger.llm.count_min import MAX_COUNT, WIDTH, with_estimates
 from starledger.llm.frames import let, revised, stored, words_of
 from starledger.llm.texts import SPACE, WORD, hash_words, phrases, slices, split_words
 
+# Equal windows are brought together within this much text before any is shuffled.
+_GROUPED_BYTES = 12 << 20
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch_width: int = WIDTH) -> DataFrame:
     """Cut from `text` each word in a window of words that also stands in a document with a smaller `doc_id`.
@@ -68,17 +69,18 @@ def _with_cuts(docs: DataFrame, window: int, sketch_width: int) -> DataFrame:
     )
     estimated = with_estimates(stored(runs, "window_runs"), width=sketch_width)
     suspects = estimated.where("estimate >= 2").groupBy("doc_id", "version")
-    suspects = suspects.agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    suspects = suspects.agg(F.collect_list(F.struct("start", "windows", "key", "estimate")).alias("runs"))
 
     # Carrying all columns through both joins lets Spark shuffle the texts once and read them twice.
     suspected = _beside(docs, suspects, "inner").select("found.*", F.struct("doc.*").alias("row"))
     digests = suspected.mapInArrow(
-        lambda batches: _digests(batches, window), "doc_id long, version int, start int, high long, low long"
+        lambda batches: (_digests(batch, window) for batch in slices(map(_with_text, batches), "text", _GROUPED_BYTES)),
+        "doc_id long, version int, is_late boolean, high long, low array<long>, start array<int>",
     )
-    # A batch sends each window for one document only, so a passage that is everywhere makes no large group.
-    is_late = F.col("low").isNull() | (F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("high", "low")))
-    late = digests.withColumn("is_late", is_late).where("is_late").groupBy("doc_id", "version")
-    starts = late.agg(F.collect_set("start").alias("starts"))
+    windows = digests.repartition("high").select(*digests.columns[:-2], F.inline(F.arrays_zip("low", "start")))
+    earliest = windows.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("high", "low")))
+    late = earliest.where("is_late OR doc_id > earliest")
+    starts = late.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
     removed = let(F.sort_array("starts"), lambda ascending: _merged(ascending, window))
     return _beside(docs, starts.select("doc_id", "version", removed.alias("removed")), "left")
 
@@ -108,28 +110,38 @@ def _runs(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return rows.append_column("windows", np.diff(runs).astype(np.int32))
 
 
-def _digests(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The suspected windows with their digests, `high` and `low`.
+def _with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.drop_columns("row").append_column("text", batch["row"].field("text"))
+
 
-    A window that an earlier document of the same batch holds is known to be late. It gets no `low`, and its document
-    in place of `high`, so that it doesn't crowd the task that groups its equals.
+def _digests(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The suspected windows' starts and hashes, as one row for each document and `high` half of the hash.
+
+    That half is the sketch's key, so that a run travels as one row. Only where the key is frequent is it taken from
+    the window's own digest, which spreads the run. A window that an earlier document of the batch holds `is_late`
+    already and goes by its document instead, so a passage that is everywhere is grouped only once a batch.
     """
-    flat = (batch.drop_columns("row").append_column("text", batch["row"].field("text")) for batch in batches)
-    for batch in slices(flat, "text"):
-        words, offsets = split_words(batch["text"])
-        first, windows = (field.to_numpy() for field in batch["runs"].flatten().flatten())
-        doc = np.repeat(owners(offsets_of(pc.list_value_length(batch["runs"]).to_numpy())), windows)
-        starts, doc_id = ranges(first, windows), batch["doc_id"].to_numpy()[doc]
-        digests = map(xxhash.xxh3_128_digest, phrases(words, offsets[doc] + starts, window))
-        high, low = np.fromiter(digests, "V16", len(doc)).view(np.int64).reshape(-1, 2).T.copy()
-
-        order = np.lexsort((doc_id, high))
-        equals = run_offsets(high[order], low[order])
-        is_late = np.empty(len(doc), bool)
-        is_late[order] = doc_id[order] > doc_id[order[equals[:-1]]][owners(equals)]
-        rows = batch.select(["doc_id", "version"]).take(doc).append_column("start", starts.astype(np.int32))
-        rows = rows.append_column("high", np.where(is_late, doc_id, high))
-        yield rows.append_column("low", pa.array(low, mask=is_late))
+    words, offsets = split_words(batch["text"])
+    first, windows, key, estimate = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+    doc = np.repeat(owners(offsets_of(pc.list_value_length(batch["runs"]).to_numpy())), windows)
+    start, doc_id = ranges(first, windows).astype(np.int32), batch["doc_id"].to_numpy()[doc]
+    digests = map(xxhash.xxh3_128_digest, phrases(words, offsets[doc] + start, window))
+    high, low = np.fromiter(digests, "V16", len(doc)).view(np.int64).reshape(-1, 2).T
+
+    order = np.lexsort((doc_id, high))
+    equals = run_offsets(high[order], low[order])
+    is_late = np.empty(len(doc), bool)
+    is_late[order] = doc_id[order] > doc_id[order[equals[:-1]]][owners(equals)]
+    high = np.select([is_late, np.repeat(estimate < MAX_COUNT, windows)], [doc_id, np.repeat(key, windows)], high)
+
+    order = np.lexsort((high, doc))
+    rows = run_offsets(doc[order], high[order], is_late[order])
+    heads = order[rows[:-1]]
+    columns = {name: batch[name].take(doc[heads]) for name in ("doc_id", "version")}
+    columns |= {"is_late": is_late[heads], "high": high[heads]}
+    for name, values in (("low", low * ~is_late), ("start", start)):
+        columns[name] = pa.ListArray.from_arrays(rows, values[order])
+    return pa.record_batch(columns)
 
 
 def _merged(starts: Column, window: int) -> Column:
