@@ -73,7 +73,8 @@ def _with_cuts(docs: DataFrame, window: int, sketch_width: int) -> DataFrame:
 
     # Carrying all columns through both joins lets Spark shuffle the texts once and read them twice.
     suspected = _beside(docs, suspects, "inner").select("found.*", F.struct("doc.*").alias("row"))
-    digests = suspected.mapInArrow(
+    # Where a window is sent depends on its batch, so a task that is run again must form the same batches.
+    digests = suspected.sortWithinPartitions("doc_id", "version").mapInArrow(
         lambda batches: (_digests(batch, window) for batch in slices(map(_with_text, batches), "text", _GROUPED_BYTES)),
         "doc_id long, version int, is_late boolean, high long, low array<long>, start array<int>",
     )
