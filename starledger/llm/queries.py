@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,19 +31,12 @@ def page_texts(spark: SparkSession, source: Source) -> DataFrame:
 
 def token_digests(spark: SparkSession, source: Source, tokenizer: str | None = None) -> DataFrame:
     """Every document's number of tokens, and the SHA-256 of its ids, as little-endian uint32, and of their decoding."""
-
-    @F.arrow_udf("string")
-    def sha256_of(ids: pa.Array) -> pa.Array:
-        packed = ids.values.to_numpy().astype("<i4", copy=False)
-        spans = pairwise(ids.offsets.to_pylist())
-        return pa.array([hashlib.sha256(packed[start:end]).hexdigest() for start, end in spans], pa.string())
-
-    bpe = Bpe(spark, tokenizer)
-    return bpe.encode(_table(spark, source, "documents")).select(
+    encoded = Bpe(spark, tokenizer).encode(_table(spark, source, "documents"), packed=True, round_trip=True)
+    return encoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sha256_of("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 
