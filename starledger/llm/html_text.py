@@ -1,9 +1,11 @@
 """The main text of web pages: what is left when the substrings that a host's pages share are taken away.
 
 The tags and words of a host's pages are laid end to end, and a suffix array finds the long substrings that occur on
-several pages. A host too large for one task is dealt into parts. That loses nothing, because a substring on some
-share of the host's pages is on that share of at least one part's. So the parts' suffix arrays nominate substrings,
-every part counts all nominees, and the host's exact counts decide.
+several pages. A host too large for one task is dealt into parts, which loses nothing. Each part's suffix array reports
+the substrings that are at least half as frequent there as they must be on the host, so under half of the pages that a
+substring needs can go unreported. Those reported on the other half become nominees, every part counts all nominees,
+and the host's exact counts decide. However large a host is, it has at most 2 / share times as many nominees as its
+average page has tokens.
 
 Repetition cannot show that a reader's comment or a lone page's menu is not the article, so what the markup declares
 to be furniture is taken away as well.
@@ -30,8 +32,10 @@ from starledger.llm.texts import hash_words, map_texts, split_words
 COVERED_SHARE = 0.8
 # The template is what stands on this share of a host's pages, and on this many at least.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 4
-# A part gets enough pages for a nominee to need this many of them. Smaller parts would nominate by chance.
-_NOMINATING_PAGES = 4
+# A part gets enough pages for a report to need this many of them, as a smaller one would report all its substrings.
+_REPORTED_PAGES = 2
+# Where pages are very long, that may make a part this many times as large as intended, and no more.
+_LARGEST_PART = 8
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _PIECES = pa.list_(pa.struct([("text", pa.string()), ("zone", pa.int8()), ("family", pa.int32())]))
@@ -53,16 +57,8 @@ def extract_main_text(
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    parts = F.least(
-        F.ceil(or_zero(F.sum(F.octet_length("html"))) / bytes_per_part),
-        F.floor(F.count("*") * min_share / _NOMINATING_PAGES),
-    )
-    hosts = pages.groupBy("host").agg(
-        F.count("*").alias("host_pages"),
-        F.greatest(F.ceil(F.count("*") * min_share), F.lit(2)).alias("least_pages"),
-        F.greatest(parts, F.lit(1)).alias("parts"),
-    )
-    dealt = split_groups(pages, stored(hosts, "hosts"), "host", by=["page_id", "url"])
+    hosts = stored(_hosts(pages, min_share, bytes_per_part), "hosts")
+    dealt = split_groups(pages, hosts, "host", by=["page_id", "url", "html"])
     cut = map_texts(dealt, "html", _cut_pages, "texts array<string>, zones array<tinyint>, families array<int>")
     # All three passes read the same shuffle, so the pages are parsed and moved once.
     by_part = cut.groupBy("host", "part")
@@ -70,12 +66,16 @@ def extract_main_text(
     def in_every_part(substrings: DataFrame) -> GroupedData:
         return substrings.withColumn("part", every_part()).groupBy("host", "part")
 
-    schema = "host string, parts long, least_pages long, substring long"
-    nominees = by_part.applyInArrow(lambda part: _Part(part, min_tokens).nominees(), schema).distinct()
+    def over_the_host(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("host", "parts", "least_pages", "substring").agg(F.sum("pages").alias("pages"))
+
+    schema = "host string, parts long, least_pages long, substring long, pages long"
+    reports = by_part.applyInArrow(lambda part: _Part(part, min_tokens).reports(), schema)
+    nominees = over_the_host(reports).where("2 * pages > least_pages").drop("pages")
     counts = by_part.cogroup(in_every_part(nominees)).applyInArrow(
-        lambda part, wanted: _Part(part, min_tokens).counted(wanted.drop_columns("part")), f"{schema}, pages long"
+        lambda part, wanted: _Part(part, min_tokens).counted(wanted.drop_columns("part")), schema
     )
-    shared = counts.groupBy(*nominees.columns).agg(F.sum("pages").alias("pages")).where("pages >= least_pages")
+    shared = over_the_host(counts).where("pages >= least_pages")
     identity = pages.select("page_id", "url").schema.toNullable().toDDL()
     return by_part.cogroup(in_every_part(shared)).applyInArrow(
         lambda part, found: _Part(part, min_tokens).main_texts(found),
@@ -83,6 +83,17 @@ def extract_main_text(
     )
 
 
+def _hosts(pages: DataFrame, min_share: float, bytes_per_part: int) -> DataFrame:
+    """Each host's number of pages, the number on which a shared substring must stand, and its number of parts."""
+    count, by_size = F.count("*"), or_zero(F.sum(F.octet_length("html"))) / bytes_per_part
+    parts = F.least(F.ceil(by_size), F.floor(count * min_share / 2 / _REPORTED_PAGES))
+    return pages.groupBy("host").agg(
+        count.alias("host_pages"),
+        F.greatest(F.ceil(count * min_share), F.lit(2)).alias("least_pages"),
+        F.greatest(parts, F.ceil(by_size / _LARGEST_PART), F.lit(1)).alias("parts"),
+    )
+
+
 def _cut_pages(htmls: pa.Array) -> list[pa.Array]:
     pages = pa.array([cut_page(html.decode(errors="replace")) for html in htmls.cast(pa.binary()).to_pylist()], _PIECES)
     return [pa.ListArray.from_arrays(pages.offsets, field) for field in pages.values.flatten()]
@@ -100,12 +111,13 @@ class _Part:
         self.tokens = hash_words(words)
         self.substrings = gram_hashes(self.tokens, length)
 
-    def nominees(self) -> pa.Table:
-        """The substrings that are as frequent here as they must be on the whole host."""
-        least, of_all = (self.pages[name][0].as_py() for name in ("least_pages", "host_pages"))
-        starts = shared_substrings(self.tokens, self.page_tokens, self.length, -(-least * len(self.pages) // of_all))
+    def reports(self) -> pa.Table:
+        """With their `pages`, the substrings that are half as frequent here as they must be; in a whole host, fully."""
+        least, of_all, parts = (self.pages[name][0].as_py() for name in ("least_pages", "host_pages", "parts"))
+        least_here = least if parts == 1 else -(-least * len(self.pages) // (2 * of_all))
+        starts, pages = shared_substrings(self.tokens, self.page_tokens, self.length, least_here)
         host = self.pages.select(["host", "parts", "least_pages"]).take(np.zeros(len(starts), int))
-        return host.append_column("substring", [self.substrings[starts]])
+        return host.append_column("substring", [self.substrings[starts]]).append_column("pages", [pages])
 
     def counted(self, wanted: pa.Table) -> pa.Table:
         """The substrings with the number of these `pages` on which each stands."""

@@ -25,11 +25,14 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         keys[:-step] += ranks[step:]
 
 
-def shared_substrings(tokens: np.ndarray, page_offsets: np.ndarray, length: int, least_pages: int) -> np.ndarray:
-    """One start of each substring of `length` tokens that lies within at least so many different pages."""
+def shared_substrings(
+    tokens: np.ndarray, page_offsets: np.ndarray, length: int, least_pages: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The substrings of `length` tokens that lie within at least so many pages: one start of each, and its pages."""
     order, intervals = suffix_array(tokens, length)
     interval, page = owners(intervals), owners(page_offsets)[order]
     counts = (np.diff(intervals)[interval] >= least_pages) & (order + length <= page_offsets[page + 1])
     sightings, first = np.unique((interval * len(page_offsets) + page)[counts], return_index=True)
     substrings = run_offsets(sightings // len(page_offsets))
-    return order[counts][first[substrings[:-1]]][np.diff(substrings) >= least_pages]
+    starts, pages = order[counts][first[substrings[:-1]]], np.diff(substrings)
+    return starts[pages >= least_pages], pages[pages >= least_pages]

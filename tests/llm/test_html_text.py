@@ -38,9 +38,10 @@ def test_shared_substrings_count_each_page_once_and_never_span_two():
     pages = [random.Random(seed).choices([1, 2, 3], k=seed * 3) for seed in range(12)]
     grams = [{tuple(page[start : start + 4]) for start in range(len(page) - 3)} for page in pages]
     tokens = np.concatenate(pages)
-    starts = shared_substrings(tokens, np.cumsum([0, *map(len, pages)]), 4, least_pages=3)
-    expected = [gram for gram in set().union(*grams) if sum(gram in page for page in grams) >= 3]
-    assert sorted(tuple(tokens[start : start + 4]) for start in starts) == sorted(expected)
+    found = zip(*shared_substrings(tokens, np.cumsum([0, *map(len, pages)]), 4, least_pages=3))
+    counts = Counter(gram for page in grams for gram in page)
+    expected = [(gram, count) for gram, count in counts.items() if count >= 3]
+    assert sorted((tuple(tokens[start : start + 4]), count) for start, count in found) == sorted(expected)
 
 
 def test_repetition_alone_strips_a_template_and_rotating_adverts_but_no_reposted_article(spark):
@@ -51,12 +52,13 @@ def test_repetition_alone_strips_a_template_and_rotating_adverts_but_no_reposted
     assert found == {page: ("\n\n".join(text), 0) for page, text in enumerate(articles)}
 
 
-def test_a_large_host_is_judged_by_its_exact_counts_however_it_is_split(spark, as_on_a_cluster):
+@pytest.mark.parametrize("bytes_per_part", [50, 1000, 100_000])
+def test_a_large_host_is_judged_by_its_exact_counts_however_it_is_split(spark, as_on_a_cluster, bytes_per_part):
     # Of 300 pages, 30 have one advert and 29 another; all other adverts are unique.
     adverts = [0] * 30 + [1] * 29 + list(range(2, 243))
     rows = [(page, f"//A.example/{page}", bare_page([prose(500 + page, 40)], ad)) for page, ad in enumerate(adverts)]
     pages = frame(spark, PAGES, rows)
-    split = extract_main_text(pages, min_share=0.1, bytes_per_part=1000)
+    split = extract_main_text(pages, min_share=0.1, bytes_per_part=bytes_per_part)
     texts = keyed(split, "page_id", "text")
     assert [prose(10 + ad, 9) in texts[page] for page, ad in enumerate(adverts)] == [ad != 0 for ad in adverts]
     assert texts == keyed(extract_main_text(pages, min_share=0.1), "page_id", "text")
