@@ -69,7 +69,8 @@ def _with_cuts(docs: DataFrame, window: int, sketch_width: int) -> DataFrame:
     )
     estimated = with_estimates(stored(runs, "window_runs"), width=sketch_width)
     suspects = estimated.where("estimate >= 2").groupBy("doc_id", "version")
-    suspects = suspects.agg(F.collect_list(F.struct("start", "windows", "key", "estimate")).alias("runs"))
+    # Sets keep what is gathered for a document within its length, however often its row is repeated.
+    suspects = suspects.agg(F.collect_set(F.struct("start", "windows", "key", "estimate")).alias("runs"))
 
     # Carrying all columns through both joins lets Spark shuffle the texts once and read them twice.
     suspected = _beside(docs, suspects, "inner").select("found.*", F.struct("doc.*").alias("row"))
@@ -81,7 +82,7 @@ def _with_cuts(docs: DataFrame, window: int, sketch_width: int) -> DataFrame:
     windows = digests.repartition("high").select(*digests.columns[:-2], F.inline(F.arrays_zip("low", "start")))
     earliest = windows.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("high", "low")))
     late = earliest.where("is_late OR doc_id > earliest")
-    starts = late.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
+    starts = late.groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts"))
     removed = let(F.sort_array("starts"), lambda ascending: _merged(ascending, window))
     return _beside(docs, starts.select("doc_id", "version", removed.alias("removed")), "left")
 

@@ -56,6 +56,13 @@ def test_fifty_words_go_but_not_forty_nine_and_the_layout_stays(spark):
     }
 
 
+def test_thousands_of_repeats_of_a_row_are_all_cut_alike(spark):
+    passage, own = prose(1, 60), prose(2, 60)
+    docs = frame(spark, "doc_id long, text string", [(1, passage), *[(2, f"{own} {passage}")] * 5000])
+    found = remove_repeated_passages(docs).groupBy("doc_id", "text", "n_removed").count()
+    assert values(found) == [(1, passage, 0, 1), (2, own, 60, 5000)]
+
+
 def test_emptied_documents_are_dropped_and_cut_ones_recounted(spark):
     passage = prose(1, 60)
     rows = [(1, passage, 7), (2, passage, 7), (3, f"né {passage}", 7), (4, "", None)]
