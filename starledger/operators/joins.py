@@ -39,6 +39,14 @@ def drill_across(spine: DataFrame, keys: Sequence[str], *totals: DataFrame) -> D
     return joined.withColumns({name: or_zero(name) for other in totals for name in other.columns if name not in keys})
 
 
+def reused(totals: DataFrame) -> DataFrame:
+    """Let all branches of one query read the same shuffle of these totals, without computing anything yet.
+
+    Spark would push each branch's own columns and filters down to a scan of its own. They stop at a generator.
+    """
+    return totals.select(F.inline(F.array(F.struct(*totals.columns))))
+
+
 def repeat_for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Repeat every row for each member of a list, such as the months.
 

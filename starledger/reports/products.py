@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.numbers import money, or_zero, ratio, rounded_quotient
 from starledger.model import CHANNELS, ORDERS, PRODUCTS, REGIONS
-from starledger.operators.joins import drill_across
+from starledger.operators.joins import drill_across, reused
 from starledger.operators.ordering import with_rank, with_running_sums
 from starledger.star import Source, Star
 
@@ -18,19 +18,13 @@ from starledger.star import Source, Star
 def sales_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, units and margin by quarter, SKU, channel and region, with each cell's share of its quarter."""
     star = Star.open(spark, source)
-    orders = star.label(star[ORDERS], "quarter_seq", "business_quarter")
-    cells = (
-        star.label(orders, "channel_name", "region_name")
-        .groupBy("quarter_seq", "product_key", "channel_name", "region_name")
-        .agg(*_sums("net_sales", "ordered_qty", "gross_profit"))
-    )
+    cell = ["quarter_seq", "business_quarter", "channel_name", "region_name"]
+    orders = star.label(star[ORDERS], *cell)
+    cells = reused(orders.groupBy(*cell, "product_key").agg(*_sums("net_sales", "ordered_qty", "gross_profit")))
     # One row per quarter of the calendar, hence small enough to broadcast.
     quarters = (
-        star.known(orders, CHANNELS, REGIONS)
-        .groupBy("quarter_seq", "business_quarter", "product_key")
-        .agg(*_sums("net_sales"))
-        .join(star[PRODUCTS], "product_key", "left_semi")
-        .groupBy("quarter_seq", "business_quarter")
+        cells.join(star[PRODUCTS], "product_key", "left_semi")
+        .groupBy("quarter_seq")
         .agg(F.sum("net_sales").alias("quarter_sales"))
     )
     return (

@@ -15,7 +15,7 @@ from starledger.quality.constraints import check_required_fields, check_unique_k
 from starledger.reports.cash import outflow_by_label
 from starledger.reports.executive import headline_findings, monthly_trend
 from starledger.reports.kpis import management_kpi_monthly
-from starledger.reports.products import top_skus_by_market
+from starledger.reports.products import sales_mix, top_skus_by_market
 from starledger.sources.tables import store_declared
 from tests.support import data_folder, plan_of
 
@@ -54,6 +54,12 @@ def test_a_job_of_several_actions_passes_over_the_orders_only_so_often(spark, as
     assert rows_read.value == passes * star[ORDERS].count()
 
 
+def test_the_sales_mix_takes_its_quarters_totals_from_its_own_cells(spark, as_on_a_cluster):
+    mix = sales_mix(spark, data_folder("sf0.001"))
+    mix.collect()
+    assert plan_of(mix).partition("+- == Initial Plan")[0].count(f"{ORDERS.name}.parquet") == 1
+
+
 def test_copies_are_counted_in_one_shuffle(spark):
     assert plan_of(counted_once(Star(spark, data_folder("sf0.001"))[ORDERS])).count("Exchange") == 1
 
