@@ -141,6 +141,16 @@ def test_an_import_loses_doubles_and_alters_no_row(spark, make_star, tmp_path):
     assert len(values(links)) == 9 and (ORDERS.name, "dim_date", 4, 12, 3, 3000) in values(links)
 
 
+def test_a_busy_month_is_shared_among_the_connections(spark, make_star):
+    days = [None, "2020-01-01", "2030-01-01", *[f"2024-03-{day:02}" for day in range(1, 28)]]
+    orders = make_star(fact_sales_order=[order(f"SO{row}", order_date=day) for row, day in enumerate(days)])[ORDERS]
+    database = Database("jdbc:derby:memory:", "busy_month", connections=3, options={"create": "true"})
+    database.append(orders, ORDERS.name)
+    imported = database.read_by_days(spark, ORDERS, "order_date")
+    assert values(imported) == values(orders)
+    assert values(imported.groupBy(F.spark_partition_id().alias("connection")).count()) == [(0, 10), (1, 10), (2, 10)]
+
+
 def test_a_database_never_shows_its_options():
     # This password is made up for the test.
     assert "hunter2" not in repr(Database("jdbc:postgresql://host/", "sales", options={"password": "hunter2"}))
