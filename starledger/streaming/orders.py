@@ -11,6 +11,7 @@ from starledger.functions.labels import or_unmapped
 from starledger.functions.numbers import or_zero, ratio
 from starledger.model import UNMAPPED
 from starledger.operators.incremental import OrderTotals
+from starledger.operators.joins import stack
 from starledger.operators.revisions import ACCEPTANCE_RULES
 from starledger.star import Star
 from starledger.streaming.runner import first_arrivals, start
@@ -33,10 +34,15 @@ _STATE = (
 
 
 def track_order_state(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep one row per order with its highest revision's values, and with how many revisions came and when."""
-    orders = messages.groupBy("order_id").agg(
+    """Keep one row per order with its highest revision's values, and with how many revisions came and when.
+
+    Each revision is remembered under a key of its own, so an order's state stays small however often it is revised.
+    """
+    revisions = messages.select("order_id", F.col("revision").alias("new_revision"))
+    news = stack([messages, first_arrivals(revisions, revisions.columns)])
+    orders = news.groupBy("order_id").agg(
         F.max_by(F.struct(*_STATE), "revision").alias("latest"),
-        F.size(F.collect_set("revision")).alias("revisions_seen"),
+        F.count("new_revision").cast("int").alias("revisions_seen"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )

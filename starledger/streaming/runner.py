@@ -6,10 +6,11 @@ exactly once. Their state therefore grows with the number of keys; on a cluster,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starledger.model import Table
@@ -26,19 +27,18 @@ def arriving_rows(spark: SparkSession, landing: str, table: Table, files_per_bat
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """In update mode, one row for each key, in the batch in which it first comes.
+    """One row for each key, null included, in the batch in which it first comes. The state holds only the keys.
 
-    `dropDuplicates` would send all copies of a row to one task; an aggregate combines them before the shuffle.
-    In a stream the current timestamp names the batch, also when it is run again, so a key is new if it has no other.
+    On a stream, `dropDuplicates` sends all copies of a row to one task. So each task first drops those that it holds.
     """
-    others = [F.first(name).alias(name) for name in rows.columns if name not in key]
-    return (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(*key)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"), *others)
-        .where("_is_new")
-        .select(*rows.columns)
-    )
+    key = list(key)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_place", [np.arange(len(batch))])
+            yield batch.take(keys.group_by(key, use_threads=False).aggregate([("_place", "min")])[-1].to_numpy())
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(key)
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Each stream is stopped after a first delivery, checked, and resumed with repeats and late rows."""
 
 import datetime
+import re
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,8 @@ import pytest
 from starledger import Star
 from starledger.model import INTAKE, INVENTORY, LEDGER
 from starledger.streaming.follow import follow
+from starledger.streaming.runner import arriving_rows, first_arrivals, start, wait_for
+from starledger.streaming.sinks import appending
 from tests.rows import entry, message, snapshot
 from tests.support import frame, keyed, values
 
@@ -32,6 +35,23 @@ def forget_last_commit(output: Path) -> None:
             file.unlink()
 
 
+def test_a_key_comes_out_once_even_if_two_batches_have_the_same_timestamp(spark, tmp_path):
+    def deliver_ids(*ids):
+        frame(spark, LEDGER, map(entry, ids)).write.parquet(f"{tmp_path}/landing", mode="append")
+        new = first_arrivals(arriving_rows(spark, f"{tmp_path}/landing", LEDGER), LEDGER.key)
+        wait_for(start(appending(new, f"{tmp_path}/output"), f"{tmp_path}/output", None))
+        return values(spark.read.parquet(f"{tmp_path}/output"), "cashflow_id", "batch")
+
+    deliver_ids(*["A", None] * 50)
+    deliver_ids("A", "B", None)
+    offsets, timestamp = tmp_path / "output" / "_checkpoint" / "offsets", re.compile(r'"batchTimestampMs":\d+')
+    first, second = ((offsets / batch).read_text() for batch in "01")
+    (offsets / "1").write_text(timestamp.sub(timestamp.search(first)[0], second))
+    (offsets / ".1.crc").unlink()
+    forget_last_commit(tmp_path / "output")
+    assert deliver_ids("B", "C") == [("A", 0), ("B", 1), ("C", 2), (None, 0)]
+
+
 def test_order_state(deliver, tmp_path):
     note = "line one\n" + "长" * 5000
     first = [message("A", 2, order_note="old"), message("B", 3, order_note=note)]
@@ -44,6 +64,15 @@ def test_order_state(deliver, tmp_path):
     }
 
 
+def test_an_order_may_be_revised_any_number_of_times(deliver):
+    def revised(revisions):
+        messages = [{**message("A"), "revision": revision} for revision in revisions]
+        return values(deliver("order_state", INTAKE, messages), "revision", "revisions_seen")
+
+    assert revised([*range(12_000), None, 7]) == [(11_999, 12_000)]
+    assert revised(range(-100, 100)) == [(11_999, 12_100)]
+
+
 def test_channel_sales(deliver, tmp_path):
     columns = ("month_key", "channel_name", "order_lines", "fill_rate", "on_time_order_rate")
     first = [message("A"), message("B", channel_key=None)]
