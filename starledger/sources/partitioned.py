@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,15 +21,18 @@ from starledger.sources import filesystem
 
 
 class PartitionedTable:
-    """The table in a folder, as it stood when it was opened, plus the changes made through this object."""
+    """The table in a folder, as it stood when it was opened, plus the changes made through this object.
+
+    Its `version` is the number of changes since it was created, and -1 while the folder holds no table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._changes = filesystem.names_in(spark, f"{folder}/changes")
+        self.version = _last_version(spark, folder)
         self._state = {}
-        if self._changes:
-            self._state = json.loads(filesystem.read_text(spark, f"{folder}/changes/{self._changes[-1]}"))
+        if self.version >= 0:
+            self._state = json.loads(filesystem.read_text(spark, f"{folder}/changes/{_state_file(self.version)}"))
 
     @classmethod
     def open_or_create(cls, folder: str, like: DataFrame, partition_by: str = "0") -> PartitionedTable:
@@ -37,7 +41,7 @@ class PartitionedTable:
         `partition_by` is a SQL expression for a whole number with few values, such as a month key.
         """
         table = cls(like.sparkSession, folder)
-        if not table._changes:
+        if table.version < 0:
             schema = ", ".join(f"{name} {sql_type}" for name, sql_type in like.dtypes)
             table._publish("create", schema=schema, partition_by=partition_by, partitions={}, waiting={})
         return table
@@ -48,18 +52,12 @@ class PartitionedTable:
         paths = self._state["partitions"] | self._state["waiting"]
         return {name: f"{self.folder}/{path}" for name, path in paths.items()}
 
-    @property
-    def version(self) -> int:
-        """The number of changes since the table was created."""
-        return int(self._changes[-1].partition("-")[0]) if self._changes else -1
-
-    @property
-    def applied(self) -> list[str]:
-        """The names of the changes so far, in order."""
-        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._changes]
+    def has_applied(self, change: str) -> bool:
+        """Whether a change of this name has taken effect: as the last one, or as an earlier one with a receipt."""
+        return change == self._state.get("change") or self._has_receipt(change)
 
     def read(self) -> DataFrame:
-        if not self._changes:
+        if self.version < 0:
             raise FileNotFoundError(f"{self.folder} holds no table")
         stored = self.read_partitions(self._state["partitions"])
         return self._with_upserts(stored) if self._state["waiting"] else stored
@@ -125,13 +123,36 @@ class PartitionedTable:
     def _partition(self) -> Column:
         return F.coalesce(F.expr(self._state["partition_by"]).cast("string"), F.lit("none"))
 
+    def _has_receipt(self, change: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.folder}/receipts/{_receipt_file(change)}")
+
     def _publish(self, change: str, **changed) -> None:
-        if filesystem.names_in(self.spark, f"{self.folder}/changes") != self._changes:
-            raise FileExistsError(f"Another job has changed {self.folder} in the meantime")
-        name, state = f"{self.version + 1:010d}-{quote(change, safe='')}.json", self._state | changed
-        filesystem.publish_text(self.spark, f"{self.folder}/changes", name, json.dumps(state))
-        self._changes.append(name)
-        self._state = state
+        """Claim the next version, which raises `FileExistsError` if another job has done so in the meantime."""
+        if self.version >= 0 and not self._has_receipt(last := self._state["change"]):
+            filesystem.publish_text(self.spark, f"{self.folder}/receipts", _receipt_file(last), str(self.version))
+        version, state = self.version + 1, {**self._state, **changed, "change": change}
+        filesystem.publish_text(self.spark, f"{self.folder}/changes", _state_file(version), json.dumps(state))
+        self.version, self._state = version, state
+
+
+def _last_version(spark: SparkSession, folder: str) -> int:
+    """Versions have no gaps, so a binary search finds the last without listing a log that grows with every batch."""
+
+    def is_missing(version: int) -> bool:
+        return not filesystem.exists(spark, f"{folder}/changes/{_state_file(version)}")
+
+    beyond = 0
+    while not is_missing(beyond):
+        beyond = 2 * beyond + 1
+    return bisect_left(range(beyond), True, key=is_missing) - 1
+
+
+def _state_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _receipt_file(change: str) -> str:
+    return f"{quote(change, safe='')}.txt"
 
 
 def _new_data_folder() -> str:

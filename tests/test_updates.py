@@ -1,5 +1,7 @@
 """Tables that change in steps: a stop, a repeat or a late change must never lose or double a row."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def stop_before_publishing(monkeypatch, change: str, job) -> None:
     publish = filesystem.publish_text
 
     def publish_or_stop(spark, folder, name, text):
-        if change in name:
+        if folder.endswith("/changes") and change in json.loads(text)["change"]:
             raise Stopped
         publish(spark, folder, name, text)
 
@@ -144,6 +146,22 @@ def test_upserts_show_at_once_and_stay_the_same_when_they_are_merged(spark, tmp_
     assert set(table.locations) == {"6", "9", "none"} and table.locations["9"] == untouched
 
 
+def test_a_table_finds_its_last_version_and_knows_its_changes_without_listing_them(spark, tmp_path, monkeypatch):
+    rows, names = frame(spark, "k int", [(1,)]), ["a/b: 1%", "..", "again", "again", "next", "last"]
+    monkeypatch.delattr(filesystem, "names_in")
+    assert PartitionedTable(spark, str(tmp_path)).version == -1
+
+    def change(name):
+        PartitionedTable.open_or_create(str(tmp_path), rows).upsert(rows, ["k"], name, merge_every=99)
+
+    for version, name in enumerate(names, start=1):
+        change(name)
+        assert PartitionedTable(spark, str(tmp_path)).version == version
+    stop_before_publishing(monkeypatch, "stopped", lambda: change("stopped"))
+    table = PartitionedTable(spark, str(tmp_path))
+    assert all(map(table.has_applied, names)) and not table.has_applied("stopped")
+
+
 def test_a_second_writer_is_turned_away(spark, tmp_path):
     rows = frame(spark, "k int", [(1,)])
     one, other = (PartitionedTable.open_or_create(str(tmp_path), rows) for _ in range(2))
