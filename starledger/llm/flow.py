@@ -1,10 +1,9 @@
-"""Sharing a budget of words among sources, and finding the documents' patterns of membership that can supply it."""
+"""A min-cost flow of words from the documents' patterns of membership to the quotas of their sources."""
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Mapping
-from fractions import Fraction
 from itertools import pairwise
 
 SourceName = str | None
@@ -15,18 +14,6 @@ Pattern = tuple[SourceName, ...]
 STEPS_PER_PASS = 16
 
 
-def capped_shares(
-    total: Fraction, weights: Mapping[SourceName, float], caps: Mapping[SourceName, int]
-) -> dict[SourceName, Fraction]:
-    """Share a total by weight. What a source would get beyond its cap is shared among the others, again by weight."""
-    wanted = {source: Fraction(weights[source]) for source in caps if weights.get(source, 0) > 0}
-    shares, weight_left = dict.fromkeys(caps, Fraction(0)), sum(wanted.values())
-    for source in sorted(wanted, key=lambda source: caps[source] / wanted[source]):
-        shares[source] = min(total * wanted[source] / weight_left, Fraction(caps[source]))
-        total, weight_left = total - shares[source], weight_left - wanted[source]
-    return shares
-
-
 def cheapest_flow(
     sizes: Mapping[Pattern, int], quotas: Mapping[SourceName, int], max_passes: int
 ) -> dict[SourceName, dict[Pattern, int]]:

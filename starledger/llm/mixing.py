@@ -1,39 +1,26 @@
 """Mixing sources, which may overlap, to target weights.
 
-Documents are added up by their pattern of membership. A min-cost flow over these few totals decides how many words
+Documents are added up by their pattern of membership. A min-cost flow over these totals decides how many words
 each pattern gives to each source's quota, repeating as little as it can. Each pattern's documents are then taken
 whole, in a seeded order, pass after pass until its words are reached.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import accumulate, cycle
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from starledger.functions.numbers import flag, or_zero
-from starledger.llm.flow import SourceName, capped_shares, cheapest_flow
 from starledger.llm.frames import revised, stored, words_of
+from starledger.llm.quotas import Weights, pattern_flows
 from starledger.operators.joins import lookup
 from starledger.operators.ordering import with_running_sums
 
-Weights = Mapping[SourceName, float] | Sequence[float]
-
-# The flow is solved in one place and its result is broadcast, so a corpus with more patterns is refused.
-MAX_PATTERNS = 100_000
 # Around the place where a pattern's words run out, this many documents are fitted one by one.
 _FITTED_DOCUMENTS = 512
 
-_FLOWS = """pattern array<string>, pattern_size long, words long,
-    quotas array<struct<source: string, source_size: long, target: double, words: long, until: long>>"""
-
 
 class Mix:
     """The plan for mixing documents (`doc_id`, `text` and a source) to `share` of their words.
@@ -41,7 +28,7 @@ class Mix:
     The `source` column holds a name, or an array of names for documents in several sources. `weights` maps names to
     weights, or is a sequence that is dealt to the names in ascending order, null last, again and again. A source's
     target stops at `max_passes` times its size, and the excess goes to the others. Sources that overlap may be unable
-    to meet all their targets together; then as many words as possible are taken.
+    to meet all their targets together; then as many words as possible are taken. There may be any number of sources.
 
     A null or empty array of sources is the source null. A null text has no words, and documents without words are
     never taken. Rows with the same id, null included, text and sources are all taken equally often. The plan depends
@@ -72,7 +59,9 @@ class Mix:
         size = F.size(words_of("doc.text")).cast("long").alias("size")
         sized = docs.alias("doc").select(*[value.alias(name) for name, value in self._key.items()], size)
         units = stored(sized.groupBy(*sized.columns).agg(F.sum("size").alias("load")), "mix_sizes")
-        self._plan = _selected(units, _flows(units, weights, Fraction(share), max_passes), seed)
+        patterns = stored(units.groupBy("pattern").agg(F.sum("load").alias("pattern_size")), "mix_patterns")
+        flows = stored(pattern_flows(patterns, weights, share, max_passes), "mix_flows")
+        self._plan = _selected(units, flows, seed)
 
     def decisions(self) -> DataFrame:
         """Every row with its `size` in words, the `copies` taken, and the source that each is `drawn_for`.
@@ -92,41 +81,16 @@ class Mix:
         return self._docs.alias("doc").join(plan.alias("plan").hint("shuffle_hash"), is_same_row)
 
 
-def _flows(units: DataFrame, weights: Weights, share: Fraction, max_passes: int) -> DataFrame:
-    """For each pattern: its size, the `words` that it gives, and the `quotas` that they go to, one after another."""
-    totals = units.groupBy("pattern").agg(F.sum("load")).orderBy("pattern").take(MAX_PATTERNS + 1)
-    if len(totals) > MAX_PATTERNS:
-        raise ValueError(f"The documents have over {MAX_PATTERNS:,} combinations of sources. Name coarser sources.")
-    sizes, source_sizes = {tuple(pattern): size for pattern, size in totals}, Counter()
-    for pattern, size in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, size))
-    if not isinstance(weights, Mapping):
-        weights = dict(zip(sorted(source_sizes, key=lambda name: (name is None, name or "")), cycle(weights)))
-
-    caps = {name: max_passes * size for name, size in source_sizes.items()}
-    targets = capped_shares(share * sum(sizes.values()), weights, caps)
-    drawn = cheapest_flow(sizes, {name: round(target) for name, target in targets.items()}, max_passes)
-    rows = []
-    for pattern, size in sizes.items():
-        words = [drawn[name].get(pattern, 0) for name in pattern]
-        stated = [(name, source_sizes[name], float(targets[name])) for name in pattern]
-        quotas = [(*source, *given) for source, *given in zip(stated, words, accumulate(words))]
-        rows.append({"pattern": pattern, "pattern_size": size, "words": sum(words), "quotas": quotas})
-    flows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(_FLOWS)))
-    return F.broadcast(units.sparkSession.createDataFrame(flows))
-
-
 def _selected(units: DataFrame, flows: DataFrame, seed: int) -> DataFrame:
     """Add `copies` and `drawn_for`. All of a pattern's documents make its whole passes, and the first ones one more."""
     lots = units.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "digest"))
     earlier = {"before": F.col("load"), "place": flag(F.col("load") > 0)}
     lined_up = with_running_sums(lots, by=["pattern"], order=["lot", "doc_id", "digest"], before=earlier)
     room = or_zero(F.try_mod("words", "pattern_size")) - F.col("before")
-    lined_up = lined_up.join(flows, "pattern").withColumn("room", room)
+    lined_up = lookup(lined_up, flows, ["pattern"]).withColumn("room", room)
 
-    # Like the flows, this has one row per pattern.
-    ends = F.broadcast(lined_up.where("room >= 0").groupBy("pattern").agg(F.max("place").alias("end")))
-    near = lined_up.join(ends, "pattern").where(f"load > 0 AND abs(place - end) <= {_FITTED_DOCUMENTS // 2}")
+    ends = lined_up.where("room >= 0").groupBy("pattern").agg(F.max("place").alias("end"))
+    near = lookup(lined_up, ends, ["pattern"]).where(f"load > 0 AND abs(place - end) <= {_FITTED_DOCUMENTS // 2}")
     near = near.select("pattern", "before", "load", "room").groupBy("pattern")
     fitted = near.applyInArrow(_fitted, "pattern array<string>, before long, fits boolean")
 

@@ -1,13 +1,13 @@
 import random
 from collections import Counter
-from fractions import Fraction
 from itertools import product
 
 import pytest
 
-from starledger.llm.flow import STEPS_PER_PASS, capped_shares, cheapest_flow
+from starledger.llm.flow import STEPS_PER_PASS, cheapest_flow
 from starledger.llm.mixing import Mix
 from starledger.llm.queries import source_mix
+from starledger.llm.quotas import pattern_flows, with_targets
 from tests.llm.corpus import sample_rows, with_clashing_columns, words
 from tests.support import data_folder, frame, keyed, values
 
@@ -17,9 +17,23 @@ def cost(supplied: int, size: int) -> int:
     return sum(-(-word * STEPS_PER_PASS // size) for word in range(1, supplied + 1))
 
 
-def test_an_excess_is_shared_again_until_no_source_is_above_its_cap():
-    shares = capped_shares(Fraction(100), {"a": 5, "b": 2, None: 1}, {"a": 10, "b": 45, None: 300, "unweighted": 9})
-    assert shares == {"a": 10, "b": 45, None: 45, "unweighted": 0}
+@pytest.mark.parametrize("total, last", [(100, 45), (1000, 300)])
+def test_an_excess_is_shared_again_until_no_source_is_above_its_cap(spark, total, last):
+    rows = [("a", 5, 10), ("b", 2, 45), (None, 1, 300), ("unweighted", 0, 9)]
+    shares = with_targets(frame(spark, "source string, weight double, cap long", rows), total)
+    assert keyed(shares, "source", "target") == {"a": 10, "b": 45, None: last, "unweighted": 0}
+
+
+def test_only_sources_that_share_documents_are_solved_together(spark, monkeypatch):
+    # Each of 200 sites has three overlapping patterns, and its first source needs all the shared words.
+    rows = [([f"{site}{end}" for end in ends], 10) for site in range(100, 300) for ends in ("a", "ab", "b")]
+    patterns = frame(spark, "pattern array<string>, pattern_size long", rows)
+    monkeypatch.setattr("starledger.llm.quotas.MAX_NETWORK_PATTERNS", 3)
+    flows = pattern_flows(patterns, [2, 1], share=1, max_passes=3).select("pattern", "quotas.words").collect()
+    assert sorted(map(tuple, flows)) == [(pattern, [10, 0][: len(pattern)]) for pattern, _ in rows]
+    monkeypatch.setattr("starledger.llm.quotas.MAX_NETWORK_PATTERNS", 2)
+    with pytest.raises(ValueError, match="overlap"):
+        pattern_flows(patterns, [2, 1], share=1, max_passes=3)
 
 
 @pytest.mark.parametrize("seed", range(12))
