@@ -20,6 +20,8 @@ from starledger.operators.ordering import with_running_sums
 
 # Around the place where a pattern's words run out, this many documents are fitted one by one.
 _FITTED_DOCUMENTS = 512
+# What tells rows apart, even if an id has been used for several texts.
+_KEY = ("doc_id", "digest", "pattern")
 
 
 class Mix:
@@ -44,20 +46,17 @@ class Mix:
         max_passes: int = 3,
         seed: int = 0,
     ):
-        names = F.col(f"doc.{source}")
+        names = F.col(source)
         if isinstance(docs.schema[source].dataType, ArrayType):
             names = F.when(F.size(names) > 0, F.array_sort(F.array_distinct(names))).otherwise(F.array(F.lit(None)))
         else:
             names = F.array(names)
         self._docs = docs
-        self._key = {
-            "doc_id": F.col("doc.doc_id"),
-            "digest": F.xxhash64("doc.text"),
-            "pattern": names.cast("array<string>"),
-        }
-
-        size = F.size(words_of("doc.text")).cast("long").alias("size")
-        sized = docs.alias("doc").select(*[value.alias(name) for name, value in self._key.items()], size)
+        key = "doc_id", F.xxhash64("text").alias("digest"), names.cast("array<string>").alias("pattern")
+        # With the key worked out before any join, texts are shuffled only for a caller who selects them.
+        self._keyed = docs.select(F.struct("*").alias("doc"), *key)
+
+        sized = self._keyed.select(*_KEY, F.size(words_of("doc.text")).cast("long").alias("size"))
         units = stored(sized.groupBy(*sized.columns).agg(F.sum("size").alias("load")), "mix_sizes")
         patterns = stored(units.groupBy("pattern").agg(F.sum("load").alias("pattern_size")), "mix_patterns")
         flows = stored(pattern_flows(patterns, weights, share, max_passes), "mix_flows")
@@ -74,11 +73,11 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The rows as they are, each as often as it is taken."""
-        return revised(self._beside(self._plan.select(*self._key, F.explode("drawn_for"))), self._docs, {})
+        return revised(self._beside(self._plan.select(*_KEY, F.explode("drawn_for"))), self._docs, {})
 
     def _beside(self, plan: DataFrame) -> DataFrame:
-        is_same_row = [value.eqNullSafe(F.col(f"plan.{name}")) for name, value in self._key.items()]
-        return self._docs.alias("doc").join(plan.alias("plan").hint("shuffle_hash"), is_same_row)
+        is_same_row = [F.col(f"keyed.{name}").eqNullSafe(F.col(f"plan.{name}")) for name in _KEY]
+        return self._keyed.alias("keyed").join(plan.alias("plan").hint("shuffle_hash"), is_same_row)
 
 
 def _selected(units: DataFrame, flows: DataFrame, seed: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -83,6 +84,12 @@ def test_null_sources_come_last_and_odd_rows_keep_their_place(spark):
     assert mix.documents().columns == docs.columns and values(mix.documents(), "doc_id") == [*[1] * 6, 2, None]
 
 
+def test_decisions_without_texts_shuffle_none(spark, as_on_a_cluster, capsys):
+    source_mix(spark, data_folder("sf0.001")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(text|doc)#", columns) for columns in shuffled)
+
+
 def test_every_sample_source_comes_within_a_hundredth_of_its_target(spark):
     found = source_mix(spark, data_folder("sf0.01")).collect()
     assert {row.doc_id: row.size for row in found} == {
