@@ -1,11 +1,9 @@
 """The main text of web pages: what is left when the substrings that a host's pages share are taken away.
 
 The tags and words of a host's pages are laid end to end, and a suffix array finds the long substrings that occur on
-several pages. A host too large for one task is dealt into parts, which loses nothing. Each part's suffix array reports
-the substrings that are at least half as frequent there as they must be on the host, so under half of the pages that a
-substring needs can go unreported. Those reported on the other half become nominees, every part counts all nominees,
-and the host's exact counts decide. However large a host is, it has at most 2 / share times as many nominees as its
-average page has tokens.
+several pages. A host too large for one task is dealt into parts, which loses nothing. The parts compare anchors to
+learn which substrings they may have in common, each counts those on its own pages, and the sums go back only to the
+parts that hold the substring. So a part never sends or receives more counts than it has tokens, however large its host.
 
 Repetition cannot show that a reader's comment or a lone page's menu is not the article, so what the markup declares
 to be furniture is taken away as well.
@@ -18,36 +16,37 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import or_zero
+from starledger.llm.anchors import ANCHOR_LISTS, anchor_lists, anchors_of, common_anchors, labelled
 from starledger.llm.arrays import gram_hashes, offsets_of, owners, sliding, sums
-from starledger.llm.frames import every_part, split_groups, stored
+from starledger.llm.frames import split_groups, stored
 from starledger.llm.html_blocks import ARTICLE, TAGS, UNDECLARED, cut_page
 from starledger.llm.suffix_array import shared_substrings
 from starledger.llm.texts import hash_words, map_texts, split_words
 
 # A block is repeated if shared substrings cover this much of it, which allows for a date or a counter.
 COVERED_SHARE = 0.8
+# A substring is shared if it stands on this many pages of a host, however large the host is.
+SHARED_PAGES = 2
 # The template is what stands on this share of a host's pages, and on this many at least.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 4
-# A part gets enough pages for a report to need this many of them, as a smaller one would report all its substrings.
-_REPORTED_PAGES = 2
-# Where pages are very long, that may make a part this many times as large as intended, and no more.
-_LARGEST_PART = 8
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+_CODEC = "zstd"
 _PIECES = pa.list_(pa.struct([("text", pa.string()), ("zone", pa.int8()), ("family", pa.int32())]))
 
 
 def extract_main_text(
-    pages: DataFrame, min_tokens: int = 8, min_share: float = 0.02, bytes_per_part: int = 4 << 20
+    pages: DataFrame, min_tokens: int = 8, min_share: float = 0.0, bytes_per_part: int = 4 << 20
 ) -> DataFrame:
     """From `page_id`, `url` and `html`: `page_id`, `url`, `text`, `n_repeated_blocks` and `n_declared_blocks`.
 
     The text is the blocks that stay, in page order, with an empty line between them. A block goes as repeated if it
-    is covered by substrings of `min_tokens` or more that are on `min_share` of its host's pages, and on two at least.
+    is covered by substrings of `min_tokens` or more that are on at least two of its host's pages. To keep rare
+    repeats, give a `min_share` of the host's pages that such a substring must reach as well.
     The page's body is its declared article and its largest family of blocks, the first on a tie. As articles get
     reposted and quoted, the body loses only what belongs to the host's template, and nothing if that is nearly all
     of it. Of the rest, a block goes as declared if it is furniture or lies outside a declared article.
@@ -59,25 +58,19 @@ def extract_main_text(
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     hosts = stored(_hosts(pages, min_share, bytes_per_part), "hosts")
     dealt = split_groups(pages, hosts, "host", by=["page_id", "url", "html"])
-    cut = map_texts(dealt, "html", _cut_pages, "texts array<string>, zones array<tinyint>, families array<int>")
+    cut = map_texts(dealt, "html", _cut_pages, "texts binary, zones array<tinyint>, families array<int>")
     # All three passes read the same shuffle, so the pages are parsed and moved once.
     by_part = cut.groupBy("host", "part")
-
-    def in_every_part(substrings: DataFrame) -> GroupedData:
-        return substrings.withColumn("part", every_part()).groupBy("host", "part")
-
-    def over_the_host(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("host", "parts", "least_pages", "substring").agg(F.sum("pages").alias("pages"))
-
-    schema = "host string, parts long, least_pages long, substring long, pages long"
-    reports = by_part.applyInArrow(lambda part: _Part(part, min_tokens).reports(), schema)
-    nominees = over_the_host(reports).where("2 * pages > least_pages").drop("pages")
-    counts = by_part.cogroup(in_every_part(nominees)).applyInArrow(
-        lambda part, wanted: _Part(part, min_tokens).counted(wanted.drop_columns("part")), schema
+    common = common_anchors(by_part.applyInArrow(lambda part: _anchors(part, min_tokens), ANCHOR_LISTS))
+    counts = by_part.cogroup(common.groupBy("host", "part")).applyInArrow(
+        lambda part, wanted: _counts(part, wanted, min_tokens),
+        "host string, part long, least_pages long, substring long, pages long",
     )
-    shared = over_the_host(counts).where("pages >= least_pages")
+    totals = counts.withColumn("total", F.sum("pages").over(Window.partitionBy("host", "substring")))
+    # A part's own suffix array finds the substrings that no other part holds.
+    shared = totals.where("total >= least_pages AND total > pages").select("host", "part", "substring", "total")
     identity = pages.select("page_id", "url").schema.toNullable().toDDL()
-    return by_part.cogroup(in_every_part(shared)).applyInArrow(
+    return by_part.cogroup(shared.groupBy("host", "part")).applyInArrow(
         lambda part, found: _Part(part, min_tokens).main_texts(found),
         f"{identity}, text string, n_repeated_blocks long, n_declared_blocks long",
     )
@@ -86,17 +79,39 @@ def extract_main_text(
 def _hosts(pages: DataFrame, min_share: float, bytes_per_part: int) -> DataFrame:
     """Each host's number of pages, the number on which a shared substring must stand, and its number of parts."""
     count, by_size = F.count("*"), or_zero(F.sum(F.octet_length("html"))) / bytes_per_part
-    parts = F.least(F.ceil(by_size), F.floor(count * min_share / 2 / _REPORTED_PAGES))
     return pages.groupBy("host").agg(
         count.alias("host_pages"),
-        F.greatest(F.ceil(count * min_share), F.lit(2)).alias("least_pages"),
-        F.greatest(parts, F.ceil(by_size / _LARGEST_PART), F.lit(1)).alias("parts"),
+        F.greatest(F.ceil(count * min_share), F.lit(SHARED_PAGES)).alias("least_pages"),
+        F.greatest(F.least(F.ceil(by_size), count), F.lit(1)).alias("parts"),
     )
 
 
 def _cut_pages(htmls: pa.Array) -> list[pa.Array]:
+    """Each page's pieces. Their texts are most of what is shuffled, so they travel as compressed lines."""
     pages = pa.array([cut_page(html.decode(errors="replace")) for html in htmls.cast(pa.binary()).to_pylist()], _PIECES)
-    return [pa.ListArray.from_arrays(pages.offsets, field) for field in pages.values.flatten()]
+    texts, *others = (pa.ListArray.from_arrays(pages.offsets, field) for field in pages.values.flatten())
+    codec, lines = pa.Codec(_CODEC), pc.binary_join(texts, "\n").cast(pa.binary()).to_pylist()
+    return [pa.array([codec.compress(page + b"\n", asbytes=True) for page in lines], pa.binary()), *others]
+
+
+def _piece_texts(pages: pa.Table) -> pa.Array:
+    with pa.CompressedInputStream(pa.BufferReader(b"".join(pages["texts"].to_pylist())), _CODEC) as lines:
+        return pa.array(lines.read().split(b"\n")[:-1], pa.binary()).cast(pa.string())
+
+
+def _anchors(pages: pa.Table, length: int) -> pa.Table:
+    """What a part has to compare with the others, if its host has any."""
+    if pages["parts"][0].as_py() == 1:
+        return anchor_lists(pages, np.zeros(0, np.int32), np.zeros(0, bool))
+    return anchor_lists(pages, *_Part(pages, length).anchors())
+
+
+def _counts(pages: pa.Table, wanted: pa.Table, length: int) -> pa.Table:
+    """A part's substrings that have one of the wanted anchors, with the number of its `pages` on which each stands."""
+    substrings = counts = np.zeros(0, np.int64)
+    if len(wanted):
+        substrings, counts = _Part(pages, length).counted(pc.list_flatten(wanted["anchors"]))
+    return labelled(pages, ["host", "part", "least_pages"], {"substring": substrings, "pages": counts})
 
 
 class _Part:
@@ -104,30 +119,35 @@ class _Part:
 
     def __init__(self, pages: pa.Table, length: int):
         self.pages, self.length = pages, length
-        self.texts = pc.list_flatten(pages["texts"]).combine_chunks()
-        self.page_pieces = offsets_of(pc.list_value_length(pages["texts"]).to_numpy())
+        self.texts = _piece_texts(pages)
+        self.page_pieces = offsets_of(pc.list_value_length(pages["zones"]).to_numpy())
         words, self.piece_tokens = split_words(self.texts)
         self.page_tokens = self.piece_tokens[self.page_pieces]
         self.tokens = hash_words(words)
         self.substrings = gram_hashes(self.tokens, length)
 
-    def reports(self) -> pa.Table:
-        """With their `pages`, the substrings that are half as frequent here as they must be; in a whole host, fully."""
-        least, of_all, parts = (self.pages[name][0].as_py() for name in ("least_pages", "host_pages", "parts"))
-        least_here = least if parts == 1 else -(-least * len(self.pages) // (2 * of_all))
-        starts, pages = shared_substrings(self.tokens, self.page_tokens, self.length, least_here)
-        host = self.pages.select(["host", "parts", "least_pages"]).take(np.zeros(len(starts), int))
-        return host.append_column("substring", [self.substrings[starts]]).append_column("pages", [pages])
-
-    def counted(self, wanted: pa.Table) -> pa.Table:
-        """The substrings with the number of these `pages` on which each stands."""
-        _, page, which = self._sightings(wanted)
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct anchors, and for which of them the host's counts are asked.
+
+        A declared article loses only the template, and what is on that share of a host is on it in some part too.
+        """
+        anchors = anchors_of(self.tokens, self.length)
+        is_outside = ~np.isin(pc.list_flatten(self.pages["zones"]).to_numpy(), (TAGS, ARTICLE))
+        reaches_outside = sliding(np.logical_or, np.repeat(is_outside, np.diff(self.piece_tokens)), self.length)
+        distinct, sightings = np.unique(anchors, return_counts=True)
+        may_be_template = sightings >= math.floor(TEMPLATE_SHARE * len(self.pages))
+        return distinct, may_be_template | np.isin(distinct, anchors[reaches_outside])
+
+    def counted(self, anchors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct substrings with these anchors, and the number of pages on which each stands."""
+        starts, page, _ = self._sightings(anchors_of(self.tokens, self.length), anchors)
+        substrings, which = np.unique(self.substrings[starts], return_inverse=True)
         once_a_page = np.unique(which * len(self.page_tokens) + page) // len(self.page_tokens)
-        return wanted.append_column("pages", [np.bincount(once_a_page, minlength=len(wanted))])
+        return substrings, np.bincount(once_a_page, minlength=len(substrings))
 
-    def main_texts(self, shared: pa.Table) -> pa.Table:
+    def main_texts(self, across_parts: pa.Table) -> pa.Table:
         zone, page = pc.list_flatten(self.pages["zones"]).to_numpy(), owners(self.page_pieces)
-        repeated = (zone != TAGS) & self._repeated(shared, zone, page)
+        repeated = (zone != TAGS) & self._repeated(self._shared(across_parts), zone, page)
         surest = np.full(len(self.pages), UNDECLARED)
         np.maximum.at(surest, page[~repeated], zone[~repeated])
         kept = ~repeated & (zone == surest[page])
@@ -139,9 +159,17 @@ class _Part:
         }
         return pa.table({"page_id": self.pages["page_id"], "url": self.pages["url"], **found})
 
-    def _sightings(self, wanted: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Wherever one of these substrings stands within a page: its start, the page, and its row in the table."""
-        which = pc.index_in(self.substrings, value_set=wanted["substring"]).fill_null(-1).to_numpy()
+    def _shared(self, across_parts: pa.Table) -> pa.Table:
+        """The shared substrings with their `pages`: the host's total where one is given, and else this part's count."""
+        least = self.pages["least_pages"][0].as_py()
+        starts, pages = shared_substrings(self.tokens, self.page_tokens, self.length, least)
+        own = pa.table({"substring": self.substrings[starts], "pages": pages})
+        given = pa.table({"substring": across_parts["substring"], "pages": across_parts["total"]})
+        return pa.concat_tables([given, own.filter(pc.invert(pc.is_in(own["substring"], given["substring"])))])
+
+    def _sightings(self, keys: np.ndarray, wanted: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Wherever a substring with a wanted key stands within a page: its start, the page, and the key's place."""
+        which = pc.index_in(keys, value_set=wanted).fill_null(-1).to_numpy()
         starts = np.flatnonzero(which >= 0)
         page = np.searchsorted(self.page_tokens, starts, "right") - 1
         within = starts + self.length <= self.page_tokens[page + 1]
@@ -151,7 +179,7 @@ class _Part:
         """Which pieces go because other pages have them too."""
         if not len(shared) or not len(self.pages):
             return np.zeros(len(zone), bool)
-        starts, _, which = self._sightings(shared)
+        starts, _, which = self._sightings(self.substrings, shared["substring"])
         pages_from = np.zeros(len(self.tokens) + self.length - 1, np.int64)
         pages_from[starts + self.length - 1] = shared["pages"].to_numpy()[which]
         pages_over = sliding(np.maximum, pages_from, self.length)

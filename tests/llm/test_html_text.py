@@ -65,6 +65,32 @@ def test_a_large_host_is_judged_by_its_exact_counts_however_it_is_split(spark, a
     assert plan_of(split).partition("Initial Plan")[0].count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("size, bytes_per_part", [(20, 1 << 20), (400, 1 << 20), (400, 20_000), (400, 50)])
+def test_an_advert_on_two_pages_goes_from_a_host_of_any_size(spark, as_on_a_cluster, size, bytes_per_part):
+    adverts = [0, 0, 1, 1, 1, *range(2, size - 3)]
+    articles = [prose(500 + page, 40) for page in range(size)]
+    rows = [(page, "//a.example", bare_page([articles[page]], ad)) for page, ad in enumerate(adverts)]
+    # Another host's pages are not counted.
+    rows += [(-page, "//b.example", bare_page([prose(1000 + page, 40)], page + 1)) for page in range(1, 9)]
+    texts = keyed(extract_main_text(frame(spark, PAGES, rows), bytes_per_part=bytes_per_part), "page_id", "text")
+    expected = [text if ad < 2 else f"{prose(10 + ad, 9)}\n\n{text}" for text, ad in zip(articles, adverts)]
+    assert [texts[page] for page in range(size)] == expected
+
+
+@pytest.mark.parametrize("bytes_per_part", [50, 5000, 1 << 20])
+def test_declared_articles_count_for_teasers_and_the_template_in_other_parts(spark, bytes_per_part):
+    articles = [prose(500 + page, 40) for page in range(150)]
+    teasers = [" ".join(article.split()[9:17]) for article in articles[-10:]] + [""] * 140
+    rows = [
+        (page, "//a.example", f"<article><p>{article}<p>{prose(1, 30)}</article><div>{teaser}</div>")
+        for page, (article, teaser) in enumerate(zip(articles, teasers))
+    ]
+    pages = frame(spark, PAGES, [*rows, (-1, "//a.example", None), (-2, "//a.example", "short")])
+    found = keyed(extract_main_text(pages, bytes_per_part=bytes_per_part), "page_id", "text", "n_repeated_blocks")
+    expected = {page: (article, 2 if teasers[page] else 1) for page, article in enumerate(articles)}
+    assert found == {**expected, -1: ("", 0), -2: ("short", 0)}
+
+
 def test_a_template_notice_goes_even_inside_the_article_unless_it_is_the_article(spark):
     notice = prose(1, 12)
     rows = [(page, "http://a.example", f"<article><p>{prose(page + 2, 30)}<p>{notice}</article>") for page in range(5)]
