@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starledger.model import Table
+from starledger.sources import filesystem
 from starledger.sources.partitioned import PartitionedTable
 
 
@@ -60,4 +61,24 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 def current_rows(spark: SparkSession, output: str) -> DataFrame:
     """The table that a stream keeps in `output`, as of its last finished batch."""
-    return PartitionedTable(spark, output).read()
+    if not filesystem.exists(spark, f"{output}/batches"):
+        return PartitionedTable(spark, output).read()
+    return rows_after_batch(spark, output, _last_number(spark, f"{output}/_checkpoint/commits"))
+
+
+def store_batch(table: DataFrame, output: str, number: int) -> None:
+    """Write the whole table as a batch leaves it. Each try gets a new folder, as the one before may be half written."""
+    folder = f"{output}/batches/{number}"
+    table.write.parquet(f"{folder}/{_last_number(table.sparkSession, folder) + 1}")
+
+
+def rows_after_batch(spark: SparkSession, output: str, number: int) -> DataFrame:
+    """The table that a finished batch stored, which is that of its last try."""
+    folder = f"{output}/batches/{number}"
+    if (last_try := _last_number(spark, folder)) < 0:
+        raise FileNotFoundError(f"{output} holds no table of the last finished batch")
+    return spark.read.parquet(f"{folder}/{last_try}")
+
+
+def _last_number(spark: SparkSession, folder: str) -> int:
+    return max((int(name) for name in filesystem.names_in(spark, folder) if name.isdigit()), default=-1)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starledger.operators.joins import stack
 from starledger.sources.partitioned import PartitionedTable
+from starledger.streaming.runner import rows_after_batch, store_batch
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -21,14 +22,24 @@ Step = Callable[[DataFrame], DataFrame]
 BATCHES_PER_MERGE = 20
 
 
-def upserting(
-    aggregate: DataFrame, output: str, key: Sequence[str], partition_by: str, keep: Column | bool = True
-) -> DataStreamWriter:
-    """Store each group of a streaming aggregate whenever it changes, or remove it where `keep` isn't true."""
+def upserting(aggregate: DataFrame, output: str, key: Sequence[str], partition_by: str) -> DataStreamWriter:
+    """Store each group of a streaming aggregate whenever it changes."""
 
     def store(changes: DataFrame, number: int) -> None:
         table = PartitionedTable.open_or_create(output, changes, partition_by)
-        table.upsert(changes, key, f"batch-{number}", keep, BATCHES_PER_MERGE)
+        table.upsert(changes, key, f"batch-{number}", merge_every=BATCHES_PER_MERGE)
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(store)
+
+
+def keeping_latest(aggregate: DataFrame, output: str, key: Sequence[str], keep: Column) -> DataStreamWriter:
+    """Store the groups of a streaming aggregate whose latest row meets `keep`, as a small table replaced whole."""
+
+    def store(changes: DataFrame, number: int) -> None:
+        earlier = [rows.withColumn("_batch", F.lit(number - 1)) for rows in _stored_before(changes, output, number)]
+        versions = stack([*earlier, changes.withColumn("_batch", F.lit(number))])
+        latest = versions.groupBy(*key).agg(F.max_by(F.struct(*changes.columns), "_batch").alias("_latest"))
+        store_batch(latest.select("_latest.*").where(keep), output, number)
 
     return aggregate.writeStream.outputMode("update").foreachBatch(store)
 
@@ -39,13 +50,9 @@ def adding_up(
     """Add each batch's `totals` to a small stored table, replacing it whole. `present` may add rows and columns."""
 
     def store(batch: DataFrame, number: int) -> None:
-        added, change = totals(batch), f"batch-{number}"
-        table = PartitionedTable.open_or_create(output, present(added))
-        if table.has_applied(change):
-            batch.write.save(format="noop", mode="append")
-            return
+        added, earlier = totals(batch), _stored_before(batch, output, number)
         sums = [F.sum(name).cast(sql_type).alias(name) for name, sql_type in added.dtypes if name not in key]
-        table.replace(table.locations, present(stack([table.read(), added]).groupBy(*key).agg(*sums)), change)
+        store_batch(present(stack([*earlier, added]).groupBy(*key).agg(*sums)), output, number)
 
     return new_rows.writeStream.outputMode("update").foreachBatch(store)
 
@@ -57,3 +64,8 @@ def appending(new_rows: DataFrame, path: str) -> DataStreamWriter:
         batch.write.parquet(f"{path}/batch={number}", mode="overwrite")
 
     return new_rows.writeStream.outputMode("update").foreachBatch(store)
+
+
+def _stored_before(batch: DataFrame, output: str, number: int) -> list[DataFrame]:
+    """The table that the batch before left, if there was one. A repeated batch thus starts from the same rows."""
+    return [rows_after_batch(batch.sparkSession, output, number - 1)] if number else []

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starledger.functions.labels import THRESHOLDS, Thresholds
 from starledger.functions.periods import month_index
 from starledger.streaming.runner import start
-from starledger.streaming.sinks import upserting
+from starledger.streaming.sinks import keeping_latest
 
 
 def track_stock_alerts(
@@ -29,4 +29,4 @@ def track_stock_alerts(
     )
     unbroken = F.filter("alerted", lambda month, place: month + place == month_index("latest.month_key"))
     alerts = products.select("product_key", "latest.*", F.size(unbroken).alias("alert_months"))
-    return start(upserting(alerts, output, ["product_key"], "month_key", F.isnotnull("alert_type")), output, every)
+    return start(keeping_latest(alerts, output, ["product_key"], F.isnotnull("alert_type")), output, every)

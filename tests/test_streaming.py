@@ -9,7 +9,7 @@ import pytest
 from starledger import Star
 from starledger.model import INTAKE, INVENTORY, LEDGER
 from starledger.streaming.follow import follow
-from starledger.streaming.runner import arriving_rows, first_arrivals, start, wait_for
+from starledger.streaming.runner import arriving_rows, current_rows, first_arrivals, start, wait_for
 from starledger.streaming.sinks import appending
 from tests.rows import entry, message, snapshot
 from tests.support import frame, keyed, values
@@ -124,6 +124,27 @@ def test_stock_alerts(deliver):
     assert values(deliver("stock_alerts", INVENTORY, second), *columns) == [(1, 202401, "Low", 3)]
 
 
+@pytest.mark.parametrize(
+    "stream, table, first, second",
+    [
+        ("cash_position", LEDGER, entry("A", 202401, 5), entry("B", 202402, 7)),
+        ("intake_windows", INTAKE, message("A"), message("B")),
+        ("stock_alerts", INVENTORY, snapshot(202401, stockout_qty=1), snapshot(202402)),
+    ],
+)
+def test_the_checkpoint_alone_decides_which_batch_is_current(spark, deliver, tmp_path, stream, table, first, second):
+    output = tmp_path / "output"
+    before, after = (values(deliver(stream, table, [row])) for row in (first, second))
+    forget_last_commit(output)
+    assert values(current_rows(spark, str(output))) == before != after
+
+    # A made-up broken file, as a second try that died while writing would leave it.
+    (output / "batches/1/1").mkdir()
+    (output / "batches/1/1/part-0.parquet").write_text("cut short")
+    assert values(deliver(stream, table, [first, second])) == after
+    assert {path.name for path in output.iterdir()} == {"_checkpoint", "batches"}
+
+
 def test_ledger_files(spark, make_star, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
