@@ -10,16 +10,19 @@ from starledger.llm.chat import format_chats
 from starledger.llm.embedding_dedup import embedding_groups
 from starledger.llm.frames import words_of
 from starledger.llm.html_text import extract_main_text
+from starledger.llm.infilling import fill_in_middle, restored_text
 from starledger.llm.language import fit_languages, identify_languages
 from starledger.llm.mixing import Mix
 from starledger.llm.quality import fit_quality, score_quality
 from starledger.llm.simhash import simhash_groups
 from starledger.llm.substring_dedup import remove_repeated_passages
+from starledger.llm.token_counts import count_tokens
 from starledger.star import Source, Star
 
 # Dealt to the sources in ascending order, again and again.
 SOURCE_WEIGHTS = (5, 2, 1)
 MIN_QUALITY = 0.3
+CONTEXT_TOKENS = 4096
 
 
 def page_texts(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,6 +93,25 @@ def chat_transcripts(spark: SparkSession, source: Source) -> DataFrame:
     return format_chats(_table(spark, source, "conversations"))
 
 
+def infilling_digests(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's fill-in-middle form and cuts, and the SHA-256 of its new text and of what that restores to."""
+    return fill_in_middle(_table(spark, source, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text("text", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, source: Source, tokenizer: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for a context of 4096."""
+    counts = count_tokens(_table(spark, source, "documents"), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def _table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return Star.open(spark, source).as_stored(name)
 
