@@ -72,7 +72,7 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         given = sources.sparkSession.createDataFrame(given, "key array<string>, weight double")
         sources, weight = lookup(sources, given, ["key"], "left"), F.col("weight")
     else:
-        sources = with_position(sources, order=[F.col("key")[0].asc_nulls_last()])
+        sources = with_position(sources, order=[F.col("key")[0].isNull(), "key"])
         weight = F.lit(list(map(float, weights)))[(F.col("position") - 1) % len(weights)]
     return sources.select("key", "source_size", F.greatest(weight, F.lit(0.0)).alias("weight"))
 
