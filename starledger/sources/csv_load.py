@@ -10,77 +10,65 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from starledger.concurrency import run_together
 from starledger.functions.cells import cell_kind, cell_value, split_cells, unquoted, without_carriage_return
 from starledger.model import LANDING, STAR_TABLES, Table
-from starledger.operators.joins import drill_across, lookup
-from starledger.operators.ordering import with_position
+from starledger.operators.joins import drill_across, lookup, stack
+from starledger.operators.ordering import sum_before
+from starledger.quality.outcome import conclude
 from starledger.session import ship_with_tasks
 from starledger.sources import filesystem
+from starledger.sources.landing import LOADED, NO_RECORD, REJECTED, Landing, missed_files, top_name
 from starledger.sources.tables import store_table, write_table
-from starledger.sources.workspace import checkpointed, output_folder
+from starledger.sources.workspace import output_folder, stored
 from starledger.star import Source, Star
 
+# The table in which a load accounts for every file that it found.
+FILES = "files"
+
 _KINDS = ("empty", "number", "date", "text")
 _MAX_DECIMAL_DIGITS = 38
 
 
-def load_landed_files(spark: SparkSession, landing: str, output: str | None = None) -> Star:
+def load_landed_files(spark: SparkSession, landing: str, output: str | None = None, strict: bool = False) -> Star:
     """Load every star table for which `landing` has a folder `<name>/` of CSV files, or a file `<name>.csv`.
 
     Each line ends up either in its typed table in `output`, or under `rejected/` with its file, text and reason.
+    Each file, whatever its name, is in `files` with its status and lines. A CSV file that was not read is a failure.
     """
-    folder = output_folder(spark, "landed-tables", output)
-    found = {name.removesuffix(".csv"): f"{landing}/{name}" for name in filesystem.names_in(spark, landing)}
-    landed = [table for table in STAR_TABLES if table.name in found]
-    if not landed:
+    folder, landed = output_folder(spark, "landed-tables", output), Landing(spark, landing)
+    names = filesystem.names_in(spark, landed.folder)
+    parts = {table: [name for name in names if name.removesuffix(".csv") == table.name] for table in STAR_TABLES}
+    tables = [table for table in STAR_TABLES if parts[table]]
+    if not tables:
         raise FileNotFoundError(f"{landing} has no files for any table of the star")
+    landed.skip(~top_name().isin([name for table in tables for name in parts[table]]), "named for no table")
 
-    def load(table: Table) -> DataFrame:
-        records = typed_records(read_lines(spark.read, found[table.name]), table)
+    def load(table: Table) -> tuple[DataFrame, DataFrame]:
+        records = typed_records(stack(map(landed.lines, parts[table])), table)
         text_if_rejected = F.when(F.isnotnull("reason"), F.col("line_text"))
-        loaded, rejected = split_records(checkpointed(records.withColumn("line_text", text_if_rejected)), table)
-        write_table(rejected, f"{folder}/rejected", table.name)
-        return store_table(loaded, folder, table.name)
-
-    tables = run_together(spark, [partial(load, table) for table in landed])
-    return Star(spark, **{table.name: rows for table, rows in zip(landed, tables)})
-
+        records = stored(records.withColumn("line_text", text_if_rejected), "records")
+        loaded, rejected = split_records(records, table)
+        in_own_folder = F.regexp_replace("file_name", f"^{table.name}/", "")
+        write_table(rejected.withColumn("file_name", in_own_folder), f"{folder}/rejected", table.name)
+        fate = F.when(~F.col("is_record"), NO_RECORD).when(F.isnull("reason"), LOADED).otherwise(REJECTED)
+        return store_table(loaded, folder, table.name), records.select("file_name", fate.alias("fate"))
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """`file_name` and `line_text` of the data lines of all UTF-8 files in a folder, as a batch or as a stream."""
-    lines = reader.text(folder, lineSep="\n").select(
-        _file_name(),
-        F.col("value").alias("line_text"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).alias("head_of"),
-    )
-    return lines.mapInArrow(ship_with_tasks(_without_first_lines), "file_name string, line_text string")
+    loads, lines = zip(*run_together(spark, [partial(load, table) for table in tables]))
+    account = store_table(landed.account(stack(lines)), folder, FILES)
+    star = Star(spark, **{table.name: rows for table, rows in zip(tables, loads)}, **{FILES: account})
+    conclude(account, missed_files(account), strict)
+    return star
 
 
-def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the line with which each file's first block begins. A task reads its blocks in order, one by one.
+def typed_records(lines: DataFrame, table: Table) -> DataFrame:
+    """Read a landing folder's lines by position into the table's columns, as a batch or as a stream.
 
-    Spark's CSV reader could skip headers too, but it also skips lines of blanks and reads something as a quote.
+    Adds a `reason` where a line is malformed. A file's first line and empty ones are no records: see `is_record`.
     """
-    previous = pa.nulls(1, pa.int64())
-    for batch in filter(len, batches):
-        head_of = batch["head_of"]
-        goes_on = pc.equal(head_of, pa.concat_arrays([previous, head_of[:-1]])).fill_null(False)
-        yield batch.drop_columns("head_of").filter(pc.or_(goes_on, head_of.is_null()))
-        previous = head_of[-1:]
-
-
-def _file_name() -> Column:
-    """The name of a line's file. Spark gives it escaped as in a URI, where a plus sign is itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-def typed_records(lines: DataFrame, table: Table) -> DataFrame:
-    """Add the table's columns, read by position from `line_text`, and a `reason` where the line is malformed."""
     line = without_carriage_return(F.col("line_text"))
     cells = [unquoted(F.get("cells", at)).alias(f"{name}_cell") for at, name in enumerate(table.columns)]
     values = [cell_value(F.col(f"{name}_cell"), sql_type).alias(name) for name, sql_type in table.columns.items()]
@@ -91,17 +79,33 @@ def typed_records(lines: DataFrame, table: Table) -> DataFrame:
             for name, sql_type in table.columns.items()
         ],
     )
-    typed = lines.where(line != "").withColumn("cells", split_cells(line)).select("*", *cells).select("*", *values)
+    marked = lines.mapInArrow(ship_with_tasks(_mark_headers), "file_name string, line_text string, is_header boolean")
+    typed = marked.withColumn("cells", split_cells(line)).select("*", *cells).select("*", *values)
+    is_record = (~F.col("is_header") & (line != "")).alias("is_record")
     # Spark would push a filter on `reason` down by inlining it, and split the line once per field. A generator
     # is where pushing down stops.
-    return typed.select(*lines.columns, *table.columns, F.explode(F.array(reason)).alias("reason"))
+    return typed.select("file_name", "line_text", is_record, *table.columns, F.explode(F.array(reason)).alias("reason"))
+
+
+def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark the line with which each file's first block begins. A task reads its blocks in order, one by one.
+
+    Spark's CSV reader could skip headers too, but it also skips lines of blanks and reads something as a quote.
+    """
+    previous = None
+    for batch in filter(len, batches):
+        head_of = pc.if_else(pc.equal(batch["block"], 0), batch["file_name"], None)
+        before = pa.concat_arrays([pa.array([previous], head_of.type), head_of[:-1]])
+        is_header = pc.and_(head_of.is_valid(), pc.not_equal(head_of, before).fill_null(True))
+        yield batch.drop_columns("block").append_column("is_header", is_header)
+        previous = head_of[-1].as_py()
 
 
 def split_records(records: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The typed rows of the sound lines, and the file, raw text and reason of the others."""
+    """The typed rows of the sound records, and the file, raw text and reason of the others."""
     return (
-        records.where(F.isnull("reason")).select(*table.columns),
-        records.where(F.isnotnull("reason")).select("file_name", "line_text", "reason"),
+        records.where("is_record AND reason IS NULL").select(*table.columns),
+        records.where("is_record AND reason IS NOT NULL").select("file_name", "line_text", "reason"),
     )
 
 
@@ -110,18 +114,19 @@ def csv_load_inferred(spark: SparkSession, source: Source) -> DataFrame:
     return infer_columns(Star.open(spark, source)[LANDING]).drop("whole_digits", "places")
 
 
-def import_csv_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def import_csv_folder(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Store every cell of a folder's CSV files as the number, date or text that it holds, and return the cells.
 
     The files need no schema and may have different headers. Each cell is typed on its own, and text is not trimmed.
     A line with more or fewer fields than its header goes to `rejected_lines` with its file and its raw text.
+    Each file, whatever its name, is in `files` with its status and lines. A CSV file that was not read is a failure.
     """
-    output = output_folder(spark, "csv-import", output)
+    output, landed = output_folder(spark, "csv-import", output), Landing(spark, folder)
+    landed.require_outside(output)
     line = without_carriage_return(F.col("line_text"))
-    lines = read_numbered_lines(spark, str(folder)).where(line != "").withColumn("cells", split_cells(line))
-    headers = lines.where("line_no = 1").select("file_name", F.transform("cells", unquoted).alias("names"))
-    records = lookup(lines.where("line_no > 1"), headers, ["file_name"], "left")
-    fits = F.size("cells").eqNullSafe(F.size("names"))
+    fate = F.when((F.col("line_no") == 1) | (line == ""), NO_RECORD).when(F.size("cells") == F.size("names"), LOADED)
+    records = _numbered(landed.lines()).select("*", F.explode(F.array(split_cells(line))).alias("cells"))
+    records, fits = records.withColumn("fate", fate.otherwise(REJECTED)), F.col("fate") == LOADED
 
     cells = records.where(fits).select("file_name", "line_no", "names", F.posexplode("cells").alias("index", "cell"))
     cell, kind = F.col("cell"), F.col("kind")
@@ -135,21 +140,36 @@ def import_csv_folder(spark: SparkSession, folder: str, output: str | None = Non
         F.when(kind == "date", F.trim(cell).cast("date")).alias("date_value"),
         F.when(~kind.isin("number", "date") & (cell != ""), cell).alias("text_value"),
     )
-    rejected = records.where(~fits).select("file_name", "line_no", "line_text")
-    steps = [partial(store_table, values, output, "cells"), partial(write_table, rejected, output, "rejected_lines")]
-    return run_together(spark, steps)[0]
+    rejected = records.where(F.col("fate") == REJECTED).select("file_name", "line_no", "line_text")
+    tables = {"cells": values, FILES: landed.account(records), "rejected_lines": rejected}
+    values, account, _ = run_together(spark, [partial(store_table, tables[name], output, name) for name in tables])
+    return conclude(values, missed_files(account), strict)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines of real files, headers too, in the form that `infer_columns` and `inferred_rows` take."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_as"),
-        F.col("value").alias("line_text"),
+    return _numbered(Landing(spark, path).lines()).drop("names")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add each line's `line_no`, and the `names` in its file's header.
+
+    No line is sorted: it is counted as it is read, and its block is told how many lines the earlier blocks hold.
+    """
+    lines = stored(lines.withColumn("read_as", F.monotonically_increasing_id()), "lines")
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"), F.min("read_as").alias("first"), F.min_by("line_text", "read_as").alias("opening")
+    )
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    header = F.nullif(without_carriage_return(F.col("header")), F.lit(""))
+    told = blocks.withColumn("header", F.first("opening").over(in_file)).select(
+        "file_name",
+        "block",
+        (sum_before("lines", in_file) + 1 - F.col("first")).alias("shift"),
+        F.transform(split_cells(header), unquoted).alias("names"),
     )
-    numbered = with_position(lines, by=["file_name"], order=["block", "read_as"])
-    return numbered.select("file_name", F.col("position").alias("line_no"), "line_text")
+    numbered = lookup(lines, told, ["file_name", "block"])
+    return numbered.selectExpr("file_name", "read_as + shift AS line_no", "line_text", "names")
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote, urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from starledger.session import ship_with_tasks
+
+# Hadoop's names for the stores that Arrow can open too.
+_ARROW_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in its full form."""
@@ -39,8 +47,8 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def matching_files(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The URIs of all files below a folder whose names match a glob, hidden ones too, one folder at a time."""
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> Iterator[tuple[str, int]]:
+    """The URI and size of each file below a folder whose name matches a glob, hidden ones too, folder by folder."""
     filesystem, location = _locate(spark, folder)
     names, folders = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern), [location]
     while folders:
@@ -49,7 +57,24 @@ def matching_files(spark: SparkSession, folder: str, pattern: str) -> Iterator[s
             if status.isDirectory():
                 folders.append(path)
             elif names.accept(path):
-                yield path.toUri().toString()
+                yield path.toUri().toString(), status.getLen()
+
+
+def opens_in_tasks(spark: SparkSession, path: str) -> bool:
+    return urlsplit(full_name(spark, path)).scheme in _ARROW_SCHEMES
+
+
+@ship_with_tasks
+def open_in_task(uri: str) -> pa.NativeFile:
+    """Open one of the `matching_files` from a Python worker, which has no access to Hadoop."""
+    store, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@%"))
+    return store.open_input_file(path)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has written."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

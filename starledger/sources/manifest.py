@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import islice
-from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import stack
 from starledger.session import ship_with_tasks, shuffle_partitions
 from starledger.sources import filesystem
+from starledger.sources.filesystem import open_in_task
+from starledger.sources.listing import list_files
 from starledger.sources.workspace import checkpointed, output_folder
 
 # The largest file that a task takes into memory whole. A larger one is streamed in blocks of this size.
 BLOCK_BYTES = 64 * 1024 * 1024
-_LISTED_AT_ONCE = 100_000
 
 _SCHEMA = "file_name string, line_count bigint, byte_size bigint, sha256 string"
 
@@ -45,16 +42,11 @@ def hash_files(spark: SparkSession, folder: str, pattern: str = "*", block_bytes
             F.sha2("content", 256).alias("sha256"),
         )
     )
-    listings, count = [], 0
-    uris = filesystem.matching_files(spark, folder, pattern)
-    while some := list(islice(uris, _LISTED_AT_ONCE)):
-        names = [unquote(urlparse(uri).path)[len(root) + 1 :] for uri in some]
-        listings.append(spark.createDataFrame(pa.table({"uri": some, "file_name": names})))
-        count += len(some)
-    if hashed.count() == count:
+    listed = list_files(spark, folder, pattern)
+    if hashed.count() == listed.count():
         return hashed
     # What remains are the large files, and those that Spark skips: empty ones, and names with a leading _ or dot.
-    rest = stack(listings).join(hashed, "file_name", "left_anti").repartition(shuffle_partitions(spark))
+    rest = listed.join(hashed, "file_name", "left_anti").repartition(shuffle_partitions(spark))
     return hashed.unionByName(checkpointed(rest.mapInArrow(ship_with_tasks(_hash_as_streams), _SCHEMA)))
 
 
@@ -71,10 +63,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 def _hash_as_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():
-            uri = quote(file["uri"].replace("s3a://", "s3://", 1), safe=":/@%")
-            store, path = FileSystem.from_uri(uri)
             digest, lines, size = hashlib.sha256(), 0, 0
-            with store.open_input_stream(path, compression=None) as stream:
+            with open_in_task(file["uri"]) as stream:
                 while block := stream.read(BLOCK_BYTES):
                     digest.update(block)
                     lines += block.count(b"\n")

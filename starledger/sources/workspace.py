@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.sources.tables import store_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -30,3 +32,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The same as Parquet: smaller than a checkpoint, of a size that Spark knows, and readable by column."""
+    return store_table(rows, output_folder(rows.sparkSession, name), name)

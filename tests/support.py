@@ -94,6 +94,31 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def work_done(result: DataFrame, step: str, metric: str, naming: str = "") -> list[int]:
+    """Run a query, and give a metric of each step of one kind that ran and names something. Reused steps count once."""
+    result.collect()
+    waiting, found = [result._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == step and naming in node.simpleString(100):
+            found.append(node.metrics().apply(metric).value())
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            waiting.append(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        else:
+            waiting += [nodes.apply(at) for nodes in (node.children(), node.subqueries()) for at in range(nodes.size())]
+    return found
+
+
+def rows_scanned(result: DataFrame, table: Table) -> list[int]:
+    """The rows that each scan of a table took from its files, which leaves out skipped row groups and pages."""
+    return work_done(result, "FileSourceScanExec", "numOutputRows", table.name)
+
+
+def rows_shuffled(result: DataFrame) -> list[int]:
+    return sorted(work_done(result, "ShuffleExchangeExec", "shuffleRecordsWritten"))
+
+
 def json_lines(folder: Path | str) -> list:
     texts = [file.read_text(encoding="utf-8") for file in Path(folder).glob("part-*")]
     return [json.loads(line) for text in texts for line in text.splitlines()]
