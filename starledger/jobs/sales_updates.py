@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,17 @@ from starledger.facts.sales import REFUSED_ORDERS, sales_rows, screen_orders, wi
 from starledger.functions.numbers import money
 from starledger.model import INTAKE, ORDERS
 from starledger.operators.incremental import OrderTotals
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, stack
 from starledger.operators.revisions import ACCEPTANCE_RULES
+from starledger.sources import filesystem
 from starledger.sources.partitioned import PartitionedTable
-from starledger.sources.tables import write_table
-from starledger.sources.workspace import checkpointed, output_folder
+from starledger.sources.tables import store_table, table_path, write_table
+from starledger.sources.workspace import checkpointed, output_folder, stored
 from starledger.star import Source, Star
 
+# Ids that differ only in their last four characters share a bucket, so the orders of one day fall in few of them.
+BUCKETS = 256
+
 _FIRST_LOAD = "first-load"
 
 
@@ -32,19 +38,23 @@ def sales_fact_upsert(spark: SparkSession, source: Source, output: str | None =
     target = PartitionedTable.open_or_create(f"{folder}/{ORDERS.name}", posted, ORDERS.month)
 
     def load_once() -> None:
-        if not target.has_applied(_FIRST_LOAD):
+        if _FIRST_LOAD not in target.applied:
             target.replace([], posted, _FIRST_LOAD)
 
     def screen() -> DataFrame:
         accepted, refused = screen_orders(star)
         write_table(refused, folder, REFUSED_ORDERS)
-        return sales_rows(star, accepted)
+        return stored(sales_rows(star, accepted), "changes")
 
     _, changes = run_together(spark, [load_once, screen])
-    was_posted = target.read().where(F.col("change_type") != "inserted").select("order_id")
-    amended = lookup(was_posted, changes.select("order_id"), ORDERS.key, "left_semi").distinct()
-    changes = changes.join(amended.withColumn("change_type", F.lit("updated")), "order_id", "left")
-    target.upsert(changes.fillna("inserted", "change_type"), ORDERS.key, f"merge-{target.version}")
+    ids = changes.select("order_id")
+    replaced = lookup(target.read().select("order_id", ORDERS.month, "change_type"), ids, ORDERS.key, "left_semi")
+    replaced = stored(replaced.distinct(), "replaced")
+    amended = replaced.where("change_type != 'inserted'").select("order_id", F.lit("updated").alias("change_type"))
+    changes = changes.join(amended.distinct(), "order_id", "left").fillna("inserted", "change_type")
+    months = target.months_of(stack([replaced, changes]))
+    merged = stack([lookup(target.read(months), ids, ORDERS.key, "left_anti"), changes])
+    target.replace(months, merged.select(*posted.columns), "merge")
     return target.read().select(
         "order_id",
         *ORDERS.dimensions.values(),
@@ -66,23 +76,73 @@ def sales_mart_incremental_refresh(
     equal spans of that time. So a run that was stopped is resumed, and one with nothing new changes nothing.
     """
     folder = output_folder(spark, "sales-mart", output)
-    version = PartitionedTable(spark, folder).version
-    waiting = _sales_mart().unseen(Star.open(spark, source)[INTAKE].drop("order_note"), folder)
-    waiting, received = checkpointed(waiting) if version > 0 else waiting, F.col("received_at")
+    applied = len(PartitionedTable(spark, folder).applied)
+    waiting, received = Star.open(spark, source)[INTAKE].drop("order_note"), F.col("received_at")
+    if applied:
+        waiting = checkpointed(_unseen(waiting, folder))
 
     first, last = waiting.agg(F.min(received), F.max(received)).first()
-    if first is None and version < 0:
+    if first is None and not applied:
         update_sales_mart(waiting, folder, "nothing-received")
     for step in range(1, deliveries + 1) if first else ():
         cut = (first + (last - first) * step / deliveries).isoformat()
-        update_sales_mart(waiting.where(received <= _moment(cut)), folder, f"{max(version, 0) + step}-through-{cut}")
+        update_sales_mart(waiting.where(received <= _moment(cut)), folder, f"{applied + step}-through-{cut}")
         waiting = waiting.where(received > _moment(cut))
     return PartitionedTable(spark, folder).read()
 
 
 def update_sales_mart(messages: DataFrame, folder: str, delivery: str) -> None:
-    """Apply one named delivery of order-entry messages to the sales mart, restating past months where need be."""
-    _sales_mart().apply(messages, folder, delivery)
+    """Apply one named delivery of order-entry messages to the sales mart, rewriting only the months that it changes.
+
+    A delivery whose name is known is skipped, and messages seen before change nothing under any name.
+    """
+    mart = _sales_mart()
+    lines = mart.lines(messages)
+    table = PartitionedTable.open_or_create(folder, mart.totals(lines.select("line.*")), "month_key")
+    if delivery not in table.applied:
+        changes = mart.changes(_store_winners(lines, table))
+        months = table.months_of(changes)
+        table.replace(months, mart.totals(stack([table.read(months), changes])).where("order_lines > 0"), delivery)
+
+
+def stored_revisions(table: PartitionedTable, like: DataFrame, buckets: Collection[int]) -> DataFrame:
+    """The winning revisions that the mart's applied deliveries have stored in these buckets."""
+    wanted = {f"bucket={bucket}" for bucket in buckets}
+    folders = [table_path(f"{table.folder}/revisions", str(number + 1)) for number in range(len(table.applied))]
+    paths = [f"{folder}/{name}" for folder in folders for name in wanted & {*filesystem.names_in(table.spark, folder)}]
+    return table.spark.read.schema(like.schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _store_winners(lines: DataFrame, table: PartitionedTable) -> DataFrame:
+    """Store and return a delivery's revisions that beat all earlier ones, each with the line that it supersedes."""
+    touched = {bucket for (bucket,) in lines.select(_bucket()).distinct().collect()} if table.applied else set()
+    rivals = stored_revisions(table, lines, touched).join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    winners = (
+        stack([rivals.withColumn("known_revision", F.col("revision")), lines])
+        .groupBy("order_id")
+        .agg(
+            F.max("revision").alias("revision"),
+            F.max_by("line", "revision").alias("line"),
+            F.max("known_revision").alias("known_revision"),
+            F.max_by("line", "known_revision").alias("superseded"),
+        )
+        .where("revision IS DISTINCT FROM known_revision")
+        .withColumn("bucket", _bucket())
+    )
+    return store_table(winners, f"{table.folder}/revisions", str(len(table.applied) + 1), "bucket")
+
+
+def _unseen(messages: DataFrame, folder: str) -> DataFrame:
+    """The messages with a higher revision than any that has been delivered for their order."""
+    table = PartitionedTable(messages.sparkSession, folder)
+    delivered = stored_revisions(table, _sales_mart().lines(messages), range(BUCKETS))
+    known = delivered.groupBy("order_id").agg(F.max("revision").alias("known_revision"))
+    compared = lookup(messages, known, ["order_id"], "left")
+    return compared.where("known_revision IS NULL OR revision > known_revision").select(*messages.columns)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(F.left("order_id", F.length("order_id") - 4)), F.lit(BUCKETS))
 
 
 def _sales_mart() -> OrderTotals:

@@ -1,15 +1,12 @@
-"""Monthly totals over orders that keep being revised, maintained from deliveries instead of rebuilt.
+"""Monthly totals over orders that keep being revised, restated instead of rebuilt.
 
-A delivery takes back what superseded revisions had added, and adds the new ones. To know what to take back, each
-delivery stores what its orders now contribute, by buckets of ids, in a folder of its own that is never rewritten.
-It reads only the buckets of its own orders.
-Of the totals, only the months that the delivery changes are written again.
+A revision that beats an order's earlier ones takes back the line that they had added, and adds its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,109 +14,46 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import money, or_zero
 from starledger.functions.periods import month_key
 from starledger.functions.rules import Rules, first_broken_rule
-from starledger.operators.joins import lookup, stack
-from starledger.sources import filesystem
-from starledger.sources.partitioned import PartitionedTable
-from starledger.sources.tables import store_table, table_path
-
-# Ids that differ only in their last four characters share a bucket, so the orders of one day fall in few of them.
-BUCKETS = 256
-# Once in this many deliveries, a bucket's revisions are stored together. The buckets take turns.
-FULL_COPY_EVERY = 50
 
 
 @dataclass(frozen=True)
 class OrderTotals:
     """`order_lines` and `sums` per order month and `by`, over the orders whose highest revision meets the `rules`.
 
-    `by` and `sums` are expressions over an order-entry message, and `ratios` are expressions over the sums.
+    `by` and `sums` are expressions over an order-entry message.
     """
 
     by: Mapping[str, Column]
     sums: Mapping[str, Column]
     rules: Rules
-    ratios: Mapping[str, Column] = field(default_factory=dict)
-
-    def apply(self, messages: DataFrame, folder: str, delivery: str) -> None:
-        """Bring the `PartitionedTable` in the folder up to date with a named delivery of messages.
-
-        A delivery whose name is known is skipped, and messages seen before change nothing under any name.
-        """
-        lines = self._lines(messages)
-        table = PartitionedTable.open_or_create(folder, self._totals(lines.select("line.*")), "month_key")
-        if table.has_applied(delivery):
-            return
-        winners = self._store_winners(lines, table)
-        taken_back = winners.select("superseded.*").withColumns({name: -F.col(name) for name in self._summed})
-        changes = stack([winners.select("line.*"), taken_back]).dropna(subset="order_lines")
-        months = table.partitions_of(changes)
-        table.replace(months, self._totals(stack([table.read_partitions(months), changes])), delivery)
-
-    def unseen(self, messages: DataFrame, folder: str) -> DataFrame:
-        """The messages with a higher revision than any that has been delivered for their order."""
-        table = PartitionedTable(messages.sparkSession, folder)
-        if table.version < 1:
-            return messages
-        stored = stored_revisions(table, self._lines(messages), range(BUCKETS))
-        known = stored.groupBy("order_id").agg(F.max("revision").alias("known_revision"))
-        compared = lookup(messages, known, ["order_id"], "left")
-        return compared.where("known_revision IS NULL OR revision > known_revision").select(*messages.columns)
 
     @property
-    def _summed(self) -> list[str]:
-        return ["order_lines", *self.sums]
+    def key(self) -> list[str]:
+        return ["month_key", *self.by]
 
-    def _lines(self, messages: DataFrame) -> DataFrame:
-        """What each message would add to the totals; null for one that breaks a rule."""
+    def lines(self, messages: DataFrame) -> DataFrame:
+        """Each message's `order_id`, `revision`, and the `line` that it would add; null for one that breaks a rule."""
         line = F.struct(
             month_key("order_date").alias("month_key"),
             *[value.alias(name) for name, value in self.by.items()],
             F.lit(1).alias("order_lines"),
             *[or_zero(value).alias(name) for name, value in self.sums.items()],
         )
-        return messages.select(
-            "order_id", "revision", F.when(first_broken_rule(self.rules).isNull(), line).alias("line")
-        )
+        is_sound = first_broken_rule(self.rules).isNull()
+        return messages.select("order_id", "revision", F.when(is_sound, line).alias("line"))
 
-    @staticmethod
-    def _store_winners(lines: DataFrame, table: PartitionedTable) -> DataFrame:
-        """Store and return the delivery's revisions that beat all earlier ones, each with the line it supersedes."""
-        version = table.version + 1
-        touched = {bucket for (bucket,) in lines.select(_bucket()).distinct().collect()} if table.version else set()
-        copied = [bucket for bucket in range(BUCKETS) if (version + bucket) % FULL_COPY_EVERY == 0]
-        rivals = stored_revisions(table, lines, touched.difference(copied))
-        rivals = rivals.join(lines.select("order_id").distinct(), "order_id", "left_semi")
-        rivals = rivals.unionByName(stored_revisions(table, lines, copied))
-        orders = (
-            stack([rivals.withColumn("known_revision", F.col("revision")), lines])
-            .groupBy("order_id")
-            .agg(
-                F.max("revision").alias("revision"),
-                F.max_by("line", "revision").alias("line"),
-                F.max("known_revision").alias("known_revision"),
-                F.max_by("line", "known_revision").alias("superseded"),
-            )
-            .withColumn("bucket", _bucket())
-        )
-        stored = store_table(orders, f"{table.folder}/revisions", str(version), "bucket")
-        return stored.where("revision IS DISTINCT FROM known_revision")
+    def changes(self, winners: DataFrame) -> DataFrame:
+        """Each winning revision's `line`, and the negative of the one that it has `superseded`."""
+        lines = winners.select(F.posexplode(F.array("line", "superseded")).alias("age", "one")).select("age", "one.*")
+        signed = {name: F.expr(f"if(age = 0, {name}, -{name})") for name in self._summed}
+        return lines.dropna(subset="order_lines").withColumns(signed).drop("age")
 
-    def _totals(self, lines: DataFrame) -> DataFrame:
+    def totals(self, lines: DataFrame) -> DataFrame:
+        """The sums of lines, of changes or of other totals."""
         is_money = {name for name, sql_type in lines.dtypes if sql_type.startswith("decimal")}
         sums = [(money(F.sum(name)) if name in is_money else F.sum(name)).alias(name) for name in self._summed]
-        totals = lines.groupBy("month_key", *self.by).agg(*sums).where(F.col("order_lines") > 0)
-        return totals.select("*", *[value.alias(name) for name, value in self.ratios.items()])
-
-
-def stored_revisions(table: PartitionedTable, like: DataFrame, buckets: Collection[int]) -> DataFrame:
-    """What the applied deliveries have stored in these buckets, from each one's last full copy on."""
-    paths = []
-    for age in range(min(table.version, FULL_COPY_EVERY)):
-        folder = table_path(f"{table.folder}/revisions", str(table.version - age))
-        needed = {f"bucket={bucket}" for bucket in buckets if age <= (table.version + bucket) % FULL_COPY_EVERY}
-        paths += [f"{folder}/{name}" for name in filesystem.names_in(table.spark, folder) if name in needed]
-    return table.spark.read.schema(like.schema).parquet(*paths, recursiveFileLookup=True)
-
+        return lines.groupBy(*self.key).agg(*sums)
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64(F.left("order_id", F.length("order_id") - 4)), F.lit(BUCKETS))
+    @property
+    def _summed(self) -> list[str]:
+        return ["order_lines", *self.sums]

@@ -1,159 +1,72 @@
-"""A Parquet table that is changed a few partitions at a time, and that a stopped job cannot leave half changed.
+"""A Parquet table that is changed a few months at a time, and that a stopped job cannot leave half changed.
 
-Overwriting partitions in place is neither atomic nor able to empty one. So a change writes its partitions to a
-new folder, and then publishes one small file that lists where every partition now lies. Until that file exists,
-readers and reruns see the table as it was. One job writes at a time, and nothing is ever deleted.
+Overwriting partitions in place is neither atomic nor able to empty one. So a change writes its months to a new
+folder, and then adds one small pointer file that says where every month now lies and which changes are applied.
+Until that file exists, readers and reruns see the table as it was. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Collection, Sequence
-from urllib.parse import quote
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import lookup, stack
 from starledger.sources import filesystem
 
 
 class PartitionedTable:
-    """The table in a folder, as it stood when it was opened, plus the changes made through this object.
-
-    Its `version` is the number of changes since it was created, and -1 while the folder holds no table.
-    """
+    """The table in a folder, as it stood when it was opened, plus the changes made through this object."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.version = _last_version(spark, folder)
-        self._state = {}
-        if self.version >= 0:
-            self._state = json.loads(filesystem.read_text(spark, f"{folder}/changes/{_state_file(self.version)}"))
+        self.spark, self.folder = spark, folder
+        pointers = filesystem.names_in(spark, f"{folder}/pointers")
+        self._state = json.loads(filesystem.read_text(spark, f"{folder}/pointers/{pointers[-1]}")) if pointers else {}
 
     @classmethod
-    def open_or_create(cls, folder: str, like: DataFrame, partition_by: str = "0") -> PartitionedTable:
-        """Open the table, or start an empty one with the columns of `like`.
-
-        `partition_by` is a SQL expression for a whole number with few values, such as a month key.
-        """
+    def open_or_create(cls, folder: str, like: DataFrame, month: str) -> PartitionedTable:
+        """Open the table, or start an empty one with the columns of `like`, of which `month` is the month key."""
         table = cls(like.sparkSession, folder)
-        if table.version < 0:
-            schema = ", ".join(f"{name} {sql_type}" for name, sql_type in like.dtypes)
-            table._publish("create", schema=schema, partition_by=partition_by, partitions={}, waiting={})
+        if not table._state:
+            table._publish(schema=like.schema.toNullable().toDDL(), month=month, months={}, applied=[])
         return table
 
     @property
-    def locations(self) -> dict[str, str]:
-        """The folders in use, by partition or waiting upsert. Any other under `data/` may be cleared away."""
-        paths = self._state["partitions"] | self._state["waiting"]
-        return {name: f"{self.folder}/{path}" for name, path in paths.items()}
+    def applied(self) -> list[str]:
+        """The names of the changes that have taken effect, in order."""
+        return self._state.get("applied", [])
 
-    def has_applied(self, change: str) -> bool:
-        """Whether a change of this name has taken effect: as the last one, or as an earlier one with a receipt."""
-        return change == self._state.get("change") or self._has_receipt(change)
-
-    def read(self) -> DataFrame:
-        if self.version < 0:
+    @property
+    def locations(self) -> dict[str, str]:
+        """The folder of each month. Any other under `data/` may be cleared away."""
+        if not self._state:
             raise FileNotFoundError(f"{self.folder} holds no table")
-        stored = self.read_partitions(self._state["partitions"])
-        return self._with_upserts(stored) if self._state["waiting"] else stored
+        return {month: f"{self.folder}/{path}" for month, path in self._state["months"].items()}
 
-    def read_partitions(self, names: Collection[str]) -> DataFrame:
-        """The rows stored in some partitions, without the upserts that still wait to be merged."""
-        paths = [self.locations[name] for name in names if name in self._state["partitions"]]
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        paths = [path for month, path in self.locations.items() if months is None or month in months]
         return self.spark.read.schema(self._state["schema"]).parquet(*paths, recursiveFileLookup=True)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that these rows belong in."""
-        return {name for (name,) in rows.select(self._partition()).distinct().collect()}
-
-    def replace(self, partitions: Collection[str], rows: DataFrame, change: str) -> None:
-        """Empty these partitions and store the rows, in one step. A partition that gets rows loses its old ones."""
-        self._publish(change, partitions=self._write_partitions(partitions, rows))
-
-    def upsert(
-        self, changes: DataFrame, key: Sequence[str], change: str, keep: Column | bool = True, merge_every: int = 1
-    ) -> None:
-        """Replace all rows of each changed key by its new row, or by none where `keep` isn't true.
-
-        The changes are stored as they are and take effect at once, which costs no more than their own size. After
-        `merge_every` upserts, the partitions that they touch are rewritten. Doing the same again alters no row.
-        """
-        data = _new_data_folder()
-        marked = changes.withColumns({"_version": F.lit(self.version), "_keep": F.lit(keep)})
-        marked.write.parquet(f"{self.folder}/{data}")
-        self._publish(change, key=list(key), waiting={**self._state["waiting"], f"upsert-{self.version}": data})
-        if len(self._state["waiting"]) >= merge_every:
-            self._merge_upserts(f"{change}-merged")
-
-    def _merge_upserts(self, change: str) -> None:
-        key, latest = self._state["key"], self._latest_upserts()
-        replaced = lookup(self.read_partitions(self._state["partitions"]), latest.select(*key), key, "left_semi")
-        touched = self.partitions_of(stack([replaced, latest.where("_keep")]))
-        merged = self._with_upserts(self.read_partitions(touched))
-        self._publish(change, partitions=self._write_partitions(touched, merged), waiting={})
-
-    def _with_upserts(self, stored: DataFrame) -> DataFrame:
-        key, latest = self._state["key"], self._latest_upserts()
-        unchanged = lookup(stored, latest.select(*key), key, "left_anti")
-        return stack([unchanged, latest.where("_keep")]).select(*stored.columns)
-
-    def _latest_upserts(self) -> DataFrame:
-        paths = [self.locations[name] for name in self._state["waiting"]]
-        rows = self.spark.read.schema(f"{self._state['schema']}, _version int, _keep boolean").parquet(*paths)
-        age = F.row_number().over(Window.partitionBy(*self._state["key"]).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1") if len(paths) > 1 else rows
-
-    def _write_partitions(self, replaced: Collection[str], rows: DataFrame) -> dict[str, str]:
-        """Write the rows to a new folder, and return where all partitions lie once that is published."""
-        data = _new_data_folder()
-        placed = rows.withColumn("partition", self._partition()).hint("rebalance", "partition")
-        placed.write.partitionBy("partition").parquet(f"{self.folder}/{data}")
-        kept = {name: path for name, path in self._state["partitions"].items() if name not in replaced}
-        return kept | {
-            name.removeprefix("partition="): f"{data}/{name}"
-            for name in filesystem.names_in(self.spark, f"{self.folder}/{data}")
-            if name.startswith("partition=")
-        }
-
-    def _partition(self) -> Column:
-        return F.coalesce(F.expr(self._state["partition_by"]).cast("string"), F.lit("none"))
-
-    def _has_receipt(self, change: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.folder}/receipts/{_receipt_file(change)}")
-
-    def _publish(self, change: str, **changed) -> None:
-        """Claim the next version, which raises `FileExistsError` if another job has done so in the meantime."""
-        if self.version >= 0 and not self._has_receipt(last := self._state["change"]):
-            filesystem.publish_text(self.spark, f"{self.folder}/receipts", _receipt_file(last), str(self.version))
-        version, state = self.version + 1, {**self._state, **changed, "change": change}
-        filesystem.publish_text(self.spark, f"{self.folder}/changes", _state_file(version), json.dumps(state))
-        self.version, self._state = version, state
+    def months_of(self, rows: DataFrame) -> set[str]:
+        return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
-
-def _last_version(spark: SparkSession, folder: str) -> int:
-    """Versions have no gaps, so a binary search finds the last without listing a log that grows with every batch."""
-
-    def is_missing(version: int) -> bool:
-        return not filesystem.exists(spark, f"{folder}/changes/{_state_file(version)}")
-
-    beyond = 0
-    while not is_missing(beyond):
-        beyond = 2 * beyond + 1
-    return bisect_left(range(beyond), True, key=is_missing) - 1
-
-
-def _state_file(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-def _receipt_file(change: str) -> str:
-    return f"{quote(change, safe='')}.txt"
-
-
-def _new_data_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"
+    def replace(self, months: Collection[str], rows: DataFrame, change: str) -> None:
+        """Empty these months and store the rows, in one step. A month that gets rows loses its old ones."""
+        data = f"data/{uuid.uuid4().hex}"
+        placed = rows.withColumn("partition", self._month()).hint("rebalance", "partition")
+        placed.write.partitionBy("partition").parquet(f"{self.folder}/{data}")
+        names = filesystem.names_in(self.spark, f"{self.folder}/{data}")
+        written = {name.partition("=")[2]: f"{data}/{name}" for name in names if name.startswith("partition=")}
+        kept = {month: path for month, path in self._state["months"].items() if month not in months}
+        self._publish(months=kept | written, applied=[*self.applied, change])
+
+    def _month(self) -> Column:
+        return F.coalesce(F.col(self._state["month"]).cast("string"), F.lit("none"))
+
+    def _publish(self, **changed) -> None:
+        state = self._state | changed
+        name = f"{len(state['applied']):010d}.json"
+        filesystem.publish_text(self.spark, f"{self.folder}/pointers", name, json.dumps(state))
+        self._state = state

@@ -11,15 +11,21 @@ from starledger.model import CALENDAR, LEDGER
 from starledger.operators.joins import drill_across
 from starledger.reports.kpis import CASH_TOTALS
 from starledger.reports.totals import aggregates, closing_cash
-from starledger.sources.csv_load import read_lines, split_records, typed_records
+from starledger.sources.csv_load import split_records, typed_records
 from starledger.sources.tables import table_path
 from starledger.star import Star
-from starledger.streaming.runner import file_reader, first_arrivals, start
-from starledger.streaming.sinks import adding_up, appending
+from starledger.streaming.files import arriving_lines, watch_for_hidden_files
+from starledger.streaming.runner import first_arrivals, start
+from starledger.streaming.sinks import KEPT_BATCHES, adding_up, appending
 
 
 def track_cash_position(
-    entries: DataFrame, star: Star, output: str, every: str | None = None, thresholds: Thresholds = THRESHOLDS
+    entries: DataFrame,
+    star: Star,
+    output: str,
+    every: str | None = None,
+    thresholds: Thresholds = THRESHOLDS,
+    kept_batches: int = KEPT_BATCHES,
 ) -> StreamingQuery:
     """Keep every month's flows, closing cash and risk band, counting each entry once.
 
@@ -37,7 +43,8 @@ def track_cash_position(
             .withColumn("cash_risk_band", cash_risk_band("closing_cash", thresholds))
         )
 
-    return start(adding_up(first_arrivals(booked, LEDGER.key), output, ["date_key"], flows, position), output, every)
+    new_entries = first_arrivals(booked, LEDGER.key)
+    return start(adding_up(new_entries, output, ["date_key"], flows, kept_batches, position), output, every)
 
 
 def load_ledger_files(
@@ -45,13 +52,15 @@ def load_ledger_files(
 ) -> list[StreamingQuery]:
     """Append each new, distinct record of the landing CSV files to the ledger in `output`.
 
-    A second stream sets malformed lines aside under `rejected/`.
+    A second stream sets malformed lines aside under `rejected/`. Files with hidden names, such as `_b.csv`, are loaded
+    too, and are listed in `hidden_files` with the reason for any that is not.
     """
-    records = typed_records(read_lines(file_reader(spark, files_per_batch), landing), LEDGER)
+    records = typed_records(arriving_lines(spark, landing, output, files_per_batch), LEDGER)
     reason = F.coalesce("reason", F.when(F.isnull("cashflow_id"), "no cashflow_id"))
     accepted, rejected = split_records(records.withColumn("reason", reason), LEDGER)
     ledger, rejects = (table_path(folder, LEDGER.name) for folder in (output, f"{output}/rejected"))
     return [
         start(appending(first_arrivals(accepted, accepted.columns), ledger), ledger, every),
         start(rejected.writeStream.format("parquet").option("path", rejects), rejects, every),
+        *([watch_for_hidden_files(spark, landing, output, every)] if every else []),
     ]

@@ -11,6 +11,7 @@ from starledger.star import Source, Star
 from starledger.streaming.cash import load_ledger_files, track_cash_position
 from starledger.streaming.orders import track_channel_sales, track_intake_windows, track_order_state
 from starledger.streaming.runner import arriving_rows, current_rows, wait_for
+from starledger.streaming.sinks import KEPT_BATCHES
 from starledger.streaming.stock import track_stock_alerts
 
 
@@ -22,11 +23,13 @@ def follow(
     output: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    kept_batches: int = KEPT_BATCHES,
 ) -> DataFrame:
     """Run a stream over the files that land in a folder, and return its table once it has caught up.
 
     `stream` is order_state, channel_sales, intake_windows, stock_alerts or cash_position for Parquet files, or
     ledger_files for CSV files. `source` holds the dimensions. With `every`, the stream runs until it is stopped.
+    Of the tables that every batch writes whole, a run keeps its last `kept_batches`.
     """
     if stream == "ledger_files":
         wait_for(*load_ledger_files(spark, landing, output, every, files_per_batch))
@@ -35,10 +38,10 @@ def follow(
     star = Star.open(spark, source)
     streams = {
         "order_state": (INTAKE, track_order_state),
-        "channel_sales": (INTAKE, partial(track_channel_sales, star=star)),
-        "intake_windows": (INTAKE, partial(track_intake_windows, star=star)),
-        "stock_alerts": (INVENTORY, track_stock_alerts),
-        "cash_position": (LEDGER, partial(track_cash_position, star=star)),
+        "channel_sales": (INTAKE, partial(track_channel_sales, star=star, kept_batches=kept_batches)),
+        "intake_windows": (INTAKE, partial(track_intake_windows, star=star, kept_batches=kept_batches)),
+        "stock_alerts": (INVENTORY, partial(track_stock_alerts, kept_batches=kept_batches)),
+        "cash_position": (LEDGER, partial(track_cash_position, star=star, kept_batches=kept_batches)),
     }
     if stream not in streams:
         raise ValueError(f"Unknown stream {stream}; choose from {', '.join(streams)} or ledger_files")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starledger.facts.sales import on_time_flag
 from starledger.functions.labels import or_unmapped
@@ -14,8 +18,8 @@ from starledger.operators.incremental import OrderTotals
 from starledger.operators.joins import stack
 from starledger.operators.revisions import ACCEPTANCE_RULES
 from starledger.star import Star
-from starledger.streaming.runner import first_arrivals, start
-from starledger.streaming.sinks import adding_up, upserting
+from starledger.streaming.runner import first_arrivals, start, thinned
+from starledger.streaming.sinks import KEPT_BATCHES, adding_up, upserting
 
 LATE_AFTER_DAYS = 7
 
@@ -47,10 +51,12 @@ def track_order_state(messages: DataFrame, output: str, every: str | None = None
         F.max("received_at").alias("last_received_at"),
     )
     state = orders.select("order_id", "latest.*", "revisions_seen", "first_received_at", "last_received_at")
-    return start(upserting(state, output, ["order_id"], "year(order_date) * 100 + month(order_date)"), output, every)
+    return start(upserting(state, output), output, every)
 
 
-def track_channel_sales(messages: DataFrame, star: Star, output: str, every: str | None = None) -> StreamingQuery:
+def track_channel_sales(
+    messages: DataFrame, star: Star, output: str, every: str | None = None, kept_batches: int = KEPT_BATCHES
+) -> StreamingQuery:
     """Keep sales and service per month and channel. A new revision takes the old one's figures back."""
     kpis = OrderTotals(
         by={"channel_name": or_unmapped("channel_name")},
@@ -61,18 +67,44 @@ def track_channel_sales(messages: DataFrame, star: Star, output: str, every: str
             "on_time_lines": on_time_flag(),
         },
         rules=ACCEPTANCE_RULES,
-        ratios={
-            "fill_rate": ratio("shipped_qty", "ordered_qty"),
-            "on_time_order_rate": ratio("on_time_lines", "order_lines"),
-        },
     )
-    labelled = star.label(messages, "channel_name", how="left")
-    writer = labelled.writeStream.foreachBatch(lambda batch, number: kpis.apply(batch, output, f"batch-{number}"))
-    return start(writer, output, every)
+
+    def with_rates(totals: DataFrame) -> DataFrame:
+        rates = {"fill_rate": ("shipped_qty", "ordered_qty"), "on_time_order_rate": ("on_time_lines", "order_lines")}
+        return totals.where("order_lines > 0").withColumns({name: ratio(*terms) for name, terms in rates.items()})
+
+    changes = kpis.changes(_winning_revisions(kpis.lines(star.label(messages, "channel_name", how="left"))))
+    return start(adding_up(changes, output, kpis.key, kpis.totals, kept_batches, with_rates), output, every)
+
+
+def _winning_revisions(lines: DataFrame) -> DataFrame:
+    """The `line` of each revision that beats all earlier ones of its order, and the line that it has `superseded`.
+
+    An order's state is its highest revision and that one's line, so a batch costs no more than its own orders.
+    """
+
+    def revise(_: tuple, messages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        revision, line = max((row[1:] for some in messages for row in some.to_numpy()), key=lambda row: row[0])
+        known, superseded = state.getOption or (None, None)
+        if known is None or revision > known:
+            state.update((int(revision), line))
+            yield pd.DataFrame({"line": [line], "superseded": [superseded]}, dtype=object)
+
+    # As JSON, a line of any columns passes through pandas and the state without losing a digit.
+    packed = thinned(lines.dropna(subset="revision").withColumn("line", F.to_json("line")), ["order_id"], "revision")
+    winners = packed.groupBy("order_id").applyInPandasWithState(
+        revise, "line string, superseded string", "revision int, line string", "update", GroupStateTimeout.NoTimeout
+    )
+    return winners.select(*[F.from_json(name, lines.schema["line"].dataType).alias(name) for name in winners.columns])
 
 
 def track_intake_windows(
-    messages: DataFrame, star: Star, output: str, every: str | None = None, window_days: int = 7
+    messages: DataFrame,
+    star: Star,
+    output: str,
+    every: str | None = None,
+    window_days: int = 7,
+    kept_batches: int = KEPT_BATCHES,
 ) -> StreamingQuery:
     """Keep new orders per region in windows of order date that slide by a day, counting late reports as well."""
     is_late = F.datediff("received_at", "order_date") > LATE_AFTER_DAYS
@@ -96,4 +128,5 @@ def track_intake_windows(
             )
         )
 
-    return start(adding_up(first_arrivals(first_entries, ["order_id"]), output, key, windows), output, every)
+    new_orders = first_arrivals(first_entries, ["order_id"])
+    return start(adding_up(new_orders, output, key, windows, kept_batches), output, every)

@@ -11,11 +11,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starledger.model import Table
 from starledger.sources import filesystem
-from starledger.sources.partitioned import PartitionedTable
+
+# The folder of a stream whose table is too large to be written whole. It holds the rows that each batch changed.
+UPSERTS = "upserts"
 
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -32,14 +35,20 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     On a stream, `dropDuplicates` sends all copies of a row to one task. So each task first drops those that it holds.
     """
+    return thinned(rows, key).dropDuplicates(list(key))
+
+
+def thinned(rows: DataFrame, key: Sequence[str], highest: str | None = None) -> DataFrame:
+    """Of the rows with one key that a task holds at once, the first, or the one with the `highest` value."""
     key = list(key)
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by([(highest, "descending")]) if highest else batch
             keys = pa.table(batch.select(key)).append_column("_place", [np.arange(len(batch))])
             yield batch.take(keys.group_by(key, use_threads=False).aggregate([("_place", "min")])[-1].to_numpy())
 
-    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(key)
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
@@ -61,15 +70,24 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 def current_rows(spark: SparkSession, output: str) -> DataFrame:
     """The table that a stream keeps in `output`, as of its last finished batch."""
-    if not filesystem.exists(spark, f"{output}/batches"):
-        return PartitionedTable(spark, output).read()
-    return rows_after_batch(spark, output, _last_number(spark, f"{output}/_checkpoint/commits"))
+    finished = _last_number(spark, f"{output}/_checkpoint/commits")
+    if filesystem.exists(spark, f"{output}/{UPSERTS}"):
+        return latest_rows(spark.read.parquet(f"{output}/{UPSERTS}").where(F.col("batch") <= finished))
+    return rows_after_batch(spark, output, finished)
 
 
-def store_batch(table: DataFrame, output: str, number: int) -> None:
-    """Write the whole table as a batch leaves it. Each try gets a new folder, as the one before may be half written."""
-    folder = f"{output}/batches/{number}"
-    table.write.parquet(f"{folder}/{_last_number(table.sparkSession, folder) + 1}")
+def latest_rows(versions: DataFrame) -> DataFrame:
+    """For each value of the first column, the other columns as the last `batch` has them."""
+    key, *others = versions.drop("batch").columns
+    return versions.groupBy(key).agg(F.max_by(F.struct(*others), "batch").alias("latest")).select(key, "latest.*")
+
+
+def store_batch(table: DataFrame, output: str, number: int) -> str:
+    """Write the whole table as a batch leaves it, to a new folder for each try, as the last may be half written."""
+    tries = f"{output}/batches/{number}"
+    folder = f"{tries}/{_last_number(table.sparkSession, tries) + 1}"
+    table.write.parquet(folder)
+    return folder
 
 
 def rows_after_batch(spark: SparkSession, output: str, number: int) -> DataFrame:

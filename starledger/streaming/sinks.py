@@ -1,4 +1,4 @@
-"""How a stream's batches reach its stored table, so that a batch that is run again after a stop doubles nothing.
+"""How a stream's batches reach plain Parquet, so that a batch that is run again after a stop doubles nothing.
 
 Spark saves a batch's state only while the batch is being read. So a repeated batch is always read to its end,
 even if its rows are no longer needed.
@@ -6,6 +6,7 @@ even if its rows are no longer needed.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,59 +14,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starledger.operators.joins import stack
-from starledger.sources.partitioned import PartitionedTable
-from starledger.streaming.runner import rows_after_batch, store_batch
+from starledger.sources import filesystem
+from starledger.streaming.runner import UPSERTS, latest_rows, rows_after_batch, store_batch
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Late rows reach into most partitions, so these are not rewritten for every batch.
-BATCHES_PER_MERGE = 20
+# How many of its own copies of a small table a run keeps. A slow reader may still be on one of the older ones.
+KEPT_BATCHES = 10
 
 
-def upserting(aggregate: DataFrame, output: str, key: Sequence[str], partition_by: str) -> DataStreamWriter:
-    """Store each group of a streaming aggregate whenever it changes."""
+def upserting(aggregate: DataFrame, output: str) -> DataStreamWriter:
+    """Store each group of a streaming aggregate, keyed by its first column, in every batch in which it changes."""
+    return appending(aggregate, f"{output}/{UPSERTS}")
 
-    def store(changes: DataFrame, number: int) -> None:
-        table = PartitionedTable.open_or_create(output, changes, partition_by)
-        table.upsert(changes, key, f"batch-{number}", merge_every=BATCHES_PER_MERGE)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(store)
+def appending(new_rows: DataFrame, path: str) -> DataStreamWriter:
+    """Write each batch to a partition of its own in a Parquet folder."""
 
+    def store(batch: DataFrame, number: int) -> None:
+        batch.write.parquet(f"{path}/batch={number}", mode="overwrite")
 
-def keeping_latest(aggregate: DataFrame, output: str, key: Sequence[str], keep: Column) -> DataStreamWriter:
-    """Store the groups of a streaming aggregate whose latest row meets `keep`, as a small table replaced whole."""
+    return new_rows.writeStream.outputMode("update").foreachBatch(store)
 
-    def store(changes: DataFrame, number: int) -> None:
-        earlier = [rows.withColumn("_batch", F.lit(number - 1)) for rows in _stored_before(changes, output, number)]
-        versions = stack([*earlier, changes.withColumn("_batch", F.lit(number))])
-        latest = versions.groupBy(*key).agg(F.max_by(F.struct(*changes.columns), "_batch").alias("_latest"))
-        store_batch(latest.select("_latest.*").where(keep), output, number)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(store)
+def keeping_latest(aggregate: DataFrame, output: str, keep: Column, kept_batches: int) -> DataStreamWriter:
+    """Store the groups of a streaming aggregate, keyed by its first column, whose latest row meets `keep`."""
+
+    def updated(earlier: list[DataFrame], changes: DataFrame) -> DataFrame:
+        versions = stack(rows.withColumn("batch", F.lit(age)) for age, rows in enumerate([*earlier, changes]))
+        return latest_rows(versions).where(keep)
+
+    return _replacing_whole(aggregate, output, updated, kept_batches)
 
 
 def adding_up(
-    new_rows: DataFrame, output: str, key: Sequence[str], totals: Step, present: Step = lambda rows: rows
+    new_rows: DataFrame, output: str, key: Sequence[str], totals: Step, kept_batches: int, present: Step | None = None
 ) -> DataStreamWriter:
-    """Add each batch's `totals` to a small stored table, replacing it whole. `present` may add rows and columns."""
+    """Add each batch's `totals` to the stored ones. `present` may add columns, and add or drop rows of zeros."""
 
-    def store(batch: DataFrame, number: int) -> None:
-        added, earlier = totals(batch), _stored_before(batch, output, number)
+    def updated(earlier: list[DataFrame], batch: DataFrame) -> DataFrame:
+        added = totals(batch)
         sums = [F.sum(name).cast(sql_type).alias(name) for name, sql_type in added.dtypes if name not in key]
-        store_batch(present(stack([*earlier, added]).groupBy(*key).agg(*sums)), output, number)
+        summed = stack([*earlier, added]).groupBy(*key).agg(*sums)
+        return present(summed) if present else summed
 
-    return new_rows.writeStream.outputMode("update").foreachBatch(store)
+    return _replacing_whole(new_rows, output, updated, kept_batches)
 
 
-def appending(new_rows: DataFrame, path: str) -> DataStreamWriter:
-    """Write each batch to a partition of its own in a Parquet folder."""
-
-    def store(batch: DataFrame, number: int) -> None:
-        batch.write.parquet(f"{path}/batch={number}", mode="overwrite")
+def _replacing_whole(
+    rows: DataFrame, output: str, updated: Callable[[list[DataFrame], DataFrame], DataFrame], kept_batches: int
+) -> DataStreamWriter:
+    """Make a small table anew from each batch and from the table that the batch before left, if there was one.
 
-    return new_rows.writeStream.outputMode("update").foreachBatch(store)
+    A repeated batch thus starts from the same rows. Copies that earlier runs wrote are never removed.
+    """
+    if kept_batches < 2:
+        raise ValueError("At least two batches must be kept: the one being written, and the last finished one.")
+    written = deque()
 
+    def store(batch: DataFrame, number: int) -> None:
+        earlier = [rows_after_batch(batch.sparkSession, output, number - 1)] if number else []
+        written.append(store_batch(updated(earlier, batch), output, number))
+        if len(written) > kept_batches:
+            filesystem.remove(batch.sparkSession, written.popleft())
 
-def _stored_before(batch: DataFrame, output: str, number: int) -> list[DataFrame]:
-    """The table that the batch before left, if there was one. A repeated batch thus starts from the same rows."""
-    return [rows_after_batch(batch.sparkSession, output, number - 1)] if number else []
+    return rows.writeStream.outputMode("update").foreachBatch(store)

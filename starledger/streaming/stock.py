@@ -9,11 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from starledger.functions.labels import THRESHOLDS, Thresholds
 from starledger.functions.periods import month_index
 from starledger.streaming.runner import start
-from starledger.streaming.sinks import keeping_latest
+from starledger.streaming.sinks import KEPT_BATCHES, keeping_latest
 
 
 def track_stock_alerts(
-    snapshots: DataFrame, output: str, every: str | None = None, thresholds: Thresholds = THRESHOLDS
+    snapshots: DataFrame,
+    output: str,
+    every: str | None = None,
+    thresholds: Thresholds = THRESHOLDS,
+    kept_batches: int = KEPT_BATCHES,
 ) -> StreamingQuery:
     """Keep the products whose latest snapshot alerts, with the number of months in a row that they have done so.
 
@@ -29,4 +33,4 @@ def track_stock_alerts(
     )
     unbroken = F.filter("alerted", lambda month, place: month + place == month_index("latest.month_key"))
     alerts = products.select("product_key", "latest.*", F.size(unbroken).alias("alert_months"))
-    return start(keeping_latest(alerts, output, ["product_key"], F.isnotnull("alert_type")), output, every)
+    return start(keeping_latest(alerts, output, F.isnotnull("alert_type"), kept_batches), output, every)

@@ -129,6 +129,7 @@ def test_stock_alerts(deliver):
     [
         ("cash_position", LEDGER, entry("A", 202401, 5), entry("B", 202402, 7)),
         ("intake_windows", INTAKE, message("A"), message("B")),
+        ("channel_sales", INTAKE, message("A"), message("A", 2, net_sales=0)),
         ("stock_alerts", INVENTORY, snapshot(202401, stockout_qty=1), snapshot(202402)),
     ],
 )
@@ -145,6 +146,21 @@ def test_the_checkpoint_alone_decides_which_batch_is_current(spark, deliver, tmp
     assert {path.name for path in output.iterdir()} == {"_checkpoint", "batches"}
 
 
+def test_upserts_show_only_once_their_batch_has_finished(spark, deliver, tmp_path):
+    before, after = (values(deliver("order_state", INTAKE, [message("A", revision)])) for revision in (1, 2))
+    forget_last_commit(tmp_path / "output")
+    assert values(current_rows(spark, f"{tmp_path}/output")) == before != after
+
+
+def test_a_run_keeps_its_last_batches_and_leaves_those_of_other_runs(spark, make_star, deliver, tmp_path):
+    deliver("cash_position", LEDGER, [entry("FIRST")])
+    frame(spark, LEDGER, map(entry, "ABC")).write.parquet(f"{tmp_path}/landing", mode="append")
+    folders = f"{tmp_path}/landing", f"{tmp_path}/output"
+    position = follow(spark, make_star(), "cash_position", *folders, files_per_batch=1, kept_batches=2)
+    assert max(values(position, "closing_cash")) == 4000
+    assert {path.parts[-3] for path in tmp_path.glob("output/batches/*/*/*.parquet")} == {"0", "2", "3"}
+
+
 def test_ledger_files(spark, make_star, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

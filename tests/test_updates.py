@@ -3,12 +3,11 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from starledger import Star
+from starledger.jobs import sales_updates
 from starledger.jobs.sales_updates import sales_fact_upsert, sales_mart_incremental_refresh, update_sales_mart
 from starledger.model import INTAKE, ORDERS
-from starledger.operators import incremental
 from starledger.sources import filesystem
 from starledger.sources.partitioned import PartitionedTable
 from tests.rows import message, order
@@ -24,7 +23,7 @@ def stop_before_publishing(monkeypatch, change: str, job) -> None:
     publish = filesystem.publish_text
 
     def publish_or_stop(spark, folder, name, text):
-        if folder.endswith("/changes") and change in json.loads(text)["change"]:
+        if any(change in last for last in json.loads(text)["applied"][-1:]):
             raise Stopped
         publish(spark, folder, name, text)
 
@@ -80,7 +79,7 @@ def test_deliveries_restate_only_the_months_that_they_change(spark, tmp_path, mo
     for name in ("second", "second", "second, sent again"):
         mart = deliver(name, *second)
         assert values(mart.read()) == [(202402, 1, 1, 10, 0, 1000, 600), (202403, 2, 1, 10, 4, 1000, 600)]
-    assert mart.version == 3
+    assert mart.applied == ["first", "second", "second, sent again"]
     assert set(mart.locations) == {"202402", "202403"} and mart.locations["202402"] == first.locations["202402"]
 
 
@@ -105,66 +104,36 @@ def test_a_refresh_finds_messages_that_claim_to_be_older_than_its_last_cut(spark
         star = make_star(order_intake=[*first, tied, earlier, late_revision])
         mart = sales_mart_incremental_refresh(spark, star, tmp_path, deliveries=1)
         assert values(mart, "month_key", "order_lines") == [(202401, 1), (202402, 2), (202403, 1)]
-        assert PartitionedTable(spark, str(tmp_path)).version == 2
+        assert len(PartitionedTable(spark, str(tmp_path)).applied) == 2
 
 
 def test_a_small_delivery_reads_only_the_revisions_in_its_own_buckets(spark, tmp_path, monkeypatch):
     history = [message(f"SO{number:08d}") for number in range(0, 200_000, 5000)]
     update_sales_mart(frame(spark, INTAKE, history), str(tmp_path), "history")
-    reads, stored_revisions = [], incremental.stored_revisions
+    reads, stored_revisions = [], sales_updates.stored_revisions
 
     def watched(*arguments):
         reads.append(stored_revisions(*arguments))
         return reads[-1]
 
-    monkeypatch.setattr(incremental, "stored_revisions", watched)
+    monkeypatch.setattr(sales_updates, "stored_revisions", watched)
     update_sales_mart(frame(spark, INTAKE, [message("SO00005000", 2, net_sales=1)]), str(tmp_path), "small")
     assert 2 <= sum(rows.count() for rows in reads) <= 6
     assert values(PartitionedTable(spark, str(tmp_path)).read(), "order_lines", "net_sales") == [(40, 39_001)]
 
 
-def test_revisions_are_remembered_across_a_full_copy(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "FULL_COPY_EVERY", 2)
+def test_revisions_are_remembered_across_deliveries_of_other_orders(spark, tmp_path):
     for number, entered in enumerate([message("A"), message("B"), message("A", 2, net_sales=1)]):
         update_sales_mart(frame(spark, INTAKE, [entered]), str(tmp_path), str(number))
     assert values(PartitionedTable(spark, str(tmp_path)).read(), "order_lines", "net_sales") == [(2, 1001)]
 
 
-def test_upserts_show_at_once_and_stay_the_same_when_they_are_merged(spark, tmp_path):
-    schema = "k int, month int, live boolean"
-    table = PartitionedTable.open_or_create(str(tmp_path), frame(spark, schema, []), "month")
-    table.replace([], frame(spark, schema, [(1, 1, True), (2, 2, True), (3, None, True), (9, 9, True)]), "load")
-    untouched = table.locations["9"]
-    steps = [
-        ([(1, 5, True), (2, 2, False)], [(1, 5), (3, None), (9, 9)]),
-        ([(1, 6, True), (3, 3, None), (4, None, True)], [(1, 6), (4, None), (9, 9)]),
-        ([(2, 6, True)], [(1, 6), (2, 6), (4, None), (9, 9)]),
-    ]
-    for number, (changes, expected) in enumerate(steps):
-        table.upsert(frame(spark, schema, changes), ["k"], str(number), F.col("live"), merge_every=3)
-        assert values(PartitionedTable(spark, str(tmp_path)).read(), "k", "month") == expected
-    assert set(table.locations) == {"6", "9", "none"} and table.locations["9"] == untouched
-
-
-def test_a_table_finds_its_last_version_and_knows_its_changes_without_listing_them(spark, tmp_path, monkeypatch):
-    rows, names = frame(spark, "k int", [(1,)]), ["a/b: 1%", "..", "again", "again", "next", "last"]
-    monkeypatch.delattr(filesystem, "names_in")
-    assert PartitionedTable(spark, str(tmp_path)).version == -1
-
-    def change(name):
-        PartitionedTable.open_or_create(str(tmp_path), rows).upsert(rows, ["k"], name, merge_every=99)
-
-    for version, name in enumerate(names, start=1):
-        change(name)
-        assert PartitionedTable(spark, str(tmp_path)).version == version
-    stop_before_publishing(monkeypatch, "stopped", lambda: change("stopped"))
-    table = PartitionedTable(spark, str(tmp_path))
-    assert all(map(table.has_applied, names)) and not table.has_applied("stopped")
-
-
-def test_a_second_writer_is_turned_away(spark, tmp_path):
-    rows = frame(spark, "k int", [(1,)])
-    one, other = (PartitionedTable.open_or_create(str(tmp_path), rows) for _ in range(2))
-    one.upsert(rows, ["k"], "mine")
+def test_a_change_empties_and_replaces_months_at_once_and_turns_a_second_writer_away(spark, tmp_path):
+    rows = frame(spark, "k int, month int", [(1, 1), (2, 2), (3, None), (9, 9)])
+    one, other = (PartitionedTable.open_or_create(str(tmp_path), rows, "month") for _ in range(2))
+    one.replace([], rows, "a/b: 1%")
+    one.replace(["1", "none"], frame(spark, "k int, month int", [(4, 2)]), "next")
     with pytest.raises(FileExistsError):
-        other.upsert(rows, ["k"], "theirs")
+        other.replace([], rows, "theirs")
+    table = PartitionedTable(spark, str(tmp_path))
+    assert values(table.read()) == [(4, 2), (9, 9)] and table.applied == ["a/b: 1%", "next"]
