@@ -16,7 +16,7 @@ from starledger.measures.evaluation import evaluate
 from starledger.measures.selection import Selection, Where
 from starledger.model import CALENDAR, CHANNELS, ORDERS, PRODUCTS, REGIONS, TOTAL
 from starledger.operators.joins import drill_across, stack
-from starledger.operators.ordering import with_position
+from starledger.operators.ordering import largest_first, with_position
 from starledger.operators.repeats import mark_repeats
 from starledger.star import Source, Star
 
@@ -75,7 +75,7 @@ def dashboard_product_channel(spark: SparkSession, source: Source, where: Where
         .agg(*chosen.subtotals())
         .select("grain", "member_label", *chosen.values())
     )
-    ranked = with_position(bars, by=["grain"], order=[F.col("total_sales").desc_nulls_last(), "member_label"])
+    ranked = with_position(bars, by=["grain"], order=[*largest_first("total_sales"), "member_label"])
     return ranked.select("grain", "member_label", "position", *chosen.names)
 
 

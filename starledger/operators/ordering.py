@@ -1,21 +1,32 @@
 """Running sums, positions and ranks over groups of any size.
 
 A window sorts each group in one task. Here the rows are instead cut into slices of the sort order, of about
-equal size whatever the groups' sizes. Each slice is worked on alone, and is then told what the slices before it
-hold. Only a group that lies across a cut needs telling, so that message has at most two rows per slice, which
-makes it safe to broadcast.
+equal size whatever the groups' sizes. The cuts are fixed beforehand, so each row knows its slice, and the one shuffle
+that takes it there serves the window too. Each slice is then told what the slices before it hold. Only a group that
+lies across a cut needs telling, so that message has at most two rows per slice, which makes it safe to broadcast.
+
+Every order is ascending with nulls first; `largest_first` gives the terms for the opposite.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starledger.functions.numbers import ColumnOrName, flag, or_zero
+from starledger.functions.numbers import ColumnOrName, column, flag, or_zero
 from starledger.session import shuffle_partitions
-from starledger.sources.workspace import checkpointed
+from starledger.sources.workspace import checkpointed, stored
+
+# One task sorts this many sampled keys per slice to find the cuts, and every task is sent the cuts.
+SAMPLES_PER_SLICE, MAX_SLICES = 100, 20_000
+
+
+def largest_first(number: ColumnOrName) -> list[Column]:
+    """The terms of an order that goes from the highest number to the lowest, and ends with null."""
+    return [F.isnull(number), -column(number)]
 
 
 def sum_through(value: ColumnOrName, window: WindowSpec) -> Column:
@@ -38,18 +49,18 @@ def with_running_sums(
 ) -> DataFrame:
     """Add sums within each group: `before` over strictly earlier rows, `overall` over all of them.
 
-    Both map a new column's name to the value to sum; nulls add nothing. `order` must tell a group's rows apart.
+    Both map a new column's name to the value to sum; nulls add nothing. Rows that tie come in any order.
     """
     overall = overall or {}
     piece, group = Window.partitionBy(*by, "_slice"), Window.partitionBy(*by)
-    within = {name: sum_before(value, piece.orderBy(*order)) for name, value in before.items()}
+    within = {name: sum_before(value, piece.orderBy(*order, "_row")) for name, value in before.items()}
     within |= {name: or_zero(F.sum(value).over(piece)) for name, value in overall.items()}
-    sliced = _computed_per_slice(rows, [*by, *order], within)
+    sliced = _sliced(rows, by, order)
 
     sums = [or_zero(F.sum(value)).alias(name) for name, value in {**before, **overall}.items()]
     carried = {name: sum_before(name, group.orderBy("_slice")) for name in before}
     carried |= {name: F.sum(name).over(group) - F.col(name) for name in overall}
-    told = _with_carry(sliced, by, sliced.groupBy(*by, "_slice").agg(*sums), carried)
+    told = _with_carry(_one_per_task(sliced).withColumns(within), by, _pieces(sliced, by).agg(*sums), carried)
     return told.select(*rows.columns, *[(F.col(name) + or_zero(f"_carry.{name}")).alias(name) for name in within])
 
 
@@ -64,16 +75,14 @@ def with_rank(
 ) -> DataFrame:
     """Add `rank`: the `highest` number first and nulls last, `then` by other columns in ascending order.
 
-    Equal rows share a rank, and leave a gap after it unless `dense`. A tie may be of any size: its rows are
-    cut into slices by the partition that they came from.
+    Equal rows share a rank, and leave a gap after it unless `dense`. A tie may be of any size.
     """
-    order = [F.col(highest).desc_nulls_last(), *then]
+    order = [*largest_first(highest), *then]
     local = (F.dense_rank() if dense else F.rank()).over(Window.partitionBy(*by, "_slice").orderBy(*order))
-    spread = rows.withColumn("_origin", F.spark_partition_id())
-    sliced = _computed_per_slice(spread, [*by, *order, "_origin"], {"rank": local})
+    sliced = checkpointed(_one_per_task(_sliced(rows, by, order)).withColumn("rank", local))
 
     value = F.struct(highest, *then)
-    pieces = sliced.groupBy(*by, "_slice").agg(
+    pieces = _pieces(sliced, by).agg(
         F.count("*").alias("_rows"),
         F.max("rank").alias("_last_rank"),
         F.min_by(value, "rank").alias("_first"),
@@ -94,22 +103,51 @@ def with_rank(
     return told.select(*rows.columns, rank.alias("rank"))
 
 
-def _computed_per_slice(rows: DataFrame, order: Sequence[ColumnOrName], within: Mapping[str, Column]) -> DataFrame:
-    """Number the slices and evaluate windows inside them.
+def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Store the rows and add `_slice`, and `_is_cut` where a row's group may go on in another slice.
 
-    The cuts come from a sample and could differ on a second evaluation, so the result is checkpointed.
+    The sort key ends in a number that no other row has, so that a cut can fall within a tie.
     """
-    sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-    return checkpointed(one_per_task.withColumns(dict(within)))
+    kept = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "unsorted")
+    count = kept.count()
+    slices = min(math.ceil(count / SAMPLES_PER_SLICE), shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    if slices <= 1:
+        return kept.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
+
+    group = F.struct(F.lit(0), *by)
+    terms = [column(term).alias(f"term_{place}") for place, term in enumerate(order)]
+    key = F.struct(group.alias("group"), *terms, "_row").alias("_key")
+    sample = kept.where(F.pmod(F.xxhash64("_row"), F.lit(count)) < slices * SAMPLES_PER_SLICE)
+    cuts, number = _cuts(sample.select(key))
+
+    def halving(at: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, at + step) < F.col("_key"), at + step).otherwise(at)
+
+    steps = F.lit([1 << bit for bit in reversed(range(number.bit_length()))]).cast("array<int>")
+    # Coming from a generator, the binary search is done once for a row, however often its result is used.
+    placed = kept.select("*", key).withColumn("_slice", F.explode(F.array(F.aggregate(steps, F.lit(-1), halving) + 1)))
+    below, above = (F.get(cuts["group"], F.col("_slice") + side).eqNullSafe(group) for side in (-1, 0))
+    return placed.drop("_key").withColumn("_is_cut", below | above)
+
+
+def _cuts(sample: DataFrame) -> tuple[Column, int]:
+    """The last key of each slice of a sample, as a constant array, and their number."""
+    in_order = sample.repartition(1).sortWithinPartitions("_key").withColumn("place", F.monotonically_increasing_id())
+    lasts = in_order.where((F.col("place") + 1) % SAMPLES_PER_SLICE == 0).agg(F.collect_list("_key").alias("keys"))
+    text, number = lasts.select(F.to_json("keys"), F.size("keys")).first()
+    return F.sort_array(F.from_json(F.lit(text), lasts.schema["keys"].dataType)), number
+
+
+def _one_per_task(sliced: DataFrame) -> DataFrame:
+    return sliced.repartitionById(min(shuffle_partitions(sliced.sparkSession), MAX_SLICES), "_slice")
+
+
+def _pieces(sliced: DataFrame, by: Sequence[str]) -> GroupedData:
+    return sliced.where("_is_cut").groupBy(*by, "_slice")
 
 
 def _with_carry(sliced: DataFrame, by: Sequence[str], pieces: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
-    """Add the struct `_carry`, evaluated over `pieces` (one row per group and slice); null for uncut groups."""
-    piece = F.struct(*by, "_slice")
-    carry = pieces.select(
-        piece.alias("_piece"),
-        F.struct(*[value.alias(name) for name, value in carried.items()]).alias("_carry"),
-        F.count("*").over(Window.partitionBy(*by)).alias("_pieces"),
-    )
-    return sliced.withColumn("_piece", piece).join(F.broadcast(carry.where(F.col("_pieces") > 1)), "_piece", "left")
+    """Add the struct `_carry`, evaluated over `pieces` (one row per cut group and slice); null for uncut groups."""
+    piece = F.struct(*by, "_slice").alias("_piece")
+    carry = pieces.select(piece, F.struct(*[value.alias(name) for name, value in carried.items()]).alias("_carry"))
+    return sliced.select("*", piece).join(F.broadcast(carry), "_piece", "left")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starledger.functions.labels import THRESHOLDS, Thresholds, cash_risk_band
 from starledger.functions.numbers import money, or_zero, ratio
 from starledger.model import LEDGER
-from starledger.operators.joins import drill_across
-from starledger.operators.ordering import with_running_sums
+from starledger.operators.joins import drill_across, reused
+from starledger.operators.ordering import largest_first, with_running_sums
 from starledger.reports.totals import closing_cash, ledger_totals
 from starledger.star import Source, Star
 
@@ -34,7 +34,7 @@ def cashflow_analysis(spark: SparkSession, source: Source) -> DataFrame:
     star = Star.open(spark, source)
     month = ["month_start", "month_label", "quarter_seq", "business_quarter"]
     category = ["flow_direction", "flow_category", "flow_category_cn"]
-    cells = (
+    cells = reused(
         star[LEDGER]
         .groupBy("date_key", *category)
         .agg(F.sum("amount").alias("amount"), F.sum("signed_amount").alias("signed_amount"))
@@ -60,8 +60,8 @@ def cash_by_quarter(spark: SparkSession, source: Source, thresholds: Thresholds
 def cash_use_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """Outflow per category label, largest first, with its share and cumulative share."""
     uses, amount = outflow_by_label(Star.open(spark, source)), F.col("outflow_amount")
-    largest_first = [amount.desc(), F.col("flow_category_cn").asc_nulls_last()]
-    return with_running_sums(uses, order=largest_first, before={"larger": amount}, overall={"total": amount}).select(
+    order = [*largest_first(amount), F.isnull("flow_category_cn"), "flow_category_cn"]
+    return with_running_sums(uses, order=order, before={"larger": amount}, overall={"total": amount}).select(
         *uses.columns,
         ratio(amount, "total").alias("outflow_share"),
         ratio(F.col("larger") + or_zero(amount), "total").alias("cumulative_share"),

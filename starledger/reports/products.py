@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import money, or_zero, ratio, rounded_quotient
 from starledger.model import CHANNELS, ORDERS, PRODUCTS, REGIONS
 from starledger.operators.joins import drill_across, reused
-from starledger.operators.ordering import with_rank, with_running_sums
+from starledger.operators.ordering import largest_first, with_rank, with_running_sums
 from starledger.star import Source, Star
 
 
@@ -97,7 +97,7 @@ def sku_pareto(spark: SparkSession, source: Source) -> DataFrame:
     ranked = with_running_sums(
         sales.select("quarter_seq", "sku", "net_sales"),
         by=["quarter_seq"],
-        order=[F.col("net_sales").desc(), "sku"],
+        order=[*largest_first("net_sales"), "sku"],
         before={"skus_ahead": F.lit(1), "sales_ahead": "net_sales"},
         overall={"quarter_sales": "net_sales"},
     )

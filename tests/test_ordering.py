@@ -5,8 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import or_zero
-from starledger.operators.ordering import sum_before, with_position, with_rank, with_running_sums
-from tests.support import session_settings, values
+from starledger.operators import ordering
+from starledger.operators.ordering import largest_first, sum_before, with_position, with_rank, with_running_sums
+from tests.support import rows_shuffled, session_settings, values
 
 
 @pytest.fixture
@@ -22,7 +23,8 @@ def rows(spark, as_on_a_cluster):
 @pytest.mark.parametrize("by", [[], ["pool"]])
 def test_running_sums(rows, by):
     order, group = [F.col("value").desc_nulls_last(), "id"], Window.partitionBy(*by)
-    summed = with_running_sums(rows, by=by, order=order, before={"earlier": "value"}, overall={"total": "value"})
+    terms = [*largest_first("value"), "id"]
+    summed = with_running_sums(rows, by=by, order=terms, before={"earlier": "value"}, overall={"total": "value"})
     expected = rows.select("*", sum_before("value", group.orderBy(*order)), or_zero(F.sum("value").over(group)))
     assert values(summed) == values(expected)
 
@@ -43,3 +45,27 @@ def test_no_task_holds_a_hot_group_or_a_hot_tie(rows):
 
 def test_no_rows(rows):
     assert with_position(rows.limit(0), order=["id"]).isEmpty()
+
+
+@pytest.mark.parametrize("by", [[], ["pool"], ["id"]], ids=["one group", "a hot group", "tiny groups"])
+def test_rows_are_shuffled_once_and_only_the_totals_at_the_cuts_follow(rows, by, monkeypatch):
+    kept, store = [], ordering.stored
+    monkeypatch.setattr(ordering, "stored", lambda frame, name: kept.append(frame) or store(frame, name))
+    monkeypatch.delattr(ordering, "checkpointed")
+    *totals, moved = rows_shuffled(with_running_sums(rows, by=by, order=["id"], before={"earlier": "value"}))
+    assert moved == 1500 and max(totals) < 60
+    assert [rows_shuffled(frame) for frame in kept] == [[]]
+
+
+def test_cuts_may_fall_on_keys_of_any_type(rows):
+    keys = rows.selectExpr(
+        "id",
+        "array(string(pool), '表\"') AS names",
+        "timestamp_micros(id % 3) AS moment",
+        "element_at(array(double('nan'), double('-inf'), 0.1d, NULL), int(id % 4) + 1) AS number",
+        "unhex(md5(string(value))) AS digest",
+        "decimal(value) / 7 AS share",
+    )
+    by, order = ["names", "moment"], ["number", "digest", "share", "id"]
+    expected = keys.select("id", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    assert values(with_position(keys, by=by, order=order), "id", "position") == values(expected)

@@ -12,12 +12,12 @@ from starledger.model import FACTS, INVENTORY, LEDGER, ORDERS, STAR_TABLES, Tabl
 from starledger.operators.repeats import counted_once, distinct_versions
 from starledger.quality.acceptance import quality_report
 from starledger.quality.constraints import check_required_fields, check_unique_keys
-from starledger.reports.cash import outflow_by_label
+from starledger.reports.cash import cashflow_analysis, outflow_by_label
 from starledger.reports.executive import headline_findings, monthly_trend
 from starledger.reports.kpis import management_kpi_monthly
 from starledger.reports.products import sales_mix, top_skus_by_market
 from starledger.sources.tables import store_declared
-from tests.support import data_folder, plan_of
+from tests.support import data_folder, plan_of, rows_scanned
 
 
 def scans(result, table: Table) -> list[set[str]]:
@@ -60,6 +60,10 @@ def test_the_sales_mix_takes_its_quarters_totals_from_its_own_cells(spark, as_on
     assert plan_of(mix).partition("+- == Initial Plan")[0].count(f"{ORDERS.name}.parquet") == 1
 
 
+def test_the_cash_analysis_takes_its_balances_from_its_own_cells(spark, as_on_a_cluster):
+    assert len(rows_scanned(cashflow_analysis(spark, data_folder("sf0.001")), LEDGER)) == 1
+
+
 def test_copies_are_counted_in_one_shuffle(spark):
     assert plan_of(counted_once(Star(spark, data_folder("sf0.001"))[ORDERS])).count("Exchange") == 1
 
