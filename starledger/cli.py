@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import starledger
 from starledger.jobs.model_import import import_model
+from starledger.jobs.order_lookup import find_orders
 from starledger.quality.outcome import ChecksFailed
 from starledger.session import build_session
 from starledger.sources.csv_load import import_csv_folder, load_landed_files
@@ -31,6 +32,7 @@ _JOB_PACKAGES = ("facts", "forecasting", "jobs", "measures", "plans", "quality",
 _OPTION_KINDS = {
     "Source": {},
     "str": {},
+    "str | int": {},
     "int": {"type": int},
     "Decimal": {"type": Decimal},
     "datetime.date": {"type": datetime.date.fromisoformat},
@@ -43,7 +45,7 @@ _OPTION_KINDS = {
 
 
 def commands() -> dict[str, Callable]:
-    found = [load_landed_files, import_csv_folder, record_manifest, import_model]
+    found = [load_landed_files, import_csv_folder, record_manifest, import_model, find_orders]
     for package in (importlib.import_module(f"starledger.{name}") for name in _JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):

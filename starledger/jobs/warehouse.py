@@ -21,6 +21,7 @@ from starledger.reports.kpis import management_kpi_monthly
 from starledger.reports.markets import fulfillment_efficiency
 from starledger.reports.products import sales_mix
 from starledger.reports.supply import inventory_health
+from starledger.sources.clustering import ROWS_PER_GROUP, store_clustered
 from starledger.sources.tables import require_schema, store_table, write_table
 from starledger.sources.workspace import checkpointed
 from starledger.star import Source, Star
@@ -36,18 +37,22 @@ VIEWS = {
 _CONSTRAINTS = {**ROW_RULES, INVENTORY: {"stock_balances": f"{BALANCE_DIFF} = 0"}}
 
 
-def warehouse_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, source: Source, output: str | None = None, rows_per_group: int = ROWS_PER_GROUP
+) -> DataFrame:
     """Replace the warehouse in `output` with the source's sound rows, publish its views, and account for every row.
 
     All schemas are checked before anything is written, dimensions load before facts, and a failed step ends
     the job. Identical rows load once. Rows that break a constraint go to `rejected/` with its name as `reason`.
+    Facts are stored by month and clustered, so that selecting an id, product, channel or region skips most of them.
     """
     star = Star.open(spark, source)
     folder = star.output_folder("warehouse", output)
     run_together(spark, [partial(_check_schema, star, table) for table in STAR_TABLES])
     loads = {}
     for step in (DIMENSIONS, FACTS):
-        loads |= zip(step, run_together(spark, [partial(_load, star[table], table, folder) for table in step]))
+        tables = [partial(_load, star[table], table, folder, rows_per_group) for table in step]
+        loads |= zip(step, run_together(spark, tables))
     register_views(spark, Star(spark, **{table.name: loaded for table, (_, loaded) in loads.items()}))
     return _account_for_rows(spark, loads)
 
@@ -89,11 +94,13 @@ def _check_schema(star: Star, table: Table) -> None:
             raise
 
 
-def _load(rows: DataFrame, table: Table, folder: str) -> tuple[DataFrame, DataFrame]:
+def _load(rows: DataFrame, table: Table, folder: str, rows_per_group: int) -> tuple[DataFrame, DataFrame]:
     screened = checkpointed(screen_rows(rows, table))
     write_table(screened.where(F.isnotnull("reason")), f"{folder}/rejected", table.name)
     sound = screened.where(F.isnull("reason")).select(*table.columns)
-    return screened, store_table(sound, folder, table.name, table.month)
+    if table in FACTS:
+        return screened, store_clustered(sound, folder, table, rows_per_group)
+    return screened, store_table(sound, folder, table.name)
 
 
 def _account_for_rows(spark: SparkSession, loads: Mapping[Table, tuple[DataFrame, DataFrame]]) -> DataFrame:

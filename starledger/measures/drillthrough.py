@@ -31,7 +31,8 @@ def order_drillthrough(
 
     Rows equal in value and id share a position.
     """
-    orders = Selection(where).rows(Star.open(spark, source), ORDERS).where(condition).select(*_COLUMNS)
+    star, selection = Star.open(spark, source), Selection(where)
+    orders = selection.rows(star, ORDERS, among=selection.narrowed(star, ORDERS)).where(condition).select(*_COLUMNS)
     ranked = with_rank(orders, highest="net_sales", then=["order_id"])
     # Sorting on the partition as well keeps the copies of one order from gathering in a single task.
     in_order = ranked.withColumn("origin", F.spark_partition_id()).orderBy("rank", "origin")

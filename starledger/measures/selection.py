@@ -18,6 +18,8 @@ Where = Mapping[str, Choice]
 
 # Selects every member of a dimension, which leaves out the fact rows that point at none.
 KNOWN = F.isnotnull
+# The most keys of one dimension that are written into a filter.
+MAX_LISTED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,19 @@ class Selection:
             return self.members(star, table)
         return stack([star[table], star.spark.range(1, numPartitions=1).select()])
 
+    def narrowed(self, star: Star, fact: Table) -> DataFrame:
+        """A fact's rows, filtered by key for each dimension of which few members are chosen.
+
+        A join would read the whole fact. A list of keys reaches the files, which skip the row groups that lack them.
+        """
+        rows = star[fact]
+        for dimension, pointer in ((TABLES[name], pointer) for name, pointer in fact.dimensions.items()):
+            if self.limits(dimension):
+                chosen = self.members(star, dimension).select(*dimension.key)
+                keys = [key for (key,) in chosen.take(MAX_LISTED_KEYS + 1)]
+                rows = rows.where(F.col(pointer).isin(keys)) if len(keys) <= MAX_LISTED_KEYS else rows
+        return rows
+
     def rows(self, star: Star, fact: Table, labels: Sequence[Field] = (), among: DataFrame | None = None) -> DataFrame:
         """The selected rows of a fact, or `among` some of them, with `labels` added under their aliases.
 
