@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from contextlib import ExitStack
 from functools import partial
 from importlib import resources
 
@@ -14,6 +16,7 @@ from starledger.functions.numbers import money
 from starledger.model import CALENDAR, STAR_TABLES, Table
 from starledger.operators.joins import drill_across, stack
 from starledger.sources import filesystem
+from starledger.sources.clustering import clustered_writer
 from starledger.sources.workspace import output_folder
 from starledger.star import Source, Star
 
@@ -32,29 +35,54 @@ def publish_catalog(
 ) -> DataFrame:
     """Store the eight tables and the five views in a catalog database, and return each view's totals per quarter.
 
-    The totals are read through a new session. Every run writes the tables to a new folder in `location` before it
-    points the catalog at any, so a run that fails while writing leaves the last publication as it was.
+    The totals are read through a new session. Every run writes the tables to a new folder in `location`, and then
+    points each at its new files in one catalog step. No table is ever missing, so wherever a run stops, every view can
+    be read. The old files stay, and serve a session that has read them until it refreshes the table.
     """
     star, name = Star.open(spark, source), f"`{database.replace('`', '``')}`"
     location = filesystem.full_name(spark, output_folder(spark, "catalog", location))
     folder = f"{location}/{uuid.uuid4().hex}"
 
     def write(table: Table) -> None:
-        rows = star[table].sortWithinPartitions(table.month) if table.month else star[table]
-        rows.write.parquet(f"{folder}/{table.name}")
+        writer = clustered_writer(star[table], table) if table.month else star[table].write
+        writer.parquet(f"{folder}/{table.name}")
 
     run_together(spark, [partial(write, table) for table in STAR_TABLES])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{path}}", path=location)
-    for table in STAR_TABLES:
-        declared = f"{name}.{table.name} ({table.schema})"
-        spark.sql(f"DROP TABLE IF EXISTS {name}.{table.name}")
-        spark.sql(f"CREATE TABLE {declared} USING parquet LOCATION {{path}}", path=f"{folder}/{table.name}")
+    _point_tables_at(spark, name, folder)
     for view in VIEW_TOTALS:
         definition = (resources.files(__package__) / "views" / f"{view}.sql").read_text(encoding="utf-8")
         spark.sql(f"CREATE OR REPLACE VIEW {name}.{view} AS\n{definition.format(database=name)}")
     return spark.createDataFrame(_view_totals(spark.newSession(), name).toArrow())
 
 
+def _point_tables_at(spark: SparkSession, database: str, folder: str) -> None:
+    """Dimensions go first. If the catalog refuses one table, those before it return to their old files."""
+    with ExitStack() as undoing:
+        for table in STAR_TABLES:
+            name, path = f"{database}.{table.name}", f"{folder}/{table.name}"
+            point = partial(spark.sql, f"ALTER TABLE {name} SET LOCATION {{path}}")
+            if earlier := _location_if_alike(spark, name, table):
+                point(path=path)
+                undoing.callback(point, path=earlier)
+                continue
+            if spark.catalog.tableExists(name):
+                # It is someone else's, or of an older model. Dropping it could delete its files.
+                spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:8]}")
+            spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet LOCATION {{path}}", path=path)
+        undoing.pop_all()
+
+
+def _location_if_alike(spark: SparkSession, name: str, table: Table) -> str | None:
+    """Where a catalog table's files are, if it exists and differs from the one to be published in nothing else."""
+    if not spark.catalog.tableExists(name):
+        return None
+    found = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    is_plain = (found["type"], found.get("provider"), found.get("partition_columns")) == ("EXTERNAL", "parquet", None)
+    columns = [(row.col_name, row.data_type) for row in spark.sql(f"DESCRIBE {name}").collect()]
+    return found["location"] if is_plain and columns == list(table.columns.items()) else None
+
+
 def _view_totals(session: SparkSession, database: str) -> DataFrame:
     """One row per view and quarter of the calendar."""
     totals = stack(
