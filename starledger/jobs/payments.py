@@ -14,13 +14,11 @@ from starledger.model import ORDERS, PAYMENTS
 from starledger.operators.joins import lookup, merge_by_key, stack
 from starledger.operators.ordering import sum_through
 from starledger.quality.outcome import conclude
-from starledger.reports.receivables import PAYMENT_FIELDS, daily_payments
+from starledger.reports.receivables import BILL_FIELDS, IS_BILL, PAYMENT_FIELDS, daily_payments
 from starledger.sources.tables import store_table, write_json_document, write_table
 from starledger.sources.workspace import checkpointed, output_folder
 from starledger.star import Source, Star
 
-_BILLED = "shipped_date IS NOT NULL AND shipped_qty > 0 AND net_sales > 0 AND payment_term_days >= 0"
-
 
 def apply_customer_payments(
     spark: SparkSession, source: Source, output: str | None = None, strict: bool = False
@@ -33,8 +31,8 @@ def apply_customer_payments(
     """
     star = Star.open(spark, source)
     folder = output_folder(spark, "receivables", output)
-    bill = F.struct("net_sales", "shipped_date", "payment_term_days").alias("bill")
-    versions = star[ORDERS].where(_BILLED).select("order_id", bill).distinct()
+    bill = F.struct(*BILL_FIELDS).alias("bill")
+    versions = star[ORDERS].where(IS_BILL).select("order_id", bill).distinct()
     lowest = versions.groupBy("order_id").agg(F.min("bill").alias("lowest"), F.count("*").alias("versions"))
     bills, payments = run_together(spark, [partial(checkpointed, rows) for rows in (lowest, star.once(PAYMENTS))])
 

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions.numbers import ColumnOrName
 from starledger.functions.periods import MONTHS_PER_QUARTER, month_index, month_key, quarter_of
 from starledger.operators.joins import drill_across
 
@@ -29,6 +30,19 @@ def calendar_covering(rows: DataFrame, day: str, start: datetime.date, count_as:
     return drill_across(_describe_months(offsets, start), ["date_key"], counts)
 
 
+def repeat_for_months(rows: DataFrame, calendar: DataFrame, first: ColumnOrName, until: ColumnOrName) -> DataFrame:
+    """Repeat each row for the calendar's months from one month key up to, but not including, another.
+
+    Adds the `month_key` and its `month_end`. Where `until` is null, the row lasts to the calendar's end.
+    """
+    months = calendar.select(month_index("date_key").alias("index"))
+    earliest, latest = months.agg(F.min("index"), F.max("index")).fillna(-1).first()
+    start, end = F.greatest(month_index(first), F.lit(earliest)), F.least(month_index(until) - 1, F.lit(latest))
+    repeated = rows.withColumn("_index", F.explode(F.when(start <= end, F.sequence(start, end))))
+    month_end = F.expr("last_day(make_date(_index div 12, _index % 12 + 1, 1))")
+    return repeated.select(*rows.columns, month_key(month_end).alias("month_key"), month_end.alias("month_end"))
+
+
 def _describe_months(offsets: DataFrame, start: datetime.date) -> DataFrame:
     first_day = F.lit(start.replace(day=1))
     offset = F.col("offset").cast("int")

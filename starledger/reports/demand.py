@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import money, not_negative, or_zero, ratio
 from starledger.functions.periods import month_key
 from starledger.model import CALENDAR, INTAKE, PRODUCTS, SUPPLY_PLAN
-from starledger.operators.joins import repeat_for_each, stack
+from starledger.operators.calendar import repeat_for_months
+from starledger.operators.joins import stack
 from starledger.operators.revisions import current_orders
 from starledger.star import Source, Star
 
@@ -34,11 +35,9 @@ def order_backlog(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("replaced_in", F.lead("known_from").over(months))
         .where("is_open")
     )
-    month_ends = star[CALENDAR].selectExpr("date_key AS month_key", "last_day(month_start) AS month_end")
     is_overdue = F.datediff("month_end", "order_date") > F.col("promise_days")
     return (
-        repeat_for_each(standing, month_ends)
-        .where("month_key >= known_from AND (replaced_in IS NULL OR month_key < replaced_in)")
+        repeat_for_months(standing, star[CALENDAR], "known_from", "replaced_in")
         .groupBy("month_key", "product_key")
         .agg(
             F.count("*").alias("open_orders"),

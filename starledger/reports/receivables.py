@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import money, not_negative, or_zero, ratio
+from starledger.functions.periods import month_key
 from starledger.model import CALENDAR, CHANNELS, ORDERS, PAYMENTS, REGIONS
+from starledger.operators.calendar import repeat_for_months
+from starledger.operators.joins import stack
 from starledger.operators.ordering import sum_through
 from starledger.star import Source, Star
 
-# The last day of each age band but the oldest.
-AGE_LIMITS = (7, 14, 21)
+# The last day past due of each band but the oldest.
+OVERDUE_LIMITS = (30, 60, 90)
+# The order rows that are bills, and what makes one of an order's bills the lowest.
+IS_BILL = "shipped_date IS NOT NULL AND shipped_qty > 0 AND net_sales > 0 AND payment_term_days >= 0"
+BILL_FIELDS = ("net_sales", "shipped_date", "payment_term_days")
 # What a payment must state to be applied.
 PAYMENT_FIELDS = ("order_id", "paid_date", "amount")
 
@@ -53,30 +59,73 @@ def receipts_due_by_week(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def receivables_ageing(spark: SparkSession, source: Source, age_limits: Sequence[int] = AGE_LIMITS) -> DataFrame:
-    """What each channel owes at every month's end, by days since billing, and as days of that month's billings.
+def receivables_ageing(
+    spark: SparkSession, source: Source, overdue_limits: Sequence[int] = OVERDUE_LIMITS
+) -> DataFrame:
+    """What each channel owes at every month's end after the payments made by then, by days past due.
 
-    Payment is assumed on the due day. Only months in which the channel bills or owes something have a row.
+    Bills and payments are those of `apply_customer_payments`, and a refund opens a bill again at its old due date.
+    `credit_amount` is money that was paid ahead, in excess, or for no bill; the last has no channel. So open
+    receivables less credit equal that job's balances cut at the same day. `days_outstanding` gives the open amount in
+    days of the month's billings. A channel has a row for each month in which money moves or something is open.
     """
     star = Star.open(spark, source)
-    months_open = F.sequence(F.trunc("billed_on", "month"), F.trunc("due_on", "month"), F.expr("INTERVAL 1 MONTH"))
-    month_end = F.last_day("month_start")
-    age, owed = F.datediff(month_end, "billed_on"), F.when(F.col("due_on") > month_end, F.col("amount"))
-    bands = {f"aged_{low + 1}_to_{high}": age.between(low + 1, high) for low, high in pairwise([-1, *age_limits])}
-    bands[f"aged_over_{age_limits[-1]}"] = age > age_limits[-1]
+    balance = F.col("balance")
+    spans = (
+        _monthly_accounts(star)
+        .groupBy("channel_key", "due_date", "moved_in", "until")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("billed", "paid")],
+            F.sum(not_negative(balance)).alias("owed"),
+            F.sum(not_negative(-balance)).alias("credit"),
+            F.count_if(balance > 0).alias("bills"),
+        )
+    )
+    late, limits = F.datediff("month_end", "due_date"), sorted({0, *overdue_limits})
+    bands = {f"overdue_{low + 1}_to_{high}": late.between(low + 1, high) for low, high in pairwise(limits)}
+    bands = {"not_overdue": late <= 0, **bands, f"overdue_over_{limits[-1]}": late > limits[-1]}
+    moves_now = F.col("moved_in") == F.col("month_key")
     amounts = {
-        "billed_amount": F.when(F.col("billed_on") >= F.col("month_start"), F.col("amount")),
-        "open_receivables": owed,
-        **{name: F.when(in_band, owed) for name, in_band in bands.items()},
+        "billed_amount": F.when(moves_now, F.col("billed")),
+        "collected_amount": F.when(moves_now, F.col("paid")),
+        "credit_amount": F.col("credit"),
+        "open_receivables": F.col("owed"),
+        **{name: F.when(in_band, F.col("owed")) for name, in_band in bands.items()},
     }
+    sums = [money(or_zero(F.sum(amount))).alias(name) for name, amount in amounts.items()]
     return (
-        _billings(star)
-        .withColumn("month_start", F.explode(months_open))
-        .groupBy("month_start", "channel_key")
-        .agg(*[money(or_zero(F.sum(amount))).alias(name) for name, amount in amounts.items()])
-        .join(star[CALENDAR], "month_start")
-        .withColumn("days_outstanding", ratio("open_receivables", "billed_amount") * F.day(month_end))
-        .select("date_key", "channel_key", *amounts, "days_outstanding")
+        repeat_for_months(spans, star[CALENDAR], "moved_in", "until")
+        .groupBy(F.col("month_key").alias("date_key"), "channel_key", "month_end")
+        .agg(*sums, F.sum("bills").alias("open_bills"))
+        .withColumn("days_outstanding", ratio("open_receivables", "billed_amount") * F.day("month_end"))
+        .drop("month_end")
+    )
+
+
+def _monthly_accounts(star: Star) -> DataFrame:
+    """Each order's `balance` after every month that it `moved_in`, and the month `until` which that is to be shown.
+
+    The windows see one row per order and month, however many payments an order has.
+    """
+    lowest = F.min(F.struct(*BILL_FIELDS, F.isnull("channel_key"), "channel_key")).alias("bill")
+    bills = star[ORDERS].where(IS_BILL).groupBy("order_id").agg(lowest).select("order_id", "bill.*")
+    billed = "shipped_date AS day", "net_sales AS billed", "date_add(shipped_date, payment_term_days) AS due_date"
+    payments = star.once(PAYMENTS).dropna(subset=PAYMENT_FIELDS).selectExpr("order_id", "paid_date AS day", "amount")
+    order = Window.partitionBy("order_id")
+    months = order.orderBy("month")
+    # A settled account shows only in the month in which it moved.
+    until = F.when(F.col("balance") == 0, F.add_months("month", 1)).otherwise(F.lead("month").over(months))
+    return (
+        stack([bills.selectExpr("order_id", "channel_key", *billed), payments])
+        .groupBy("order_id", F.trunc("day", "month").alias("month"))
+        .agg(
+            or_zero(F.sum("billed")).alias("billed"),
+            or_zero(F.sum("amount")).alias("paid"),
+            *[F.max(name).alias(name) for name in ("channel_key", "due_date")],
+        )
+        .withColumn("balance", sum_through(F.col("billed") - F.col("paid"), months))
+        .withColumns({"moved_in": month_key("month"), "until": month_key(until)})
+        .withColumns({name: F.max(name).over(order) for name in ("channel_key", "due_date")})
     )
 
 

@@ -1,10 +1,13 @@
 from datetime import date
 
+import pytest
+
 from starledger import Star
 from starledger.jobs.payments import apply_customer_payments
-from starledger.reports.receivables import distributor_scorecard
+from starledger.model import ORDERS, PAYMENTS
+from starledger.reports.receivables import distributor_scorecard, receivables_ageing
 from tests.rows import order
-from tests.support import json_lines, keyed, values
+from tests.support import data_folder, json_lines, keyed, values
 
 
 def payments(*rows: tuple) -> list[tuple]:
@@ -50,3 +53,54 @@ def test_collection_days_weigh_positive_payments_from_shipment_on(spark, make_st
     )
     scorecard = distributor_scorecard(spark, make_star(fact_sales_order=orders, customer_payments=paid))
     assert values(scorecard) == [(1, 3, 1, 2, 2000, 0.5, 500, 0.25, 10)]
+
+
+def test_bills_age_by_what_was_really_paid(spark, make_star):
+    # Each bill of 1000 ships on 17 January, falls due on the 31st, and has a channel of its own.
+    names = ["UNPAID", "PART", "REFUNDED", "LATE", "AHEAD"]
+    orders = [order(name, channel_key=channel, payment_term_days=14) for channel, name in enumerate(names[:4])]
+    orders += [order("AHEAD", channel_key=4, shipped_date="2024-02-10"), orders[0], order("PART", net_sales=5000)]
+    paid = payments(
+        ("PART", "2024-02-29", 300),
+        ("REFUNDED", "2024-01-20", 1000),
+        ("REFUNDED", "2024-04-02", -250),
+        ("LATE", "2024-03-01", 1000),
+        ("AHEAD", "2024-01-05", 1100),
+        ("nobody", "2023-06-01", 7),
+        ("UNPAID", None, 1000),
+    )
+    ageing = receivables_ageing(spark, make_star(fact_sales_order=orders, customer_payments=paid)).collect()
+    found = {(dict(enumerate(names)).get(row.channel_key), row.date_key % 100): row for row in ageing}
+
+    def history(name: str | None) -> dict[int, tuple]:
+        """By month up to May: the credit, and the open amount in each band."""
+        return {month: (row[4], *row[6:11]) for month in range(1, 6) if (row := found.get((name, month)))}
+
+    assert history("UNPAID") == {
+        1: (0, 1000, 0, 0, 0, 0),
+        2: (0, 0, 1000, 0, 0, 0),
+        3: (0, 0, 0, 1000, 0, 0),
+        4: (0, 0, 0, 0, 1000, 0),
+        5: (0, 0, 0, 0, 0, 1000),
+    }
+    assert [history("PART")[month] for month in (1, 2)] == [(0, 1000, 0, 0, 0, 0), (0, 0, 700, 0, 0, 0)]
+    assert history("REFUNDED") == {1: (0,) * 6, 4: (0, 0, 0, 0, 250, 0), 5: (0, 0, 0, 0, 0, 250)}
+    assert history("LATE") == {1: (0, 1000, 0, 0, 0, 0), 2: (0, 0, 1000, 0, 0, 0), 3: (0,) * 6}
+    assert [credit for credit, *_ in history("AHEAD").values()] == [1100, 100, 100, 100, 100]
+    assert set(history(None).values()) == {(7, 0, 0, 0, 0, 0)} and found[None, 1].collected_amount == 0
+    assert found["UNPAID", 1][2:] == (1000, 0, 0, 1000, 1000, 0, 0, 0, 0, 1, pytest.approx(31))
+    assert max(row.date_key for row in ageing) == 202412
+
+
+def test_the_last_month_of_the_ageing_ties_to_the_ledger_cut_at_its_end(spark):
+    star = Star(spark, data_folder("sf0.001"))
+    cut = star.replace(
+        fact_sales_order=star[ORDERS].where("shipped_date <= '2025-10-31'"),
+        customer_payments=star[PAYMENTS].where("paid_date <= '2025-10-31'"),
+    )
+    balances = values(apply_customer_payments(spark, cut), "balance")
+    owing = [balance for balance in balances if balance > 0]
+    last = receivables_ageing(spark, star).where("date_key = 202510").groupBy()
+    assert values(last.sum("open_bills", "open_receivables", "credit_amount")) == [
+        (len(owing), sum(owing), sum(owing) - sum(balances))
+    ]
