@@ -31,9 +31,10 @@ from starledger.llm.edit_search import (
     resulting_turns,
     route,
 )
-from starledger.llm.frames import let, stored
+from starledger.llm.frames import let
 from starledger.operators.joins import lookup, stack
 from starledger.operators.ordering import with_position
+from starledger.sources.workspace import stored
 
 ROWS_PER_PART = 64
 # The search recurses once for each row of a part.

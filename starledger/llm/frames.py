@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import ColumnOrName
 from starledger.llm.texts import WORD
 from starledger.operators.joins import lookup
-from starledger.sources.tables import store_table
-from starledger.sources.workspace import output_folder
+from starledger.session import shuffle_partitions
 
+# The most that the hash table of one task's join is allowed to take.
+HASH_TABLE_BYTES = 64 << 20
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Compute rows once, as Parquet in the shared folder: smaller than a checkpoint, and of a size that Spark knows."""
-    return store_table(rows, output_folder(rows.sparkSession, name), name)
+
+def hashed_if_it_fits(table: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Ask for a hash join on this table, which spares sorting the texts, unless its share of a task is too large.
+
+    A hash table cannot spill. Beyond that size Spark sorts both sides, which can.
+    """
+    fits = size_in_bytes <= HASH_TABLE_BYTES * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash") if fits else table
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starledger.functions.numbers import flag, or_zero
-from starledger.llm.frames import revised, stored, words_of
+from starledger.llm.frames import hashed_if_it_fits, revised, words_of
 from starledger.llm.quotas import Weights, pattern_flows
 from starledger.operators.joins import lookup
 from starledger.operators.ordering import with_running_sums
+from starledger.sources.workspace import stored
 
 # Around the place where a pattern's words run out, this many documents are fitted one by one.
 _FITTED_DOCUMENTS = 512
 # What tells rows apart, even if an id has been used for several texts.
 _KEY = ("doc_id", "digest", "pattern")
+_DECISIONS = ("size", "copies", "drawn_for", "quotas")
+_ROW_OVERHEAD_BYTES = 200
 
 
 class Mix:
@@ -34,7 +37,8 @@ class Mix:
 
     A null or empty array of sources is the source null. A null text has no words, and documents without words are
     never taken. Rows with the same id, null included, text and sources are all taken equally often. The plan depends
-    on the rows and the seed alone.
+    on the rows and the seed alone: documents that tie in the seeded order go by id. A text of any length is taken whole
+    or not at all, and no rows give no rows.
     """
 
     def __init__(
@@ -60,7 +64,9 @@ class Mix:
         units = stored(sized.groupBy(*sized.columns).agg(F.sum("size").alias("load")), "mix_sizes")
         patterns = stored(units.groupBy("pattern").agg(F.sum("load").alias("pattern_size")), "mix_patterns")
         flows = stored(pattern_flows(patterns, weights, share, max_passes), "mix_flows")
-        self._plan = _selected(units, flows, seed)
+        self._plan = stored(_selected(units, flows, seed).select(*_KEY, *_DECISIONS), "mix_plan")
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+        self._plan_bytes = self._plan.agg(or_zero(F.sum(row_bytes))).first()[0]
 
     def decisions(self) -> DataFrame:
         """Every row with its `size` in words, the `copies` taken, and the source that each is `drawn_for`.
@@ -68,7 +74,7 @@ class Mix:
         `quotas` has each of its sources with its size, its target, and the words that it draws from documents of the
         same sources. Columns of these four names are replaced.
         """
-        added = {name: F.col(f"plan.{name}") for name in ("size", "copies", "drawn_for", "quotas")}
+        added = {name: F.col(f"plan.{name}") for name in _DECISIONS}
         return revised(self._beside(self._plan), self._docs, added)
 
     def documents(self) -> DataFrame:
@@ -77,7 +83,7 @@ class Mix:
 
     def _beside(self, plan: DataFrame) -> DataFrame:
         is_same_row = [F.col(f"keyed.{name}").eqNullSafe(F.col(f"plan.{name}")) for name in _KEY]
-        return self._keyed.alias("keyed").join(plan.alias("plan").hint("shuffle_hash"), is_same_row)
+        return self._keyed.alias("keyed").join(hashed_if_it_fits(plan.alias("plan"), self._plan_bytes), is_same_row)
 
 
 def _selected(units: DataFrame, flows: DataFrame, seed: int) -> DataFrame:
@@ -86,7 +92,7 @@ def _selected(units: DataFrame, flows: DataFrame, seed: int) -> DataFrame:
     earlier = {"before": F.col("load"), "place": flag(F.col("load") > 0)}
     lined_up = with_running_sums(lots, by=["pattern"], order=["lot", "doc_id", "digest"], before=earlier)
     room = or_zero(F.try_mod("words", "pattern_size")) - F.col("before")
-    lined_up = lookup(lined_up, flows, ["pattern"]).withColumn("room", room)
+    lined_up = stored(lookup(lined_up, flows, ["pattern"]).withColumn("room", room), "mix_order")
 
     ends = lined_up.where("room >= 0").groupBy("pattern").agg(F.max("place").alias("end"))
     near = lookup(lined_up, ends, ["pattern"]).where(f"load > 0 AND abs(place - end) <= {_FITTED_DOCUMENTS // 2}")

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from starledger.llm.arrays import gram_hashes, offsets_of, owners, ranges, run_offsets, sliding
 from starledger.llm.count_min import MAX_COUNT, WIDTH, with_estimates
-from starledger.llm.frames import let, revised, stored, words_of
+from starledger.llm.frames import hashed_if_it_fits, let, revised, words_of
 from starledger.llm.texts import SPACE, WORD, hash_words, phrases, slices, split_words
+from starledger.sources.workspace import stored
 
 # Equal windows are brought together within this much text before any is shuffled.
 _GROUPED_BYTES = 12 << 20
+_RUN_BYTES = 64
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch_width: int = WIDTH) -> DataFrame:
@@ -34,7 +36,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch_width: in
     and a text without cuts is left exactly as it is, null too. Repeats within one document stay.
 
     Every row gives one row, with the empty text if nothing is left. Rows with the same id take nothing from each
-    other, and a row without an id neither takes nor loses anything.
+    other, and a row without an id neither takes nor loses anything. A text of any length is judged whole, and no rows
+    give no rows.
     """
     removed = F.coalesce(F.col("found.removed"), F.array())
     n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
@@ -67,13 +70,16 @@ def _with_cuts(docs: DataFrame, window: int, sketch_width: int) -> DataFrame:
         lambda batches: (_runs(batch, window) for batch in slices(batches, "text")),
         "doc_id long, version int, key long, start int, windows int",
     )
-    estimated = with_estimates(stored(runs, "window_runs"), width=sketch_width)
+    runs = stored(runs, "window_runs")
+    # A document has neither more suspects nor more cuts than it has runs.
+    found_bytes = _RUN_BYTES * runs.count()
+    estimated = with_estimates(runs, width=sketch_width)
     suspects = estimated.where("estimate >= 2").groupBy("doc_id", "version")
     # Sets keep what is gathered for a document within its length, however often its row is repeated.
     suspects = suspects.agg(F.collect_set(F.struct("start", "windows", "key", "estimate")).alias("runs"))
 
     # Carrying all columns through both joins lets Spark shuffle the texts once and read them twice.
-    suspected = _beside(docs, suspects, "inner").select("found.*", F.struct("doc.*").alias("row"))
+    suspected = _beside(docs, suspects, found_bytes, "inner").select("found.*", F.struct("doc.*").alias("row"))
     # Where a window is sent depends on its batch, so a task that is run again must form the same batches.
     digests = suspected.sortWithinPartitions("doc_id", "version").mapInArrow(
         lambda batches: (_digests(batch, window) for batch in slices(map(_with_text, batches), "text", _GROUPED_BYTES)),
@@ -84,7 +90,7 @@ def _with_cuts(docs: DataFrame, window: int, sketch_width: int) -> DataFrame:
     late = earliest.where("is_late OR doc_id > earliest")
     starts = late.groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts"))
     removed = let(F.sort_array("starts"), lambda ascending: _merged(ascending, window))
-    return _beside(docs, starts.select("doc_id", "version", removed.alias("removed")), "left")
+    return _beside(docs, starts.select("doc_id", "version", removed.alias("removed")), found_bytes, "left")
 
 
 def _row_key() -> tuple[Column, Column]:
@@ -92,10 +98,10 @@ def _row_key() -> tuple[Column, Column]:
     return F.col("doc.doc_id").cast("long"), F.hash("doc.text")
 
 
-def _beside(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+def _beside(docs: DataFrame, found: DataFrame, found_bytes: int, how: str) -> DataFrame:
     doc_id, version = _row_key()
     is_same_row = doc_id.eqNullSafe(F.col("found.doc_id")) & (version == F.col("found.version"))
-    return docs.alias("doc").join(found.alias("found").hint("shuffle_hash"), is_same_row, how)
+    return docs.alias("doc").join(hashed_if_it_fits(found.alias("found"), found_bytes), is_same_row, how)
 
 
 def _runs(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ from starledger.llm.edit_search import Costs, EditSearch
 from tests.llm import repairs_by_hand
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.llm.repairs_by_hand import TURNS, faulty_conversation
-from tests.support import assert_same_rows, frame, keyed, plan_of, values
+from tests.support import assert_same_rows, frame, keyed, rows_shuffled, values
 
 # Under the second and third, inserting a turn often pays.
 COSTS = [Costs(), Costs(rerole=7, delete=9, insert=2, truncated=1), Costs(1, 1, 1, 0)]
@@ -61,7 +61,7 @@ def test_reports_equal_trying_everything_wherever_conversations_are_cut(spark, a
 
 def test_short_conversations_are_shuffled_once(spark):
     report = repair_report(repair_conversations(frame(spark, TURNS, faulty_conversation(1, 9))))
-    assert plan_of(report).count("Exchange") == 1
+    assert sum(rows_shuffled(report)) == 9
 
 
 def test_no_rows_give_no_rows_and_free_edits_are_refused(spark):

@@ -1,10 +1,12 @@
 import random
 import re
 from collections import Counter
-from itertools import product
+from fractions import Fraction
+from itertools import cycle, product
 
 import pytest
 
+from starledger import Star
 from starledger.llm.flow import STEPS_PER_PASS, cheapest_flow
 from starledger.llm.mixing import Mix
 from starledger.llm.queries import source_mix
@@ -90,6 +92,31 @@ def test_decisions_without_texts_shuffle_none(spark, as_on_a_cluster, capsys):
     assert shuffled and not any(re.search(r"\b(text|doc)#", columns) for columns in shuffled)
 
 
+def targets_by_hand(rows: list[dict]) -> dict[str | None, Fraction]:
+    """Share the words by weight, fix the sources that are above their cap, and share the rest again."""
+    sizes = Counter()
+    for row in rows:
+        sizes[row["source"]] += len(words(row["text"]))
+    weights, fixed = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([5, 2, 1]))), {}
+    while True:
+        free = {name: weight for name, weight in weights.items() if name not in fixed}
+        unit = Fraction(sizes.total() - sum(fixed.values()), sum(free.values()))
+        above = {name: 3 * sizes[name] for name, weight in free.items() if weight * unit > 3 * sizes[name]}
+        if not above:
+            return fixed | {name: weight * unit for name, weight in free.items()}
+        fixed |= above
+
+
+def test_a_very_long_text_is_taken_whole_and_no_rows_give_none(spark):
+    texts = [("long", "word " * 300_000), ("small", "a b"), *[(None, "c " * 1000)] * 400]
+    rows = [{"doc_id": doc_id, "source": source, "text": text} for doc_id, (source, text) in enumerate(texts)]
+    docs = frame(spark, "doc_id long, text string, source string", rows)
+    found = keyed(source_mix(spark, Star(spark, documents=docs)), "doc_id")
+    assert {row.source: row.target for row in found.values()} == pytest.approx(targets_by_hand(rows))
+    assert (found[0].taken, found[1].taken) == (600_000, 6)
+    assert source_mix(spark, Star(spark, documents=docs.limit(0))).isEmpty()
+
+
 def test_every_sample_source_comes_within_a_hundredth_of_its_target(spark):
     found = source_mix(spark, data_folder("sf0.01")).collect()
     assert {row.doc_id: row.size for row in found} == {
@@ -97,6 +124,7 @@ def test_every_sample_source_comes_within_a_hundredth_of_its_target(spark):
     }
     assert all(row.taken <= 3 * row.size for row in found)
     targets = {(row.source, row.source_size): row.target for row in found}
+    assert {row.source: row.target for row in found} == pytest.approx(targets_by_hand(sample_rows("documents")))
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in found))
     for (source, size), target in targets.items():
         assert sum(row.size for row in found if row.source == source) == size

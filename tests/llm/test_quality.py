@@ -1,14 +1,17 @@
+import math
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from starledger import Star
 from starledger.llm.quality import fit_quality, score_quality
 from starledger.llm.queries import quality_scores
 from starledger.llm.rules import fit_rule_ensemble, lasso_logistic
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns, words
 from tests.support import data_folder, frame, keyed, plan_of, values
 
 LABELS = "doc_id long, quality int"
@@ -61,3 +64,40 @@ def test_held_out_sample_documents_are_classified_well_without_their_labels(spar
 
     learned = star.as_stored("labels").where(~F.col("doc_id").isin([row["doc_id"] for row in held_out]))
     assert keyed(quality_scores(spark, star.replace(labels=learned)), "doc_id") == found
+
+
+def statistics_by_hand(text: str) -> dict[str, float]:
+    tokens, lines = words(text), [line for line in text.split("\n") if line]
+    characters = {
+        "capitals": r"\p{Lu}",
+        "digits": r"\p{Nd}",
+        "stops_and_commas": "[.,。，]",
+        "symbols": r"[^\p{L}\p{M}\p{N} \t-\r.,。，]",
+    }
+    fractions = {
+        "n_words": (len(tokens), 1),
+        "chars_per_word": (len(text), len(tokens)),
+        "words_per_line": (len(tokens), len(lines)),
+        "distinct_words": (len(set(tokens)), len(tokens)),
+        "doubled_words": (sum(one == other for one, other in pairwise(tokens)), len(tokens)),
+        "distinct_lines": (len(set(lines)), len(lines)),
+        "chars_in_distinct_lines": (len("\n".join(set(lines))), len(text)),
+        "finished_lines": (sum(line[-1] in '.!?"。' for line in lines), len(lines)),
+        **{name: (len(regex.findall(pattern, text)), len(text)) for name, pattern in characters.items()},
+    }
+    return {name: part / whole if whole else 0.0 for name, (part, whole) in fractions.items()}
+
+
+def test_the_query_equals_applying_the_rules_to_statistics_counted_by_hand(spark):
+    described = {row["doc_id"]: statistics_by_hand(row["text"]) for row in sample_rows("documents")}
+    labels = {row["doc_id"]: row["quality"] for row in sample_rows("labels")}
+    learned = sorted(doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % 5)
+    columns = {name: np.array([described[doc_id][name] for doc_id in learned]) for name in statistics_by_hand("")}
+    model = fit_rule_ensemble(columns, np.array([labels[doc_id] for doc_id in learned], float), seed=0)
+
+    def score(row: dict[str, float]) -> float:
+        met = [weight for rule, weight in model.weights.items() if all(one.holds(row[one.statistic]) for one in rule)]
+        return 1 / (1 + math.exp(-model.intercept - sum(met)))
+
+    found = keyed(quality_scores(spark, data_folder("sf0.01")), "doc_id", "score")
+    assert found == pytest.approx({doc_id: score(row) for doc_id, row in described.items()})

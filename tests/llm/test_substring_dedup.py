@@ -1,8 +1,11 @@
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
+from starledger import Star
+from starledger.llm import frames
 from starledger.llm.count_min import MAX_COUNT, WIDTH, with_estimates
 from starledger.llm.queries import repeated_passages
 from starledger.llm.substring_dedup import drop_repeated_passages, remove_repeated_passages
@@ -74,3 +77,17 @@ def test_sample_documents_match_the_statement_and_are_shuffled_once(spark):
     result = repeated_passages(spark, data_folder("sf0.001"))
     assert_matches_sql(result, statement_of(repeated_passages), data_folder("sf0.001"))
     assert plan_of(result).partition("Initial Plan")[0].count("documents.parquet") == 1
+
+
+def test_the_query_equals_judging_every_window_also_where_no_hash_table_fits(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(frames, "HASH_TABLE_BYTES", 0)
+    chance, shared = random.Random(1), prose(1, 300).split()
+    excerpts = (" ".join(shared[chance.randrange(200) :][: chance.randint(45, 90)]) for _ in range(30))
+    rows = list(enumerate([*ODD_TEXTS, *(f"{prose(seed, 9)} {text}\nend" for seed, text in enumerate(excerpts, 2))]))
+    expected = [
+        (doc_id, len(kept) + removed, removed, hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for doc_id, kept, removed in kept_by_hand(rows, 50)
+    ]
+    result = repeated_passages(spark, Star(spark, documents=frame(spark, "doc_id long, text string", rows)))
+    assert values(result) == expected and "ShuffledHashJoin" not in plan_of(result)
+    assert repeated_passages(spark, Star(spark, documents=documents(spark, []))).isEmpty()
