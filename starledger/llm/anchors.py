@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from starledger.llm.arrays import gram_hashes, run_offsets, sliding
 
-ANCHOR_LISTS = "host string, part long, bucket long, is_asked boolean, anchors array<int>"
+ANCHOR_LISTS = "host string, part long, bucket long, anchors array<int>"
 
 
 def anchors_of(tokens: np.ndarray, length: int) -> np.ndarray:
@@ -23,14 +23,14 @@ def anchors_of(tokens: np.ndarray, length: int) -> np.ndarray:
     return sliding(np.minimum, gram_hashes(tokens, stretch), length - stretch + 1).astype(np.int32)
 
 
-def anchor_lists(part: pa.Table, anchors: np.ndarray, is_asked: np.ndarray) -> pa.Table:
+def anchor_lists(part: pa.Table, anchors: np.ndarray) -> pa.Table:
     """A part's distinct anchors as `ANCHOR_LISTS`, dealt into as many buckets as its host has `parts`."""
-    lists = _listed(anchors, bucket=anchors.astype(np.int64) % part["parts"][0].as_py(), is_asked=is_asked)
+    lists = _listed(anchors, bucket=anchors.astype(np.int64) % part["parts"][0].as_py())
     return labelled(part, ["host", "part"], lists)
 
 
 def common_anchors(lists: DataFrame) -> DataFrame:
-    """By `host` and `part`, lists of the part's `anchors` that another part holds too and that any part asks for."""
+    """By `host` and `part`, lists of the part's `anchors` that another part holds too."""
     return lists.groupBy("host", "bucket").applyInArrow(_common, "host string, part long, anchors array<int>")
 
 
@@ -42,9 +42,9 @@ def labelled(group: pa.Table, names: list[str], columns: dict) -> pa.Table:
 
 def _common(bucket: pa.Table) -> pa.Table:
     anchors, sizes = pc.list_flatten(bucket["anchors"]).to_numpy(), pc.list_value_length(bucket["anchors"]).to_numpy()
-    part, is_asked = (np.repeat(bucket[name].to_numpy(), sizes) for name in ("part", "is_asked"))
+    part = np.repeat(bucket["part"].to_numpy(), sizes)
     _, which, holders = np.unique(anchors, return_inverse=True, return_counts=True)
-    is_common = ((holders > 1) & (np.bincount(which, is_asked) > 0))[which]
+    is_common = holders[which] > 1
     return labelled(bucket, ["host"], _listed(anchors[is_common], part=part[is_common]))
 
 

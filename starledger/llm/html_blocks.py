@@ -1,4 +1,4 @@
-"""Cutting a web page into its blocks of visible text and the tags between them, noting what the markup declares."""
+"""Cutting a web page into its blocks of visible text and the tags between them, noting what the markup hints at."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What a piece of a page is: tags, text in declared furniture, or text that is ever more surely the article.
-TAGS, FURNITURE, UNDECLARED, MAIN, ARTICLE = range(5)
+# What an element seems to be. A box is any other container. Furniture is so by its tag or role, or only by its name;
+# a suspect has a name that could as well be a topic, such as "market-share".
+BOX, PROSE, HEADLINE, ARTICLE, MAIN, SUSPECT, NAMED_FURNITURE, FURNITURE, COMMENTS = range(9)
+# Stands in for the element of a piece that consists of tags.
+TAGS = -1
 
-# Elements of the HTML standard: those without content, those that run on inside a block, and those never read as text.
+# Elements of the HTML standard: those without content, those that run on inside a block, those never read as text, and
+# those that make up running text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr picture q rp rt"
@@ -19,13 +23,21 @@ _INLINE = set(
 _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_PROSE = set("blockquote caption dd dt figcaption h2 h3 h4 h5 h6 li p pre td th".split())
 
 # The elements, ARIA roles and words in class names or ids by which pages declare their furniture.
-_FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = set("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_COMMENT_WORDS = set("comment commentlist comments disqus replies respond".split())
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer"
-    " masthead menu nav navbar navigation newsletter notice popup promo related share sidebar sponsor sponsored".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs footer masthead nav navbar newsletter popup promo"
+    " sidebar sponsored".split()
+)
+# These can be topics too, so they are trusted only beside words for layout.
+_AMBIGUOUS_WORDS = set("banner consent cookie cookies menu navigation notice related share sponsor".split())
+_LAYOUT_WORDS = set(
+    "area article articles bar block body bottom box buttons container content item left links list main page post"
+    " posts reader right section site social stories text thread tools top user widget wrap wrapper".split()
 )
 # Class names such as "has-sidebar" describe a layout or a topic, not the element that carries them.
 _DESCRIPTIVE_WORDS = set("category has no tag with without".split())
@@ -37,36 +49,45 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 class Piece(NamedTuple):
     text: str
-    zone: int
+    element: int = TAGS
     # Blocks of one kind under one parent, such as an article's paragraphs, form a family. It is numbered per page.
     family: int = 0
+    is_links: bool = False
+
+
+class Page(NamedTuple):
+    """The pieces in order, and the parent and hint of each element that makes a block. Element 0 is the page."""
+
+    pieces: list[Piece]
+    parents: list[int]
+    hints: list[int]
 
 
-class _Element(NamedTuple):
+class _Open(NamedTuple):
     tag: str
-    zone: int = UNDECLARED
     is_unseen: bool = False
+    is_link: bool = False
     # The nearest element, itself included, that makes a block: its tag, its number in the page, and its family.
     block_tag: str = ""
-    block_number: int = 0
+    element: int = 0
     family: int = 0
 
 
-def cut_page(html: str) -> list[Piece]:
-    """The page's pieces in order. Character references are decoded and white space is reduced to single spaces."""
+def cut_page(html: str) -> Page:
+    """Character references are decoded, and white space is reduced to single spaces."""
     cutter = _Cutter()
     cutter.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}")))
     cutter.close()
     cutter.end_block()
-    return [*cutter.pieces, Piece(" ".join(cutter.tags), TAGS)]
+    cutter.page.pieces.append(Piece(" ".join(cutter.tags)))
+    return cutter.page
 
 
 class _Cutter(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.pieces, self.tags = [], []
-        self._open, self._open_tags = [_Element("")], Counter()
-        self._families, self._blocks = {}, 0
+        self.page, self.tags = Page([], [0], [BOX]), []
+        self._open, self._open_tags, self._families = [_Open("")], Counter(), {}
         self._text, self._is_all_links = [], True
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -78,36 +99,37 @@ class _Cutter(HTMLParser):
         parent = self._open[-1]
         is_hidden = named and ("hidden" in named or _HIDING_STYLE.search(named.get("style", "")))
         if parent.is_unseen or is_hidden or tag in _UNSEEN:
-            element = parent._replace(tag=tag, is_unseen=True, block_tag=tag)
+            opened = parent._replace(tag=tag, is_unseen=True, block_tag=tag)
         elif is_block:
             self.end_block()
             self.tags.append(f"<{'.'.join([tag, *named.get('class', '').split()])}>")
-            self._blocks += 1
-            family = self._families.setdefault((parent.block_number, self.tags[-1]), len(self._families) + 1)
-            element = _Element(tag, _zone(tag, named, parent.zone), False, tag, self._blocks, family)
+            family = self._families.setdefault((parent.element, self.tags[-1]), len(self._families) + 1)
+            opened = _Open(tag, False, parent.is_link, tag, len(self.page.parents), family)
+            self.page.parents.append(parent.element)
+            self.page.hints.append(_hint(tag, named))
         else:
-            element = parent._replace(tag=tag)
+            opened = parent._replace(tag=tag, is_link="href" in named if tag == "a" else parent.is_link)
             if tag == "br":
                 self._text.append(" ")
         if tag not in _VOID:
-            self._open.append(element)
+            self._open.append(opened)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         """Close the innermost such element and all that were left open in it. A stray end tag is ignored."""
         while self._open_tags[tag]:
-            element = self._open[-1]
-            if element.tag not in _INLINE and not element.is_unseen:
+            innermost = self._open[-1]
+            if innermost.tag not in _INLINE and not innermost.is_unseen:
                 self.end_block()
-                self.tags.append(f"</{element.tag}>")
+                self.tags.append(f"</{innermost.tag}>")
             self._open_tags[self._open.pop().tag] -= 1
-            if element.tag == tag:
+            if innermost.tag == tag:
                 break
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unseen:
             self._text.append(data)
-            self._is_all_links &= self._open_tags["a"] > 0 or not any(map(str.isalnum, data))
+            self._is_all_links &= self._open[-1].is_link or not any(map(str.isalnum, data))
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read `<![...>` as a comment, where the standard parser raises on keywords that it doesn't know."""
@@ -115,28 +137,35 @@ class _Cutter(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            element = self._open[-1]
-            is_menu = self._is_all_links and element.zone != ARTICLE and any(map(str.isalnum, text))
-            self.pieces.append(Piece(" ".join(self.tags), TAGS))
-            self.pieces.append(Piece(text, FURNITURE if is_menu else element.zone, element.family))
+            holder, is_links = self._open[-1], self._is_all_links and any(map(str.isalnum, text))
+            self.page.pieces.extend([Piece(" ".join(self.tags)), Piece(text, holder.element, holder.family, is_links)])
             self.tags = []
         self._text, self._is_all_links = [], True
 
 
-def _zone(tag: str, attributes: dict[str, str], around: int) -> int:
+def _hint(tag: str, attributes: dict[str, str]) -> int:
     role = attributes.get("role", "").lower()
-    if tag == "main" or role == "main":
-        return max(MAIN, around)
+    if "main" in (tag, role):
+        return MAIN
     if tag in ("html", "body"):
-        return around
-    words = {tag} & {"header"}
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        parts = {word.lower() for word in _NAME_WORD.findall(name)}
-        if not parts & _DESCRIPTIVE_WORDS:
-            words |= parts
-    # Inside the article, or as "entry-header", a header holds the headline.
-    is_page_header = "header" in words and around < MAIN and not words & {"article", "entry", "post"}
-    is_declared = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS
-    if around == FURNITURE or is_page_header or is_declared:
-        return FURNITURE
-    return ARTICLE if "article" in (tag, role) or attributes.get("itemprop") == "articleBody" else around
+        return BOX
+    # A heading's id is usually made from its own words.
+    ids = [] if tag[0] == "h" and tag[1:].isdigit() else attributes.get("id", "").split()
+    classes = attributes.get("class", "").split()
+    by_name = max((_name_hint(name, name in classes) for name in classes + ids), default=BOX)
+    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+        return max(FURNITURE, by_name)
+    if by_name != COMMENTS and ("article" in (tag, role) or attributes.get("itemprop") == "articleBody"):
+        return ARTICLE
+    by_tag = {"form": NAMED_FURNITURE, "header": SUSPECT, "h1": HEADLINE}.get(tag, PROSE if tag in _PROSE else BOX)
+    return max(by_tag, by_name)
+
+
+def _name_hint(name: str, is_class: bool) -> int:
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    telling = {word for word in words if word in _COMMENT_WORDS or word in _FURNITURE_WORDS or word in _AMBIGUOUS_WORDS}
+    if words & _DESCRIPTIVE_WORDS or not telling:
+        return SUSPECT if "header" in words and not words & {"article", "entry", "post"} else BOX
+    if words - telling <= _LAYOUT_WORDS:
+        return COMMENTS if telling & _COMMENT_WORDS else NAMED_FURNITURE
+    return NAMED_FURNITURE if is_class and telling & _FURNITURE_WORDS else SUSPECT

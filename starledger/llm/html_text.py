@@ -5,13 +5,13 @@ several pages. A host too large for one task is dealt into parts, which loses no
 learn which substrings they may have in common, each counts those on its own pages, and the sums go back only to the
 parts that hold the substring. So a part never sends or receives more counts than it has tokens, however large its host.
 
-Repetition cannot show that a reader's comment or a lone page's menu is not the article, so what the markup declares
-to be furniture is taken away as well.
+Each block thus learns on how many pages it stands, and `html_body` keeps the page's unique runs. Repetition cannot show
+that a reader's comment or a lone page's menu is not the article, so the markup is heard as well.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +22,25 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import or_zero
 from starledger.llm.anchors import ANCHOR_LISTS, anchor_lists, anchors_of, common_anchors, labelled
 from starledger.llm.arrays import gram_hashes, offsets_of, owners, sliding, sums
-from starledger.llm.frames import split_groups, stored
-from starledger.llm.html_blocks import ARTICLE, TAGS, UNDECLARED, cut_page
+from starledger.llm.frames import split_groups
+from starledger.llm.html_blocks import TAGS, cut_page
+from starledger.llm.html_body import DECLARED, KEPT, REPEATED, Block, judge_blocks
 from starledger.llm.suffix_array import shared_substrings
 from starledger.llm.texts import hash_words, map_texts, split_words
+from starledger.sources.workspace import stored
 
 # A block is repeated if shared substrings cover this much of it, which allows for a date or a counter.
 COVERED_SHARE = 0.8
 # A substring is shared if it stands on this many pages of a host, however large the host is.
 SHARED_PAGES = 2
-# The template is what stands on this share of a host's pages, and on this many at least.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 4
+PAGES_PER_PART = 256
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _CODEC = "zstd"
-_PIECES = pa.list_(pa.struct([("text", pa.string()), ("zone", pa.int8()), ("family", pa.int32())]))
+_PIECE = pa.struct({"text": pa.string(), "element": pa.int32(), "family": pa.int32(), "is_links": pa.bool_()})
+_PAGE = pa.struct({"pieces": pa.list_(_PIECE), "parents": pa.list_(pa.int32()), "hints": pa.list_(pa.int8())})
+_CUT = "texts binary, elements array<int>, families array<int>, links array<boolean>"
+_OUTLINE = "parents array<int>, hints array<tinyint>"
 
 
 def extract_main_text(
@@ -47,9 +51,9 @@ def extract_main_text(
     The text is the blocks that stay, in page order, with an empty line between them. A block goes as repeated if it
     is covered by substrings of `min_tokens` or more that are on at least two of its host's pages. To keep rare
     repeats, give a `min_share` of the host's pages that such a substring must reach as well.
-    The page's body is its declared article and its largest family of blocks, the first on a tie. As articles get
-    reposted and quoted, the body loses only what belongs to the host's template, and nothing if that is nearly all
-    of it. Of the rest, a block goes as declared if it is furniture or lies outside a declared article.
+    The page's body lies around its main unique run, the first on a tie. As articles get reposted, revised and quoted,
+    the body keeps its running text and loses only boxes, or without an `<article>` also edges, that are on more pages
+    than it is. A block goes as declared if it is in furniture, comments or a teaser, or outside the body's article.
 
     Every row gives one row, repeated ones too. Null or textless HTML gives the empty text. Pages without a URL count
     as one host. A page of any length is read whole. Other columns are ignored.
@@ -58,7 +62,7 @@ def extract_main_text(
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     hosts = stored(_hosts(pages, min_share, bytes_per_part), "hosts")
     dealt = split_groups(pages, hosts, "host", by=["page_id", "url", "html"])
-    cut = map_texts(dealt, "html", _cut_pages, "texts binary, zones array<tinyint>, families array<int>")
+    cut = map_texts(dealt, "html", _cut_pages, f"{_CUT}, {_OUTLINE}")
     # All three passes read the same shuffle, so the pages are parsed and moved once.
     by_part = cut.groupBy("host", "part")
     common = common_anchors(by_part.applyInArrow(lambda part: _anchors(part, min_tokens), ANCHOR_LISTS))
@@ -77,21 +81,21 @@ def extract_main_text(
 
 
 def _hosts(pages: DataFrame, min_share: float, bytes_per_part: int) -> DataFrame:
-    """Each host's number of pages, the number on which a shared substring must stand, and its number of parts."""
+    """For each host, the number of pages on which a shared substring must stand, and its number of parts."""
     count, by_size = F.count("*"), or_zero(F.sum(F.octet_length("html"))) / bytes_per_part
     return pages.groupBy("host").agg(
-        count.alias("host_pages"),
         F.greatest(F.ceil(count * min_share), F.lit(SHARED_PAGES)).alias("least_pages"),
-        F.greatest(F.least(F.ceil(by_size), count), F.lit(1)).alias("parts"),
+        F.greatest(F.least(F.ceil(by_size), count), F.ceil(count / PAGES_PER_PART)).alias("parts"),
     )
 
 
 def _cut_pages(htmls: pa.Array) -> list[pa.Array]:
     """Each page's pieces. Their texts are most of what is shuffled, so they travel as compressed lines."""
-    pages = pa.array([cut_page(html.decode(errors="replace")) for html in htmls.cast(pa.binary()).to_pylist()], _PIECES)
-    texts, *others = (pa.ListArray.from_arrays(pages.offsets, field) for field in pages.values.flatten())
+    pages = pa.array([cut_page(html.decode(errors="replace")) for html in htmls.cast(pa.binary()).to_pylist()], _PAGE)
+    pieces, *outline = pages.flatten()
+    texts, *others = (pa.ListArray.from_arrays(pieces.offsets, field) for field in pieces.values.flatten())
     codec, lines = pa.Codec(_CODEC), pc.binary_join(texts, "\n").cast(pa.binary()).to_pylist()
-    return [pa.array([codec.compress(page + b"\n", asbytes=True) for page in lines], pa.binary()), *others]
+    return [pa.array([codec.compress(page + b"\n", asbytes=True) for page in lines], pa.binary()), *others, *outline]
 
 
 def _piece_texts(pages: pa.Table) -> pa.Array:
@@ -102,8 +106,8 @@ def _piece_texts(pages: pa.Table) -> pa.Array:
 def _anchors(pages: pa.Table, length: int) -> pa.Table:
     """What a part has to compare with the others, if its host has any."""
     if pages["parts"][0].as_py() == 1:
-        return anchor_lists(pages, np.zeros(0, np.int32), np.zeros(0, bool))
-    return anchor_lists(pages, *_Part(pages, length).anchors())
+        return anchor_lists(pages, np.zeros(0, np.int32))
+    return anchor_lists(pages, pc.unique(anchors_of(_Part(pages, length).tokens, length)).to_numpy())
 
 
 def _counts(pages: pa.Table, wanted: pa.Table, length: int) -> pa.Table:
@@ -120,24 +124,12 @@ class _Part:
     def __init__(self, pages: pa.Table, length: int):
         self.pages, self.length = pages, length
         self.texts = _piece_texts(pages)
-        self.page_pieces = offsets_of(pc.list_value_length(pages["zones"]).to_numpy())
+        self.page_pieces = offsets_of(pc.list_value_length(pages["elements"]).to_numpy())
         words, self.piece_tokens = split_words(self.texts)
         self.page_tokens = self.piece_tokens[self.page_pieces]
         self.tokens = hash_words(words)
         self.substrings = gram_hashes(self.tokens, length)
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct anchors, and for which of them the host's counts are asked.
-
-        A declared article loses only the template, and what is on that share of a host is on it in some part too.
-        """
-        anchors = anchors_of(self.tokens, self.length)
-        is_outside = ~np.isin(pc.list_flatten(self.pages["zones"]).to_numpy(), (TAGS, ARTICLE))
-        reaches_outside = sliding(np.logical_or, np.repeat(is_outside, np.diff(self.piece_tokens)), self.length)
-        distinct, sightings = np.unique(anchors, return_counts=True)
-        may_be_template = sightings >= math.floor(TEMPLATE_SHARE * len(self.pages))
-        return distinct, may_be_template | np.isin(distinct, anchors[reaches_outside])
-
     def counted(self, anchors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct substrings with these anchors, and the number of pages on which each stands."""
         starts, page, _ = self._sightings(anchors_of(self.tokens, self.length), anchors)
@@ -146,16 +138,21 @@ class _Part:
         return substrings, np.bincount(once_a_page, minlength=len(substrings))
 
     def main_texts(self, across_parts: pa.Table) -> pa.Table:
-        zone, page = pc.list_flatten(self.pages["zones"]).to_numpy(), owners(self.page_pieces)
-        repeated = (zone != TAGS) & self._repeated(self._shared(across_parts), zone, page)
-        surest = np.full(len(self.pages), UNDECLARED)
-        np.maximum.at(surest, page[~repeated], zone[~repeated])
-        kept = ~repeated & (zone == surest[page])
-        blocks = pa.ListArray.from_arrays(offsets_of(kept)[self.page_pieces], self.texts.filter(kept))
+        facts = [pc.list_flatten(self.pages[name]).to_numpy() for name in ("elements", "families", "links")]
+        facts += [np.diff(self.piece_tokens), self._pages_of_pieces(self._shared(across_parts))]
+        is_block = facts[0] != TAGS
+        blocks = list(map(Block, *(fact[is_block].tolist() for fact in facts)))
+        page_blocks = offsets_of(is_block)[self.page_pieces]
+        outlines = zip(pairwise(page_blocks), self.pages["parents"].to_pylist(), self.pages["hints"].to_pylist())
+        judged = (judge_blocks(blocks[start:end], *outline) for (start, end), *outline in outlines)
+        verdicts = np.array([verdict for page in judged for verdict in page], np.int8)
+
+        kept = self.texts.filter(is_block).filter(verdicts == KEPT)
+        by_page = pa.ListArray.from_arrays(offsets_of(verdicts == KEPT)[page_blocks], kept)
         found = {
-            "text": pc.binary_join(blocks, pa.scalar("\n\n", self.texts.type)),
-            "n_repeated_blocks": sums(repeated, self.page_pieces),
-            "n_declared_blocks": sums((zone != TAGS) & ~repeated & ~kept, self.page_pieces),
+            "text": pc.binary_join(by_page, pa.scalar("\n\n", self.texts.type)),
+            "n_repeated_blocks": sums(verdicts == REPEATED, page_blocks),
+            "n_declared_blocks": sums(verdicts == DECLARED, page_blocks),
         }
         return pa.table({"page_id": self.pages["page_id"], "url": self.pages["url"], **found})
 
@@ -175,29 +172,14 @@ class _Part:
         within = starts + self.length <= self.page_tokens[page + 1]
         return starts[within], page[within], which[starts[within]].astype(np.int64)
 
-    def _repeated(self, shared: pa.Table, zone: np.ndarray, page: np.ndarray) -> np.ndarray:
-        """Which pieces go because other pages have them too."""
+    def _pages_of_pieces(self, shared: pa.Table) -> np.ndarray:
+        """For each piece, the most pages that substrings which cover it stand on; 1 if shared ones don't cover it."""
         if not len(shared) or not len(self.pages):
-            return np.zeros(len(zone), bool)
+            return np.ones(len(self.texts), np.int64)
         starts, _, which = self._sightings(self.substrings, shared["substring"])
-        pages_from = np.zeros(len(self.tokens) + self.length - 1, np.int64)
+        pages_from = np.ones(len(self.tokens) + self.length - 1, np.int64)
         pages_from[starts + self.length - 1] = shared["pages"].to_numpy()[which]
-        pages_over = sliding(np.maximum, pages_from, self.length)
-        size = np.diff(self.piece_tokens)
-        template_pages = max(TEMPLATE_PAGES, math.ceil(TEMPLATE_SHARE * self.pages["host_pages"][0].as_py()))
-        is_shared, is_template = (
-            sums(pages_over >= least, self.piece_tokens) >= COVERED_SHARE * size for least in (1, template_pages)
-        )
-
-        words = size * (zone >= UNDECLARED)
-        in_body = (zone == ARTICLE) | self._in_largest_family(page, words, words * ~is_template)
-        body_words = sums(words * in_body, self.page_pieces)
-        is_reposted = sums(words * (in_body & is_template), self.page_pieces) >= COVERED_SHARE * body_words
-        return np.where(in_body, is_template & ~is_reposted[page], is_shared)
-
-    def _in_largest_family(self, page: np.ndarray, words: np.ndarray, own_words: np.ndarray) -> np.ndarray:
-        """Which pieces are in their page's family with the most words of its own, or failing that the most words."""
-        _, family = np.unique((page << 32) + pc.list_flatten(self.pages["families"]).to_numpy(), return_inverse=True)
-        sizes = [-np.bincount(family, weights)[family] for weights in (words, own_words)]
-        largest = family[np.lexsort((*sizes, page))[self.page_pieces[:-1]]]
-        return (family == largest[page]) & (words > 0)
+        pages_over, beyond = sliding(np.maximum, pages_from, self.length), pages_from.max() + 1
+        rarest_first = np.sort(owners(self.piece_tokens) * beyond + pages_over)
+        uncovered = self.piece_tokens[1:] - np.ceil(COVERED_SHARE * np.diff(self.piece_tokens)).astype(np.int64)
+        return rarest_first.take(uncovered, mode="clip") % beyond

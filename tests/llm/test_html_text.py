@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starledger import Star
 from starledger.llm.html_blocks import TAGS, cut_page
 from starledger.llm.html_text import extract_main_text
 from starledger.llm.queries import page_texts
@@ -82,7 +83,7 @@ def test_declared_articles_count_for_teasers_and_the_template_in_other_parts(spa
     articles = [prose(500 + page, 40) for page in range(150)]
     teasers = [" ".join(article.split()[9:17]) for article in articles[-10:]] + [""] * 140
     rows = [
-        (page, "//a.example", f"<article><p>{article}<p>{prose(1, 30)}</article><div>{teaser}</div>")
+        (page, "//a.example", f"<article><p>{article}<div>{prose(1, 30)}</article><div>{teaser}</div>")
         for page, (article, teaser) in enumerate(zip(articles, teasers))
     ]
     pages = frame(spark, PAGES, [*rows, (-1, "//a.example", None), (-2, "//a.example", "short")])
@@ -91,12 +92,60 @@ def test_declared_articles_count_for_teasers_and_the_template_in_other_parts(spa
     assert found == {**expected, -1: ("", 0), -2: ("short", 0)}
 
 
+def texts_of(spark, hosts: dict[str, list[str]]) -> dict[str, list[str]]:
+    """What the query makes of each host's pages."""
+    rows = [(number, f"//{host}.example", page) for host, pages in hosts.items() for number, page in enumerate(pages)]
+    found = values(page_texts(spark, Star(spark, pages=frame(spark, PAGES, rows))), "url", "page_id", "text")
+    return {host: [text for url, _, text in found if url == f"//{host}.example"] for host in hosts}
+
+
 def test_a_template_notice_goes_even_inside_the_article_unless_it_is_the_article(spark):
-    notice = prose(1, 12)
-    rows = [(page, "http://a.example", f"<article><p>{prose(page + 2, 30)}<p>{notice}</article>") for page in range(5)]
-    rows += [(page, "http://b.example", f"<article><p>{notice}</article>") for page in range(5, 10)]
-    found = keyed(extract_main_text(frame(spark, PAGES, rows)), "page_id", "text")
-    assert found == {page: prose(page + 2, 30) if page < 5 else notice for page in range(10)}
+    notice, stories = prose(1, 12), [prose(page + 2, 30) for page in range(5)]
+    layouts = {
+        "boxed": "<article><p>{0}<div>{1}</div></article>",
+        "undeclared": "<div><p>{1}<p>{0}<p>{1}</div>",
+        "flat": "<div>{1} {1} {1}</div><div>{0}</div><div>{1}</div>",
+    }
+    hosts = {name: [layout.format(story, notice) for story in stories] for name, layout in layouts.items()}
+    hosts["reposted"] = [f"<article><p>{notice}</article>"] * 5
+    hosts["quoted"] = [f"<article><p>{story}<p>{notice}</article>" for story in stories]
+    expected = {"reposted": [notice] * 5, "quoted": [f"{story}\n\n{notice}" for story in stories]}
+    assert texts_of(spark, hosts) == {**dict.fromkeys(layouts, stories), **expected}
+
+
+def test_versions_of_an_article_keep_all_their_words_on_a_host_of_any_size(spark):
+    versions = [[prose(at if at % 3 or not at else 20 * own + at, 40) for at in range(10)] for own in range(1, 5)]
+    hosts = {
+        f"{tag}{others}": [f"<{tag}><p>{'<p>'.join(story)}</{tag}><div>{prose(0, 9)[::-1]}</div>" for story in stories]
+        for tag in ("article", "div")
+        for others in (0, 3, 300)
+        for stories in [versions + [[prose(1000 + page, 40)] for page in range(others)]]
+    }
+    assert all(texts[:4] == list(map("\n\n".join, versions)) for texts in texts_of(spark, hosts).values())
+
+
+def test_markup_never_removes_the_main_run_of_a_lone_page(spark):
+    first, second, short, long = prose(1, 40), prose(2, 40), prose(3, 15), prose(4, 300)
+    story = f"<p>{first}</p><p>{second}</p>"
+    pages = [
+        f'<div class="content-sidebar-wrap"><article>{story}</article><div class="sidebar">{short}</div></div>',
+        f'<div>{short}</div><div class="sidebar-wrap"><main>{story}</main></div>',
+        f"<body><form><article>{story}</article></form>",
+        f"<form><div>{story}</div><footer>{short}</footer></form>",
+        f'<article class="post comments-open">{story}</article>',
+        f'<a name="top"><div>{story}</div>',
+        f'<a href="/"><div>{story}</div>',
+        f"<nav><a href=/>Home</a><div>{story}</div>",
+        f'<article><section id="market-share"><p>{first}</section><h2 id="related-work">{second}</h2></article>',
+        f'<div class="post">{story}</div><article><p>{short}</p></article>',
+        f"<article>{story}</article><aside><article><p>{long}</article></aside>",
+        f'<div>{story}</div><ol class="commentlist"><li><article><p>{long}</article></ol>',
+        f'<article>{story}<div id="disqus_thread">{long}</div><div class="share-buttons">{short}</div></article>',
+        f"<header>{short}</header><div><header><h1>{first}</h1></header><p>{second}<p class=ad>{short}</div>",
+    ]
+    hosts = {f"site{number}": [page] for number, page in enumerate(pages)}
+    hosts["bare"] = [f'<nav>{short}</nav><article></article><div id="comments">{long}</div>']
+    assert texts_of(spark, hosts) == {**dict.fromkeys(hosts, [f"{first}\n\n{second}"]), "bare": [""]}
 
 
 def test_declared_furniture_goes_from_a_lone_page_and_odd_rows_are_kept(spark):
@@ -119,7 +168,7 @@ def test_declared_furniture_goes_from_a_lone_page_and_odd_rows_are_kept(spark):
     "broken", ["<![oops]>", "</div></p>", "<div>" * 20_000, "<p a c='>' b= />", f"&#{'9' * 5000};<p>"], ids=len
 )
 def test_broken_markup_does_not_hide_the_text_after_it(broken):
-    assert [piece.text for piece in cut_page(f"{broken}text") if piece.zone != TAGS][-1] == "text"
+    assert [piece.text for piece in cut_page(f"{broken}text").pieces if piece.element != TAGS][-1] == "text"
 
 
 def article_of(page: str) -> str:
@@ -139,7 +188,7 @@ def test_sample_pages_whose_markup_declares_nothing_are_stripped_by_repetition(s
     plain = (re.sub(r'</?a\b[^>]*>| class="ad"', "", row["html"]) for row in sample)
     plain = (re.sub(r"(</?)(?:nav|article|footer)>", r"\1div>", page) for page in plain)
     pages = frame(spark, PAGES, [{**row, "html": page} for row, page in zip(sample, plain)])
-    found = keyed(extract_main_text(pages), "page_id")
+    found = keyed(page_texts(spark, Star(spark, pages=pages)), "page_id")
     wanted = [Counter(article_of(row["html"]).split()) for row in sample]
     kept = [Counter(found[row["page_id"]].text.split()) for row in sample]
     right = sum((words & others).total() for words, others in zip(wanted, kept))
