@@ -7,7 +7,7 @@ of its own. So every meeting takes place in exactly one tile, and no task holds
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -41,30 +41,31 @@ def compare_tiles(
     """Call `compare` with the rows of some whole tiles and the matrix of who meets whom, the smaller member first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
+        for rows in whole_groups(batches, _TILE, _ROWS_AT_ONCE):
             yield compare(rows, _meetings(rows))
 
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(run, schema)
 
 
-def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
-    return run_offsets(*(rows[name].to_numpy() for name in _TILE))
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str], rows_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by a key, in batches of about the given size that part no group."""
     unfinished = None
     for batch in filter(len, batches):
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        starts = _tile_offsets(rows)[:-1]
-        cuts = starts[run_offsets(starts // _ROWS_AT_ONCE)[:-1]]
+        starts = _group_offsets(rows, key)[:-1]
+        cuts = starts[run_offsets(starts // rows_at_once)[:-1]]
         yield from (rows.slice(start, end - start) for start, end in pairwise(cuts))
         unfinished = rows.slice(cuts[-1])
     if unfinished is not None:
         yield unfinished
 
 
+def _group_offsets(rows: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+    return run_offsets(*(rows[name].to_numpy() for name in key))
+
+
 def _meetings(rows: pa.RecordBatch) -> np.ndarray:
-    tile = owners(_tile_offsets(rows))
+    tile = owners(_group_offsets(rows, _TILE))
     member, resident, part, low, high = (
         rows[name].to_numpy(zero_copy_only=False) for name in ("member", "resident", "part", "low_part", "high_part")
     )

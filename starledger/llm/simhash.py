@@ -8,11 +8,15 @@ pair together.
 One code over all 64 bits would take some 10,000 copies of each fingerprint for a threshold of 3. But a close pair
 differs by at most half the threshold in one of its halves. So each half is covered on its own by the perfect Hamming
 code of length 31, which has radius 1 and 67 million anchors. That takes 31 copies on average, and misses no pair.
+
+The copies are shuffled once. At its anchor, a fingerprint is compared only with those whose nearest anchor that is,
+and `hamming` keeps these comparisons few as the anchors fill up.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, repeat
+from collections.abc import Iterator
+from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import offsets_of, ranges, sums
-from starledger.llm.buckets import MEMBERS_PER_PART, compare_tiles, tiled
-from starledger.llm.frames import stored
+from starledger.llm.buckets import whole_groups
+from starledger.llm.frames import hashed_if_it_fits
+from starledger.llm.hamming import block_masks, candidate_pairs
 from starledger.llm.texts import map_texts, phrases, split_words
 from starledger.operators.graph import connected_components, smallest_reachable
 from starledger.operators.joins import lookup
+from starledger.sources.workspace import stored
 
 HASH_SEED = 42
+# An anchor with more fingerprints than this is split over several tasks. So many of them are sampled to find it.
+MEMBERS_PER_PART, _SAMPLED_MEMBERS = 50_000, 64
+_ROWS_AT_ONCE, _VERDICT_BYTES = 32_768, 64
 _CODE_LENGTH, _CHECK_BITS, _COVERING_RADIUS = 31, 5, 1
 
 
@@ -37,7 +46,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     A to Z are lower-cased, and every shingle votes with its XXH64, repeats too. A bit is set if more than half the
     shingles set it, so a tie gives 0. A text of fewer words is one shingle. Null and wordless texts have the
-    fingerprint 0, which links like any other. Every row gives one row, and other columns are ignored.
+    fingerprint 0, which links like any other. A text of any length votes whole. Every row gives one row, so no rows
+    give none, and other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
     prints = map_texts(texts, "text", lambda some: [_fingerprints(some, shingle_words)], "fingerprint long")
@@ -54,7 +64,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         F.coalesce(F.max("component_id") < F.col("doc_id"), F.lit(False)).alias("goes"), F.count("*").alias("rows")
     )
     verdicts = stored(verdicts.where("goes OR rows > 1"), "near_duplicates")
-    kept = docs.join(verdicts.where("goes").hint("shuffle_hash"), docs["doc_id"] == verdicts["doc_id"], "left_anti")
+    going = hashed_if_it_fits(verdicts.where("goes"), _VERDICT_BYTES * verdicts.count())
+    kept = docs.join(going, docs["doc_id"] == verdicts["doc_id"], "left_anti")
     return kept if verdicts.where("NOT goes").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
@@ -69,21 +80,43 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, members_per_part
     named = prints.where(F.col("doc_id").isNotNull())
     distinct = named.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("member"))
     distinct = stored(distinct, "distinct_simhashes")
-
-    def links(rows: pa.RecordBatch, meets: np.ndarray) -> pa.RecordBatch:
-        bits, member = rows["fingerprint"].to_numpy().view(np.uint64), rows["member"].to_numpy()
-        left, right = np.nonzero(meets & (np.bitwise_count(bits[:, None] ^ bits) <= max_distance))
-        return pa.record_batch(list(smallest_reachable(member[left], member[right])), names=["left", "right"])
-
-    tiles = tiled(_at_anchors(distinct, max_distance // 2), members_per_part)
+    entries, deals = anchor_buckets(distinct, max_distance, members_per_part)
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["bucket"], _ROWS_AT_ONCE):
+            bucket, member, resident, bits = (column.to_numpy(zero_copy_only=False) for column in rows.columns)
+            for left, right in candidate_pairs(bucket, resident, bits, max_distance, deals):
+                distance = np.bitwise_count((bits[left] ^ bits[right]).view(np.uint64))
+                close = (distance > 0) & (distance <= max_distance)
+                forest = smallest_reachable(member[left[close]], member[right[close]])
+                yield pa.record_batch(list(forest), names=["left", "right"])
+
+    gathered = entries.repartition("bucket").sortWithinPartitions("bucket")
     # Two Python steps in one stage would double each executor's workers, which stay for the rest of the session.
-    found = stored(compare_tiles(tiles, links, "left long, right long"), "simhash_links")
+    found = stored(gathered.mapInArrow(links, "left long, right long"), "simhash_links")
     components = connected_components(found).toDF("member", "component")
     labels = distinct.join(components, "member", "left")
     labels = labels.select("fingerprint", F.coalesce("component", "member").alias("component_id"))
     return lookup(prints, labels, ["fingerprint"], "left").select("doc_id", "fingerprint", "component_id")
 
 
+def anchor_buckets(prints: DataFrame, max_distance: int, members_per_part: int) -> tuple[DataFrame, int]:
+    """Repeat each `member` and its `fingerprint` for every `bucket` that it is `resident` in or visits.
+
+    A bucket is an anchor, or a part of a crowded one. Also returns the number of deals that splitting these has used.
+    """
+    entries, stride = _at_anchors(prints, max_distance // 2), max(members_per_part // _SAMPLED_MEMBERS, 1)
+    for deal in count():
+        sampled = entries.where(F.xxhash64("fingerprint") % stride == 0).groupBy("bucket").count()
+        crowded = stored(sampled.where(F.col("count") * stride > members_per_part), "crowded_anchors")
+        if crowded.isEmpty():
+            return entries, deal
+        masks = map(F.lit, block_masks(max_distance, deal).tolist())
+        parts = F.array(*[F.xxhash64("bucket", mask, mask.bitwiseAND(F.col("fingerprint"))) for mask in masks])
+        buckets = F.explode(F.when(F.isnotnull("count"), parts).otherwise(F.array("bucket")))
+        entries = lookup(entries, crowded, ["bucket"], "left").withColumn("bucket", buckets).select(*entries.columns)
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words, offsets = split_words(pc.ascii_lower(texts))
     lengths = np.minimum(np.diff(offsets), shingle_words)

@@ -6,8 +6,9 @@ import pytest
 import xxhash
 
 from starledger import Star
+from starledger.llm.hamming import candidate_pairs
 from starledger.llm.queries import simhash_duplicates
-from starledger.llm.simhash import drop_near_duplicates, link_fingerprints
+from starledger.llm.simhash import anchor_buckets, drop_near_duplicates, link_fingerprints
 from tests.by_hand import components
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns, words
 from tests.support import frame, keyed, values
@@ -54,3 +55,26 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and values(kept, "doc_id") == [3, 4, None]
+
+
+def test_no_documents_give_no_rows(spark):
+    assert simhash_duplicates(spark, Star(spark, documents=documents(spark, []))).isEmpty()
+
+
+@pytest.mark.parametrize("members", [10_000, 40_000, 160_000])
+def test_comparisons_per_fingerprint_stay_few_as_an_anchor_fills_up(members):
+    random = np.random.default_rng(members)
+    bits, resident = random.integers(0, 1 << 32, members), np.arange(members) % 16 == 0
+    # Each resident is followed by a visitor three bits away.
+    bits[1::16] = bits[::16] ^ (1 << random.integers(0, [10, 11, 11], (members // 16, 3)) + [0, 10, 21]).sum(axis=1)
+    left, right = map(np.concatenate, zip(*candidate_pairs(np.zeros(members, np.int64), resident, bits, 3)))
+    assert resident[left].all() and len(left) < 40 * members
+    assert set(left[right == left + 1]) == set(np.flatnonzero(resident))
+
+
+def test_a_crowded_anchor_is_spread_over_tasks_at_four_copies_each(spark):
+    prints = spark.range(3000).selectExpr("id AS member", "shiftleft(xxhash64(id), 32) AS fingerprint")
+    entries, deals = anchor_buckets(prints, 3, members_per_part=256)
+    whole, _ = anchor_buckets(prints, 3, members_per_part=10_000)
+    assert deals == 1 and entries.count() == whole.count() + 3 * 3000
+    assert max(values(entries.groupBy("bucket").count().select("count").distinct(), "count")) < 256
