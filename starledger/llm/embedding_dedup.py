@@ -13,25 +13,27 @@ from pyspark.sql import functions as F
 
 from starledger.functions.numbers import or_zero
 from starledger.llm.buckets import MEMBERS_PER_PART, compare_tiles, tiled
-from starledger.llm.frames import stored
-from starledger.llm.lattice import LatticeHash
+from starledger.llm.lattice import LatticeHash, tuned_lattice
 from starledger.operators.graph import connected_components, smallest_reachable
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, stack
+from starledger.sources.workspace import stored
 
+# About this many vectors are sampled to tune the hash. All of them are hashed.
+SAMPLED_VECTORS = 1500
 _VECTORS_AT_ONCE = 2048
 
 
 def embedding_groups(
     embeddings: DataFrame,
     min_cosine: float = 0.95,
-    lattice: LatticeHash = LatticeHash(),
+    lattice: LatticeHash | None = None,
     members_per_part: int = MEMBERS_PER_PART,
 ) -> DataFrame:
     """From `vec_id` and `embedding`: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Vectors link if they meet in a cell and their cosine, in double precision, is at least `min_cosine`. Equal vectors
     always link, and are hashed and compared as one. `component_id` is the smallest id that links lead to, and the
-    vector with that id is kept.
+    vector with that id is kept. Unless a `lattice` is given, one is tuned to the number and the density of the vectors.
 
     Every row gives one row. Vectors that are null, empty or zero, or hold a null or non-finite number, link with
     nothing, and nor do vectors of different lengths. Rows with one id are one vector: the least usable one among them.
@@ -41,21 +43,33 @@ def embedding_groups(
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda number: number != 0)
     usable = embeddings.where(is_usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     first = F.min("vec_id").cast("long").alias("member")
-    distinct = usable.groupBy("embedding").agg(first, F.count("*").alias("copies"))
-    hashed = stored(_with_cells(distinct, lattice, math.sqrt(max(2 - 2 * min_cosine, 1e-9))), "lattice_cells")
+    distinct = stored(usable.groupBy("embedding").agg(first, F.count("*").alias("copies")), "distinct_embeddings")
+    distance = math.sqrt(max(2 - 2 * min_cosine, 1e-9))
+    lattice = lattice or _tuned(distinct, distance)
+    hashed = stored(_cells(distinct, lattice, distance), "lattice_cells")
 
     probed = hashed.select("member", F.posexplode("cells").alias("probe", "bucket"))
     entries = probed.select("bucket", "member", (F.col("probe") % (1 + lattice.probes) == 0).alias("resident"))
-    # Only ids travel to all cells. The vectors follow to those in which somebody is met.
-    tiles = tiled(entries, members_per_part).join(hashed, "member")
+    # Only ids travel to all cells. The vectors follow to those in which somebody is met, and the lists of their cells
+    # to those in which they link.
+    tiles = tiled(entries, members_per_part)
+    places = tiles.columns
+    linking = compare_tiles(
+        tiles.join(distinct, "member"),
+        lambda rows, meets: rows.select(places).take(np.union1d(*_close_pairs(rows, meets, min_cosine))),
+        tiles.schema.toDDL(),
+    )
     found = compare_tiles(
-        tiles, lambda rows, meets: _links(rows, meets, lattice, min_cosine), "member long, links long, peer long"
+        stored(linking, "linking_members").join(distinct, "member").join(hashed, "member"),
+        lambda rows, meets: _links(rows, meets, lattice, min_cosine),
+        "member long, links long, peer long",
     )
     found = stored(found, "embedding_links")
 
     components = connected_components(found.selectExpr("member AS left", "peer AS right")).toDF("member", "component")
-    linked = found.groupBy("member").agg(F.sum("links").alias("links")).join(components, "member")
-    copied = lookup(usable, hashed.where("copies > 1").drop("cells"), ["embedding"]).drop("embedding")
+    totals = F.sum("links").alias("links"), F.min("component").alias("component")
+    linked = stack([found, components]).groupBy("member").agg(*totals)
+    copied = lookup(usable, distinct.where("copies > 1"), ["embedding"]).drop("embedding")
     members = embeddings.select("vec_id").join(copied, "vec_id", "left")
     members = members.withColumn("member", F.coalesce("member", "vec_id"))
     component = F.coalesce("component", "member")
@@ -67,7 +81,18 @@ def embedding_groups(
     )
 
 
-def _with_cells(vectors: DataFrame, lattice: LatticeHash, distance: float) -> DataFrame:
+def _tuned(distinct: DataFrame, distance: float) -> LatticeHash:
+    """Vectors of different lengths never meet, so those of the commonest length decide."""
+    rows = distinct.count()
+    if not rows:
+        return LatticeHash()
+    sample = distinct.where(F.pmod(F.xxhash64("member"), F.lit(rows)) < SAMPLED_VECTORS).toArrow().sort_by("member")
+    lengths = pc.list_value_length(sample["embedding"]).to_numpy()
+    alike = sample["embedding"].filter(lengths == np.bincount(lengths).argmax()).combine_chunks()
+    return tuned_lattice(_unit_vectors(alike), rows, distance)
+
+
+def _cells(vectors: DataFrame, lattice: LatticeHash, distance: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = pc.list_value_length(batch["embedding"]).to_numpy()
@@ -76,9 +101,10 @@ def _with_cells(vectors: DataFrame, lattice: LatticeHash, distance: float) -> Da
                     rows = alike.slice(start, _VECTORS_AT_ONCE)
                     cells = lattice.cells(_unit_vectors(rows["embedding"]), distance)
                     offsets = np.arange(len(rows) + 1) * cells[0].size
-                    yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+                    lists = pa.ListArray.from_arrays(offsets, cells.ravel())
+                    yield pa.record_batch({"member": rows["member"], "cells": lists})
 
-    return vectors.mapInArrow(run, f"{vectors.schema.toDDL()}, cells array<long>")
+    return vectors.mapInArrow(run, "member long, cells array<long>")
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -90,10 +116,14 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _close_pairs(rows: pa.RecordBatch, meets: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    units = _unit_vectors(rows["embedding"])
+    return np.nonzero(meets & (units @ units.T >= min_cosine))
+
+
 def _links(rows: pa.RecordBatch, meets: np.ndarray, lattice: LatticeHash, min_cosine: float) -> pa.RecordBatch:
     """Each linked member, with the number of vectors that it links to here and the smallest member that it reaches."""
-    units = _unit_vectors(rows["embedding"])
-    left, right = np.nonzero(meets & (units @ units.T >= min_cosine))
+    left, right = _close_pairs(rows, meets, min_cosine)
     cells = rows["cells"].flatten().to_numpy().reshape(len(rows), lattice.tables, -1)
     counts_here = _first_meeting(cells, left, right) == rows["bucket"].to_numpy()[left]
     left, right = left[counts_here], right[counts_here]

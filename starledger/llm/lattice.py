@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import product
 from typing import NamedTuple
 
@@ -12,6 +13,14 @@ ROOTS = np.array(
     [root for root in product((-1, 0, 1), repeat=8) if sum(map(abs, root)) == 2]
     + [root for root in product((-0.5, 0.5), repeat=8) if sum(root) % 2 == 0]
 )
+# The mean square of a coordinate within a cell of E8.
+_SECOND_MOMENT = 929 / 12960
+
+# The share of the pairs that only just link which a tuned hash finds. It finds closer ones more often.
+RECALL = 0.99
+_BLOCKS, _CELL_WIDTHS = range(3, 17), np.geomspace(4, 16, 40)
+# No hash parts vectors within this many times the distance of a link from the linked ones at a bearable cost.
+_NEAR_MISS = 1.5
 
 
 def nearest_point(points: np.ndarray) -> np.ndarray:
@@ -34,7 +43,7 @@ class LatticeHash(NamedTuple):
 
     A vector also probes the `probes` neighbouring cells whose faces are nearest. `cell_width` is the lattice's unit,
     in distances between two vectors that only just link. The defaults find such a pair 99 times in 100, and closer
-    ones more often. More blocks or narrower cells suit denser data, and then need more tables.
+    ones more often. `tuned_lattice` suits them to the data.
     """
 
     tables: int = 12
@@ -47,7 +56,7 @@ class LatticeHash(NamedTuple):
         """The cells' 64-bit names by vector, table and probe. A vector's own cell comes first."""
         count, dimensions = units.shape
         random = np.random.default_rng([self.seed, dimensions])
-        space = max(dimensions, 8 * self.blocks)
+        space, faces = max(dimensions, 8 * self.blocks), ROOTS.T.astype(np.float32)
         cells = np.empty((count, self.tables, 1 + self.probes), np.int64)
         for table in range(self.tables):
             axes = np.linalg.qr(random.normal(size=(space, 8 * self.blocks)))[0][:dimensions]
@@ -58,7 +67,55 @@ class LatticeHash(NamedTuple):
             factors = random.integers(-(2**63), 2**63, (self.blocks, 8))
             own = ((2 * centres).astype(np.int64) * factors).sum((1, 2)) + random.integers(-(2**63), 2**63)
             steps = (factors @ (2 * ROOTS).astype(np.int64).T).ravel()
-            nearness = ((points - centres).reshape(-1, 8) @ ROOTS.T).reshape(count, -1)
-            nearest = np.argpartition(-nearness, self.probes, axis=1)[:, : self.probes]
-            cells[:, table] = np.column_stack([own, own[:, None] + steps[nearest]])
+            nearness = ((points - centres).reshape(-1, 8).astype(np.float32) @ faces).reshape(count, -1)
+            cells[:, table, 0] = own
+            for probe in range(1, 1 + self.probes):
+                nearest = nearness.argmax(axis=1)
+                cells[:, table, probe], nearness[np.arange(count), nearest] = own + steps[nearest], -np.inf
         return cells
+
+
+def tuned_lattice(sample: np.ndarray, rows: int, distance: float, recall: float = RECALL) -> LatticeHash:
+    """The hash that reaches the recall with the least work, for so many unit vectors that lie as the sampled ones do.
+
+    The work is in the cells that a vector visits, and in its meetings there with vectors that are too far to link.
+    More rows or denser ones thus get more blocks or narrower cells, and as many more tables as the recall then takes.
+    """
+    dimensions, probes, chances = sample.shape[1], LatticeHash().probes, _MeetingChances()
+    apart = np.sqrt(np.maximum(2 - 2 * (sample @ sample.T)[np.triu_indices(len(sample), 1)], 0)) / distance
+    pairs, edges = np.histogram(apart[apart > _NEAR_MISS], 200)
+    strangers, their_distance = rows * pairs / max(len(apart), 1), (edges[1:] + edges[:-1]) / 2
+
+    def work_and_hash(blocks: int, width: float) -> tuple[float, LatticeHash]:
+        tables = math.ceil(math.log1p(-recall) / math.log1p(-chances.in_one_table(1 / width, blocks, probes)))
+        meetings = strangers @ chances.in_one_table(their_distance / width, blocks, probes)
+        # In units of sending an id to a cell. Decoding a block costs about as much, and a meeting moves a vector.
+        work = tables * (1 + probes + blocks + meetings * (2 + dimensions / 6))
+        return work, LatticeHash(tables, blocks, probes, float(width))
+
+    return min(work_and_hash(blocks, width) for blocks, width in product(_BLOCKS, _CELL_WIDTHS))[1]
+
+
+class _MeetingChances:
+    """How often two points meet if each coordinate differs with some spread, from trials with a single block."""
+
+    def __init__(self, trials: int = 4000):
+        random, self._spreads = np.random.default_rng(0), np.linspace(0, 0.6, 21)
+        here = random.uniform(0, 2, (trials, 8))
+        here -= nearest_point(here)
+        there = here + self._spreads[:, None, None] * random.normal(size=here.shape)
+        step = nearest_point(there)
+        self._same = (~step.any(axis=-1)).mean(axis=1)
+        # Where the two cells share a face: how near to it the nearer point is. Either may be the one that probes.
+        nearness = np.maximum((here * step).sum(-1), ((step - there) * step).sum(-1))
+        self._nearness = np.where(np.square(step).sum(-1) == 2, nearness, -np.inf)
+        self._all_faces = np.sort(here @ ROOTS.T, axis=None)
+
+    def in_one_table(self, spread: np.ndarray | float, blocks: int, probes: int) -> np.ndarray:
+        """All blocks agree, or all but one whose cell is probed."""
+        probed_from = self._all_faces[-len(self._all_faces) * probes // (blocks * len(ROOTS))]
+        probed = (self._nearness > probed_from).mean(axis=1)
+        tried = np.interp(spread, self._spreads, np.log(self._same ** (blocks - 1) * (self._same + blocks * probed)))
+        # Beyond the trials, the chance falls as the density of a normal distribution does at its centre.
+        last, wider = (np.maximum(value, self._spreads[-1]) ** 2 + 2 * _SECOND_MOMENT for value in (0, spread))
+        return np.exp(tried) * (last / wider) ** (4 * blocks)

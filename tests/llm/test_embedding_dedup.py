@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pytest
 
 from starledger import Star
 from starledger.llm.embedding_dedup import embedding_groups
-from starledger.llm.lattice import ROOTS, nearest_point
+from starledger.llm.lattice import ROOTS, nearest_point, tuned_lattice
 from starledger.llm.queries import embedding_duplicates
 from tests.by_hand import components
 from tests.llm.corpus import with_clashing_columns
@@ -67,3 +68,19 @@ def test_odd_vectors_link_with_nothing_and_a_repeated_row_counts_once(spark):
         *[(20, 1, 20, True), (20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True), (None, 0, None, True)],
     ]
     assert values(embedding_groups(frame(spark, EMBEDDINGS, []))) == []
+
+
+@pytest.mark.parametrize(("mean_cosine", "hashed"), [(0, 20_000), (0.7, 2000)])
+def test_meetings_grow_far_slower_than_the_square_of_the_rows_at_the_same_recall(mean_cosine, hashed):
+    """The hash for each number of rows is tried on enough vectors to show how often a pair meets."""
+    random, distance, meetings = np.random.default_rng(4), math.sqrt(0.1), []
+    vectors = turned(unit(np.ones((hashed, 64))), math.sqrt(mean_cosine), random)
+    for rows in (10_000, 160_000):
+        lattice = tuned_lattice(vectors[:1500], rows, distance)
+        cells, partners = (lattice.cells(some, distance) for some in (vectors, turned(vectors[:300], 0.9501, random)))
+        met = (cells[:300, :, :1] == partners) | (partners[..., :1] == cells[:300])
+        assert met.any(axis=(1, 2)).mean() > 0.96
+        homes = np.sort(cells[..., 0], axis=None)
+        among_hashed = (homes.searchsorted(cells, "right") - homes.searchsorted(cells)).sum() - len(homes)
+        meetings.append(among_hashed * (rows / hashed) ** 2)
+    assert meetings[1] < 8 * 8 * meetings[0]
