@@ -6,12 +6,15 @@ last return the columns that they were given, extra ones too. Any stage turns no
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger import Star
 from starledger.llm.bpe import Bpe
-from starledger.llm.language import fit_languages, keep_identified
+from starledger.llm.language import MAX_SURPRISE, fit_languages, keep_identified
 from starledger.llm.mixing import Mix
 from starledger.llm.queries import SOURCE_WEIGHTS
 from starledger.llm.simhash import drop_near_duplicates
@@ -20,9 +23,15 @@ from starledger.sources.tables import store_table
 from starledger.sources.workspace import output_folder
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from all labelled documents, and drop the texts that are null, letterless or in doubt."""
-    return keep_identified(docs, fit_languages(docs))
+def filter_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Learn the languages from all labelled documents, keep the texts in the wanted ones, and fill in a null `lang`.
+
+    By default every learned language is wanted. Texts that are null, letterless, in doubt or gibberish always go. Each
+    is judged whole and by itself, so repeated rows fare alike.
+    """
+    return keep_identified(docs, fit_languages(docs), max_surprise=MAX_SURPRISE, languages=languages)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +40,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 or more words that a smaller id holds too, and drop the documents that lose every word."""
+    """Cut passages of 50 or more words that a smaller id holds too, and drop the documents that lose every word.
+
+    Null and wordless texts and rows without an id stay as they are. Repeated rows take nothing from each other.
+    """
     return drop_repeated_passages(docs, window=50)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document up to three times, or drop it, to meet the sources' weights. Wordless ones always go."""
+    """Repeat each document up to three times, or drop it, to meet the sources' weights. Wordless ones always go.
+
+    So do null texts. A null source is a source of its own, and repeated rows are all taken equally often.
+    """
     return Mix(docs, SOURCE_WEIGHTS).documents()
 
 
@@ -60,9 +75,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, languages: Collection[str] | None = None
+) -> DataFrame:
     """Apply the stages to `documents`. Each is written as Parquet to `output`, or a new shared folder, and reread."""
     docs, folder = Star.open(spark, sf_dir).as_stored("documents"), output_folder(spark, "corpus", output)
-    for name, stage in STAGES:
+    for name, stage in (dict(STAGES) | {"language_id": partial(filter_languages, languages=languages)}).items():
         docs = store_table(stage(spark, docs, sf_dir), folder, name)
     return docs

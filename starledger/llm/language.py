@@ -7,7 +7,8 @@ expectation maximisation (Kudo, "Subword regularization", 2018) from the word co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import offsets_of, owners, sums
-from starledger.llm.frames import stored
-from starledger.llm.segmentation import Segmentations, build_trie, read_pieces
+from starledger.llm.segmentation import build_trie, expected_counts, log_likelihoods, read_pieces
+from starledger.sources.workspace import stored
 from starledger.llm.texts import (
     SLICE_BYTES,
     WordMemo,
@@ -38,10 +39,13 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # Every piece is taken to have been seen this often in every language.
 _SMOOTHING = 0.02
-_WORDS_AT_ONCE = 16_384
+# A text whose letters cost over this many times as much as is usual in its likeliest language is in none of them.
+MAX_SURPRISE = 2.0
+# What a few names or foreign words may cost in any text, in nats, before they count towards its surprise.
+_FREE_NATS = 50
 
-# The models see runs of letters in lower case, each after a space. A very long run counts as several.
-_LETTERS_OR_SPACE = regex.compile(r"\p{L}[\p{L}\p{M}]{0,99}| ")
+# The models see whole runs of letters in lower case, each after a space.
+_LETTERS_OR_SPACE = regex.compile(r"\p{L}[\p{L}\p{M}]*+| ")
 
 
 class LanguageModel(NamedTuple):
@@ -50,6 +54,8 @@ class LanguageModel(NamedTuple):
     # By piece and language.
     log_probabilities: np.ndarray
     trie: np.ndarray
+    # What a character of each language usually costs, in nats.
+    entropies: np.ndarray
 
 
 def fit_languages(docs: DataFrame, vocabulary: str | None = None, iterations: int = 2) -> LanguageModel:
@@ -68,36 +74,55 @@ def fit_languages(docs: DataFrame, vocabulary: str | None = None, iterations: in
     if len(documents) > MAX_LANGUAGES:
         raise ValueError(f"The documents have over {MAX_LANGUAGES} different values of lang.")
     uniform = np.full((len(pieces), len(documents)), -np.log(len(pieces)), np.float32)
-    model = LanguageModel(list(documents), np.log(list(documents.values())), uniform, build_trie(pieces))
+    priors = np.log(list(documents.values()))
+    model = LanguageModel(list(documents), priors, uniform, build_trie(pieces), -uniform[0])
+    characters = np.array([sum(byte & 0xC0 != 0x80 for byte in piece) for piece in pieces])
     for _ in range(iterations if documents else 0):
-        expected = _expected_counts(counts, model) + _SMOOTHING
-        model = model._replace(log_probabilities=np.log(expected / expected.sum(axis=0)).astype(np.float32))
+        expected = _expected_counts(counts, model)
+        scores = np.log((expected + _SMOOTHING) / (expected + _SMOOTHING).sum(axis=0))
+        entropies = -(expected * scores).sum(axis=0) / (characters @ expected)
+        model = model._replace(log_probabilities=scores.astype(np.float32), entropies=entropies)
     return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole `text`, and `score`, its posterior probability.
 
+    Some language is likeliest even for gibberish. So `surprise` is added too: what a character costs under that
+    language, over what is usual there. It is about 1 or less for a text in the language.
+
     Columns of these names are replaced. Every row gives one row, which depends on its text alone. A text that is
     null or has no letter is `und` with the score 0, as is any text if no language was learned. Of equally likely
     languages, the one that sorts first is named.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     scorer = once_per_task(lambda: _Scorer(LanguageModel(*shared.value)))
-    added = "lang_pred string, score double"
+    added = "lang_pred string, score double, surprise double"
     return map_texts(docs, "text", lambda texts: scorer().identify(texts), added, keep_text=True)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, as they are, whose language is identified with at least this score.
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    max_surprise: float = math.inf,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
+    """The rows that are in one of the wanted `languages`, by default any learned one, within both limits.
 
-    A model without languages has no grounds to reject a text, so then every text with a letter stays.
+    `MAX_SURPRISE` is a limit that rejects gibberish. A null `lang` is filled in, and nothing else is changed. A model
+    without languages has no grounds to reject a text, so then every text with a letter stays.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_languages(with_neutral_names(docs, "text"), model)
-    kept = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    return kept.drop("lang_pred", "score").toDF(*docs.columns)
+    neutral = with_neutral_names(docs, "text")
+    is_wanted = F.col("lang_pred").isin([name for name in model.languages if languages is None or name in languages])
+    is_sure = (F.col("score") >= min_score) & (F.col("surprise") <= max_surprise)
+    kept = identify_languages(neutral, model).where(is_wanted & is_sure)
+    if ("lang", "string") in docs.dtypes:
+        label = neutral.columns[docs.columns.index("lang")]
+        kept = kept.withColumn(label, F.coalesce(label, "lang_pred"))
+    return kept.select(*neutral.columns).toDF(*docs.columns)
 
 
 def _letter_runs(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -125,13 +150,13 @@ def _expected_counts(counts: DataFrame, model: LanguageModel) -> np.ndarray:
     shared = counts.sparkSession.sparkContext.broadcast(tuple(model))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, _, log_probabilities, trie = shared.value
+        languages, _, log_probabilities, trie, _ = shared.value
         trie, totals = pd.Index(trie), np.zeros(log_probabilities.shape)
         for batch in batches:
             for language in batch["lang"].unique():
                 rows, column = batch.filter(pc.equal(batch["lang"], language)), languages.index(language.as_py())
-                cuts = Segmentations(rows["word"], trie, len(totals))
-                totals[:, column] += cuts.expected_counts(log_probabilities[:, column], rows["count"].to_numpy())
+                frequencies = rows["count"].to_numpy()
+                totals[:, column] += expected_counts(rows["word"], trie, log_probabilities[:, column], frequencies)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals != 0]})
 
     summed = counts.mapInArrow(expect, "cell long, count double").groupBy("cell").sum("count").toArrow()
@@ -142,7 +167,7 @@ def _expected_counts(counts: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 class _Scorer:
-    """A model inside a task."""
+    """A model inside a task. What it knows of a word is its log likelihood in each language, and its characters."""
 
     def __init__(self, model: LanguageModel):
         self._model, self._trie = model, pd.Index(model.trie)
@@ -151,26 +176,27 @@ class _Scorer:
     def identify(self, texts: pa.Array) -> list:
         names = pa.array([*self._model.languages, UNDETERMINED])
         if not self._model.languages:
-            return [pa.repeat(names[0], len(texts)), np.zeros(len(texts))]
+            return [pa.repeat(names[0], len(texts)), *np.zeros((2, len(texts)))]
         words, offsets = split_words(texts)
-        evidence = sums(self._matrix(self._words(words, self._score_words)), offsets, np.float64)
-        has_letter = evidence[:, 0] < 0
+        totals = sums(self._matrix(self._words(words, self._score_words)), offsets, np.float64)
+        evidence, characters = totals[:, :-1], totals[:, -1]
         joint = evidence + self._model.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return [names.take(np.where(has_letter, joint.argmax(axis=1), len(names) - 1)), posterior * has_letter]
+        best, has_letter = joint.argmax(axis=1), characters > 0
+        cost = np.maximum(-evidence[np.arange(len(best)), best] - _FREE_NATS, 0)
+        surprise = cost / np.maximum(characters, 1) / self._model.entropies[best]
+        return [names.take(np.where(has_letter, best, len(names) - 1)), posterior * has_letter, surprise]
 
     def _score_words(self, words: pa.Array) -> pa.Array:
         runs, offsets = _letter_runs(words)
         return self._rows(sums(self._matrix(self._runs(runs, self._score_runs)), offsets, np.float32))
 
     def _score_runs(self, runs: pa.Array) -> pa.Array:
-        scores = self._model.log_probabilities
-        starts = range(0, len(runs) or 1, _WORDS_AT_ONCE)
-        cuts = (Segmentations(runs[start : start + _WORDS_AT_ONCE], self._trie, len(scores)) for start in starts)
-        return self._rows(np.concatenate([some.log_likelihoods(scores) for some in cuts]))
+        scores = log_likelihoods(runs, self._trie, self._model.log_probabilities)
+        return self._rows(np.column_stack([scores, pc.utf8_length(runs).to_numpy().astype(scores.dtype)]))
 
     def _rows(self, matrix: np.ndarray) -> pa.Array:
-        return pa.FixedSizeListArray.from_arrays(matrix.ravel(), len(self._model.languages))
+        return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
 
     def _matrix(self, rows: pa.Array) -> np.ndarray:
-        return rows.flatten().to_numpy().reshape(-1, len(self._model.languages))
+        return rows.flatten().to_numpy().reshape(-1, rows.type.list_size)

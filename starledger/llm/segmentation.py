@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Sequence
-from itertools import pairwise
+from collections import deque
+from collections.abc import Iterator, Sequence
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,10 @@ import pyarrow.compute as pc
 from starledger.llm.arrays import offsets_of, owners, run_offsets
 from starledger.llm.texts import joined
 
+# A longer word is swept on its own, this many bytes at a time.
+CHUNK_BYTES = 512
+_BYTES_AT_ONCE = 1 << 18
+
 
 def read_pieces(ranks_file: bytes) -> list[bytes]:
     """The pieces of a tiktoken ranks file, and any single byte that it lacks, so that every word can be cut."""
@@ -30,6 +35,29 @@ def build_trie(pieces: Sequence[bytes]) -> np.ndarray:
     return np.array([nodes.get(prefix[:-1], -1) * 256 + prefix[-1] for prefix in nodes])
 
 
+def log_likelihoods(words: pa.Array, trie: pd.Index, log_probabilities: np.ndarray) -> np.ndarray:
+    """`Segmentations.log_likelihoods` for any number of words of any length."""
+    found = np.empty((len(words), *log_probabilities.shape[1:]), log_probabilities.dtype)
+    for rows, cuts in _in_batches(words, trie, len(log_probabilities)):
+        found[rows] = cuts.log_likelihoods(log_probabilities)
+    return found
+
+
+def expected_counts(words: pa.Array, trie: pd.Index, log_probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """`Segmentations.expected_counts` for any number of words of any length."""
+    batches = _in_batches(words, trie, len(log_probabilities))
+    return sum(cuts.expected_counts(log_probabilities, counts[rows]) for rows, cuts in batches)
+
+
+def _in_batches(words: pa.Array, trie: pd.Index, pieces: int) -> Iterator[tuple[np.ndarray, Segmentations | LongWord]]:
+    lengths = pc.binary_length(words).to_numpy()
+    short = np.flatnonzero(lengths <= CHUNK_BYTES)
+    for first, last in pairwise(run_offsets(np.cumsum(lengths[short]) // _BYTES_AT_ONCE)):
+        yield short[first:last], Segmentations(words.take(short[first:last]), trie, pieces)
+    for row in np.flatnonzero(lengths > CHUNK_BYTES):
+        yield np.array([row]), LongWord(words[row].as_py().encode(), trie, pieces)
+
+
 class Segmentations:
     """The places between the bytes of some words, and an arc wherever a piece leads from one place to another."""
 
@@ -50,6 +78,12 @@ class Segmentations:
             start, end, node = start[going_on], end[going_on], node[going_on]
         self._start, self._end, self._piece = np.concatenate(arcs, axis=1)
 
+    def pieces_by_place(self, places: int) -> np.ndarray:
+        """For the first so many places: the piece of each length, from 1, that begins there, or -1."""
+        table = np.full((len(self._word), (self._end - self._start).max()), -1)
+        table[self._start, self._end - self._start - 1] = self._piece
+        return table[:places]
+
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Each word's log probability over all its segmentations, under each column of the pieces' probabilities."""
         return self._sweep(self._start, self._end, self._first, log_probabilities)[self._last]
@@ -77,3 +111,50 @@ class Segmentations:
             earlier = totals.take(target[arcs], axis=0)
             totals[target[arcs]] = np.maximum(earlier, arriving) + np.log(1 + np.exp(-np.abs(earlier - arriving)))
         return totals
+
+
+class LongWord:
+    """One word, with the methods of `Segmentations`. Only a chunk's arcs are held, and the sums are carried across."""
+
+    def __init__(self, word: bytes, trie: pd.Index, pieces: int):
+        self._word, self._trie, self._pieces, self._reach = word, trie, pieces, 0
+        nodes = parents = trie.to_numpy() // 256
+        while len(nodes):
+            nodes, self._reach = parents[nodes[nodes >= 0]], self._reach + 1
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        return deque(self._forward(log_probabilities), maxlen=1)[0][-1:]
+
+    def expected_counts(self, log_probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        forward, counts = list(self._forward(log_probabilities)), np.zeros(len(log_probabilities))
+        backward = np.full(len(self._word) + self._reach + 1, -np.inf)
+        backward[len(self._word)] = 0
+        for start, before in reversed(list(zip(count(0, CHUNK_BYTES), forward))):
+            pieces, onwards = self._arcs(start, log_probabilities)
+            for place in reversed(range(start, start + len(pieces))):
+                onwards[place - start] += backward[place + 1 : place + 1 + pieces.shape[1]]
+                backward[place] = np.logaddexp.reduce(onwards[place - start])
+            shares = np.exp(before[:-1, None] + onwards - forward[-1][-1])
+            np.add.at(counts, pieces[pieces >= 0], shares[pieces >= 0])
+        return counts * frequencies[0]
+
+    def _forward(self, log_probabilities: np.ndarray) -> Iterator[np.ndarray]:
+        """For each chunk, the sums at its places and at its end."""
+        carried = np.zeros((1, *log_probabilities.shape[1:]))
+        for start in range(0, len(self._word), CHUNK_BYTES):
+            _, scores = self._arcs(start, log_probabilities)
+            totals = np.full((len(scores) + self._reach + 1, *carried.shape[1:]), -np.inf)
+            totals[: len(carried)] = carried
+            for place, arcs in enumerate(scores):
+                reached = totals[place + 1 : place + 1 + len(arcs)]
+                np.logaddexp(reached, totals[place] + arcs, out=reached)
+            yield totals[: len(scores) + 1]
+            carried = totals[len(scores) :]
+
+    def _arcs(self, start: int, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that begin in a chunk, wherever they end, and their scores, by place and length."""
+        text = self._word[start : start + CHUNK_BYTES + self._reach]
+        pieces = Segmentations(pa.array([text]), self._trie, self._pieces).pieces_by_place(min(CHUNK_BYTES, len(text)))
+        scores = log_probabilities[pieces].astype(np.float64)
+        scores[pieces < 0] = -np.inf
+        return pieces, scores

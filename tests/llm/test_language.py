@@ -1,4 +1,6 @@
 import math
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -7,13 +9,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from starledger import Star
-from starledger.llm import texts
-from starledger.llm.language import fit_languages, identify_languages, keep_identified
+from starledger.llm import segmentation, texts
+from starledger.llm.language import MAX_SURPRISE, fit_languages, identify_languages, keep_identified
 from starledger.llm.queries import document_languages
-from starledger.llm.segmentation import Segmentations, build_trie
+from starledger.llm.segmentation import Segmentations, build_trie, read_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 from tests.support import data_folder, frame, keyed, values
 
@@ -95,3 +98,73 @@ def test_held_out_sample_documents_are_identified_without_their_labels(spark):
     assert sorted(doc_id for doc_id, row in found.items() if row.held_out) == sorted(held_out)
     assert np.mean([found[doc_id].lang_pred == truth[doc_id] for doc_id in held_out]) > 0.95
     assert "secret" not in {row.lang_pred for row in found.values()}
+
+
+def sums_by_hand(word: bytes, scores: dict[bytes, float]) -> tuple[float, Counter]:
+    """A word's log likelihood and its expected pieces, by one uncut forward and backward pass."""
+    ends = range(len(word) + 1)
+    arcs = [(start, end) for start in ends for end in ends[start + 1 : start + 40] if word[start:end] in scores]
+    forward, backward, expected = {0: 0.0}, {len(word): 0.0}, Counter()
+    for start, end in arcs:
+        forward[end] = np.logaddexp(forward.get(end, -math.inf), forward[start] + scores[word[start:end]])
+    for start, end in reversed(arcs):
+        onwards = scores[word[start:end]] + backward[end]
+        backward[start] = np.logaddexp(backward.get(start, -math.inf), onwards)
+        expected[word[start:end]] += math.exp(forward[start] + onwards - forward[len(word)])
+    return forward[len(word)], expected
+
+
+def runs_of(text: str | None) -> list[bytes]:
+    return [f" {run}".encode() for run in regex.findall(r"\p{L}[\p{L}\p{M}]*", (text or "").lower())]
+
+
+@pytest.mark.parametrize("chunk_bytes", [3, 512])
+def test_a_run_of_a_thousand_letters_scores_as_an_uncut_pass_does(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(segmentation, "CHUNK_BYTES", chunk_bytes)
+    pieces = [b"a", b"b", b"ab", b"aab", b"ababab", b"\xc3", b"\xa9", "éa".encode()]
+    scores, trie = np.log(np.random.default_rng(2).dirichlet(np.ones(len(pieces)))), pd.Index(build_trie(pieces))
+    words = ["ab" * 512, "b", "".join(random.Random(1).choices("abé", k=1000))]
+    totals, counts = zip(*(sums_by_hand(word.encode(), dict(zip(pieces, scores))) for word in words))
+    assert segmentation.log_likelihoods(pa.array(words), trie, scores) == pytest.approx(totals)
+    found = segmentation.expected_counts(pa.array(words), trie, scores, np.full(3, 2))
+    assert found == pytest.approx([2 * sum(counts, Counter())[piece] for piece in pieces])
+
+
+def test_the_query_equals_fitting_and_predicting_by_hand(spark):
+    syllables = {"one": "ba de ki", "other": "ba de de lo"}
+    rows = [(seed, name, prose(seed, 2, syllables[name])) for seed, name in enumerate([*syllables] * 12 + ["one"] * 3)]
+    rows += [(30, "one", prose(1, 200, "ba de lo").replace(" ", "")), (31, None, "Bade, lode!"), (32, "one", None)]
+    learned = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 3 != 1]
+    pieces, joints = read_pieces(texts.vocabulary_file(None, "byte_bpe_multi_50k.tiktoken")), []
+    for language in syllables:
+        own = [text for _, name, text in learned if name == language]
+        scores = dict.fromkeys(pieces, -math.log(len(pieces)))
+        for _ in range(2):
+            counts = sum((sums_by_hand(run, scores)[1] for text in own for run in runs_of(text)), Counter())
+            total = counts.total() + 0.02 * len(pieces)
+            scores = {piece: math.log((counts[piece] + 0.02) / total) for piece in pieces}
+        evidence = [sum(sums_by_hand(run, scores)[0] for run in runs_of(text)) for *_, text in rows]
+        joints.append(np.array(evidence) + math.log(len(own)))
+    chances = np.exp(joints - np.logaddexp(*joints))
+    verdicts = [([*syllables][pair.argmax()], pytest.approx(pair.max(), abs=1e-3)) for pair in chances.T]
+    docs = frame(spark, f"doc_id long, {LABELLED}", rows)
+    found = keyed(document_languages(spark, Star(spark, documents=docs)), "doc_id", "lang_pred", "score")
+    assert found == {**{row[0]: verdict for row, verdict in zip(rows, verdicts)}, 32: ("und", 0)}
+    assert document_languages(spark, Star(spark, documents=docs.limit(0))).isEmpty()
+
+
+def test_gibberish_and_unwanted_languages_go_while_clean_documents_stay_and_get_their_label(spark):
+    sample, chance = sample_rows("documents"), random.Random(1)
+    clean = {row["doc_id"] for row in sample_rows("labels") if row["quality"] == 1}
+    # Made-up gibberish: random Latin, Cyrillic, Greek and base64 characters.
+    alphabets = [f"{string.ascii_lowercase}    ", "абвгдежзиклмнопрст   ", "αβγδεζηθικλμνξοπρσ   "]
+    alphabets.append(f"{string.ascii_letters}{string.digits}+/")
+    rows = [(-1 - number, None, "".join(chance.choices(alphabets[number % 4], k=200))) for number in range(100)]
+    rows += [(row["doc_id"], None if row["doc_id"] % 3 == 0 else row["lang"], row["text"]) for row in sample]
+    docs = frame(spark, f"doc_id long, {LABELLED}", rows)
+    model = fit_languages(docs)
+    kept = keyed(keep_identified(docs, model, max_surprise=MAX_SURPRISE), "doc_id", "lang")
+    assert min(kept) >= 0 and clean <= set(kept) and None not in kept.values()
+    assert np.mean([kept[row["doc_id"]] == row["lang"] for row in sample if row["doc_id"] in clean]) > 0.99
+    wanted = set(values(keep_identified(docs, model, languages=["de", "fr"]), "doc_id"))
+    assert len((wanted ^ {row["doc_id"] for row in sample if row["lang"] in ("de", "fr")}) & clean) < len(clean) / 100

@@ -15,12 +15,14 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
     texts = [article, article, f"{article} again", f"{passage} {prose(4, 200)}", f"{own}\n{passage}", "42", "", None]
     texts += [prose(seed, 100) for seed in range(10, 40)] + [prose(5, 9000)]
     rows = [(doc_id, text, "xx", "ab"[doc_id % 2], len(text or "")) for doc_id, text in enumerate(texts)]
-    rows += [rows[10], (None, prose(6, 100), None, None, None)]
+    rows += [rows[10], (None, prose(6, 100), None, None, None), (99, prose(7, 50, "qx zj wq"), None, "a", 0)]
+    rows += [(98, prose(8, 50, "sk ör ått"), "unwanted", "a", 0)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
 
-    tokens = corpus_pipeline.run(spark, Star(spark, documents=docs), str(tmp_path))
+    tokens = corpus_pipeline.run(spark, Star(spark, documents=docs), str(tmp_path), languages=["xx"])
     stages = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
+    assert set(values(stages[0], "lang")) == {"xx"}
     identified, distinct, cut, mixed = (values(stage, "doc_id", "text", "n_chars") for stage in stages)
     assert [row[0] for row in identified] == [0, 1, 2, 3, 4, 8, 9, 10, *range(10, 39), None]
     assert [row[0] for row in distinct] == [0, 3, 4, *range(8, 39), None]
