@@ -35,7 +35,7 @@ class ChatTemplate(NamedTuple):
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """The `maximal_conversations` with `part`, their rendered `text`, its `trained_spans` and `has_marker`.
+    """The `maximal_conversations` with `part` and `n_parts`, their rendered `text`, its `trained_spans` and `has_marker`.
 
     A conversation is one row, part 0, unless it has more than `turns_per_part` turns and goes on in further parts.
     A span is the `start` and `end`, in code points from 0, of a trained turn's text and closing. Texts are rendered
@@ -54,7 +54,8 @@ def format_chats(
     placed = kept.withColumns({"start": earlier + F.length(head), "has_marker": has_marker})
 
     span = F.struct("start", (F.col("start") + F.length(body)).alias("end"))
-    return placed.groupBy("conv_id", "n_turns", "n_copies", "part").agg(
+    n_parts = F.ceil(F.col("n_turns") / turns_per_part).alias("n_parts")
+    return placed.groupBy("conv_id", "n_turns", "n_copies", "part", n_parts).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("start", rendered.alias("text"))))["text"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("trained_spans"),
         F.bool_or("has_marker").alias("has_marker"),
@@ -67,7 +68,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Returns `conv_id`, `n_turns` and `n_copies`; of equal conversations, the smallest id stands for all. Roles and
     texts are compared exactly, and turn numbers only give the order. Turns without a number come last, and those
     with the same number go by role and by the text's digest. A repeated row counts once, a null role is `unknown`
-    and a null text is empty. Rows without a `conv_id` belong to no conversation. Other columns are ignored.
+    and a null text is empty. Rows without a `conv_id` belong to no conversation. Other columns are ignored, and no
+    rows give no rows.
     """
     return _maximal(_numbered(turns))
 

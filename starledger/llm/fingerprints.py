@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import ColumnOrName
 from starledger.llm.frames import let, words_of
 
-# Words between ASCII white space. From the East Asian scripts on, which need none, each character is a word.
-_TOKEN = r"[!-\x{2E7F}]+|\S"
+# Words between ASCII white space. From the East Asian scripts on, which need none, each character is a word. So it
+# is in any run of over 32 characters, such as a Thai sentence or a genome.
+_TOKEN = r"(?<![!-\x{2E7F}])[!-\x{2E7F}]{1,32}+(?![!-\x{2E7F}])|\S"
 
 # A k-mer is sorted as one number: a hash in the upper 33 of its 63 bits, and its place in the text below.
 _PLACE = (1 << 30) - 1

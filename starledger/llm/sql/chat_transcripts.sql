@@ -23,6 +23,7 @@ SELECT
     n_turns,
     n_copies,
     part,
+    (n_turns + 9999) // 10000 AS n_parts,
     string_agg(rendering, '' ORDER BY finish) AS text,
     coalesce(list(
         {'start': finish - length(text || '<|im_end|>'), 'end': finish} ORDER BY finish

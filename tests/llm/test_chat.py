@@ -1,7 +1,9 @@
 """All chat turns here are made up for the tests."""
 
+import hashlib
 import random
 
+from starledger import Star
 from starledger.llm.chat import ChatTemplate, format_chats, maximal_conversations
 from starledger.llm.queries import chat_transcripts
 from tests.llm.corpus import with_clashing_columns
@@ -32,8 +34,9 @@ def test_spans_cover_the_trained_turns_in_code_points(spark):
 def test_an_endless_conversation_swallows_its_snapshots_and_is_rendered_in_parts(spark, as_on_a_cluster):
     texts = [str(number) for number in range(900)]
     turns = frame(spark, TURNS, [*chat(1, *texts[:899]), *chat(2, *texts), *chat(3, *texts[:5])])
-    parts = values(format_chats(turns, ChatTemplate("", ":", "", " "), turns_per_part=400), "conv_id", "part", "text")
-    assert [part[:2] for part in parts] == [(2, 0), (2, 1), (2, 2)]
+    rendered = format_chats(turns, ChatTemplate("", ":", "", " "), turns_per_part=400)
+    parts = values(rendered, "conv_id", "part", "n_parts", "text")
+    assert [part[:3] for part in parts] == [(2, 0, 3), (2, 1, 3), (2, 2, 3)]
     assert "".join(text for *_, text in parts) == "".join(f"{role}:{text} " for _, _, role, text in chat(2, *texts))
 
 
@@ -41,7 +44,7 @@ def test_nulls_ties_and_repeated_rows_have_a_fixed_place(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "tie"), (1, 0, "system", None), (1, 1, None, "who")]
     turns = with_clashing_columns(frame(spark, TURNS, [*rows, rows[1], (None, 0, "user", "nobody's")]))
     assert values(format_chats(turns, ChatTemplate("", ":", "", "|"))) == [
-        (1, 4, 1, 0, "system:|user:tie|unknown:who|user:last|", [], False)
+        (1, 4, 1, 0, 1, "system:|user:tie|unknown:who|user:last|", [], False)
     ]
     assert values(format_chats(frame(spark, TURNS, []))) == []
 
@@ -55,3 +58,18 @@ def test_sample_and_random_logs_match_the_statement_without_python(spark, tmp_pa
     result = chat_transcripts(spark, tmp_path)
     assert_matches_sql(result, statement_of(chat_transcripts), tmp_path)
     assert not [step for step in ("Python", "Pandas", "Arrow") if step in plan_of(result)]
+
+
+def test_the_query_equals_comparing_all_conversations(spark):
+    chance = random.Random(2)
+    rows = [tuple(map(chance.choice, [range(120), range(3), ["user", "assistant"], "ab"])) for _ in range(300)]
+    logs = {}
+    for conv_id, _, *turn in sorted(set(rows), key=lambda row: (*row[:3], hashlib.sha256(row[3].encode()).digest())):
+        logs.setdefault(conv_id, []).append(turn)
+    expected = [
+        (conv_id, "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in log))
+        for conv_id, log in logs.items()
+        if not any(other[: len(log)] == log and (other != log or rival < conv_id) for rival, other in logs.items())
+    ]
+    found = chat_transcripts(spark, Star(spark, conversations=frame(spark, TURNS, rows)))
+    assert values(found, "conv_id", "text") == expected and len(expected) < len(logs)

@@ -1,3 +1,4 @@
+import random
 import struct
 from collections import Counter
 
@@ -59,6 +60,15 @@ def test_likeness_falls_with_edits_and_with_moved_or_repeated_text(spark):
     assert 0 < alike["repeated"] < 0.3 and alike["unspaced"] > 0.8
 
 
+@pytest.mark.parametrize("letters", ["กขคงจฉชซญดตถทนบปผพฟมยรลวสหอ", "ACGT"], ids=["Thai", "genome"])
+def test_one_changed_letter_in_an_unspaced_text_leaves_it_alike(spark, letters):
+    text, other = ("".join(random.Random(seed).choices(letters, k=5000)) for seed in (1, 2))
+    rows = frame(spark, "text string, edited string, other string", [(text, f"{text[:2500]}x{text[2501:]}", other)])
+    whole, edited, unrelated = map(order_minhash, rows.columns)
+    near, far = rows.select(likeness(whole, edited), likeness(whole, unrelated)).first()
+    assert near > 0.8 and far < 0.5
+
+
 def test_odd_texts_get_whole_signatures_without_python(spark):
     rows = with_clashing_columns(documents(spark, [*ODD_TEXTS, prose(1, 30_000)]))
     result = rows.select("doc_id", as_hex(order_minhash("text")).alias("print"))
