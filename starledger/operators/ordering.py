@@ -22,6 +22,8 @@ from starledger.sources.workspace import checkpointed, stored
 
 # One task sorts this many sampled keys per slice to find the cuts, and every task is sent the cuts.
 SAMPLES_PER_SLICE, MAX_SLICES = 100, 20_000
+# Where Spark is allowed to merge small partitions, up to this many rows are not worth cutting apart.
+ROWS_PER_SLICE = 250_000
 
 
 def largest_first(number: ColumnOrName) -> list[Column]:
@@ -56,6 +58,8 @@ def with_running_sums(
     within = {name: sum_before(value, piece.orderBy(*order, "_row")) for name, value in before.items()}
     within |= {name: or_zero(F.sum(value).over(piece)) for name, value in overall.items()}
     sliced = _sliced(rows, by, order)
+    if "_is_cut" not in sliced.columns:
+        return sliced.withColumns(within).select(*rows.columns, *within)
 
     sums = [or_zero(F.sum(value)).alias(name) for name, value in {**before, **overall}.items()]
     carried = {name: sum_before(name, group.orderBy("_slice")) for name in before}
@@ -79,7 +83,10 @@ def with_rank(
     """
     order = [*largest_first(highest), *then]
     local = (F.dense_rank() if dense else F.rank()).over(Window.partitionBy(*by, "_slice").orderBy(*order))
-    sliced = checkpointed(_one_per_task(_sliced(rows, by, order)).withColumn("rank", local))
+    sliced = _sliced(rows, by, order)
+    if "_is_cut" not in sliced.columns:
+        return sliced.select(*rows.columns, local.cast("long").alias("rank"))
+    sliced = checkpointed(_one_per_task(sliced).withColumn("rank", local))
 
     value = F.struct(highest, *then)
     pieces = _pieces(sliced, by).agg(
@@ -104,15 +111,17 @@ def with_rank(
 
 
 def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Store the rows and add `_slice`, and `_is_cut` where a row's group may go on in another slice.
+    """Store the rows and add `_slice`, and if there are several, `_is_cut` where a row's group may span them.
 
     The sort key ends in a number that no other row has, so that a cut can fall within a tie.
     """
     kept = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "unsorted")
-    count = kept.count()
-    slices = min(math.ceil(count / SAMPLES_PER_SLICE), shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    count, spark = kept.count(), rows.sparkSession
+    merges = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    worthwhile = math.ceil(count / (ROWS_PER_SLICE if merges else SAMPLES_PER_SLICE))
+    slices = min(worthwhile, shuffle_partitions(spark), MAX_SLICES)
     if slices <= 1:
-        return kept.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
+        return kept.withColumn("_slice", F.lit(0))
 
     group = F.struct(F.lit(0), *by)
     terms = [column(term).alias(f"term_{place}") for place, term in enumerate(order)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import money, or_zero, ratio, rounded_quotient
-from starledger.model import CHANNELS, ORDERS, PRODUCTS, REGIONS
+from starledger.model import ORDERS, PRODUCTS
 from starledger.operators.joins import drill_across, reused
 from starledger.operators.ordering import largest_first, with_rank, with_running_sums
 from starledger.star import Source, Star

@@ -69,3 +69,13 @@ def test_cuts_may_fall_on_keys_of_any_type(rows):
     by, order = ["names", "moment"], ["number", "digest", "share", "id"]
     expected = keys.select("id", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     assert values(with_position(keys, by=by, order=order), "id", "position") == values(expected)
+
+
+def test_few_rows_give_the_same_results_as_one_slice(spark, rows):
+    def results() -> list:
+        summed = with_running_sums(rows, by=["pool"], order=["id"], before={"sum": "value"}, overall={"all": "value"})
+        return [(found.dtypes, values(found)) for found in (summed, with_rank(rows, highest="value"))]
+
+    sliced = results()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert results() == sliced
