@@ -35,7 +35,7 @@ class ChatTemplate(NamedTuple):
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """The `maximal_conversations` with `part` and `n_parts`, their rendered `text`, its `trained_spans` and `has_marker`.
+    """The `maximal_conversations` with `part`, `n_parts`, the rendered `text`, its `trained_spans` and `has_marker`.
 
     A conversation is one row, part 0, unless it has more than `turns_per_part` turns and goes on in further parts.
     A span is the `start` and `end`, in code points from 0, of a trained turn's text and closing. Texts are rendered
