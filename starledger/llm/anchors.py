@@ -1,56 +1,69 @@
-"""Finding where the parts of a host may have a substring in common, without moving every substring.
+"""Finding what the parts of a host have in common, without moving every substring.
 
 A substring's anchor is the least hash among its stretches of half its length: a minimizer (Roberts et al., 2004).
 Equal substrings have equal anchors, so no match is missed, and neighbours mostly share theirs, so there are far fewer
 anchors than substrings. Different substrings can have one anchor too, which costs only the work of counting them.
+
+A part asks how often the others hold each of its keys, be they anchors or substrings. The sorted keys travel as
+compressed differences, and the answers come back in the same order, so no key travels twice.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starledger.llm.arrays import gram_hashes, run_offsets, sliding
+from starledger.llm.arrays import gram_hashes, offsets_of, run_offsets, sliding
 
-ANCHOR_LISTS = "host string, part long, bucket long, anchors array<int>"
+QUESTIONS = "host string, part long, bucket long, size long, keys binary, counts binary"
+_ANSWERS = "host string, part long, bucket long, size long, elsewhere binary"
+_CODEC = "zstd"
 
 
 def anchors_of(tokens: np.ndarray, length: int) -> np.ndarray:
-    """The 32-bit anchor of every `length` consecutive tokens."""
+    """The anchor of every `length` consecutive tokens, in the upper 32 of 64 bits."""
     stretch = (length + 1) // 2
-    return sliding(np.minimum, gram_hashes(tokens, stretch), length - stretch + 1).astype(np.int32)
+    return sliding(np.minimum, gram_hashes(tokens, stretch), length - stretch + 1) << 32
+
+
+def questions(part: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A part's ascending, distinct keys with its own counts, cut into as many ranges as its host has `parts`."""
+    bucket = ((keys >> 33) + (1 << 30)) * part["parts"][0].as_py() >> 31
+    offsets = run_offsets(bucket)
+    firsts, steps = offsets[:-1], np.diff(keys, prepend=0)
+    steps[firsts] = keys[firsts]
+    labels = {name: pa.repeat(part[name][0], len(firsts)) for name in ("host", "part")}
+    lists = {"size": np.diff(offsets), "keys": _packed(steps, offsets), "counts": _packed(counts, offsets)}
+    return pa.table({**labels, "bucket": bucket[firsts], **lists})
 
 
-def anchor_lists(part: pa.Table, anchors: np.ndarray) -> pa.Table:
-    """A part's distinct anchors as `ANCHOR_LISTS`, dealt into as many buckets as its host has `parts`."""
-    lists = _listed(anchors, bucket=anchors.astype(np.int64) % part["parts"][0].as_py())
-    return labelled(part, ["host", "part"], lists)
+def answered(asked: DataFrame) -> DataFrame:
+    """An answer for each row of `questions`, by `host` and `part`."""
+    return asked.groupBy("host", "bucket").applyInArrow(_answer, _ANSWERS)
 
 
-def common_anchors(lists: DataFrame) -> DataFrame:
-    """By `host` and `part`, lists of the part's `anchors` that another part holds too."""
-    return lists.groupBy("host", "bucket").applyInArrow(_common, "host string, part long, anchors array<int>")
+def counts_elsewhere(answers: pa.Table) -> np.ndarray:
+    """From all answers to one part's questions: the sum of the other parts' counts for each of its keys."""
+    return _unpacked(answers.sort_by("bucket"), "elsewhere")
 
 
-def labelled(group: pa.Table, names: list[str], columns: dict) -> pa.Table:
-    """The columns as a table, led by the values that all rows of the group have under these names."""
-    size = len(next(iter(columns.values())))
-    return pa.table({name: pa.repeat(group[name][0], size) for name in names} | columns)
+def _answer(bucket: pa.Table) -> pa.Table:
+    offsets, counts = offsets_of(bucket["size"].to_numpy()), _unpacked(bucket, "counts")
+    running = offsets_of(_unpacked(bucket, "keys"))
+    _, which = np.unique(running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets)), return_inverse=True)
+    elsewhere = np.bincount(which, counts).astype(np.int64)[which] - counts
+    return bucket.select(["host", "part", "bucket", "size"]).append_column("elsewhere", _packed(elsewhere, offsets))
 
 
-def _common(bucket: pa.Table) -> pa.Table:
-    anchors, sizes = pc.list_flatten(bucket["anchors"]).to_numpy(), pc.list_value_length(bucket["anchors"]).to_numpy()
-    part = np.repeat(bucket["part"].to_numpy(), sizes)
-    _, which, holders = np.unique(anchors, return_inverse=True, return_counts=True)
-    is_common = holders[which] > 1
-    return labelled(bucket, ["host"], _listed(anchors[is_common], part=part[is_common]))
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list of 64-bit numbers, compressed with its like bytes side by side."""
+    codec, places = pa.Codec(_CODEC), values.astype("<i8").view(np.uint8).reshape(-1, 8)
+    lists = (places[start:end].T.tobytes() for start, end in zip(offsets, offsets[1:]))
+    return pa.array([codec.compress(one, asbytes=True) for one in lists], pa.binary())
 
 
-def _listed(anchors: np.ndarray, **keys: np.ndarray) -> dict:
-    """Columns with each combination of the keys once, and the list of its `anchors`."""
-    order = np.lexsort(list(keys.values()))
-    offsets = run_offsets(*(key[order] for key in keys.values()))
-    firsts = {name: key[order[offsets[:-1]]] for name, key in keys.items()}
-    return {**firsts, "anchors": pa.ListArray.from_arrays(offsets, anchors[order])}
+def _unpacked(rows: pa.Table, column: str) -> np.ndarray:
+    codec, lists = pa.Codec(_CODEC), zip(rows[column].to_pylist(), rows["size"].to_pylist())
+    places = (np.frombuffer(codec.decompress(one, 8 * size), np.uint8).reshape(8, size) for one, size in lists)
+    return np.frombuffer(b"".join(one.T.tobytes() for one in places), "<i8")

@@ -16,12 +16,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import or_zero
-from starledger.llm.anchors import ANCHOR_LISTS, anchor_lists, anchors_of, common_anchors, labelled
-from starledger.llm.arrays import gram_hashes, offsets_of, owners, sliding, sums
+from starledger.llm.anchors import QUESTIONS, anchors_of, answered, counts_elsewhere, questions
+from starledger.llm.arrays import gram_hashes, offsets_of, owners, ranges, sliding, sums
 from starledger.llm.frames import split_groups
 from starledger.llm.html_blocks import TAGS, cut_page
 from starledger.llm.html_body import DECLARED, KEPT, REPEATED, Block, judge_blocks
@@ -65,17 +65,13 @@ def extract_main_text(
     cut = map_texts(dealt, "html", _cut_pages, f"{_CUT}, {_OUTLINE}")
     # All three passes read the same shuffle, so the pages are parsed and moved once.
     by_part = cut.groupBy("host", "part")
-    common = common_anchors(by_part.applyInArrow(lambda part: _anchors(part, min_tokens), ANCHOR_LISTS))
-    counts = by_part.cogroup(common.groupBy("host", "part")).applyInArrow(
-        lambda part, wanted: _counts(part, wanted, min_tokens),
-        "host string, part long, least_pages long, substring long, pages long",
-    )
-    totals = counts.withColumn("total", F.sum("pages").over(Window.partitionBy("host", "substring")))
-    # A part's own suffix array finds the substrings that no other part holds.
-    shared = totals.where("total >= least_pages AND total > pages").select("host", "part", "substring", "total")
+    on_anchors = answered(by_part.applyInArrow(lambda part: _ask_anchors(part, min_tokens), QUESTIONS))
+    asking = by_part.cogroup(on_anchors.groupBy("host", "part"))
+    on_substrings = answered(asking.applyInArrow(lambda part, told: _ask_substrings(part, told, min_tokens), QUESTIONS))
+    answers = on_anchors.withColumn("on_anchors", F.lit(True)).union(on_substrings.select("*", F.lit(False)))
     identity = pages.select("page_id", "url").schema.toNullable().toDDL()
-    return by_part.cogroup(shared.groupBy("host", "part")).applyInArrow(
-        lambda part, found: _Part(part, min_tokens).main_texts(found),
+    return by_part.cogroup(answers.groupBy("host", "part")).applyInArrow(
+        lambda part, told: _Part(part, min_tokens).main_texts(told),
         f"{identity}, text string, n_repeated_blocks long, n_declared_blocks long",
     )
 
@@ -103,19 +99,15 @@ def _piece_texts(pages: pa.Table) -> pa.Array:
         return pa.array(lines.read().split(b"\n")[:-1], pa.binary()).cast(pa.string())
 
 
-def _anchors(pages: pa.Table, length: int) -> pa.Table:
+def _ask_anchors(pages: pa.Table, length: int) -> pa.Table:
     """What a part has to compare with the others, if its host has any."""
-    if pages["parts"][0].as_py() == 1:
-        return anchor_lists(pages, np.zeros(0, np.int32))
-    return anchor_lists(pages, pc.unique(anchors_of(_Part(pages, length).tokens, length)).to_numpy())
+    anchors = _Part(pages, length).anchors() if pages["parts"][0].as_py() > 1 else np.zeros(0, np.int64)
+    return questions(pages, anchors, np.ones_like(anchors))
 
 
-def _counts(pages: pa.Table, wanted: pa.Table, length: int) -> pa.Table:
-    """A part's substrings that have one of the wanted anchors, with the number of its `pages` on which each stands."""
-    substrings = counts = np.zeros(0, np.int64)
-    if len(wanted):
-        substrings, counts = _Part(pages, length).counted(pc.list_flatten(wanted["anchors"]))
-    return labelled(pages, ["host", "part", "least_pages"], {"substring": substrings, "pages": counts})
+def _ask_substrings(pages: pa.Table, on_anchors: pa.Table, length: int) -> pa.Table:
+    counted = _Part(pages, length).counted(on_anchors) if len(on_anchors) else np.zeros((2, 0), np.int64)
+    return questions(pages, *counted)
 
 
 class _Part:
@@ -130,16 +122,22 @@ class _Part:
         self.tokens = hash_words(words)
         self.substrings = gram_hashes(self.tokens, length)
 
-    def counted(self, anchors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct substrings with these anchors, and the number of pages on which each stands."""
-        starts, page, _ = self._sightings(anchors_of(self.tokens, self.length), anchors)
+    def anchors(self) -> np.ndarray:
+        """The distinct anchors within pages, in ascending order. They don't depend on the order of the pages."""
+        starts = ranges(self.page_tokens[:-1], np.maximum(np.diff(self.page_tokens) - self.length + 1, 0))
+        return np.sort(pc.unique(anchors_of(self.tokens, self.length)[starts]).to_numpy())
+
+    def counted(self, on_anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct substrings whose anchors another part holds too, and the number of pages that each is on."""
+        common = pa.array(self.anchors()[counts_elsewhere(on_anchors) > 0])
+        starts, page, _ = self._sightings(anchors_of(self.tokens, self.length), common)
         substrings, which = np.unique(self.substrings[starts], return_inverse=True)
         once_a_page = np.unique(which * len(self.page_tokens) + page) // len(self.page_tokens)
         return substrings, np.bincount(once_a_page, minlength=len(substrings))
 
-    def main_texts(self, across_parts: pa.Table) -> pa.Table:
+    def main_texts(self, answers: pa.Table) -> pa.Table:
         facts = [pc.list_flatten(self.pages[name]).to_numpy() for name in ("elements", "families", "links")]
-        facts += [np.diff(self.piece_tokens), self._pages_of_pieces(self._shared(across_parts))]
+        facts += [np.diff(self.piece_tokens), self._pages_of_pieces(self._shared(answers))]
         is_block = facts[0] != TAGS
         blocks = list(map(Block, *(fact[is_block].tolist() for fact in facts)))
         page_blocks = offsets_of(is_block)[self.page_pieces]
@@ -156,15 +154,20 @@ class _Part:
         }
         return pa.table({"page_id": self.pages["page_id"], "url": self.pages["url"], **found})
 
-    def _shared(self, across_parts: pa.Table) -> pa.Table:
+    def _shared(self, answers: pa.Table) -> pa.Table:
         """The shared substrings with their `pages`: the host's total where one is given, and else this part's count."""
         least = self.pages["least_pages"][0].as_py()
         starts, pages = shared_substrings(self.tokens, self.page_tokens, self.length, least)
         own = pa.table({"substring": self.substrings[starts], "pages": pages})
-        given = pa.table({"substring": across_parts["substring"], "pages": across_parts["total"]})
+        if not len(answers):
+            return own
+        substrings, here = self.counted(answers.filter(pc.field("on_anchors")))
+        total = here + counts_elsewhere(answers.filter(~pc.field("on_anchors")))
+        # The part's own suffix array finds the substrings that no other part holds.
+        given = pa.table({"substring": substrings, "pages": total}).filter((total >= least) & (total > here))
         return pa.concat_tables([given, own.filter(pc.invert(pc.is_in(own["substring"], given["substring"])))])
 
-    def _sightings(self, keys: np.ndarray, wanted: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _sightings(self, keys: np.ndarray, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Wherever a substring with a wanted key stands within a page: its start, the page, and the key's place."""
         which = pc.index_in(keys, value_set=wanted).fill_null(-1).to_numpy()
         starts = np.flatnonzero(which >= 0)
