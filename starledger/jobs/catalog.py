@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import uuid
 from contextlib import ExitStack
 from functools import partial
 from importlib import resources
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from starledger.concurrency import run_together
 from starledger.functions.numbers import money
 from starledger.model import CALENDAR, STAR_TABLES, Table
 from starledger.operators.joins import drill_across, stack
+from starledger.quality.outcome import conclude
 from starledger.sources import filesystem
 from starledger.sources.clustering import clustered_writer
 from starledger.sources.workspace import output_folder
@@ -29,33 +32,79 @@ VIEW_TOTALS = {
     "vw_cashflow_analysis": "signed_amount",
 }
 
+# Ends the name of the file that marks a table of a release as whole. Clusters may switch off Hadoop's own marker.
+_WRITTEN = ".written"
+_RELEASES = pa.schema({"release": pa.string(), "tables_written": pa.int32(), "tables_live": pa.int32()})
+
 
 def publish_catalog(
     spark: SparkSession, source: Source, database: str = "starledger", location: str | None = None
 ) -> DataFrame:
     """Store the eight tables and the five views in a catalog database, and return each view's totals per quarter.
 
-    The totals are read through a new session. Every run writes the tables to a new folder in `location`, and then
-    points each at its new files in one catalog step. No table is ever missing, so wherever a run stops, every view can
-    be read. The old files stay, and serve a session that has read them until it refreshes the table.
+    The totals are read through a new session. Every run writes the tables to a new folder in `location`, its release,
+    and then points each at its new files in one catalog step. No table is ever missing, so wherever a run stops, every
+    view can be read. The old files stay, and serve a session that has read them until it refreshes the table.
+    `catalog_releases` shows whether a run stopped halfway, and `switch_catalog` finishes or undoes it.
     """
-    star, name = Star.open(spark, source), f"`{database.replace('`', '``')}`"
+    star = Star.open(spark, source)
     location = filesystem.full_name(spark, output_folder(spark, "catalog", location))
-    folder = f"{location}/{uuid.uuid4().hex}"
+    release = f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
     def write(table: Table) -> None:
         writer = clustered_writer(star[table], table) if table.month else star[table].write
-        writer.parquet(f"{folder}/{table.name}")
+        writer.parquet(f"{location}/{release}/{table.name}")
+        filesystem.publish_text(spark, f"{location}/{release}", f"{table.name}{_WRITTEN}", "")
 
     run_together(spark, [partial(write, table) for table in STAR_TABLES])
+    return switch_catalog(spark, location, release, database)
+
+
+def switch_catalog(spark: SparkSession, location: str, release: str, database: str = "starledger") -> DataFrame:
+    """Point a database's tables and views at a release that is already written, and return the views' totals.
+
+    No row is moved. This finishes a publication that was killed, goes back to an earlier one, or restores a lost
+    catalog. A release that lacks a table is refused before anything changes.
+    """
+    name, location = _quoted(database), filesystem.full_name(spark, location)
+    if missing := _unwritten(spark, f"{location}/{release}"):
+        raise FileNotFoundError(f"The release {release} in {location} lacks {', '.join(missing)}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{path}}", path=location)
-    _point_tables_at(spark, name, folder)
+    _point_tables_at(spark, name, f"{location}/{release}")
     for view in VIEW_TOTALS:
         definition = (resources.files(__package__) / "views" / f"{view}.sql").read_text(encoding="utf-8")
         spark.sql(f"CREATE OR REPLACE VIEW {name}.{view} AS\n{definition.format(database=name)}")
     return spark.createDataFrame(_view_totals(spark.newSession(), name).toArrow())
 
 
+def catalog_releases(
+    spark: SparkSession, location: str, database: str = "starledger", strict: bool = False
+) -> DataFrame:
+    """List the releases in a location, oldest first, with how many tables each holds and how many of them are live.
+
+    It is a failure unless all eight tables of the database read from one release, as the views then mix old and new.
+    """
+    location = filesystem.full_name(spark, location)
+    places = [_location_if_alike(spark, f"{_quoted(database)}.{table.name}", table) for table in STAR_TABLES]
+    live = [filesystem.full_name(spark, place).rpartition("/")[0] for place in places if place]
+    releases = [
+        {"release": name, "tables_written": written, "tables_live": live.count(f"{location}/{name}")}
+        for name in filesystem.names_in(spark, location)
+        if (written := len(STAR_TABLES) - len(_unwritten(spark, f"{location}/{name}")))
+    ]
+    is_whole = any(release["tables_live"] == len(STAR_TABLES) for release in releases)
+    failures = [] if is_whole else [f"the tables of {database} are not all of one release"]
+    return conclude(spark.createDataFrame(pa.Table.from_pylist(releases, _RELEASES)), failures, strict)
+
+
+def _quoted(database: str) -> str:
+    return f"`{database.replace('`', '``')}`"
+
+
+def _unwritten(spark: SparkSession, folder: str) -> list[str]:
+    return [table.name for table in STAR_TABLES if not filesystem.exists(spark, f"{folder}/{table.name}{_WRITTEN}")]
+
+
 def _point_tables_at(spark: SparkSession, database: str, folder: str) -> None:
     """Dimensions go first. If the catalog refuses one table, those before it return to their old files."""
     with ExitStack() as undoing:

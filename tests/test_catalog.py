@@ -2,8 +2,10 @@
 
 import pytest
 
-from starledger.jobs.catalog import VIEW_TOTALS, publish_catalog
+from starledger.jobs import catalog
+from starledger.jobs.catalog import VIEW_TOTALS, catalog_releases, publish_catalog, switch_catalog
 from starledger.model import LEDGER, ORDERS
+from starledger.quality.outcome import ChecksFailed
 from tests.rows import SOUND_FACTS, entry, order
 from tests.support import rows_scanned, values
 
@@ -47,3 +49,33 @@ def test_views_resolve_between_all_steps_of_a_rerun_and_a_refusal_is_undone(spar
         publish_catalog(spark, make_star(fact_sales_order=[order("NEW")], fact_cashflow=[entry()]), "live", location)
     assert seen[0] == seen[-1] == ["SO1", "SO2"] and ["NEW"] in seen
     assert values(spark.newSession().table("live.vw_sales_mix"), "sku") == ["H1", "L1"]
+
+
+def test_a_publication_that_stopped_halfway_is_found_and_finished_or_undone(spark, make_star, tmp_path, monkeypatch):
+    def live_orders() -> list[str]:
+        return values(spark.newSession().table(f"halfway.{ORDERS.name}"), "order_id")
+
+    folder, star = tmp_path / "a b%20c", make_star(fact_sales_order=[order("NEW")])
+    first_totals = publish_catalog(spark, make_star(**SOUND_FACTS), "halfway", folder)
+    with monkeypatch.context() as killed:
+        killed.setattr(catalog, "switch_catalog", lambda *_: None)
+        publish_catalog(spark, star, "halfway", folder)
+    (old, *old_tables), (new, *new_tables) = values(catalog_releases(spark, folder, "halfway", strict=True))
+    assert (old_tables, new_tables) == ([8, 8], [8, 0])
+
+    spark.sql(f"ALTER TABLE halfway.{LEDGER.name} SET LOCATION {{path}}", path=str(folder / new / LEDGER.name))
+    with pytest.raises(ChecksFailed, match="not all of one release") as failed:
+        catalog_releases(spark, folder, "halfway", strict=True)
+    assert values(failed.value.result) == [(old, 8, 7), (new, 8, 1)]
+
+    switch_catalog(spark, folder, new, "halfway")
+    assert live_orders() == ["NEW"]
+    assert values(catalog_releases(spark, folder, "halfway", strict=True)) == [(old, 8, 0), (new, 8, 8)]
+    assert values(switch_catalog(spark, folder, old, "halfway")) == values(first_totals)
+    assert live_orders() == ["SO1", "SO2"]
+
+    (folder / new / f"{ORDERS.name}.written").unlink()
+    with pytest.raises(FileNotFoundError, match=f"lacks {ORDERS.name}$"):
+        switch_catalog(spark, folder, new, "halfway")
+    assert values(catalog_releases(spark, folder, "halfway", strict=True)) == [(old, 8, 8), (new, 7, 0)]
+    assert values(catalog_releases(spark, folder, "never_published"), "tables_live") == [0, 0]
