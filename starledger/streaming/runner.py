@@ -20,9 +20,14 @@ from starledger.sources import filesystem
 # The folder of a stream whose table is too large to be written whole. It holds the rows that each batch changed.
 UPSERTS = "upserts"
 
+# By default Spark silently ignores a file dated a week before the newest, as one that was moved or restored can be.
+_ANY_AGE = "100000d"
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    """A reader that takes every new file once, whatever its date. It remembers all names for that."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def arriving_rows(spark: SparkSession, landing: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
