@@ -10,7 +10,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.concurrency import run_together
@@ -21,7 +21,18 @@ from starledger.operators.ordering import sum_before
 from starledger.quality.outcome import conclude
 from starledger.session import ship_with_tasks
 from starledger.sources import filesystem
-from starledger.sources.landing import LOADED, NO_RECORD, REJECTED, Landing, missed_files, top_name
+from starledger.sources.landing import (
+    CSV_ENDINGS,
+    LOADED,
+    NO_HEADER,
+    NO_RECORD,
+    OTHER_ORDER,
+    REJECTED,
+    Landing,
+    missed_files,
+    tallied,
+    top_name,
+)
 from starledger.sources.tables import store_table, write_table
 from starledger.sources.workspace import output_folder, stored
 from starledger.star import Source, Star
@@ -29,6 +40,7 @@ from starledger.star import Source, Star
 # The table in which a load accounts for every file that it found.
 FILES = "files"
 
+_MARKED_LINES = "file_name string, read_bytes long, line_text string, is_header boolean"
 _KINDS = ("empty", "number", "date", "text")
 _MAX_DECIMAL_DIGITS = 38
 
@@ -37,37 +49,45 @@ def load_landed_files(spark: SparkSession, landing: str, output: str | None = No
     """Load every star table for which `landing` has a folder `<name>/` of CSV files, or a file `<name>.csv`.
 
     Each line ends up either in its typed table in `output`, or under `rejected/` with its file, text and reason.
-    Each file, whatever its name, is in `files` with its status and lines. A CSV file that was not read is a failure.
+    Each file, whatever its name, is in `files` with its status and lines. A CSV file that was not read is a failure,
+    and so is one that lacks a header or has the table's columns in another order.
     """
     folder, landed = output_folder(spark, "landed-tables", output), Landing(spark, landing)
-    names = filesystem.names_in(spark, landed.folder)
-    parts = {table: [name for name in names if name.removesuffix(".csv") == table.name] for table in STAR_TABLES}
-    tables = [table for table in STAR_TABLES if parts[table]]
-    if not tables:
-        raise FileNotFoundError(f"{landing} has no files for any table of the star")
-    landed.skip(~top_name().isin([name for table in tables for name in parts[table]]), "named for no table")
+    tables = names_by_table(landed)
 
     def load(table: Table) -> tuple[DataFrame, DataFrame]:
-        records = typed_records(stack(map(landed.lines, parts[table])), table)
-        text_if_rejected = F.when(F.isnotnull("reason"), F.col("line_text"))
-        records = stored(records.withColumn("line_text", text_if_rejected), "records")
-        loaded, rejected = split_records(records, table)
+        records = stored(without_sound_text(typed_records(stack(map(landed.lines, tables[table])), table)), "records")
+        loaded, rejected = sound_rows(records, table), rejected_lines(records)
         in_own_folder = F.regexp_replace("file_name", f"^{table.name}/", "")
         write_table(rejected.withColumn("file_name", in_own_folder), f"{folder}/rejected", table.name)
-        fate = F.when(~F.col("is_record"), NO_RECORD).when(F.isnull("reason"), LOADED).otherwise(REJECTED)
-        return store_table(loaded, folder, table.name), records.select("file_name", fate.alias("fate"))
+        return store_table(loaded, folder, table.name), tallied_records(records)
 
-    loads, lines = zip(*run_together(spark, [partial(load, table) for table in tables]))
-    account = store_table(landed.account(stack(lines)), folder, FILES)
+    loads, tallies = zip(*run_together(spark, [partial(load, table) for table in tables]))
+    account = store_table(landed.account(stack(tallies)), folder, FILES)
     star = Star(spark, **{table.name: rows for table, rows in zip(tables, loads)}, **{FILES: account})
     conclude(account, missed_files(account), strict)
     return star
 
 
+def names_by_table(landed: Landing) -> dict[Table, list[str]]:
+    """The files and folders at the top of a landing folder that are named for each table. All others are skipped."""
+    names = filesystem.names_in(landed.spark, landed.folder)
+    found = {
+        table: present
+        for table in STAR_TABLES
+        if (present := [table.name + ending for ending in ("", *CSV_ENDINGS) if table.name + ending in names])
+    }
+    if not found:
+        raise FileNotFoundError(f"{landed.folder} has no files for any table of the star")
+    landed.skip(~top_name().isin([name for present in found.values() for name in present]), "named for no table")
+    return found
+
+
 def typed_records(lines: DataFrame, table: Table) -> DataFrame:
     """Read a landing folder's lines by position into the table's columns, as a batch or as a stream.
 
     Adds a `reason` where a line is malformed. A file's first line and empty ones are no records: see `is_record`.
+    A first line that is a sound record, or names the table's columns in another order, has a `header_flaw`.
     """
     line = without_carriage_return(F.col("line_text"))
     cells = [unquoted(F.get("cells", at)).alias(f"{name}_cell") for at, name in enumerate(table.columns)]
@@ -79,12 +99,16 @@ def typed_records(lines: DataFrame, table: Table) -> DataFrame:
             for name, sql_type in table.columns.items()
         ],
     )
-    marked = lines.mapInArrow(ship_with_tasks(_mark_headers), "file_name string, line_text string, is_header boolean")
+    marked = lines.mapInArrow(ship_with_tasks(_mark_headers), _MARKED_LINES)
     typed = marked.withColumn("cells", split_cells(line)).select("*", *cells).select("*", *values)
     is_record = (~F.col("is_header") & (line != "")).alias("is_record")
+    declared, names = list(table.columns), F.array(*[F.lower(F.trim(f"{name}_cell")) for name in table.columns])
+    is_reordered = (names != F.lit(declared)) & (F.sort_array(names) == F.lit(sorted(declared)))
+    flaw = F.when(F.col("is_header"), F.when(F.isnull("reason"), NO_HEADER).when(is_reordered, OTHER_ORDER))
     # Spark would push a filter on `reason` down by inlining it, and split the line once per field. A generator
     # is where pushing down stops.
-    return typed.select("file_name", "line_text", is_record, *table.columns, F.explode(F.array(reason)).alias("reason"))
+    judged = typed.withColumn("reason", F.explode(F.array(reason))).withColumn("header_flaw", flaw)
+    return judged.select("file_name", "read_bytes", "line_text", is_record, *table.columns, "reason", "header_flaw")
 
 
 def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,12 +125,25 @@ def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         previous = head_of[-1].as_py()
 
 
-def split_records(records: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The typed rows of the sound records, and the file, raw text and reason of the others."""
-    return (
-        records.where("is_record AND reason IS NULL").select(*table.columns),
-        records.where("is_record AND reason IS NOT NULL").select("file_name", "line_text", "reason"),
-    )
+def sound_rows(records: DataFrame, table: Table) -> DataFrame:
+    """The typed rows of the records that are not malformed."""
+    return records.where("is_record AND reason IS NULL").select(*table.columns)
+
+
+def rejected_lines(records: DataFrame) -> DataFrame:
+    """The file, raw text and reason of the malformed records."""
+    return records.where("is_record AND reason IS NOT NULL").select("file_name", "line_text", "reason")
+
+
+def without_sound_text(records: DataFrame) -> DataFrame:
+    """Keep the raw text only where it will be set aside."""
+    return records.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+
+
+def tallied_records(records: DataFrame, *figures: Column) -> DataFrame:
+    """The `typed_records` of each file, counted for its account."""
+    fate = F.when(~F.col("is_record"), NO_RECORD).when(F.isnull("reason"), LOADED).otherwise(REJECTED)
+    return tallied(records.withColumn("fate", fate), *figures)
 
 
 def csv_load_inferred(spark: SparkSession, source: Source) -> DataFrame:
@@ -141,14 +178,14 @@ def import_csv_folder(spark: SparkSession, folder: str, output: str | None = Non
         F.when(~kind.isin("number", "date") & (cell != ""), cell).alias("text_value"),
     )
     rejected = records.where(F.col("fate") == REJECTED).select("file_name", "line_no", "line_text")
-    tables = {"cells": values, FILES: landed.account(records), "rejected_lines": rejected}
+    tables = {"cells": values, FILES: landed.account(tallied(records)), "rejected_lines": rejected}
     values, account, _ = run_together(spark, [partial(store_table, tables[name], output, name) for name in tables])
     return conclude(values, missed_files(account), strict)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines of real files, headers too, in the form that `infer_columns` and `inferred_rows` take."""
-    return _numbered(Landing(spark, path).lines()).drop("names")
+    return _numbered(Landing(spark, path).lines()).drop("read_bytes", "names")
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -169,7 +206,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
         F.transform(split_cells(header), unquoted).alias("names"),
     )
     numbered = lookup(lines, told, ["file_name", "block"])
-    return numbered.selectExpr("file_name", "read_as + shift AS line_no", "line_text", "names")
+    return numbered.selectExpr("file_name", "read_bytes", "read_as + shift AS line_no", "line_text", "names")
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:

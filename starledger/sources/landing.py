@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import codecs
 import io
+import math
 from collections.abc import Iterator
 from itertools import islice
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -22,16 +24,25 @@ from starledger.sources import filesystem
 from starledger.sources.filesystem import open_in_task
 from starledger.sources.listing import list_files
 
-# Hidden files are read in blocks of this size, each by a task of its own.
+# Hidden files are read in blocks of this size, each by a task of its own. A compressed one is a single block.
 BLOCK_BYTES = 32 * 1024 * 1024
 # What can become of a line. Headers and empty lines hold no record.
 LOADED, REJECTED, NO_RECORD = FATES = ("loaded", "rejected", "no_record")
+# What shows that a file's lines cannot be read by position after skipping the first.
+HEADER_FLAWS = ("without a header, so the first record is lost", "with the table's columns in another order")
+NO_HEADER, OTHER_ORDER = range(len(HEADER_FLAWS))
+# The endings of compressed files, and their codecs.
+CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+CSV_ENDINGS = (".csv", *(f".csv{ending}" for ending in CODECS))
+# The schema of `tallied` lines.
+TALLIES = ", ".join(["file_name string, read_bytes long, header_flaw int", *(f"{fate}_lines long" for fate in FATES)])
 
 # The paths that Spark passes over: with a name that begins with a dot, or with an underscore unless it names a
 # partition, and those that Hadoop is still copying.
 _HIDDEN = r"(^|/)(\.|_[^/=]*(/|\z))|\._COPYING_(/|\z)"
-_ANY_CSV = r"(?i)\.csv(\.(gz|bz2|zst))?\z"
-_LINES = "file_name string, block long, line_text string"
+_ANY_CSV = rf"(?i)({'|'.join(CSV_ENDINGS).replace('.', '[.]')})\z"
+_LINES = "file_name string, block long, read_bytes long, line_text string"
+_COUNTS = [f"{fate}_lines" for fate in FATES]
 _LINES_AT_ONCE = 10_000
 
 
@@ -44,7 +55,7 @@ class Landing:
         can_be_read = {
             # Spark and Hadoop keep the output of unfinished jobs in such folders.
             "in a hidden folder": ~F.regexp_extract(name, "(?s).*/", 0).rlike(_HIDDEN),
-            "hidden, and not named .csv": F.lower(name).endswith(".csv"),
+            "hidden, and not named .csv": name.rlike(_ANY_CSV),
             "hidden, in a store that only Spark can read": F.lit(filesystem.opens_in_tasks(spark, self.folder)),
         }
         is_hidden = name.rlike(_HIDDEN)
@@ -57,9 +68,10 @@ class Landing:
         self.files = self.files.withColumn("reason", F.when(files, reason).otherwise(F.col("reason")))
 
     def lines(self, part: str | None = None) -> DataFrame:
-        """`file_name`, `block` and `line_text` of all lines of the folder, or of one file or folder in it.
+        """`file_name`, `block`, `read_bytes` and `line_text` of all lines of the folder, or of one name in it.
 
-        A block is named by its first byte, and its lines come one after another in one task.
+        A block is named by its first byte, and its lines come one after another in one task. `read_bytes` is the size
+        that the file had when it was read.
         """
         scanned = scanned_lines(self.spark, self.spark.read, self.folder, part)
         hidden = self.hidden_blocks().where(F.isnull("reason") & (top_name() == part if part else F.lit(True)))
@@ -68,27 +80,31 @@ class Landing:
 
     def hidden_blocks(self) -> DataFrame:
         """The files that Spark passes over: a row for each block to be read, or one with the `reason` why none is."""
-        last_byte = F.when(F.isnull("reason"), F.greatest(F.col("byte_size") - 1, F.lit(0))).otherwise(0)
+        is_split = F.isnull("reason") & F.lower("file_name").endswith(".csv")
+        last_byte = F.when(is_split, F.greatest(F.col("byte_size") - 1, F.lit(0))).otherwise(0)
         block = F.explode(F.sequence(F.lit(0), last_byte, F.lit(BLOCK_BYTES))).alias("block")
         blocks = self.files.where("is_hidden").select("file_name", "uri", "byte_size", "reason", block)
         return blocks.withColumn("block_end", F.col("block") + BLOCK_BYTES)
 
-    def account(self, lines: DataFrame) -> DataFrame:
-        """Set the listing against the `file_name` and `fate` of every line that was read.
+    def account(self, tallies: DataFrame) -> DataFrame:
+        """Set the listing against the `tallied` lines. Further columns of the tallies are kept.
 
-        Each file has its size, its lines by fate and a `status`. That is `read`, `empty`, `skipped` for a `reason`,
-        or `unread` if no line came although some should have. A file that arrived after the listing has no size.
+        Each file has its size, its lines by fate and a `status`. That is `read`, `empty`, `skipped` or `misread` for a
+        `reason`, `changed` if it was read at another size, or `unread` if no line came although some should have. A
+        file that was read but is not in the listing has no size.
         """
-        counts = {f"{fate}_lines": F.count_if(F.col("fate") == fate) for fate in FATES}
-        tallies = lines.groupBy("file_name").agg(*[count.alias(name) for name, count in counts.items()])
         status = (
-            F.when(F.isnotnull(f"{LOADED}_lines"), "read")
+            F.when(F.col("read_bytes") != F.col("byte_size"), "changed")
+            .when(F.isnotnull("header_flaw"), "misread")
+            .when(F.isnotnull("read_bytes"), "read")
             .when(F.isnotnull("reason"), "skipped")
             .when(F.col("byte_size") == 0, "empty")
             .otherwise("unread")
         )
-        files = self.files.join(tallies, "file_name", "full")
-        return files.select("file_name", "byte_size", status.alias("status"), "reason", *counts).fillna(0, list(counts))
+        reason = F.when(status == "misread", F.get(F.lit(list(HEADER_FLAWS)), "header_flaw")).otherwise(F.col("reason"))
+        files = self.files.join(tallies, "file_name", "full").fillna(0, _COUNTS)
+        figures = tallies.drop("file_name", "read_bytes", "header_flaw").columns
+        return files.select("file_name", "byte_size", status.alias("status"), reason.alias("reason"), *figures)
 
     def require_outside(self, output: str) -> None:
         """Refuse an output that the next run would find among its input."""
@@ -97,10 +113,17 @@ class Landing:
             raise ValueError(f"{output} lies within {self.folder}, so it cannot be the output")
 
 
+def tallied(lines: DataFrame, *figures: Column) -> DataFrame:
+    """From each line's `file_name`, `read_bytes`, `fate` and any `header_flaw`: a row for each file."""
+    flaw = F.col("header_flaw") if "header_flaw" in lines.columns else F.lit(None).cast("int")
+    counts = [F.count_if(F.col("fate") == fate).alias(name) for fate, name in zip(FATES, _COUNTS)]
+    return lines.groupBy("file_name", "read_bytes").agg(F.max(flaw).alias("header_flaw"), *counts, *figures)
+
+
 def missed_files(account: DataFrame) -> list[str]:
-    """One sentence for each reason why files that may hold records were not read."""
-    status = F.col("status")
-    missed = account.where((status == "unread") | (status == "skipped") & F.col("file_name").rlike(_ANY_CSV))
+    """One sentence for each reason why files that may hold records were not read whole and right."""
+    is_skipped_csv = (F.col("status") == "skipped") & F.col("file_name").rlike(_ANY_CSV)
+    missed = account.where(F.col("status").isin("unread", "misread", "changed") | is_skipped_csv)
     reasons = missed.groupBy(F.coalesce("reason", "status")).agg(F.count("*"), F.min("file_name")).collect()
     return [f"{files} file(s) {reason}, such as {example}" for reason, files, example in sorted(reasons)]
 
@@ -120,6 +143,7 @@ def scanned_lines(
         # Spark gives the path escaped as in a URI, where a plus sign is itself.
         F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("read_bytes"),
         F.col("value").alias("line_text"),
     )
 
@@ -132,17 +156,20 @@ def block_lines(blocks: DataFrame) -> DataFrame:
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_pylist()):
         lines = _lines_between(block["uri"], block["block"], block["block_end"])
+        labels = {"file_name": block["file_name"], "block": block["block"], "read_bytes": block["byte_size"]}
         while some := list(islice(lines, _LINES_AT_ONCE)):
-            labels = {name: pa.repeat(block[name], len(some)) for name in ("file_name", "block")}
-            yield pa.record_batch({**labels, "line_text": some})
+            repeated = {name: pa.repeat(value, len(some)) for name, value in labels.items()}
+            yield pa.record_batch({**repeated, "line_text": some})
 
 
 def _lines_between(uri: str, start: int, end: int) -> Iterator[str]:
     try:
-        file = io.BufferedReader(open_in_task(uri), 1 << 20)
+        source = open_in_task(uri)
     except FileNotFoundError:
         return
-    with file:
+    if codec := CODECS.get(PurePosixPath(uri).suffix.lower()):
+        source, end = pa.CompressedInputStream(source, codec), math.inf
+    with io.BufferedReader(source, 1 << 20) as file:
         place = file.seek(start - 1) + len(file.readline()) if start else 0
         while place < end and (line := file.readline()):
             yield (line if place else line.removeprefix(codecs.BOM_UTF8)).removesuffix(b"\n").decode(errors="replace")

@@ -11,10 +11,10 @@ from starledger.model import CALENDAR, LEDGER
 from starledger.operators.joins import drill_across
 from starledger.reports.kpis import CASH_TOTALS
 from starledger.reports.totals import aggregates, closing_cash
-from starledger.sources.csv_load import split_records, typed_records
+from starledger.sources.csv_load import sound_rows, typed_records
 from starledger.sources.tables import table_path
 from starledger.star import Star
-from starledger.streaming.files import arriving_lines, watch_for_hidden_files
+from starledger.streaming.files import accounting, arriving_lines, watch_for_hidden_files
 from starledger.streaming.runner import first_arrivals, start
 from starledger.streaming.sinks import KEPT_BATCHES, adding_up, appending
 
@@ -53,14 +53,15 @@ def load_ledger_files(
     """Append each new, distinct record of the landing CSV files to the ledger in `output`.
 
     A second stream sets malformed lines aside under `rejected/`. Files with hidden names, such as `_b.csv`, are loaded
-    too, and are listed in `hidden_files` with the reason for any that is not.
+    too, and are listed in `hidden_files` with the reason for any that is not. `audit_stream` accounts for every file.
     """
     records = typed_records(arriving_lines(spark, landing, output, files_per_batch), LEDGER)
     reason = F.coalesce("reason", F.when(F.isnull("cashflow_id"), "no cashflow_id"))
-    accepted, rejected = split_records(records.withColumn("reason", reason), LEDGER)
+    records = records.withColumn("reason", reason)
+    accepted = sound_rows(records, LEDGER)
     ledger, rejects = (table_path(folder, LEDGER.name) for folder in (output, f"{output}/rejected"))
     return [
         start(appending(first_arrivals(accepted, accepted.columns), ledger), ledger, every),
-        start(rejected.writeStream.format("parquet").option("path", rejects), rejects, every),
+        start(accounting(records, rejects, output), rejects, every),
         *([watch_for_hidden_files(spark, landing, output, every)] if every else []),
     ]

@@ -2,20 +2,27 @@
 
 Spark's file stream never sees a hidden file. So each is noted, once, in a table beside the output, and that table
 is a second source of the stream. Its checkpoint thus covers both kinds of files alike.
+
+A stream reads each name once, and never looks at that file again. So every batch records what it read of each file,
+and that can be set against the folder at any time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starledger.quality.outcome import conclude
 from starledger.sources import filesystem
-from starledger.sources.landing import Landing, block_lines, scanned_lines
+from starledger.sources.csv_load import rejected_lines, tallied_records, without_sound_text
+from starledger.sources.landing import TALLIES, Landing, block_lines, missed_files, scanned_lines
 from starledger.sources.tables import table_path
 from starledger.streaming.runner import file_reader, start
 
 # Each hidden file's blocks, or the `reason` why it is not read.
 HIDDEN_FILES = "hidden_files"
+# Each file's size and lines, as the batch that read it found them.
+FILES_READ = "files_read"
 
 
 def arriving_lines(spark: SparkSession, landing: str, output: str, files_per_batch: int | None = None) -> DataFrame:
@@ -43,3 +50,30 @@ def watch_for_hidden_files(spark: SparkSession, landing: str, output: str, every
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     looking = ticks.writeStream.foreachBatch(lambda *_: note_hidden_files(spark, landing, output))
     return start(looking, table_path(output, HIDDEN_FILES), every)
+
+
+def accounting(records: DataFrame, rejects: str, output: str) -> DataStreamWriter:
+    """Set each batch's malformed lines aside in `rejects`, and add its files to `FILES_READ`, from one parse."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            rejected_lines(batch).write.parquet(f"{rejects}/batch={number}", mode="overwrite")
+            tallied_records(batch).write.parquet(f"{table_path(output, FILES_READ)}/batch={number}", mode="overwrite")
+        finally:
+            batch.unpersist()
+
+    outcomes = records.select("file_name", "read_bytes", "line_text", "is_record", "reason", "header_flaw")
+    return without_sound_text(outcomes).writeStream.foreachBatch(store)
+
+
+def audit_stream(spark: SparkSession, landing: str, output: str, strict: bool = False) -> DataFrame:
+    """Account for every file of a landing folder by what the CSV stream that writes to `output` has read of it.
+
+    The account is that of a batch load. A file is `unread` until the stream reaches it, and `changed` if its size is no
+    longer the one that was read: send it again under a new name. Both are failures. Loaded lines include repeats.
+    """
+    path = table_path(str(output), FILES_READ)
+    paths = [path] if filesystem.exists(spark, path) else []
+    account = Landing(spark, landing).account(spark.read.schema(TALLIES).parquet(*paths).drop("batch"))
+    return conclude(account, missed_files(account), strict)

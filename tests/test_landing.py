@@ -1,18 +1,21 @@
 """No file of a landing folder may go unnoticed. The files and their malformed lines are made up for the tests."""
 
+import os
 import time
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from starledger import Star
 from starledger.model import LEDGER
 from starledger.quality.outcome import ChecksFailed
 from starledger.sources import filesystem, landing, listing
+from starledger.sources.audit import audit_landing
 from starledger.sources.csv_load import FILES, import_csv_folder, load_landed_files, read_numbered_lines
-from starledger.sources.landing import Landing, missed_files
+from starledger.sources.landing import CODECS, HEADER_FLAWS, NO_HEADER, OTHER_ORDER, Landing, missed_files, tallied
 from starledger.streaming.cash import load_ledger_files
-from starledger.streaming.files import HIDDEN_FILES
+from starledger.streaming.files import HIDDEN_FILES, audit_stream
 from starledger.streaming.runner import wait_for
 from tests.support import session_settings, values
 from tests.test_streaming import forget_last_commit
@@ -24,9 +27,11 @@ def ledger_file(*ids: str) -> str:
 
 
 def land(folder: Path, files: dict[str, str]) -> Path:
+    """Write the files, compressed where their names say so."""
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
+        with pa.output_stream(str(folder / name)) as file:
+            file.write(text.encode())
     return folder
 
 
@@ -79,7 +84,7 @@ def test_hidden_and_plain_files_give_the_same_lines_wherever_blocks_end(spark, t
 
 def test_a_file_that_has_gone_or_is_out_of_reach_is_a_failure(spark, tmp_path, monkeypatch):
     def missed(folder: Landing) -> list[str]:
-        return missed_files(folder.account(folder.lines().selectExpr("file_name", "'loaded' AS fate")))
+        return missed_files(folder.account(tallied(folder.lines().selectExpr("*", "'loaded' AS fate"))))
 
     listed = Landing(spark, land(tmp_path, {"a.csv": "x", "_b.csv": "x", "_c.csv": "x"}))
     (tmp_path / "_b.csv").unlink()
@@ -119,3 +124,80 @@ def test_a_stream_loads_each_hidden_file_once_across_stops_and_while_it_runs(spa
         ("_b.csv", None),
         ("_old/d.csv", "in a hidden folder"),
     ]
+
+
+def test_compressed_files_give_their_lines_whether_hidden_or_not(spark, tmp_path, monkeypatch):
+    lines = ["h,é\r", "", *(f"{number},漢" for number in range(300))]
+    names = [f"{start}a.csv{ending}" for start in ("_", "") for ending in CODECS]
+    land(tmp_path, dict.fromkeys(names, "\N{BOM}" + "\n".join(lines)))
+    monkeypatch.setattr(landing, "BLOCK_BYTES", 7)
+    found = values(read_numbered_lines(spark, str(tmp_path)))
+    assert found == [(name, *line) for name in sorted(names) for line in enumerate(lines, start=1)]
+
+
+def test_a_missing_or_reordered_header_is_a_failure_but_other_names_are_not(spark, tmp_path):
+    headers = {
+        "bare.csv": "FIRST,,,,,,,5,,",
+        "_swapped.csv": ",".join(f'"{name.upper()}"' for name in reversed(LEDGER.columns)) + "\r",
+        "renamed.csv": ",".join("abcdefghij"),
+    }
+    folder = land(tmp_path / "in" / LEDGER.name, {name: f"{line}\n{name},,,,,,,,," for name, line in headers.items()})
+    land(folder.parent, {f"{LEDGER.name}.csv.gz": ledger_file("packed")})
+    with pytest.raises(ChecksFailed, match="2 failed: .*another order, such as .*_swapped.csv; .*lost, such as .*bare"):
+        load_landed_files(spark, folder.parent, tmp_path / "out", strict=True)
+    written = Star(spark, tmp_path / "out")
+    assert values(written[LEDGER], "cashflow_id") == sorted([*headers, "packed"])
+    assert values(written.as_stored(FILES), "file_name", "status", "reason") == [
+        (f"{LEDGER.name}.csv.gz", "read", None),
+        (f"{LEDGER.name}/_swapped.csv", "misread", HEADER_FLAWS[OTHER_ORDER]),
+        (f"{LEDGER.name}/bare.csv", "misread", HEADER_FLAWS[NO_HEADER]),
+        (f"{LEDGER.name}/renamed.csv", "read", None),
+    ]
+
+
+def test_an_audit_finds_the_files_that_were_sent_twice(spark, tmp_path, as_on_a_cluster):
+    files = {
+        "a.csv": ledger_file("A", "B"),
+        "b.csv.gz": ledger_file("B", "A"),
+        "later/_c.csv": ledger_file("A", "B").replace("\n", "\r\n"),
+        "more.csv": ledger_file("A", "B", "B"),
+        "other.csv": ledger_file("A", "C"),
+        **dict.fromkeys(["x.csv", "y.csv"], ",".join(LEDGER.columns)),
+    }
+    land(land(tmp_path / LEDGER.name, files).parent, {"notes.txt": "x"})
+    with pytest.raises(ChecksFailed, match=r"1 failed: 2 file\(s\) sent again .* such as .*b.csv.gz") as failed:
+        audit_landing(spark, tmp_path, strict=True)
+    original = f"{LEDGER.name}/a.csv"
+    found = values(failed.value.result, "file_name", "status", "loaded_lines", "rejected_lines", "copy_of")
+    assert {name.removeprefix(f"{LEDGER.name}/"): rest for name, *rest in found} == {
+        **dict.fromkeys(["a.csv", "other.csv"], ["read", 2, 1, None]),
+        **dict.fromkeys(["b.csv.gz", "later/_c.csv"], ["read", 2, 1, original]),
+        **dict.fromkeys(["x.csv", "y.csv"], ["read", 0, 0, None]),
+        "more.csv": ["read", 3, 1, None],
+        "notes.txt": ["skipped", 0, 0, None],
+    }
+
+
+def test_a_stream_accounts_for_files_that_wait_grow_or_are_taken_away(spark, tmp_path):
+    names = ["a.csv", "_b.csv.gz", "grown.csv", "_grown.csv", "gone.csv"]
+    folder, output = land(tmp_path / "in", {name: ledger_file(name) for name in names}), tmp_path / "out"
+    assert values(audit_stream(spark, folder, output), "status") == ["unread"] * len(names)
+    wait_for(*load_ledger_files(spark, str(folder), str(output)))
+    forget_last_commit(output / "rejected" / f"{LEDGER.name}.parquet")
+    wait_for(*load_ledger_files(spark, str(folder), str(output)))
+    account = audit_stream(spark, folder, output, strict=True).drop("byte_size")
+    assert values(account) == [(name, "read", None, 1, 1, 2) for name in sorted(names)]
+
+    land(folder, {name: ledger_file(name, "MORE") for name in ("grown.csv", "_grown.csv", "new.csv")})
+    (folder / "gone.csv").unlink()
+    with pytest.raises(ChecksFailed, match=r"2 file\(s\) changed, such as _grown.csv; 1 file\(s\) unread") as failed:
+        audit_stream(spark, folder, output, strict=True)
+    assert ("gone.csv", None, "read", None, 1, 1, 2) in values(failed.value.result)
+
+
+def test_a_stream_loads_a_file_that_arrives_with_an_old_date(spark, tmp_path):
+    folder, output = land(tmp_path / "in", {"today.csv": ledger_file("NEW")}), tmp_path / "out"
+    wait_for(*load_ledger_files(spark, str(folder), str(output)))
+    os.utime(land(folder, {"restored.csv": ledger_file("OLD")}) / "restored.csv", (1, 1))
+    wait_for(*load_ledger_files(spark, str(folder), str(output)))
+    assert values(Star(spark, output)[LEDGER], "cashflow_id") == ["NEW", "OLD"]

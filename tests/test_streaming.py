@@ -176,8 +176,8 @@ def test_ledger_files(spark, make_star, tmp_path):
     forget_last_commit(tmp_path / "output" / "fact_cashflow.parquet")
     assert deliver_file("b.csv", 'CF1,,,,,,"薪酬", 5.00,,\r', "CF1,,,,,,薪酬,6,,", "CF2,5") == [("CF1", 5), ("CF1", 6)]
     assert values(Star(spark, tmp_path / "output" / "rejected").as_stored(LEDGER.name)) == [
-        ("a.csv", " \t", "1 fields"),
-        ("a.csv", ",,,,,,,5,,", "no cashflow_id"),
-        ("a.csv", "\ufffex", "1 fields"),
-        ("b.csv", "CF2,5", "2 fields"),
+        ("a.csv", " \t", "1 fields", 0),
+        ("a.csv", ",,,,,,,5,,", "no cashflow_id", 0),
+        ("a.csv", "\ufffex", "1 fields", 0),
+        ("b.csv", "CF2,5", "2 fields", 1),
     ]
