@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from starledger.measures.definitions import Measure, MeasureSet, Span, Term
 from starledger.measures.periods import Periods
 from starledger.measures.selection import Field, Selection, Where
-from starledger.model import CALENDAR, FACTS, PRODUCTS, Table
-from starledger.operators.joins import lookup, merge_by_key, repeat_for_each
+from starledger.model import ALL, CALENDAR, FACTS, PRODUCTS, Table
+from starledger.operators.joins import lookup, merge_by_key, repeat_for_each, stack
 from starledger.star import Star
 
 
@@ -36,13 +36,42 @@ def evaluate(
     a row of only nulls is left out unless `keep_empty` is set.
 
     A fact's own column is combined only with the members that it occurs with: by `sku` and `order_id`, each order
-    stands beside its own product's stock. Only columns that nothing relates give every combination.
+    stands beside its own product's stock. Codes and dates that nothing relates give every combination. Unrelated
+    products, ids and figures are never paired, but listed one after the other: by `order_id` and `cashflow_id`, each
+    order has a row for (all) entries, and each entry one for (all) orders. In a column of numbers, (all) reads null.
 
     `periods` asks for several levels of time at once. It lists text columns of the calendar, and `TOTAL` for all
     selected months together; their values appear in a first column, `period_label`.
     """
     chosen, selection = MeasureSet(measures), Selection(where)
     fields = [Field.named(name) for name in by]
+
+    def table_by(grouping: list[Field]) -> DataFrame:
+        shown = [(F.col(field.alias) if field in grouping else _rolled_up(field)).alias(field.name) for field in fields]
+        merged = _terms_by(star, chosen, selection, grouping, periods, keep_empty)
+        return merged.select(*(["period_label"] if periods else []), *shown, *chosen.values())
+
+    result = stack(map(table_by, _groupings(fields)))
+    return result if keep_empty else result.dropna(how="all", subset=chosen.names)
+
+
+def _groupings(fields: Sequence[Field]) -> list[list[Field]]:
+    """Split the fields so that all growing ones of a grouping occur together in one table. The others are in each."""
+    owners = list(dict.fromkeys(field.table for field in fields if field.grows))
+    if any(PRODUCTS.name in table.dimensions for table in owners):
+        owners = [table for table in owners if table is not PRODUCTS]
+    return [[field for field in fields if not field.grows or field.reaches(table)] for table in owners] or [[*fields]]
+
+
+def _rolled_up(field: Field) -> Column:
+    sql_type = field.table.columns[field.column]
+    return F.lit(ALL if sql_type == "string" else None).cast(sql_type)
+
+
+def _terms_by(
+    star: Star, chosen: MeasureSet, selection: Selection, fields: list[Field], periods: Sequence[str], keep_empty: bool
+) -> DataFrame:
+    """All terms of the measures side by side, with a row for each period and combination of the fields."""
     time = Periods(star, selection, [field for field in fields if field.table is CALENDAR], periods)
     grid = _Grid(star, selection, time, [field for field in fields if field.table is not CALENDAR])
 
@@ -56,10 +85,7 @@ def evaluate(
         parts.append(time.listed())
 
     keys = [*time.columns, *[field.alias for field in grid.labels]]
-    merged = merge_by_key(keys, [grid.spread(part) for part in parts]).where("_is_member")
-    shown = [F.col(field.alias).alias(field.name) for field in fields]
-    result = merged.select(*(["period_label"] if periods else []), *shown, *chosen.values())
-    return result if keep_empty else result.dropna(how="all", subset=chosen.names)
+    return merge_by_key(keys, [grid.spread(part) for part in parts]).where("_is_member")
 
 
 @dataclass(frozen=True)

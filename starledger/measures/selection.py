@@ -21,6 +21,9 @@ KNOWN = F.isnotnull
 # The most keys of one dimension that are written into a filter.
 MAX_LISTED_KEYS = 1000
 
+# The endings of the columns that tell products or fact rows apart, and of quantities.
+_OPEN_ENDED = ("product_key", "sku", "product_name", "_id", "_qty", "_units")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -48,6 +51,12 @@ class Field:
         """The field's name while a result is computed, which no column of a fact can clash with."""
         return f"_by_{self.name}"
 
+    @property
+    def grows(self) -> bool:
+        """Whether it takes ever more values as the business grows. Ids and figures do, but not codes or dates."""
+        is_open = self.column.endswith(_OPEN_ENDED) or self.table.columns[self.column].startswith("decimal")
+        return is_open and self.table in (PRODUCTS, *FACTS)
+
     def reaches(self, fact: Table) -> bool:
         return self.table is fact or self.table.name in fact.dimensions
 

@@ -7,7 +7,7 @@ from starledger.measures.dashboards import dashboard_overview, dashboard_product
 from starledger.measures.definitions import MEASURES, Measure, Span, Term
 from starledger.measures.drillthrough import order_drillthrough
 from starledger.measures.evaluation import evaluate
-from starledger.model import ORDERS
+from starledger.model import ALL, ORDERS
 from starledger.operators import joins
 from tests.rows import entry, order, output, snapshot
 from tests.support import keyed, values
@@ -92,6 +92,27 @@ def test_an_order_stands_beside_its_own_products_stock_only(star, as_on_a_cluste
     assert values(result) == [("H1", "B", 3000, None, 650), ("L1", "A", 1500, 4, 650), ("L1", "STRAY", 7, 4, 650)]
 
 
+def test_the_ids_of_two_facts_are_listed_one_after_the_other_and_never_paired(star):
+    result = evaluate(star, ["total_sales", "net_cashflow"], ["sku", "order_id", "cashflow_id"])
+    assert values(result) == [
+        (ALL, ALL, "CF1", 4507, 900),
+        (ALL, ALL, "CF2", 4507, -200),
+        (ALL, ALL, "CF3", 4507, -50),
+        ("H1", "B", ALL, 3000, 650),
+        ("L1", "A", ALL, 1500, 650),
+        ("L1", "STRAY", ALL, 7, 650),
+    ]
+
+
+def test_products_are_not_paired_with_amounts_but_codes_and_dates_stay_in_every_row(star):
+    by = ["quarter_seq", "flow_direction", "sku", "signed_amount"]
+    result = evaluate(star, ["total_sales", "net_cashflow"], by, {"quarter_seq": 2, "product_family": "H"})
+    assert values(result.dropna(subset="net_cashflow")) == [
+        (2, "Outflow", ALL, -50, 3000, -50),
+        (2, "Outflow", "H1", None, 3000, -50),
+    ]
+
+
 def test_no_grouping_is_refused_for_its_size(star, monkeypatch):
     monkeypatch.setattr(joins, "SHORT_LIST_BYTES", 0)
     result = evaluate(star, ["closing_cash"], ["order_id"], {"quarter_seq": 1})
