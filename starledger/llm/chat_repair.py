@@ -2,7 +2,7 @@
 
 The search in `edit_search` sees two letters per row, its role's initial and its fault, so the texts stay in the JVM.
 A runaway bot or a default id can gather any number of rows. So a long conversation is cut into parts, each part is
-searched between all states, and only those costs are brought together to settle where each part starts and ends. That
+searched between all states, and from those costs alone `chat_routes` settles where each part starts and ends. That
 gives exactly the edits of one search over all rows.
 """
 
@@ -19,18 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import not_negative, or_zero
-from starledger.llm.edit_search import (
-    BLANK,
-    DUPLICATE,
-    EMPTY,
-    SOUND,
-    TRUNCATED,
-    Costs,
-    EditSearch,
-    crossings,
-    resulting_turns,
-    route,
-)
+from starledger.llm.chat_routes import as_whole, routed
+from starledger.llm.edit_search import BLANK, DUPLICATE, SOUND, TRUNCATED, Costs, EditSearch, resulting_turns
 from starledger.llm.frames import let
 from starledger.operators.joins import lookup, stack
 from starledger.operators.ordering import with_position
@@ -45,7 +35,6 @@ FIGURES = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 _SPACES, _SENTENCE_ENDS = " \t\n\v\f\r", ".!?"
 # The initials of the roles that may follow each other.
 _LEGAL_PAIRS = ("su", "ua", "au")
-_WAYS = pa.list_(pa.list_(pa.int64()))
 _TURNS = pa.list_(pa.struct({"row": pa.int32(), "role": pa.string()}))
 _EDITS = pa.struct({"cost": pa.int64(), "audit": pa.string(), "turns": _TURNS})
 _REPORTS_AT_ONCE = 1000
@@ -71,10 +60,11 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), rows_per_part
     rows = turns.select(F.struct("conv_id").alias("chat"), F.col("turn").cast("long"), "role", "text").fillna(" ")
     sizes = rows.groupBy("chat").agg(F.ceil(F.count("*") / rows_per_part).alias("n_parts"))
     long = stored(sizes.where("n_parts > 1"), "long_conversations")
-    if long.isEmpty():
+    (most_parts,) = long.agg(F.max("n_parts")).first()
+    if not most_parts:
         return _repaired(_as_one_part(rows), costs)
     whole = _as_one_part(lookup(rows, long.select("chat"), ["chat"], "left_anti"))
-    parts = _routed(_cut_into_parts(lookup(rows, long, ["chat"]), rows_per_part), costs)
+    parts = routed(_cut_into_parts(lookup(rows, long, ["chat"]), rows_per_part), costs, most_parts)
     return stack([_repaired(whole, costs), _repaired(parts, costs)])
 
 
@@ -93,10 +83,8 @@ def repair_report(repaired: DataFrame) -> DataFrame:
 
 
 def _as_one_part(rows: DataFrame) -> DataFrame:
-    alone = {"part": "0L", "n_parts": "1L", "start": f"{EMPTY}L", "goal": "bigint(NULL)"}
-    alone |= {"turn_before": "bigint(NULL)", "initial_before": "''"}
     gathered = _gathered(rows.withColumn("was_seen", F.lit(False)), "chat")
-    return gathered.withColumns({name: F.expr(value) for name, value in alone.items()})
+    return as_whole(gathered.selectExpr("*", "0L AS part", "1L AS n_parts"))
 
 
 def _cut_into_parts(rows: DataFrame, rows_per_part: int) -> DataFrame:
@@ -135,36 +123,6 @@ def _gathered(rows: DataFrame, *part: str) -> DataFrame:
     return rows.repartition(*part).groupBy(*part).agg(in_order).select("*", F.inline(F.array(letters)))
 
 
-def _routed(parts: DataFrame, costs: Costs) -> DataFrame:
-    """Add each part's `start` and `goal`, and the turn number and initial of the row before it."""
-
-    def ways(initials: pa.Array, faults: pa.Array, is_last: pa.Array) -> pa.Array:
-        shapes = zip(initials.to_pylist(), faults.to_pylist(), is_last.to_pylist())
-        return pa.array([crossings(roles, flaws, costs, ends) for roles, flaws, ends in shapes], _WAYS)
-
-    def settled(chain: pa.Table) -> pa.Table:
-        chain = chain.sort_by("part")
-        starts, goals = zip(*route(chain["ways"].to_pylist()))
-        found = {
-            "start": pa.array(starts, pa.int64()),
-            "goal": pa.array(goals, pa.int64()),
-            "turn_before": pa.array([None, *chain["turn"][:-1].to_pylist()], pa.int64()),
-            "initial_before": ["", *chain["initial"][:-1].to_pylist()],
-        }
-        return pa.table({"chat": chain["chat"], "part": chain["part"], **found})
-
-    crossed = parts.select(
-        "chat",
-        "part",
-        F.arrow_udf(ways, "array<array<long>>")("initials", "faults", F.expr("part = n_parts - 1")).alias("ways"),
-        F.array_max("rows.turn").alias("turn"),
-        F.substring("initials", -1, 1).alias("initial"),
-    )
-    added = "start long, goal long, turn_before long, initial_before string"
-    routes = crossed.groupBy("chat").applyInArrow(settled, f"{parts.select('chat', 'part').schema.toDDL()}, {added}")
-    return parts.join(routes, ["chat", "part"])
-
-
 def _repaired(parts: DataFrame, costs: Costs) -> DataFrame:
     def searched(shapes: pa.Array) -> pa.Array:
         @cache

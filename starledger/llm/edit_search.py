@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from typing import NamedTuple
 STATES = EMPTY, INSTRUCTED, ASKED, ANSWERED = range(4)
 # A row's first fault, as one letter.
 SOUND, BLANK, DUPLICATE, TRUNCATED = "-bdt"
+# A start, a goal and the least cost between them. The goal None ends the conversation.
+Way = tuple[int, int | None, int]
 
 # The role that may speak in each state, and the state that follows.
 _NEXT = {EMPTY: ("user", ASKED), INSTRUCTED: ("user", ASKED), ASKED: ("assistant", ANSWERED), ANSWERED: ("user", ASKED)}
@@ -111,7 +114,7 @@ def resulting_turns(initials: str, audit: str, state: int = EMPTY) -> list[tuple
     return turns
 
 
-def crossings(initials: str, faults: str, costs: Costs, is_last: bool) -> list[tuple[int, int | None, int]]:
+def crossings(initials: str, faults: str, costs: Costs, is_last: bool) -> list[Way]:
     """Every start, goal and least cost with which a part can be crossed, in the ASCII order of their edits."""
     searches = {goal: EditSearch(initials, faults, costs, goal) for goal in ([None] if is_last else STATES)}
     found = [(search.cheapest(start), start, goal) for goal, search in searches.items() for start in STATES]
@@ -119,19 +122,30 @@ def crossings(initials: str, faults: str, costs: Costs, is_last: bool) -> list[t
     return [(start, goal, edits.cost) for edits, start, goal in possible]
 
 
-def route(parts: Sequence[Sequence[tuple[int, int | None, int]]]) -> list[tuple[int, int | None]]:
-    """From the `crossings` of all parts, the start and goal that each has in the search over the whole conversation.
+def chained(parts: Sequence[Sequence[Way]]) -> Sequence[Way]:
+    """From the `crossings` of consecutive parts, those of all their rows. Ways from one start stay in ASCII order."""
+
+    def followed(firsts: Sequence[Way], rests: Sequence[Way]) -> list[Way]:
+        ways = [(start, goal, cost + more) for start, via, cost in firsts for at, goal, more in rests if at == via]
+        least = {(start, goal): cost for start, goal, cost in sorted(ways, key=lambda way: -way[2])}
+        return [(start, goal, cost) for start, goal, cost in dict.fromkeys(ways) if cost == least[start, goal]]
+
+    return reduce(followed, parts)
+
+
+def route(parts: Sequence[Sequence[Way]], first: int, last: int | None) -> list[tuple[int, int | None]]:
+    """From the `crossings` of consecutive parts, the start and goal that each has in one search from `first` to `last`.
 
     Every way across a part ends with the edit of its last row, so none begins another. Among the cheapest routes, the
     least is therefore the one that takes the least way across each part in turn.
     """
-    remaining, goals = {None: 0}, []
+    remaining, goals = {last: 0}, []
     for ways in reversed(parts):
         totals, chosen = {}, {}
         for start, goal, cost in ways:
-            if cost + remaining[goal] < totals.get(start, math.inf):
+            if cost + remaining.get(goal, math.inf) < totals.get(start, math.inf):
                 totals[start], chosen[start] = cost + remaining[goal], goal
         remaining = totals
         goals.append(chosen)
-    states = list(accumulate(reversed(goals), lambda state, chosen: chosen[state], initial=EMPTY))
+    states = list(accumulate(reversed(goals), lambda state, chosen: chosen[state], initial=first))
     return list(zip(states, states[1:]))

@@ -1,11 +1,13 @@
 """All chat turns here are made up for the tests."""
 
+import random
 from itertools import product
 
 import pytest
 
+from starledger.llm import chat_routes
 from starledger.llm.chat_repair import repair_conversations, repair_report
-from starledger.llm.edit_search import Costs, EditSearch
+from starledger.llm.edit_search import Costs, EditSearch, chained, crossings
 from tests.llm import repairs_by_hand
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.llm.repairs_by_hand import TURNS, faulty_conversation
@@ -59,6 +61,24 @@ def test_reports_equal_trying_everything_wherever_conversations_are_cut(spark, a
     assert max(len(audit.replace("I", "")) for audit in values(repaired, "audit")) == rows_per_part
 
 
+@pytest.mark.parametrize("costs", COSTS)
+def test_chained_parts_are_crossed_as_all_their_rows_are_and_in_the_same_order(costs):
+    for chance, ends in product(map(random.Random, range(100)), (False, True)):
+        initials, faults = ("".join(chance.choices(letters, k=9)) for letters in ("suuaa?", "---bt"))
+        parts = [crossings(initials[at : at + 3], faults[at : at + 3], costs, ends and at == 6) for at in (0, 3, 6)]
+        whole = crossings(initials, faults, costs, ends)
+        assert sorted(chained(parts), key=lambda way: way[0]) == sorted(whole, key=lambda way: way[0])
+
+
+@pytest.mark.parametrize("costs", COSTS[::2])
+def test_routes_through_chains_of_chains_equal_trying_everything(spark, monkeypatch, costs):
+    monkeypatch.setattr(chat_routes, "LINKS_PER_CHAIN", 5)
+    rows = faulty_conversation(1, 200) + faulty_conversation(None, 45) + faulty_conversation(2, 7)
+    rows += [(3, None, None, None)] * 25 + [(3, 4, "user", "Anyone?"), (3, 9, "assistant", "Yes.")]
+    report = repair_report(repair_conversations(frame(spark, TURNS, rows), costs, rows_per_part=2))
+    assert_same_rows(report.collect(), repairs_by_hand.reports(rows, costs))
+
+
 def test_short_conversations_are_shuffled_once(spark):
     report = repair_report(repair_conversations(frame(spark, TURNS, faulty_conversation(1, 9))))
     assert sum(rows_shuffled(report)) == 9
