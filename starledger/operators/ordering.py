@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starledger.functions.numbers import ColumnOrName, column, flag, or_zero
 from starledger.session import shuffle_partitions
@@ -127,24 +128,28 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -
     terms = [column(term).alias(f"term_{place}") for place, term in enumerate(order)]
     key = F.struct(group.alias("group"), *terms, "_row").alias("_key")
     sample = kept.where(F.pmod(F.xxhash64("_row"), F.lit(count)) < slices * SAMPLES_PER_SLICE)
-    cuts, number = _cuts(sample.select(key))
+    cuts, key_type = _cuts(sample.select(key)), sample.select(key).schema.toNullable()["_key"].dataType
 
-    def halving(at: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, at + step) < F.col("_key"), at + step).otherwise(at)
+    def constant(keys: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(key_type))
 
-    steps = F.lit([1 << bit for bit in reversed(range(number.bit_length()))]).cast("array<int>")
-    # Coming from a generator, the binary search is done once for a row, however often its result is used.
-    placed = kept.select("*", key).withColumn("_slice", F.explode(F.array(F.aggregate(steps, F.lit(-1), halving) + 1)))
-    below, above = (F.get(cuts["group"], F.col("_slice") + side).eqNullSafe(group) for side in (-1, 0))
-    return placed.drop("_key").withColumn("_is_cut", below | above)
+    # A binary search, with a projection for each halving. As a lambda it would be interpreted, and far slower.
+    placed, found = kept.withColumns({"_key": key.cast(key_type), "_slice": F.lit(0)}), F.col("_slice")
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        is_beyond = F.get(constant(cuts[step - 1 :: 2 * step]), found) < F.col("_key")
+        placed = placed.withColumn("_slice", 2 * found + F.when(is_beyond, 1).otherwise(0))
+    # A filter on the result stops at a generator. It would otherwise be pushed down with the whole search inlined.
+    placed = placed.drop("_key").withColumn("_slice", F.explode(F.array(found)))
+    below, above = (F.get(constant(cuts)["group"], found + side).eqNullSafe(group) for side in (-1, 0))
+    return placed.withColumn("_is_cut", below | above)
 
 
-def _cuts(sample: DataFrame) -> tuple[Column, int]:
-    """The last key of each slice of a sample, as a constant array, and their number."""
+def _cuts(sample: DataFrame) -> list[str]:
+    """The last key of each slice of a sample, as JSON. That may round a key, so they are sorted as they read back."""
     in_order = sample.repartition(1).sortWithinPartitions("_key").withColumn("place", F.monotonically_increasing_id())
-    lasts = in_order.where((F.col("place") + 1) % SAMPLES_PER_SLICE == 0).agg(F.collect_list("_key").alias("keys"))
-    text, number = lasts.select(F.to_json("keys"), F.size("keys")).first()
-    return F.sort_array(F.from_json(F.lit(text), lasts.schema["keys"].dataType)), number
+    lasts = in_order.where((F.col("place") + 1) % SAMPLES_PER_SLICE == 0)
+    read_back = F.from_json(F.to_json("_key"), sample.schema["_key"].dataType)
+    return lasts.agg(F.transform(F.sort_array(F.collect_list(read_back)), lambda key: F.to_json(key))).first()[0]
 
 
 def _one_per_task(sliced: DataFrame) -> DataFrame:

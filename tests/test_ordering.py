@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starledger.functions.numbers import or_zero
 from starledger.operators import ordering
 from starledger.operators.ordering import largest_first, sum_before, with_position, with_rank, with_running_sums
-from tests.support import rows_shuffled, session_settings, values
+from tests.support import plan_of, rows_shuffled, session_settings, values
 
 
 @pytest.fixture
@@ -57,6 +57,13 @@ def test_rows_are_shuffled_once_and_only_the_totals_at_the_cuts_follow(rows, by,
     assert [rows_shuffled(frame) for frame in kept] == [[]]
 
 
+def test_rows_find_their_slice_in_generated_code_with_each_halving_planned_once(rows):
+    plan = plan_of(with_position(rows, by=["pool"], order=["id"]))
+    assert "lambdafunction" not in plan and "from_json" not in plan
+    # Thirteen slices take four halvings, for the rows and again for the totals at the cuts.
+    assert plan.count("< _key") == 2 * 4
+
+
 def test_cuts_may_fall_on_keys_of_any_type(rows):
     keys = rows.selectExpr(
         "id",
