@@ -83,4 +83,4 @@ def test_meetings_grow_far_slower_than_the_square_of_the_rows_at_the_same_recall
         homes = np.sort(cells[..., 0], axis=None)
         among_hashed = (homes.searchsorted(cells, "right") - homes.searchsorted(cells)).sum() - len(homes)
         meetings.append(among_hashed * (rows / hashed) ** 2)
-    assert meetings[1] < 8 * 8 * meetings[0]
+    assert meetings[1] < 6 * 6 * meetings[0]
