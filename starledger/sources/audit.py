@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.cells import without_carriage_return
 from starledger.model import Table
-from starledger.operators.joins import lookup, stack
+from starledger.operators.joins import stack
 from starledger.quality.outcome import conclude
-from starledger.sources.csv_load import names_by_table, tallied_records, typed_records
+from starledger.sources.csv_load import names_by_table, record_hash, tallied_records, typed_records, with_copy_of
 from starledger.sources.landing import Landing, missed_files
 from starledger.sources.workspace import stored
 
-_CONTENT = ["target_table", "loaded_lines", "rejected_lines", "checksum"]
-
 
 def audit_landing(spark: SparkSession, landing: str, strict: bool = False) -> DataFrame:
     """Tell what `load_landed_files` would make of each file of a landing folder, and which files were sent twice.
@@ -25,20 +22,14 @@ def audit_landing(spark: SparkSession, landing: str, strict: bool = False) -> Da
 
     A copy would double its rows, so it is a failure, like a CSV file that cannot be read whole and right.
     """
-    landed = Landing(spark, landing)
-    line_hash = F.when(F.col("is_record"), F.xxhash64(without_carriage_return(F.col("line_text"))))
-    checksum = F.sum(line_hash.cast("decimal(28,0)")).alias("checksum")
+    landed, checksum = Landing(spark, landing), F.sum(record_hash()).alias("checksum")
 
     def tally(table: Table, names: list[str]) -> DataFrame:
         records = typed_records(stack(map(landed.lines, names)), table)
         return tallied_records(records, checksum).withColumn("target_table", F.lit(table.name))
 
-    tallies = stored(stack(tally(*part) for part in names_by_table(landed).items()), "tallies")
-    originals = tallies.groupBy(*_CONTENT).agg(F.min("file_name").alias("original"))
-    marked = lookup(tallies, originals, _CONTENT, "left").select(
-        *tallies.drop("checksum").columns, F.nullif("original", "file_name").alias("copy_of")
-    )
-    account = stored(landed.account(marked), "audit")
+    tallies = stack(tally(*part) for part in names_by_table(landed).items())
+    account = stored(landed.account(with_copy_of(tallies, "target_table")), "audit")
     copies, example = account.where(F.isnotnull("copy_of")).agg(F.count("*"), F.min("file_name")).first()
     sent_again = [f"{copies} file(s) sent again under another name, such as {example}"] if copies else []
     return conclude(account, [*missed_files(account), *sent_again], strict)

@@ -5,7 +5,8 @@ A record never spans lines here, so files of any size are split among tasks and
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from decimal import Decimal
 from functools import partial
 
 import pyarrow as pa
@@ -45,30 +46,72 @@ _KINDS = ("empty", "number", "date", "text")
 _MAX_DECIMAL_DIGITS = 38
 
 
-def load_landed_files(spark: SparkSession, landing: str, output: str | None = None, strict: bool = False) -> Star:
+def load_landed_files(
+    spark: SparkSession,
+    landing: str,
+    output: str | None = None,
+    strict: bool = False,
+    skip_resent: bool = False,
+    max_rejected_share: Decimal | None = None,
+) -> Star:
     """Load every star table for which `landing` has a folder `<name>/` of CSV files, or a file `<name>.csv`.
 
     Each line ends up either in its typed table in `output`, or under `rejected/` with its file, text and reason.
     Each file, whatever its name, is in `files` with its status and lines. A CSV file that was not read is a failure,
-    and so is one that lacks a header or has the table's columns in another order.
+    and so is one that lacks a header, has the table's columns in another order, or has more than `max_rejected_share`
+    of its records rejected.
+
+    With `skip_resent`, of a table's files with the same data lines only the first by name is loaded. The others are
+    `resent`, and name it in `copy_of`.
     """
     folder, landed = output_folder(spark, "landed-tables", output), Landing(spark, landing)
     tables = names_by_table(landed)
 
     def load(table: Table) -> tuple[DataFrame, DataFrame]:
-        records = stored(without_sound_text(typed_records(stack(map(landed.lines, tables[table])), table)), "records")
+        records = typed_records(stack(map(landed.lines, tables[table])), table)
+        records, tallies = _without_resent(records) if skip_resent else _with_tallies(records)
         loaded, rejected = sound_rows(records, table), rejected_lines(records)
         in_own_folder = F.regexp_replace("file_name", f"^{table.name}/", "")
         write_table(rejected.withColumn("file_name", in_own_folder), f"{folder}/rejected", table.name)
-        return store_table(loaded, folder, table.name), tallied_records(records)
+        return store_table(loaded, folder, table.name), tallies
 
     loads, tallies = zip(*run_together(spark, [partial(load, table) for table in tables]))
-    account = store_table(landed.account(stack(tallies)), folder, FILES)
+    account = landed.account(stack(tallies))
+    account = store_table(_marked_resent(account) if skip_resent else account, folder, FILES)
     star = Star(spark, **{table.name: rows for table, rows in zip(tables, loads)}, **{FILES: account})
-    conclude(account, missed_files(account), strict)
+    conclude(account, [*missed_files(account), *_spoilt_files(account, max_rejected_share)], strict)
     return star
 
 
+def _with_tallies(records: DataFrame, *figures: Column) -> tuple[DataFrame, DataFrame]:
+    """The records as stored, so that the files are parsed once, and their tallies."""
+    records = stored(without_sound_text(records), "records")
+    return records, tallied_records(records, *figures)
+
+
+def _without_resent(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the files that are no copies, and the tallies of all files."""
+    records, tallies = _with_tallies(records.withColumn("hash", record_hash()), F.sum("hash").alias("checksum"))
+    tallies = with_copy_of(tallies)
+    originals = tallies.where(F.isnull("copy_of")).select("file_name", "read_bytes")
+    return lookup(records, originals, originals.columns), tallies
+
+
+def _marked_resent(account: DataFrame) -> DataFrame:
+    is_copy = F.isnotnull("copy_of")
+    status = F.when(is_copy & (F.col("status") == "read"), "resent").otherwise(F.col("status"))
+    lines = {name: F.when(is_copy, 0).otherwise(F.col(name)) for name in ("loaded_lines", "rejected_lines")}
+    return account.withColumns({"status": status, **lines})
+
+
+def _spoilt_files(account: DataFrame, share: Decimal | None) -> list[str]:
+    if share is None:
+        return []
+    spoilt = account.where(F.col("rejected_lines") > F.expr("loaded_lines + rejected_lines") * share)
+    files, example = spoilt.agg(F.count("*"), F.min("file_name")).first()
+    return [f"{files} file(s) with over {share:.1%} of their records rejected, such as {example}"] if files else []
+
+
 def names_by_table(landed: Landing) -> dict[Table, list[str]]:
     """The files and folders at the top of a landing folder that are named for each table. All others are skipped."""
     names = filesystem.names_in(landed.spark, landed.folder)
@@ -89,8 +132,25 @@ def typed_records(lines: DataFrame, table: Table) -> DataFrame:
     Adds a `reason` where a line is malformed. A file's first line and empty ones are no records: see `is_record`.
     A first line that is a sound record, or names the table's columns in another order, has a `header_flaw`.
     """
-    line = without_carriage_return(F.col("line_text"))
-    cells = [unquoted(F.get("cells", at)).alias(f"{name}_cell") for at, name in enumerate(table.columns)]
+    typed = typed_cells(lines.mapInArrow(ship_with_tasks(_mark_headers), _MARKED_LINES), table)
+    is_record = (~F.col("is_header") & (without_carriage_return(F.col("line_text")) != "")).alias("is_record")
+    declared, names = list(table.columns), F.array(*[F.lower(F.trim(f"{name}_cell")) for name in table.columns])
+    is_reordered = (names != F.lit(declared)) & (F.sort_array(names) == F.lit(sorted(declared)))
+    flaw = F.when(F.col("is_header"), F.when(F.isnull("reason"), NO_HEADER).when(is_reordered, OTHER_ORDER))
+    judged = typed.withColumn("header_flaw", flaw)
+    return judged.select("file_name", "read_bytes", "line_text", is_record, *table.columns, "reason", "header_flaw")
+
+
+def typed_cells(lines: DataFrame, table: Table, respelled: Callable[[Column, str], Column] | None = None) -> DataFrame:
+    """Add the table's columns as read from `line_text`, their texts as `<name>_cell`, and a malformed line's `reason`.
+
+    `respelled` may first rewrite each cell, given its column's SQL type.
+    """
+    split = lines.withColumn("cells", split_cells(without_carriage_return(F.col("line_text"))))
+    split = split.withColumns({f"{name}_cell": unquoted(F.get("cells", at)) for at, name in enumerate(table.columns)})
+    types = {f"{name}_cell": sql_type for name, sql_type in table.columns.items()}
+    if respelled:
+        split = split.withColumns({cell: respelled(F.col(cell), sql_type) for cell, sql_type in types.items()})
     values = [cell_value(F.col(f"{name}_cell"), sql_type).alias(name) for name, sql_type in table.columns.items()]
     reason = F.coalesce(
         F.when(F.size("cells") != len(table.columns), F.format_string("%d fields", F.size("cells"))),
@@ -99,16 +159,9 @@ def typed_records(lines: DataFrame, table: Table) -> DataFrame:
             for name, sql_type in table.columns.items()
         ],
     )
-    marked = lines.mapInArrow(ship_with_tasks(_mark_headers), _MARKED_LINES)
-    typed = marked.withColumn("cells", split_cells(line)).select("*", *cells).select("*", *values)
-    is_record = (~F.col("is_header") & (line != "")).alias("is_record")
-    declared, names = list(table.columns), F.array(*[F.lower(F.trim(f"{name}_cell")) for name in table.columns])
-    is_reordered = (names != F.lit(declared)) & (F.sort_array(names) == F.lit(sorted(declared)))
-    flaw = F.when(F.col("is_header"), F.when(F.isnull("reason"), NO_HEADER).when(is_reordered, OTHER_ORDER))
     # Spark would push a filter on `reason` down by inlining it, and split the line once per field. A generator
     # is where pushing down stops.
-    judged = typed.withColumn("reason", F.explode(F.array(reason))).withColumn("header_flaw", flaw)
-    return judged.select("file_name", "read_bytes", "line_text", is_record, *table.columns, "reason", "header_flaw")
+    return split.select("*", *values).withColumn("reason", F.explode(F.array(reason)))
 
 
 def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +199,19 @@ def tallied_records(records: DataFrame, *figures: Column) -> DataFrame:
     return tallied(records.withColumn("fate", fate), *figures)
 
 
+def record_hash() -> Column:
+    """A hash of the text of one of the `typed_records`. Its sum is a file's `checksum`, whatever the lines' order."""
+    return F.when(F.col("is_record"), F.xxhash64(without_carriage_return(F.col("line_text")))).cast("decimal(28,0)")
+
+
+def with_copy_of(tallies: DataFrame, *within: str) -> DataFrame:
+    """Replace each file's `checksum` by `copy_of`: the first other file, by name, with the same data lines."""
+    content, tallies = [*within, "loaded_lines", "rejected_lines", "checksum"], stored(tallies, "tallies")
+    originals = tallies.groupBy(*content).agg(F.min("file_name").alias("original"))
+    copy_of = F.nullif("original", "file_name").alias("copy_of")
+    return lookup(tallies, originals, content, "left").select(*tallies.drop("checksum").columns, copy_of)
+
+
 def csv_load_inferred(spark: SparkSession, source: Source) -> DataFrame:
     """Infer number, date or text for each column of each landed file, with the counts behind the choice."""
     return infer_columns(Star.open(spark, source)[LANDING]).drop("whole_digits", "places")
