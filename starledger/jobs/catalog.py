@@ -17,6 +17,7 @@ from starledger.concurrency import run_together
 from starledger.functions.numbers import money
 from starledger.model import CALENDAR, STAR_TABLES, Table
 from starledger.operators.joins import drill_across, stack
+from starledger.quality.changes import compare_stars
 from starledger.quality.outcome import conclude
 from starledger.sources import filesystem
 from starledger.sources.clustering import clustered_writer
@@ -67,8 +68,7 @@ def switch_catalog(spark: SparkSession, location: str, release: str, database: s
     catalog. A release that lacks a table is refused before anything changes.
     """
     name, location = _quoted(database), filesystem.full_name(spark, location)
-    if missing := _unwritten(spark, f"{location}/{release}"):
-        raise FileNotFoundError(f"The release {release} in {location} lacks {', '.join(missing)}")
+    _require_written(spark, location, release)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{path}}", path=location)
     _point_tables_at(spark, name, f"{location}/{release}")
     for view in VIEW_TOTALS:
@@ -97,6 +97,34 @@ def catalog_releases(
     return conclude(spark.createDataFrame(pa.Table.from_pylist(releases, _RELEASES)), failures, strict)
 
 
+def open_release(spark: SparkSession, location: str, release: str) -> Star:
+    """The star as one release holds it, live or not. Any job can take it as its source, to repeat an old report."""
+    _require_written(spark, location, release)
+    readers = {table.name: spark.read.schema(table.schema) for table in STAR_TABLES}
+    return Star(spark, **{name: reader.parquet(f"{location}/{release}/{name}") for name, reader in readers.items()})
+
+
+def compare_releases(
+    spark: SparkSession,
+    location: str,
+    earlier: str,
+    later: str,
+    closed_through: int | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Tell what a switch between two releases adds, removes and changes in each table and month.
+
+    Any difference in a month up to `closed_through` is a failure.
+    """
+    before, after = (open_release(spark, location, release) for release in (earlier, later))
+    return compare_stars(spark, before, after, closed_through, strict)
+
+
+def _require_written(spark: SparkSession, location: str, release: str) -> None:
+    if missing := _unwritten(spark, f"{location}/{release}"):
+        raise FileNotFoundError(f"The release {release} in {location} lacks {', '.join(missing)}")
+
+
 def _quoted(database: str) -> str:
     return f"`{database.replace('`', '``')}`"
 

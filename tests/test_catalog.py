@@ -3,7 +3,7 @@
 import pytest
 
 from starledger.jobs import catalog
-from starledger.jobs.catalog import VIEW_TOTALS, catalog_releases, publish_catalog, switch_catalog
+from starledger.jobs.catalog import VIEW_TOTALS, catalog_releases, compare_releases, publish_catalog, switch_catalog
 from starledger.model import LEDGER, ORDERS
 from starledger.quality.outcome import ChecksFailed
 from tests.rows import SOUND_FACTS, entry, order
@@ -62,6 +62,8 @@ def test_a_publication_that_stopped_halfway_is_found_and_finished_or_undone(spar
         publish_catalog(spark, star, "halfway", folder)
     (old, *old_tables), (new, *new_tables) = values(catalog_releases(spark, folder, "halfway", strict=True))
     assert (old_tables, new_tables) == ([8, 8], [8, 0])
+    changes = compare_releases(spark, folder, old, new).where(f"table_name = '{ORDERS.name}'")
+    assert values(changes.groupBy().sum("added_keys", "removed_keys", "changed_keys")) == [(1, 2, 0)]
 
     spark.sql(f"ALTER TABLE halfway.{LEDGER.name} SET LOCATION {{path}}", path=str(folder / new / LEDGER.name))
     with pytest.raises(ChecksFailed, match="not all of one release") as failed:
