@@ -6,20 +6,28 @@ occurs. A lookup asks it first and opens only those months, where Parquet skips
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable, Collection, Iterable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.concurrency import run_together
-from starledger.model import ORDERS
-from starledger.operators.joins import stack
+from starledger.functions.numbers import money
+from starledger.model import ORDERS, PAYMENTS
+from starledger.operators.joins import lookup, stack
 from starledger.sources import filesystem
 from starledger.sources.clustering import ROWS_PER_GROUP, sorted_writer, store_clustered
 from starledger.sources.tables import table_path
+from starledger.sources.workspace import stored
 from starledger.star import Source, Star
 
 LOOKUP_COLUMNS = (*ORDERS.key, *ORDERS.dimensions.values())
+# Up to this many values of a column are written into the scan's filter, where they make Parquet skip row groups.
+MAX_LISTED_VALUES = 200
+
+Value = str | int | None
+Keys = Mapping[str, Value | Collection[Value]]
 
 _VALUE_MONTHS = "value_months"
 # What Spark names the partition of the rows without a month.
@@ -57,22 +65,95 @@ def find_orders(spark: SparkSession, store: str, column: str, value: str | int |
 
     Case and blanks matter in an id, and null matches nothing.
     """
-    if column not in LOOKUP_COLUMNS:
-        raise ValueError(f"Orders cannot be looked up by {column}; choose from {', '.join(LOOKUP_COLUMNS)}")
+    return select_orders(spark, store, {column: value})
+
+
+def select_orders(spark: SparkSession, store: str, where: Keys) -> DataFrame:
+    """The stored orders that hold, in each of the given lookup columns, its value or one of its values.
+
+    Only the months in which every column has a match are opened. Values match as in `find_orders`.
+    """
+    _require_lookup_columns(where)
+    months, conditions = _stored_months(spark, store), []
+    for column, choice in where.items():
+        values = choice if isinstance(choice, Collection) and not isinstance(choice, str) else [choice]
+        wanted = [F.lit(str(value)).try_cast(ORDERS.columns[column]) for value in values if value is not None]
+        is_wanted = F.col("value").isin([value.cast("string") for value in wanted])
+        months = _months_holding(spark, store, months, column, lambda known: known.where(is_wanted))
+        conditions.append(F.col(column).isin(wanted))
+    return _read_months(spark, store, months, conditions)
+
+
+def match_orders(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:
+    """The stored orders that agree with some row of `keys` in all its columns, which must be lookup columns.
+
+    There may be any number of keys. Repeated ones don't repeat an order, and those with a null match nothing.
+    """
+    _require_lookup_columns(keys.columns)
+    months, conditions = _stored_months(spark, store), []
+    typed = [F.col(name).cast("string").try_cast(ORDERS.columns[name]).alias(name) for name in keys.columns]
+    keys = stored(keys.select(*typed).dropna().distinct(), "keys")
+    for column in keys.columns:
+        values = keys.select(F.col(column).alias("value")).distinct()
+        texts = values.select(F.col("value").cast("string"))
+        months = _months_holding(spark, store, months, column, lambda known: known.join(texts, "value", "left_semi"))
+        if len(few := values.take(MAX_LISTED_VALUES + 1)) <= MAX_LISTED_VALUES:
+            conditions.append(F.col(column).isin([value for (value,) in few]))
+    return lookup(_read_months(spark, store, months, conditions), keys, keys.columns).select(*ORDERS.columns)
+
+
+def refunded_orders(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
+    """The order lines on which money went back to the customer, each with its order's refunds and returned payments.
+
+    They are looked up in an order `store`, or else in a new one of the source's orders. Ids match exactly, a repeated
+    payment counts once, and every line of an order shows the order's whole total.
+    """
+    star = Star.open(spark, source)
+    if store is None:
+        store = star.output_folder("order-store", None)
+        store_orders(spark, star, store)
+    returned = star.once(PAYMENTS).where("amount < 0").groupBy("order_id")
+    totals = returned.agg(
+        F.count("*").alias("refund_count"),
+        money(-F.sum("amount")).alias("refunded_amount"),
+        F.max("paid_date").alias("last_refund_date"),
+    )
+    refunds = stored(totals, "refunds")
+    lines = match_orders(spark, store, refunds.select("order_id"))
+    shown = ["order_date", "product_key", "channel_key", "region_key", "order_status", "on_time_flag", "net_sales"]
+    return lookup(lines.select("order_id", *shown), refunds, ["order_id"])
+
+
+def _require_lookup_columns(columns: Iterable[str]) -> None:
+    if others := [name for name in columns if name not in LOOKUP_COLUMNS]:
+        raise ValueError(f"Orders cannot be looked up by {', '.join(others)}; choose from {', '.join(LOOKUP_COLUMNS)}")
+
+
+def _stored_months(spark: SparkSession, store: str) -> set[str]:
+    """The names of the orders' partitions."""
     folder = table_path(str(store), ORDERS.name)
     if not _is_written(spark, folder):
         raise FileNotFoundError(f"{store} holds no finished order store")
-    wanted = F.lit(None if value is None else str(value)).try_cast(ORDERS.columns[column])
+    return {name for name in filesystem.names_in(spark, folder) if name.startswith(f"{ORDERS.month}=")}
+
 
-    months = {name for name in filesystem.names_in(spark, folder) if name.startswith(f"{ORDERS.month}=")}
+def _months_holding(
+    spark: SparkSession, store: str, months: set[str], column: str, sought: Callable[[DataFrame], DataFrame]
+) -> set[str]:
+    """Those of the months in which a column holds a `value` that `sought` keeps; all, if the store cannot tell."""
     listed = table_path(str(store), _VALUE_MONTHS)
-    if _is_written(spark, listed) and filesystem.exists(spark, values := f"{listed}/lookup_column={column}"):
-        known = spark.read.schema("value string, month long").parquet(values)
-        held = known.where(F.col("value") == wanted.cast("string")).collect()
-        months &= {f"{ORDERS.month}={_NO_MONTH if month is None else month}" for _, month in held}
+    if not (months and _is_written(spark, listed) and filesystem.exists(spark, f"{listed}/lookup_column={column}")):
+        return months
+    known = spark.read.schema("value string, month long").parquet(f"{listed}/lookup_column={column}")
+    held = sought(known).select("month").distinct().collect()
+    return months & {f"{ORDERS.month}={_NO_MONTH if month is None else month}" for (month,) in held}
+
+
+def _read_months(spark: SparkSession, store: str, months: set[str], conditions: Iterable[Column]) -> DataFrame:
+    folder = table_path(str(store), ORDERS.name)
     reader = spark.read.schema(ORDERS.schema).option("basePath", folder)
     rows = reader.parquet(*[f"{folder}/{month}" for month in sorted(months)])
-    return rows.where(F.col(column) == wanted).select(*ORDERS.columns)
+    return reduce(lambda kept, condition: kept.where(condition), conditions, rows).select(*ORDERS.columns)
 
 
 def _write_value_months(orders: DataFrame, store: str, rows_per_group: int) -> None:

@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 
 from starledger import Star, cli
 from starledger.jobs import order_lookup
-from starledger.jobs.order_lookup import LOOKUP_COLUMNS, fast_order_lookup, find_orders, store_orders
+from starledger.jobs.order_lookup import (
+    LOOKUP_COLUMNS,
+    fast_order_lookup,
+    find_orders,
+    match_orders,
+    refunded_orders,
+    select_orders,
+    store_orders,
+)
 from starledger.jobs.warehouse import warehouse_load
 from starledger.measures.selection import Selection
 from starledger.model import ORDERS
 from tests.rows import order
-from tests.support import rows_scanned, values
+from tests.support import frame, rows_scanned, values
 
 ROWS, ROWS_PER_GROUP = 120_000, 1000
 
@@ -57,6 +65,40 @@ def test_a_common_value_skips_most_rows_too(spark, orders, store, column, value)
     assert values(found) == values(orders.where(F.col(column) == value).select("order_id"))
 
 
+def test_several_values_and_columns_open_only_what_all_of_them_allow(spark, orders, store):
+    where = {"product_key": [3, 5, None, "x"], "region_key": (31, 40), ORDERS.month: 202402}
+    found = select_orders(spark, store, where)
+    assert sum(rows_scanned(found, ORDERS)) <= 4 * ROWS_PER_GROUP
+    assert values(found) == values(orders.where("product_key = 3"))
+    for where in ({"product_key": 3, ORDERS.month: [202401, 202412]}, {"channel_key": []}):
+        assert select_orders(spark, store, where).inputFiles() == []
+
+
+def test_a_table_of_few_keys_skips_row_groups_and_matches_whole_rows(spark, orders, store):
+    keys = frame(spark, "product_key int, region_key string", [(3, "31"), (3, "31"), (None, "31"), (3, "x")])
+    found = match_orders(spark, store, keys)
+    assert sum(rows_scanned(found, ORDERS)) <= 4 * ROWS_PER_GROUP
+    assert values(found) == values(orders.where("product_key = 3"))
+    crossed = frame(spark, "product_key long, region_key long", [(3, 40), (500, 31)])
+    assert match_orders(spark, store, crossed).isEmpty() and match_orders(spark, store, crossed.limit(0)).isEmpty()
+
+
+def test_a_table_of_many_keys_opens_only_their_months(spark, orders, store, as_on_a_cluster):
+    wanted = orders.where("order_date_key = 202401 AND channel_key = 10").select("order_id")
+    found = match_orders(spark, store, wanted).select("order_id")
+    assert wanted.count() > order_lookup.MAX_LISTED_VALUES and sum(rows_scanned(found, ORDERS)) <= ROWS / 2
+    assert values(found) == values(wanted)
+
+
+def test_refunds_are_counted_once_and_shown_on_every_line_of_their_order(spark, make_star, tmp_path):
+    store_orders(spark, make_star(fact_sales_order=[order("A"), order("A", None), order("B"), order("C")]), tmp_path)
+    payments = [*[(1, "A", "2024-02-01", -30)] * 2, (2, "A", None, -5), (3, "A", "2024-03-01", 900)]
+    payments += [(4, "b", "2024-02-01", -1), (5, None, "2024-02-01", -1), (6, "C", "2024-02-01", None)]
+    found = refunded_orders(spark, make_star(customer_payments=payments), tmp_path)
+    shown = found.selectExpr("order_id", "refund_count", "refunded_amount", "string(last_refund_date)")
+    assert values(shown) == [("A", 2, 35, "2024-02-01")] * 2
+
+
 def test_selecting_an_order_or_a_sku_skips_most_of_the_warehouse(spark, make_star, orders, tmp_path):
     warehouse_load(spark, make_star().replace(fact_sales_order=orders), tmp_path, ROWS_PER_GROUP)
     star, selection = Star(spark, tmp_path), Selection({"sku": "H1"})
