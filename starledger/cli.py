@@ -19,14 +19,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 import starledger
-from starledger.jobs.catalog import catalog_releases, switch_catalog
+from starledger.jobs.catalog import catalog_releases, compare_releases, switch_catalog
 from starledger.jobs.model_import import import_model
-from starledger.jobs.order_lookup import find_orders
+from starledger.jobs.order_lookup import find_orders, select_orders
 from starledger.quality.outcome import ChecksFailed
 from starledger.session import build_session
 from starledger.sources.audit import audit_landing
 from starledger.sources.csv_load import import_csv_folder, load_landed_files
 from starledger.sources.manifest import record_manifest
+from starledger.sources.salvage import salvage_rejected
 from starledger.streaming.files import audit_stream
 
 _JOB_PACKAGES = ("facts", "forecasting", "jobs", "measures", "plans", "quality", "reports", "sources", "streaming")
@@ -44,12 +45,13 @@ _OPTION_KINDS = {
     "Sequence[int]": {"nargs": "*", "type": int},
     "Iterable[Measure | str]": {"nargs": "+"},
     "Where": {"type": json.loads, "metavar": "JSON"},
+    "Keys": {"type": json.loads, "metavar": "JSON"},
 }
 
 
 def commands() -> dict[str, Callable]:
-    found = [load_landed_files, import_csv_folder, audit_landing, audit_stream, record_manifest]
-    found += [import_model, find_orders, catalog_releases, switch_catalog]
+    found = [load_landed_files, salvage_rejected, import_csv_folder, audit_landing, audit_stream, record_manifest]
+    found += [import_model, find_orders, select_orders, catalog_releases, compare_releases, switch_catalog]
     for package in (importlib.import_module(f"starledger.{name}") for name in _JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
