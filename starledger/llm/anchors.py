@@ -28,8 +28,8 @@ def anchors_of(tokens: np.ndarray, length: int) -> np.ndarray:
 
 
 def questions(part: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """A part's ascending, distinct keys with its own counts, cut into as many ranges as its host has `parts`."""
-    bucket = ((keys >> 33) + (1 << 30)) * part["parts"][0].as_py() >> 31
+    """A part's ascending, distinct keys with its own counts, cut into as many ranges as its host has `buckets`."""
+    bucket = ((keys >> 33) + (1 << 30)) * part["buckets"][0].as_py() >> 31
     offsets = run_offsets(bucket)
     firsts, steps = offsets[:-1], np.diff(keys, prepend=0)
     steps[firsts] = keys[firsts]

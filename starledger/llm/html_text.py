@@ -34,6 +34,9 @@ COVERED_SHARE = 0.8
 # A substring is shared if it stands on this many pages of a host, however large the host is.
 SHARED_PAGES = 2
 PAGES_PER_PART = 256
+# Every part writes to every bucket of its host. So once there are enough buckets to share the work, each takes the keys
+# of several full parts.
+ENOUGH_BUCKETS, PARTS_PER_BUCKET = 32, 4
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _CODEC = "zstd"
@@ -77,11 +80,13 @@ def extract_main_text(
 
 
 def _hosts(pages: DataFrame, min_share: float, bytes_per_part: int) -> DataFrame:
-    """For each host, the number of pages on which a shared substring must stand, and its number of parts."""
+    """For each host, the number of pages on which a shared substring must stand, and its parts and buckets."""
     count, by_size = F.count("*"), or_zero(F.sum(F.octet_length("html"))) / bytes_per_part
+    parts = F.greatest(F.least(F.ceil(by_size), count), F.ceil(count / PAGES_PER_PART))
     return pages.groupBy("host").agg(
         F.greatest(F.ceil(count * min_share), F.lit(SHARED_PAGES)).alias("least_pages"),
-        F.greatest(F.least(F.ceil(by_size), count), F.ceil(count / PAGES_PER_PART)).alias("parts"),
+        parts.alias("parts"),
+        F.least(F.greatest(F.ceil(by_size / PARTS_PER_BUCKET), F.lit(ENOUGH_BUCKETS)), parts).alias("buckets"),
     )
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from starledger import Star
+from starledger.llm import html_text
 from starledger.llm.html_blocks import TAGS, cut_page
 from starledger.llm.html_text import extract_main_text
 from starledger.llm.queries import page_texts
@@ -194,3 +195,15 @@ def test_sample_pages_whose_markup_declares_nothing_are_stripped_by_repetition(s
     right = sum((words & others).total() for words, others in zip(wanted, kept))
     assert not any(row.n_declared_blocks for row in found.values())
     assert right > 0.99 * sum(map(Counter.total, wanted)) and right > 0.97 * sum(map(Counter.total, kept))
+
+
+def test_the_parts_of_a_host_with_small_pages_share_a_few_buckets(spark, monkeypatch):
+    asked, answered = [], html_text.answered
+    monkeypatch.setattr(html_text, "answered", lambda rows: asked.append(rows) or answered(rows))
+    monkeypatch.setattr(html_text, "PAGES_PER_PART", 10)
+    monkeypatch.setattr(html_text, "ENOUGH_BUCKETS", 2)
+    stories = {number: prose(number, 40) for number in range(1, 121)}
+    rows = [(number, "//a.example", f"<div>{prose(0, 12)}</div><p>{text}</p>") for number, text in stories.items()]
+    found = extract_main_text(frame(spark, PAGES, rows))
+    assert keyed(found, "page_id", "text") == stories
+    assert max(rows.count() for rows in asked) == 12 * 2
