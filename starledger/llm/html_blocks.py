@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -46,6 +47,13 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Python refuses to convert a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
+# Most tags are short and plainly written, and recur on every page of a host. They are read once, without the standard
+# parser. It keeps all others, and those after which the HTML standard reads raw text.
+_RAW_TEXT = "iframe|noembed|noframes|noscript|plaintext|script|style|textarea|title|xmp"
+_PLAIN_START = re.compile(rf'<(?!{_RAW_TEXT})[a-z][a-z0-9]{{0,20}}(?: [a-z-]{{1,20}}="[^"&<>]{{0,200}}"){{0,8}}>')
+_PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"]*)"')
+_PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
+
 
 class Piece(NamedTuple):
     text: str
@@ -63,6 +71,16 @@ class Page(NamedTuple):
     hints: list[int]
 
 
+class _StartTag(NamedTuple):
+    name: str
+    is_block: bool
+    is_unseen: bool
+    has_href: bool
+    # How a block's tag stands in the stream of tokens.
+    token: str
+    hint: int
+
+
 class _Open(NamedTuple):
     tag: str
     is_unseen: bool = False
@@ -90,25 +108,43 @@ class _Cutter(HTMLParser):
         self._open, self._open_tags, self._families = [_Open("")], Counter(), {}
         self._text, self._is_all_links = [], True
 
+    def updatepos(self, start: int, end: int) -> int:
+        """Line numbers are never asked for."""
+        return end
+
+    def parse_starttag(self, start: int) -> int:
+        if plain := _PLAIN_START.match(self.rawdata, start):
+            self._start(_plain_start_tag(plain[0]))
+            return plain.end()
+        return super().parse_starttag(start)
+
+    def parse_endtag(self, start: int) -> int:
+        if self.cdata_elem is None and (plain := _PLAIN_END.match(self.rawdata, start)):
+            self.handle_endtag(plain[1])
+            return plain.end()
+        return super().parse_endtag(start)
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        named = {name: value or "" for name, value in attributes}
-        is_block = tag not in _INLINE and tag not in _UNSEEN
+        self._start(_start_tag(tag, {name: value or "" for name, value in attributes}))
+
+    def _start(self, start_tag: _StartTag) -> None:
+        tag, is_block, is_unseen, has_href, token, hint = start_tag
         block_tag = self._open[-1].block_tag
         if is_block and (block_tag == "p" or block_tag == tag and tag in ("li", "dt", "dd", "td", "th")):
             self.handle_endtag(block_tag)
         parent = self._open[-1]
-        is_hidden = named and ("hidden" in named or _HIDING_STYLE.search(named.get("style", "")))
-        if parent.is_unseen or is_hidden or tag in _UNSEEN:
-            opened = parent._replace(tag=tag, is_unseen=True, block_tag=tag)
+        if parent.is_unseen or is_unseen:
+            opened = _Open(tag, True, parent.is_link, tag, parent.element, parent.family)
         elif is_block:
             self.end_block()
-            self.tags.append(f"<{'.'.join([tag, *named.get('class', '').split()])}>")
-            family = self._families.setdefault((parent.element, self.tags[-1]), len(self._families) + 1)
+            self.tags.append(token)
+            family = self._families.setdefault((parent.element, token), len(self._families) + 1)
             opened = _Open(tag, False, parent.is_link, tag, len(self.page.parents), family)
             self.page.parents.append(parent.element)
-            self.page.hints.append(_hint(tag, named))
+            self.page.hints.append(hint)
         else:
-            opened = parent._replace(tag=tag, is_link="href" in named if tag == "a" else parent.is_link)
+            is_link = has_href if tag == "a" else parent.is_link
+            opened = _Open(tag, False, is_link, parent.block_tag, parent.element, parent.family)
             if tag == "br":
                 self._text.append(" ")
         if tag not in _VOID:
@@ -136,6 +172,8 @@ class _Cutter(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def end_block(self) -> None:
+        if not self._text:
+            return
         if text := " ".join("".join(self._text).split()):
             holder, is_links = self._open[-1], self._is_all_links and any(map(str.isalnum, text))
             self.page.pieces.extend([Piece(" ".join(self.tags)), Piece(text, holder.element, holder.family, is_links)])
@@ -143,6 +181,19 @@ class _Cutter(HTMLParser):
         self._text, self._is_all_links = [], True
 
 
+@lru_cache(4096)
+def _plain_start_tag(markup: str) -> _StartTag:
+    return _start_tag(markup[1:-1].partition(" ")[0], dict(_PLAIN_ATTRIBUTE.findall(markup)))
+
+
+def _start_tag(tag: str, attributes: dict[str, str]) -> _StartTag:
+    is_unseen = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    if tag in _INLINE or tag in _UNSEEN:
+        return _StartTag(tag, False, is_unseen, "href" in attributes, "", BOX)
+    token = f"<{'.'.join([tag, *attributes.get('class', '').split()])}>"
+    return _StartTag(tag, True, is_unseen, "href" in attributes, token, _hint(tag, attributes))
+
+
 def _hint(tag: str, attributes: dict[str, str]) -> int:
     role = attributes.get("role", "").lower()
     if "main" in (tag, role):

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from starledger import Star
-from starledger.llm import html_text
+from starledger.llm import html_blocks, html_text
 from starledger.llm.html_blocks import TAGS, cut_page
 from starledger.llm.html_text import extract_main_text
 from starledger.llm.queries import page_texts
@@ -207,3 +207,20 @@ def test_the_parts_of_a_host_with_small_pages_share_a_few_buckets(spark, monkeyp
     found = extract_main_text(frame(spark, PAGES, rows))
     assert keyed(found, "page_id", "text") == stories
     assert max(rows.count() for rows in asked) == 12 * 2
+
+
+def test_plain_tags_are_read_as_the_standard_parser_reads_them(monkeypatch):
+    chance = random.Random(1)
+    names = "a article b br div h1 li nav p P script style styled textarea title xmp".split()
+    attributes = ["", "", "", ' class="ad"', ' class="a\nb" class="nav"', ' href=""', ' hidden=""', ' id="a>b"', "/"]
+    attributes += [' class="&#97;d"', " class=ad", ' style="display: none" id="comments"', ' class="open']
+
+    def piece() -> str:
+        name, text = chance.choice(names), chance.choice(["one two", " ", "&amp;", "<", "<!--", "-->", '"'])
+        return chance.choice([f"<{name}{chance.choice(attributes)}>", f"</{name}>", text])
+
+    pages = ["".join(piece() for _ in range(30)) for _ in range(3000)]
+    found = list(map(cut_page, pages))
+    for pattern in ("_PLAIN_START", "_PLAIN_END"):
+        monkeypatch.setattr(html_blocks, pattern, re.compile("(?!)"))
+    assert found == list(map(cut_page, pages))
