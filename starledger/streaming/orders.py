@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,9 @@ from starledger.streaming.sinks import KEPT_BATCHES, adding_up, upserting
 
 LATE_AFTER_DAYS = 7
 
+# The keys among which the channel sales deal their orders' state. A checkpoint holds for one such number only.
+_SHARDS = 4096
+
 _STATE = (
     "revision",
     "order_date",
@@ -80,20 +86,36 @@ def track_channel_sales(
 def _winning_revisions(lines: DataFrame) -> DataFrame:
     """The `line` of each revision that beats all earlier ones of its order, and the line that it has `superseded`.
 
-    An order's state is its highest revision and that one's line, so a batch costs no more than its own orders.
+    An order's state is its highest revision and that one's line. Spark calls Python once for each key, at a far
+    higher cost than an order's own, so the orders share keys by their hash. Each such shard keeps any number of
+    orders as one compressed Arrow table, and a batch opens only the shards that its own orders fall in.
     """
+    schema = pa.schema({"order_id": pa.large_string(), "revision": pa.int32(), "line": pa.large_string()})
 
     def revise(_: tuple, messages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        revision, line = max((row[1:] for some in messages for row in some.to_numpy()), key=lambda row: row[0])
-        known, superseded = state.getOption or (None, None)
-        if known is None or revision > known:
-            state.update((int(revision), line))
-            yield pd.DataFrame({"line": [line], "superseded": [superseded]}, dtype=object)
+        known = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else schema.empty_table()
+        news = [pa.table([some[name].to_numpy() for name in schema.names], schema=schema) for some in messages]
+        rows = pa.concat_tables([known, *news])
+        # An order goes by the place of its first row, which is its known one if it has any. That row also wins a tie.
+        firsts = pc.index_in(rows["order_id"], rows["order_id"]).to_numpy()
+        ranked = pc.sort_indices(rows, [("revision", "descending")]).to_numpy()
+        orders, ranks = np.unique(firsts[ranked], return_index=True)
+        latest, has_won = rows.take(ranked[ranks]), ranked[ranks] >= len(known)
+        if has_won.any():
+            kept = pa.BufferOutputStream()
+            options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            with pa.ipc.new_stream(kept, schema, options=options) as writer:
+                writer.write_table(latest)
+            state.update((kept.getvalue().to_pybytes(),))
+            superseded = known["line"].take(pa.array(orders, mask=orders >= len(known)))
+            pair = {"line": latest["line"], "superseded": superseded}
+            yield pd.DataFrame({name: texts.filter(has_won).to_numpy() for name, texts in pair.items()}, dtype=object)
 
     # As JSON, a line of any columns passes through pandas and the state without losing a digit.
     packed = thinned(lines.dropna(subset="revision").withColumn("line", F.to_json("line")), ["order_id"], "revision")
-    winners = packed.groupBy("order_id").applyInPandasWithState(
-        revise, "line string, superseded string", "revision int, line string", "update", GroupStateTimeout.NoTimeout
+    shards = packed.withColumn("shard", F.pmod(F.xxhash64("order_id"), F.lit(_SHARDS))).groupBy("shard")
+    winners = shards.applyInPandasWithState(
+        revise, "line string, superseded string", "orders binary", "update", GroupStateTimeout.NoTimeout
     )
     return winners.select(*[F.from_json(name, lines.schema["line"].dataType).alias(name) for name in winners.columns])
 

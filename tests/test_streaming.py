@@ -9,6 +9,7 @@ import pytest
 from starledger import Star
 from starledger.model import INTAKE, INVENTORY, LEDGER
 from starledger.streaming.follow import follow
+from starledger.streaming.orders import track_channel_sales
 from starledger.streaming.runner import arriving_rows, current_rows, first_arrivals, start, wait_for
 from starledger.streaming.sinks import appending
 from tests.rows import entry, message, snapshot
@@ -85,6 +86,27 @@ def test_channel_sales(deliver, tmp_path):
     assert values(deliver("channel_sales", INTAKE, [moved, *first]), *columns) == [(202401, "Unmapped", 2, 0.5, 0.5)]
 
 
+def test_channel_sales_revise_many_orders_with_few_visits_to_the_state(spark, make_star, tmp_path):
+    def catch_up(messages):
+        frame(spark, INTAKE, messages).write.parquet(f"{tmp_path}/landing", mode="append")
+        arriving = arriving_rows(spark, f"{tmp_path}/landing", INTAKE)
+        wait_for(query := track_channel_sales(arriving, make_star(), f"{tmp_path}/output"))
+        assert 0 < query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] < len(ids) / 2
+        return values(current_rows(spark, f"{tmp_path}/output"), "month_key", "order_lines", "net_sales")
+
+    ids = [None, *map(str, range(1, 9000))]
+    moved, voided, kept = ids[0::3], ids[1::3], ids[2::3]
+    first = [message("REVIVED", net_sales=0), *[message(name, 2) for name in ids]]
+    assert catch_up(first) == [(202401, 9000, 9_000_000)]
+    second = [
+        message("REVIVED", 2, day="2024-04-01", net_sales=5),
+        *[message(name, 3, day="2024-02-01", net_sales=7) for name in moved],
+        *[message(name, 3, net_sales=0) for name in voided],
+        *[message(name, 1, day="2024-03-01") for name in kept],
+    ]
+    assert catch_up([*second, *first]) == [(202401, 3000, 3_000_000), (202402, 3000, 21_000), (202404, 1, 5)]
+
+
 def test_intake_windows(deliver):
     first = [message("A", received_at="2024-01-17 23:59:59"), message("A", 2, ordered_qty=99)]
     assert deliver("intake_windows", INTAKE, first).count() == 7
