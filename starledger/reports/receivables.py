@@ -14,6 +14,7 @@ from starledger.model import CALENDAR, CHANNELS, ORDERS, PAYMENTS, REGIONS
 from starledger.operators.calendar import repeat_for_months
 from starledger.operators.joins import stack
 from starledger.operators.ordering import sum_through
+from starledger.session import tasks_for
 from starledger.star import Source, Star
 
 # The last day past due of each band but the oldest.
@@ -105,18 +106,19 @@ def receivables_ageing(
 def _monthly_accounts(star: Star) -> DataFrame:
     """Each order's `balance` after every month that it `moved_in`, and the month `until` which that is to be shown.
 
-    The windows see one row per order and month, however many payments an order has.
+    The windows see one row per order and month, however many payments an order has. There are nearly as many such
+    groups as rows, so they are formed only after a shuffle into as many tasks as the tables' size calls for.
     """
     lowest = F.min(F.struct(*BILL_FIELDS, F.isnull("channel_key"), "channel_key")).alias("bill")
     bills = star[ORDERS].where(IS_BILL).groupBy("order_id").agg(lowest).select("order_id", "bill.*")
     billed = "shipped_date AS day", "net_sales AS billed", "date_add(shipped_date, payment_term_days) AS due_date"
-    payments = star.once(PAYMENTS).dropna(subset=PAYMENT_FIELDS).selectExpr("order_id", "paid_date AS day", "amount")
     order = Window.partitionBy("order_id")
     months = order.orderBy("month")
     # A settled account shows only in the month in which it moved.
     until = F.when(F.col("balance") == 0, F.add_months("month", 1)).otherwise(F.lead("month").over(months))
     return (
-        stack([bills.selectExpr("order_id", "channel_key", *billed), payments])
+        stack([bills.selectExpr("order_id", "channel_key", *billed), _payment_subtotals(star)])
+        .repartition(tasks_for(star[ORDERS], star[PAYMENTS]), "order_id")
         .groupBy("order_id", F.trunc("day", "month").alias("month"))
         .agg(
             or_zero(F.sum("billed")).alias("billed"),
@@ -129,6 +131,21 @@ def _monthly_accounts(star: Star) -> DataFrame:
     )
 
 
+def _payment_subtotals(star: Star) -> DataFrame:
+    """Each order's payments, summed in lots under the first `day` of their month. The lots spread out a busy order."""
+    tasks = tasks_for(star[PAYMENTS])
+    lot = F.pmod(F.xxhash64(*PAYMENTS.key), F.lit(tasks))
+    return (
+        star.once(PAYMENTS)
+        .dropna(subset=PAYMENT_FIELDS)
+        .select("order_id", F.trunc("paid_date", "month").alias("day"), lot.alias("lot"), "amount")
+        .repartition(tasks, "order_id", "day", "lot")
+        .groupBy("order_id", "day", "lot")
+        .agg(F.sum("amount").alias("amount"))
+        .drop("lot")
+    )
+
+
 def distributor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Each distributor's sales, punctuality and collections per quarter and region.
 

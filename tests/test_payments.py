@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -6,8 +7,9 @@ from starledger import Star
 from starledger.jobs.payments import apply_customer_payments
 from starledger.model import ORDERS, PAYMENTS
 from starledger.reports.receivables import distributor_scorecard, receivables_ageing
+from starledger.sources.tables import store_table
 from tests.rows import order
-from tests.support import data_folder, json_lines, keyed, values
+from tests.support import data_folder, frame, json_lines, keyed, plan_of, values
 
 
 def payments(*rows: tuple) -> list[tuple]:
@@ -92,6 +94,25 @@ def test_bills_age_by_what_was_really_paid(spark, make_star):
     assert max(row.date_key for row in ageing) == 202412
 
 
+def test_the_ageing_gives_a_task_no_more_accounts_as_the_tables_grow(spark, make_star, tmp_path, monkeypatch):
+    monkeypatch.setattr("starledger.session.TASK_INPUT_BYTES", 8 * 1024, raising=False)
+
+    def accounts_per_task(count: int) -> float:
+        ids = spark.range(count, numPartitions=1).selectExpr("id AS payment_id", "md5(string(id)) AS order_id")
+        tables = {
+            ORDERS: ids.crossJoin(frame(spark, ORDERS, [order("ANY")]).drop("order_id")),
+            PAYMENTS: ids.selectExpr("*", "DATE '2024-01-20' AS paid_date", "CAST(400 AS decimal(14,2)) AS amount"),
+        }
+        folder = f"{tmp_path}/{count}"
+        stored = {table.name: store_table(rows[[*table.columns]], folder, table.name) for table, rows in tables.items()}
+        ageing = receivables_ageing(spark, make_star().replace(**stored))
+        assert set(values(ageing, "open_bills", "open_receivables")) == {(count, 600 * count)}
+        window_tasks = re.search(r"Exchange hashpartitioning\(order_id#\d+, (\d+)\)", plan_of(ageing))[1]
+        return count / int(window_tasks)
+
+    assert accounts_per_task(4000) < 1.25 * accounts_per_task(1000)
+
+
 def test_the_last_month_of_the_ageing_ties_to_the_ledger_cut_at_its_end(spark):
     star = Star(spark, data_folder("sf0.001"))
     cut = star.replace(
