@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.concurrency import run_together
@@ -14,6 +14,7 @@ from starledger.model import INTAKE, ORDERS
 from starledger.operators.incremental import OrderTotals
 from starledger.operators.joins import lookup, stack
 from starledger.operators.revisions import ACCEPTANCE_RULES
+from starledger.session import tasks_for
 from starledger.sources import filesystem
 from starledger.sources.partitioned import PartitionedTable
 from starledger.sources.tables import store_table, table_path, write_table
@@ -47,14 +48,14 @@ def sales_fact_upsert(spark: SparkSession, source: Source, output: str | None =
         return stored(sales_rows(star, accepted), "changes")
 
     _, changes = run_together(spark, [load_once, screen])
-    ids = changes.select("order_id")
-    replaced = lookup(target.read().select("order_id", ORDERS.month, "change_type"), ids, ORDERS.key, "left_semi")
-    replaced = stored(replaced.distinct(), "replaced")
+    file = F.xxhash64("_metadata.file_name").alias("file")
+    places = target.read().select("order_id", ORDERS.month, "change_type", file)
+    replaced = stored(lookup(places, changes.select("order_id"), ORDERS.key, "left_semi").distinct(), "replaced")
     amended = replaced.where("change_type != 'inserted'").select("order_id", F.lit("updated").alias("change_type"))
     changes = changes.join(amended.distinct(), "order_id", "left").fillna("inserted", "change_type")
     months = target.months_of(stack([replaced, changes]))
-    merged = stack([lookup(target.read(months), ids, ORDERS.key, "left_anti"), changes])
-    target.replace(months, merged.select(*posted.columns), "merge")
+    rows = stack([target.read(months).select("*", file), replaced.withColumn("is_replaced", F.lit(True)), changes])
+    target.replace(months, rows, "merge", _without_replaced)
     return target.read().select(
         "order_id",
         *ORDERS.dimensions.values(),
@@ -67,6 +68,21 @@ def sales_fact_upsert(spark: SparkSession, source: Source, output: str | None =
     )
 
 
+def _without_replaced(rows: DataFrame, month: str) -> DataFrame:
+    """Sort rows by month and id, and drop each one that `is_replaced` along with its order's rows in the same `file`.
+
+    Whole rows thus move once, where a join would shuffle them by id and the write again by month. The file keeps the
+    many rows of one id spread over tasks. A new row has none, so it is never dropped.
+    """
+    place = [month, "order_id", "file"]
+    return (
+        rows.repartitionByRange(tasks_for(rows), *place)
+        .withColumn("is_replaced", F.max("is_replaced").over(Window.partitionBy(*place)))
+        .where(F.isnull("is_replaced"))
+        .drop("is_replaced", "file")
+    )
+
+
 def sales_mart_incremental_refresh(
     spark: SparkSession, source: Source, output: str | None = None, deliveries: int = 3
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +52,22 @@ class PartitionedTable:
     def months_of(self, rows: DataFrame) -> set[str]:
         return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
-    def replace(self, months: Collection[str], rows: DataFrame, change: str) -> None:
-        """Empty these months and store the rows, in one step. A month that gets rows loses its old ones."""
+    def replace(
+        self,
+        months: Collection[str],
+        rows: DataFrame,
+        change: str,
+        arrange: Callable[[DataFrame, str], DataFrame] | None = None,
+    ) -> None:
+        """Empty these months and store the rows, in one step. A month that gets rows loses its old ones.
+
+        The rows are shuffled by month. A caller that has work of its own for that shuffle does it in `arrange`,
+        which gets the rows and the name of their partition column, and returns the rows to write.
+        """
         data = f"data/{uuid.uuid4().hex}"
-        placed = rows.withColumn("partition", self._month()).hint("rebalance", "partition")
-        placed.write.partitionBy("partition").parquet(f"{self.folder}/{data}")
+        rows = rows.withColumn("partition", self._month())
+        placed = arrange(rows, "partition") if arrange else rows.hint("rebalance", "partition")
+        placed.write.partitionBy("partition").parquet(f"{self.folder}/{data}", compression="zstd")
         names = filesystem.names_in(self.spark, f"{self.folder}/{data}")
         written = {name.partition("=")[2]: f"{data}/{name}" for name in names if name.startswith("partition=")}
         kept = {month: path for month, path in self._state["months"].items() if month not in months}

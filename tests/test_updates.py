@@ -64,6 +64,31 @@ def test_merging_orders_survives_a_stop_and_a_repeat(spark, make_star, tmp_path,
     assert values(Star(spark, tmp_path).as_stored("refused_orders"), "order_id") == ["REFUSED"]
 
 
+def test_a_merge_too_large_to_broadcast_shuffles_the_stored_rows_once(spark, make_star, tmp_path, as_on_a_cluster):
+    def bytes_shuffled() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    # Made-up statuses of 1 KB that hardly compress, so whole rows outweigh all else. Two ids have 1,000 rows each.
+    status = "array_join(transform(sequence(1, 16), part -> sha2(concat(id, ':', part), 256)), '') AS order_status"
+    varied = spark.range(6000).selectExpr("string(if(id < 2000, id % 2, id)) AS order_id", status)
+    posted = varied.crossJoin(frame(spark, ORDERS, [order("ANY", 202401)]).drop(*varied.columns))
+    star = make_star(order_intake=[message("0", day="2024-03-01"), message("2000"), message("NEW")])
+    star = star.replace(fact_sales_order=posted.select(*ORDERS.columns))
+
+    before = bytes_shuffled()
+    merged = sales_fact_upsert(spark, star, tmp_path)
+    # Once for the first copy, and once for the merge.
+    assert round((bytes_shuffled() - before) / (6000 * 1024)) == 2
+    assert values(merged.groupBy("order_date_key", "change_type").count()) == [
+        (202401, "inserted", 1),
+        (202401, "unchanged", 4999),
+        (202401, "updated", 1),
+        (202403, "updated", 1),
+    ]
+
+
 def test_deliveries_restate_only_the_months_that_they_change(spark, tmp_path, monkeypatch):
     def deliver(name, *messages):
         update_sales_mart(frame(spark, INTAKE, messages), str(tmp_path), name)
