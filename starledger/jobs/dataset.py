@@ -12,6 +12,7 @@ from starledger.facts.inventory import inventory_rows
 from starledger.facts.ledger import cash_controls, ledger_rows, quarterly_sales_pattern
 from starledger.facts.production import production_rows
 from starledger.facts.sales import REFUSED_ORDERS, sales_rows, screen_orders
+from starledger.functions.numbers import money
 from starledger.functions.periods import MONTHS_PER_QUARTER
 from starledger.model import (
     CALENDAR,
@@ -27,16 +28,24 @@ from starledger.model import (
     UNMAPPED,
     Table,
 )
-from starledger.operators.joins import stack
+from starledger.operators.joins import drill_across, stack
 from starledger.operators.profiling import aggregate_to_rows
 from starledger.operators.stock import fill_in_turn
 from starledger.plans.supply import clean_plan, warehouse_space
-from starledger.quality.acceptance import CALENDAR_MONTHS, write_quality_report
+from starledger.quality.acceptance import CALENDAR_MONTHS, StarSummary, summarise_star, write_quality_report
 from starledger.quality.outcome import conclude, failed_checks
-from starledger.reports.kpis import MART_TOTALS, MONTHLY_MART, QUARTERLY_MART, monthly_mart, quarterly_mart
+from starledger.reports.kpis import (
+    CASH_TOTALS,
+    LOAD_TOTALS,
+    MONTHLY_MART,
+    QUARTERLY_MART,
+    SALES_TOTALS,
+    monthly_mart,
+    quarterly_mart,
+)
 from starledger.reports.totals import closing_cash, monthly_totals, sum_by_quarter
 from starledger.sources.csv_export import export_tables, exported_path, read_csv
-from starledger.sources.tables import split_oversized, store_declared, store_table, write_table
+from starledger.sources.tables import store_declared, store_fitting, store_table, write_table
 from starledger.sources.workspace import checkpointed, output_folder
 from starledger.star import Source, Star
 
@@ -58,9 +67,10 @@ def dataset_build(
     inputs = Star.open(spark, source)
     folder = inputs.output_folder("dataset", output)
     star = write_star(inputs, folder)
+    star_summary = summarise_star(star)
 
     def publish() -> DataFrame:
-        totals = checkpointed(monthly_totals(star, *MART_TOTALS, "ending_inventory_qty"))
+        totals = checkpointed(_mart_totals(star_summary))
         marts = {MONTHLY_MART: monthly_mart(totals), QUARTERLY_MART: quarterly_mart(totals)}
         stored = run_together(spark, [partial(store_table, mart, folder, name) for name, mart in marts.items()])
         tables = {table.name: star[table] for table in STAR_TABLES} | dict(zip(marts, stored))
@@ -68,7 +78,7 @@ def dataset_build(
         return _quarter_summary(totals)
 
     breaches = {"amounts_fit_columns": star.as_stored(OVERSIZED_AMOUNTS)}
-    report = partial(write_quality_report, star, f"{folder}/quality", months, breaches)
+    report = partial(write_quality_report, star, f"{folder}/quality", months, breaches, star_summary)
     summary, checks = run_together(spark, [publish, report])
     return conclude(summary, failed_checks(checks), strict)
 
@@ -87,13 +97,10 @@ def write_star(inputs: Star, folder: str) -> Star:
         written[table.name] = store_declared(rows, folder, table)
         return written[table.name]
 
-    def narrowed(table: Table, rows: DataFrame) -> DataFrame:
-        fitting, too_large = split_oversized(rows, table)
+    def store_narrowed(table: Table, rows: DataFrame) -> DataFrame:
+        written[table.name], too_large = store_fitting(rows, folder, table)
         oversized.append(too_large)
-        return fitting
-
-    def set_aside() -> None:
-        written[OVERSIZED_AMOUNTS] = store_table(stack(oversized), folder, OVERSIZED_AMOUNTS)
+        return written[table.name]
 
     (orders, refused), space, production, *_ = run_together(
         spark,
@@ -106,12 +113,13 @@ def write_star(inputs: Star, folder: str) -> Star:
     )
 
     def stock_and_sales() -> None:
-        stock = store(INVENTORY, narrowed(INVENTORY, inventory_rows(inputs, orders, production, space)))
+        stock = store_narrowed(INVENTORY, inventory_rows(inputs, orders, production, space)).where("shipped_qty > 0")
         supply = stock.select("month_key", "product_key", "shipped_qty").toDF(ORDERS.month, "product_key", "supply_qty")
         filled = fill_in_turn(orders, supply, by=[ORDERS.month, "product_key"], queue=["order_date", "order_id"])
         shipped_date = F.when(F.col("allocated_qty") > 0, F.date_add("order_date", "promise_days"))
         shipped = filled.withColumns({"shipped_qty": F.col("allocated_qty"), "shipped_date": shipped_date})
-        run_together(spark, [partial(store, ORDERS, narrowed(ORDERS, sales_rows(inputs, shipped))), set_aside])
+        store_narrowed(ORDERS, sales_rows(inputs, shipped))
+        written[OVERSIZED_AMOUNTS] = store_table(stack(oversized), folder, OVERSIZED_AMOUNTS)
 
     def ledger() -> None:
         controls = cash_controls(inputs).fillna(UNMAPPED, "flow_category")
@@ -121,6 +129,15 @@ def write_star(inputs: Star, folder: str) -> Star:
     return inputs.replace(**written)
 
 
+def _mart_totals(summary: StarSummary) -> DataFrame:
+    """The calendar with the marts' totals and the units in stock."""
+    amounts = ("ending_inventory_value", *CASH_TOTALS)
+    months = monthly_totals(summary.rolled_up, *LOAD_TOTALS, *amounts, "ending_inventory_qty")
+    sales = summary.orders.months.select("date_key", *SALES_TOTALS)
+    # A sum of sums is of a wider type than the marts store.
+    return drill_across(months, ["date_key"], sales).withColumns({name: money(name) for name in amounts})
+
+
 def _quarter_summary(months: DataFrame) -> DataFrame:
     totals = ("order_lines", "net_sales", "ordered_qty", "shipped_qty", "good_units", "ending_inventory_qty")
     last_stock = F.when(F.col("month_in_quarter") == MONTHS_PER_QUARTER, F.col("ending_inventory_qty")).otherwise(0)

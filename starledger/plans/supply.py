@@ -20,7 +20,7 @@ from starledger.operators.joins import lookup
 from starledger.operators.revisions import current_orders
 from starledger.operators.stock import fill_in_turn
 from starledger.sources.tables import write_table
-from starledger.sources.workspace import output_folder
+from starledger.sources.workspace import checkpointed, output_folder
 from starledger.star import Source, Star
 
 PLANT_MONTH = ("plant_key", "month_key")
@@ -133,7 +133,7 @@ def allocate_warehouse_space(
 
 def warehouse_space(star: Star, sizes: Mapping[int, int] = WAREHOUSE_SIZES) -> DataFrame:
     """Each planned product's `allocated_qty` of warehouse space; null where its plant's `pool_weight` is 0."""
-    claims = clean_plan(star).select("month_key", "product_key", "plant_key", "space_weight")
+    claims = checkpointed(clean_plan(star).select("month_key", "product_key", "plant_key", "space_weight"))
     pools = star.label(claims.groupBy(*PLANT_MONTH).agg(F.sum("space_weight").alias("pool_weight")), "quarter_seq")
     pools = pools.select(
         *PLANT_MONTH, "pool_weight", step_value("quarter_seq", sizes).cast("bigint").alias("warehouse_capacity")

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -115,6 +116,18 @@ def rows_scanned(result: DataFrame, table: Table) -> list[int]:
     return work_done(result, "FileSourceScanExec", "numOutputRows", table.name)
 
 
+def counting_rows(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them any action has read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), rows_read
+
+
 def rows_shuffled(result: DataFrame) -> list[int]:
     return sorted(work_done(result, "ShuffleExchangeExec", "shuffleRecordsWritten"))
 
