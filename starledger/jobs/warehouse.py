@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.concurrency import run_together
@@ -14,14 +14,14 @@ from starledger.functions.numbers import or_zero
 from starledger.functions.rules import first_broken_rule
 from starledger.model import DIMENSIONS, FACTS, INVENTORY, STAR_TABLES, Table
 from starledger.operators.joins import stack
-from starledger.operators.repeats import distinct_versions
+from starledger.operators.repeats import distinct_versions, sorted_versions
 from starledger.quality.constraints import BALANCE_DIFF, ROW_RULES
 from starledger.reports.cash import cashflow_analysis
 from starledger.reports.kpis import management_kpi_monthly
 from starledger.reports.markets import fulfillment_efficiency
 from starledger.reports.products import sales_mix
 from starledger.reports.supply import inventory_health
-from starledger.sources.clustering import ROWS_PER_GROUP, store_clustered
+from starledger.sources.clustering import ROWS_PER_GROUP, cluster_order, store_clustered
 from starledger.sources.tables import require_schema, store_table, write_table
 from starledger.sources.workspace import checkpointed
 from starledger.star import Source, Star
@@ -72,17 +72,19 @@ def run_sql(spark: SparkSession, source: Source, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def screen_rows(rows: DataFrame, table: Table) -> DataFrame:
+def screen_rows(rows: DataFrame, table: Table, order: Sequence[Column | str] = ()) -> DataFrame:
     """Each different row once, with its number of `copies` and, as `reason`, the first constraint that it breaks.
 
-    Different rows with one key are all rejected, as nothing says which of them is right.
+    Different rows with one key are all rejected, as nothing says which of them is right. With an `order`, the
+    partitions of the result are ranges of it.
     """
     rules = {
         **{f"{name}_required": f"{name} IS NOT NULL" for name in table.columns},
         "key_unique": "NOT is_contested",
         **_CONSTRAINTS.get(table, {}),
     }
-    return distinct_versions(rows, table.key).select(*table.columns, "copies", first_broken_rule(rules).alias("reason"))
+    versions = sorted_versions(rows, table.key, order) if order else distinct_versions(rows, table.key)
+    return versions.select(*table.columns, "copies", first_broken_rule(rules).alias("reason"))
 
 
 def _check_schema(star: Star, table: Table) -> None:
@@ -95,11 +97,16 @@ def _check_schema(star: Star, table: Table) -> None:
 
 
 def _load(rows: DataFrame, table: Table, folder: str, rows_per_group: int) -> tuple[DataFrame, DataFrame]:
-    screened = checkpointed(screen_rows(rows, table))
+    """Screen and store a table. A fact is screened in the order that it is stored in, so one shuffle serves both."""
+    order = ()
+    if table in FACTS:
+        rows = checkpointed(rows)
+        order = cluster_order(rows, table)
+    screened = checkpointed(screen_rows(rows, table, order))
     write_table(screened.where(F.isnotnull("reason")), f"{folder}/rejected", table.name)
     sound = screened.where(F.isnull("reason")).select(*table.columns)
     if table in FACTS:
-        return screened, store_clustered(sound, folder, table, rows_per_group)
+        return screened, store_clustered(sound, folder, table, rows_per_group, ranged_by=order)
     return screened, store_table(sound, folder, table.name)
 
 

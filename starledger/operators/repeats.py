@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, stack
 from starledger.sources.workspace import checkpointed
 
+# The most rows with one key that a single task is left to compare.
+MAX_ROWS_PER_KEY = 100_000
+
 
 def mark_repeats(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add a column that tells whether a row's key occurs more than once. Null equals null."""
@@ -30,3 +33,51 @@ def counted_once(rows: DataFrame) -> DataFrame:
 def distinct_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows `counted_once` and kept, with `is_contested` where their key columns show other versions."""
     return mark_repeats(checkpointed(counted_once(rows)), key, "is_contested")
+
+
+def sorted_versions(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], max_per_key: int = MAX_ROWS_PER_KEY
+) -> DataFrame:
+    """The `distinct_versions` in ranges of an order that names the key's columns. The rows should be stored.
+
+    The shuffle that sorts the rows also brings copies together, and versions that tie in the order. Versions that lie
+    apart are found first, from the order's columns alone, and a placeholder is sorted in beside each of them.
+    """
+    if not counted_once(rows.select(*key)).where(F.col("copies") > max_per_key).isEmpty():
+        # So many rows are worth a shuffle of their own, which combines copies before it and spreads versions.
+        return distinct_versions(rows, key).repartitionByRange(*order, *rows.columns)
+
+    place = [term if isinstance(term, str) else f"_term_{at}" for at, term in enumerate(order)]
+    placed = rows.withColumns({name: term for name, term in zip(place, order) if not isinstance(term, str)})
+    placeholders = _lying_apart(placed.select(*place), key).withColumn("_is_placeholder", F.lit(True))
+    tied = Window.partitionBy(*place).orderBy("_is_placeholder", *[name for name in rows.columns if name not in place])
+    marks = {
+        "copies": _equal_rows(tied),
+        "is_contested": _has_other_rows(tied),
+        "_is_first": F.row_number().over(tied) == F.rank().over(tied),
+    }
+    return (
+        stack([placed, placeholders])
+        .repartitionByRange(*place)
+        .withColumns(marks)
+        .where("_is_first AND _is_placeholder IS NULL")
+        .select(*rows.columns, "copies", "is_contested")
+    )
+
+
+def _lying_apart(places: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key also occurs with other values in the remaining columns."""
+    others = [name for name in places.columns if name not in key]
+    if not others:
+        return places.limit(0)
+    marked = places.withColumn("_is_apart", _has_other_rows(Window.partitionBy(*key).orderBy(*others)))
+    return checkpointed(marked.where("_is_apart").drop("_is_apart"))
+
+
+def _equal_rows(group: WindowSpec) -> Column:
+    return F.count("*").over(group.rangeBetween(Window.currentRow, Window.currentRow))
+
+
+def _has_other_rows(group: WindowSpec) -> Column:
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.count("*").over(whole) > _equal_rows(group)

@@ -22,32 +22,55 @@ _PAGES_PER_GROUP = 10
 _RANGE_BITS = 5
 
 
-def store_clustered(rows: DataFrame, folder: str, fact: Table, rows_per_group: int = ROWS_PER_GROUP) -> DataFrame:
+def store_clustered(
+    rows: DataFrame,
+    folder: str,
+    fact: Table,
+    rows_per_group: int = ROWS_PER_GROUP,
+    ranged_by: Sequence[Column | str] = (),
+) -> DataFrame:
     """Replace a fact in a folder by these rows, with a partition for each month, and return it as written."""
-    writer = clustered_writer(rows, fact, rows_per_group).partitionBy(fact.month)
+    writer = clustered_writer(rows, fact, rows_per_group, ranged_by).partitionBy(fact.month)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_path(folder, fact.name))
     return read_table(rows.sparkSession, folder, fact)
 
 
-def clustered_writer(rows: DataFrame, fact: Table, rows_per_group: int = ROWS_PER_GROUP) -> DataFrameWriter:
-    """A writer of the rows by month and along the curve. They are read more than once, so they should be stored."""
-    dimensions = [name for name in fact.dimensions.values() if name != fact.month]
-    sought = [name for name in dict.fromkeys(PRODUCTS.key + fact.key) if name in fact.columns and name != fact.month]
-    curve = [z_order(rows, dimensions)] if len(dimensions) > 1 else []
-    blooms = {f"parquet.bloom.filter.enabled#{name}": True for name in sought}
+def clustered_writer(
+    rows: DataFrame, fact: Table, rows_per_group: int = ROWS_PER_GROUP, ranged_by: Sequence[Column | str] = ()
+) -> DataFrameWriter:
+    """A writer of the rows by month and along the curve. They are read more than once, so they should be stored.
+
+    Rows whose partitions are already ranges of a `cluster_order`, given as `ranged_by`, are not shuffled again.
+    """
+    blooms = {f"parquet.bloom.filter.enabled#{name}": True for name in _sought_columns(fact)}
     # Each filter gets the least size that keeps false alarms to one in a hundred, which is under four bytes a row.
     sizes = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.bloom.filter.max.bytes": 4 * rows_per_group}
-    return sorted_writer(rows, [fact.month, *curve, *sought], rows_per_group).options(**blooms, **sizes)
+    order = ranged_by or cluster_order(rows, fact)
+    return sorted_writer(rows, order, rows_per_group, is_ranged=bool(ranged_by)).options(**blooms, **sizes)
+
+
+def cluster_order(rows: DataFrame, fact: Table) -> list[Column | str]:
+    """The terms that a fact's rows are sorted by: the month, the place on the curve, the product and the key."""
+    dimensions = [name for name in fact.dimensions.values() if name != fact.month]
+    curve = [z_order(rows, dimensions)] if len(dimensions) > 1 else []
+    return [fact.month, *curve, *_sought_columns(fact)]
+
+
+def _sought_columns(fact: Table) -> list[str]:
+    return [name for name in dict.fromkeys(PRODUCTS.key + fact.key) if name in fact.columns and name != fact.month]
 
 
-def sorted_writer(rows: DataFrame, order: Sequence[Column | str], rows_per_group: int) -> DataFrameWriter:
+def sorted_writer(
+    rows: DataFrame, order: Sequence[Column | str], rows_per_group: int, is_ranged: bool = False
+) -> DataFrameWriter:
     """A writer of the rows in one order across all files. Any number of equal rows is spread over several of them."""
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    if not is_ranged:
+        rows = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
     limits = {
         "parquet.block.row.count.limit": rows_per_group,
         "parquet.page.row.count.limit": max(rows_per_group // _PAGES_PER_GROUP, 1),
     }
-    return spread.sortWithinPartitions(*order).write.options(**limits)
+    return rows.sortWithinPartitions(*order).write.options(**limits)
 
 
 def z_order(rows: DataFrame, keys: Sequence[str]) -> Column:

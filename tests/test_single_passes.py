@@ -1,18 +1,33 @@
 """Jobs with several outputs share their passes over a table, and odd rows come out as they would one by one."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starledger import Star
 from starledger.jobs.dataset import dataset_build
+from starledger.jobs.warehouse import warehouse_load
 from starledger.model import CONTROLS, INVENTORY, LEDGER, ORDERS, PRODUCTION, SUPPLY_PLAN
+from starledger.operators.repeats import distinct_versions, sorted_versions
 from starledger.plans.supply import warehouse_space
 from starledger.quality.acceptance import quality_report
 from starledger.reports.kpis import MONTHLY_MART, QUARTERLY_MART, mart_monthly_kpi, mart_quarterly_kpi
+from starledger.sources.clustering import cluster_order
 from starledger.sources.tables import store_fitting
-from tests.rows import controls, entry, message, output, planned, snapshot
+from tests.rows import controls, entry, message, order, output, planned, snapshot
 from tests.support import counting_rows, json_lines, keyed, values
 
+ODD_ORDERS = [
+    *[order("COPIED")] * 3,
+    *[order("TIED"), order("TIED"), order("TIED", cogs=None)],
+    *[order("APART"), order("APART"), order("APART", 202409, product_key=2)],
+    *[order("MOVED"), order("MOVED", region_key=None)],
+    *[order(None), order(None, 202402)],
+    *[{"order_id": "BARE"}, {"order_id": "BARE", "order_date_key": 202401}],
+    *[{"order_id": "BARE_COPY"}] * 2,
+    order("ALONE", 202403),
+]
+
 
 def test_the_quality_report_reads_each_table_once_and_counts_its_odd_rows(spark, make_star, tmp_path):
     star = make_star(
@@ -59,3 +74,34 @@ def test_the_marts_of_a_build_equal_those_made_from_its_facts(spark, make_star,
         mart, expected = built.as_stored(name), job(spark, built)
         assert (mart.dtypes, values(mart)) == (expected.dtypes, values(expected))
     assert values(built.as_stored("oversized_amounts")) == []
+
+
+def shuffled_bytes(spark) -> int:
+    """The bytes that the session's tasks have written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(True)
+    return sum(executors.apply(at).totalShuffleWrite() for at in range(executors.size()))
+
+
+@pytest.mark.parametrize("max_per_key", [100, 2], ids=["sorted at once", "combined first"])
+@pytest.mark.parametrize("orders", [ODD_ORDERS, []], ids=["odd", "none"])
+def test_sorting_finds_the_same_copies_and_versions_as_grouping(make_star, as_on_a_cluster, orders, max_per_key):
+    rows = make_star(fact_sales_order=orders)[ORDERS]
+    versions = sorted_versions(rows, ORDERS.key, cluster_order(rows, ORDERS), max_per_key)
+    assert values(versions) == values(distinct_versions(rows, ORDERS.key))
+
+
+def test_the_warehouse_shuffles_a_facts_rows_once_and_stores_them_in_order(spark, make_star, as_on_a_cluster, tmp_path):
+    star, count = make_star(fact_cashflow=[entry(), entry("CF1", 202402), entry("CF2"), entry("CF2")]), 2000
+    # Hashes make up a text that doesn't compress, so that it decides the size of a shuffle.
+    text = F.concat(*[F.sha2(F.concat_ws("/", "id", F.lit(part)), 512) for part in range(8)])
+    more = spark.range(count).crossJoin(make_star(fact_cashflow=[entry()])[LEDGER])
+    more = more.withColumns({"cashflow_id": F.md5(text), "control_source": text}).drop("id")
+    before = shuffled_bytes(spark)
+    loaded = warehouse_load(spark, star.replace(fact_cashflow=star[LEDGER].unionByName(more)), tmp_path)
+    assert shuffled_bytes(spark) - before < 1.5 * count * 8 * 128
+    assert keyed(loaded, "table_name")[LEDGER.name][1:] == (count + 4, 1, 2, count + 1)
+    files = sorted((tmp_path / f"{LEDGER.name}.parquet").glob("*/*.parquet"))
+    ids = [name for file in files for name in pq.read_table(file)["cashflow_id"].to_pylist()]
+    assert len(files) > 1 and ids == sorted(ids)
