@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.concurrency import run_together
@@ -148,31 +148,43 @@ def _quarter_summary(months: DataFrame) -> DataFrame:
 def dataset_export(spark: SparkSession, source: Source, output: str | None = None, strict: bool = False) -> DataFrame:
     """Publish the star as CSV files with a manifest, and return counts and a checksum per column as read back.
 
-    A column whose figures differ from its source's is a failed check.
+    A column whose figures differ from its source's is a failed check. The source's are taken while it is written.
     """
     star = Star.open(spark, source)
     folder = output_folder(spark, "export", output)
+    seen = {table: Observation() for table in STAR_TABLES}
 
-    def export_and_read_back() -> DataFrame:
-        export_tables(spark, {table.name: star[table] for table in STAR_TABLES}, folder)
-        files = {table.name: read_csv(spark, exported_path(folder, table.name), table.schema) for table in STAR_TABLES}
-        return checkpointed(column_checksums(Star(spark, **files)))
+    def observed(table: Table) -> DataFrame:
+        return star[table].observe(seen[table], F.array(*map(F.expr, _column_figures(table))).alias("figures"))
 
-    exported, expected = run_together(spark, [export_and_read_back, lambda: column_checksums(star).collect()])
-    altered = sorted(set(exported.collect()) - set(expected))
+    export_tables(spark, {table.name: observed(table) for table in STAR_TABLES}, folder)
+    files = {table.name: read_csv(spark, exported_path(folder, table.name), table.schema) for table in STAR_TABLES}
+    exported = checkpointed(column_checksums(Star(spark, **files)))
+    read_back = exported.collect()
+
+    def source_figures(table: Table) -> list[Row]:
+        if any(row.row_count for row in read_back if row.table_name == table.name):
+            return seen[table].get["figures"]
+        # Spark drops a step that yields no rows from the plan, and its figures with it.
+        return aggregate_to_rows(star[table], _column_figures(table)).collect()
+
+    altered = sorted(set(read_back).difference(*map(source_figures, STAR_TABLES)))
     return conclude(exported, [f"{row.table_name}.{row.column_name} reads back changed" for row in altered], strict)
 
 
 def column_checksums(star: Star) -> DataFrame:
     """For every column: rows, filled values, and the sum of its numbers, day numbers or text lengths."""
+    checksums = stack(aggregate_to_rows(star[table], _column_figures(table)) for table in STAR_TABLES)
+    return checksums.toDF("table_name", "column_name", "column_position", "row_count", "filled_count", "checksum")
+
+
+def _column_figures(table: Table) -> list[str]:
+    """A table's rows of `column_checksums`, each as a SQL struct of aggregates."""
 
-    def figures(table: Table, position: int, name: str) -> str:
+    def figures(position: int, name: str) -> str:
         number = {"string": f"nullif(length({name}), 0)", "date": f"unix_date({name})"}.get(table.columns[name], name)
         summand = f"CAST({name} AS decimal(19,0))" if table.columns[name] == "bigint" else number
         checksum = f"CAST(coalesce(sum({summand}), 0) AS decimal(38,4))"
         return f"struct('{table.name}', '{name}', {position}, count(*), count({number}), {checksum})"
 
-    return stack(
-        aggregate_to_rows(star[table], [figures(table, at, name) for at, name in enumerate(table.columns, start=1)])
-        for table in STAR_TABLES
-    ).toDF("table_name", "column_name", "column_position", "row_count", "filled_count", "checksum")
+    return [figures(at, name) for at, name in enumerate(table.columns, start=1)]

@@ -5,14 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger import Star
-from starledger.jobs.dataset import dataset_build
+from starledger.jobs.dataset import column_checksums, dataset_build, dataset_export
 from starledger.jobs.warehouse import warehouse_load
 from starledger.model import CONTROLS, INVENTORY, LEDGER, ORDERS, PRODUCTION, SUPPLY_PLAN
 from starledger.operators.repeats import distinct_versions, sorted_versions
 from starledger.plans.supply import warehouse_space
 from starledger.quality.acceptance import quality_report
+from starledger.quality.outcome import ChecksFailed
 from starledger.reports.kpis import MONTHLY_MART, QUARTERLY_MART, mart_monthly_kpi, mart_quarterly_kpi
 from starledger.sources.clustering import cluster_order
+from starledger.sources.csv_export import read_csv
 from starledger.sources.tables import store_fitting
 from tests.rows import controls, entry, message, order, output, planned, snapshot
 from tests.support import counting_rows, json_lines, keyed, values
@@ -76,6 +78,22 @@ def test_the_marts_of_a_build_equal_those_made_from_its_facts(spark, make_star,
     assert values(built.as_stored("oversized_amounts")) == []
 
 
+def test_an_export_reads_its_source_once_and_keeps_odd_rows_and_empty_tables(spark, make_star, tmp_path):
+    star = make_star(fact_sales_order=ODD_ORDERS, fact_cashflow=[entry()])
+    star = star.replace(fact_cashflow=star[LEDGER].repartition(2).where("amount IS NULL").distinct())
+    orders, rows_read = counting_rows(star[ORDERS])
+    exported = dataset_export(spark, star.replace(fact_sales_order=orders), tmp_path, strict=True)
+    assert values(exported) == values(column_checksums(star))
+    assert rows_read.value == len(ODD_ORDERS)
+
+
+@pytest.mark.parametrize("kept", [0, 1], ids=["all rows lost", "one row lost"])
+def test_an_export_that_reads_back_changed_fails(spark, make_star, tmp_path, monkeypatch, kept):
+    monkeypatch.setattr("starledger.jobs.dataset.read_csv", lambda *file: read_csv(*file).limit(kept))
+    with pytest.raises(ChecksFailed, match="fact_cashflow.amount reads back changed"):
+        dataset_export(spark, make_star(fact_cashflow=[entry(), entry("CF2")]), tmp_path, strict=True)
+
+
 def shuffled_bytes(spark) -> int:
     """The bytes that the session's tasks have written to shuffles so far."""
     context = spark._jsc.sc()
